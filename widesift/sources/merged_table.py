@@ -1,0 +1,79 @@
+"""A stored Parquet table that batches are merged into, each exactly once."""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from widesift.operators.ordering import keep_last
+from widesift.sources.storage import Location, join
+from widesift.sources.tables import small_table, write_table
+
+
+class MergedTable:
+    """Parquet cannot be updated in place, so each merge writes the next version beside the last.
+
+    A version counts once a marker with its name appears in ``commits``. The name holds the batch's
+    id, so publishing the data and recording the batch are one step: a stop at any point leaves the
+    last version readable and the batch still due. One writer at a time is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+        self._spark = spark
+        self._schema = schema
+        self._versions = join(path, "versions")
+        self._commits = join(path, "commits")
+        self._written: list[str] = []
+
+    def read(self) -> DataFrame:
+        """Return the latest version, which is empty before the first merge."""
+        commits = self._committed()
+        if not commits:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(join(self._versions, commits[-1]))
+
+    def has_merged(self, batch_id: str | int) -> bool:
+        """Tell whether a batch is already part of the table."""
+        return any(name.partition("-")[2] == str(batch_id) for name in self._committed())
+
+    def merge(self, batch_id: str | int, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by ``update(stored rows)``, unless this batch was merged before."""
+        if not re.fullmatch(r"[\w.=-]+", str(batch_id)):
+            raise ValueError(f"The batch id {batch_id!r} cannot be part of a file name")
+        if self.has_merged(batch_id):
+            return
+        name = f"{len(self._committed()):010d}-{batch_id}"
+        stored = self.read()
+        write_table(update(stored).to(stored.schema), self._versions, name)
+        Location(self._spark, join(self._commits, name)).write_record({"batch_id": batch_id})
+
+        # Only versions that this object wrote are dropped. The one before the latest stays for
+        # readers that are still on it.
+        self._written.append(name)
+        if len(self._written) > 2:
+            Location(self._spark, join(self._versions, self._written.pop(0))).remove()
+
+    def upsert(self, batch_id: str | int, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the rows of new keys and replace those of known keys; null is a key too."""
+
+        def replace_changed(stored: DataFrame) -> DataFrame:
+            both = changes.withColumn("_is_new", F.lit(True)).unionByName(
+                stored.withColumn("_is_new", F.lit(False))
+            )
+            return keep_last(both, keys, ["_is_new"]).drop("_is_new")
+
+        self.merge(batch_id, replace_changed)
+
+    def add(self, batch_id: str | int, counts: DataFrame, keys: Sequence[str]) -> None:
+        """Add a batch's counts to the stored counts of the same keys."""
+
+        def sum_up(stored: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
+            return counts.select(*stored.columns).unionByName(stored).groupBy(*keys).agg(*sums)
+
+        self.merge(batch_id, sum_up)
+
+    def _committed(self) -> list[str]:
+        return Location(self._spark, self._commits).names()
