@@ -92,7 +92,7 @@ class Roles:
         require_columns(table, [self.target], "target column")
         require_columns(table, [self.key], "key column")
         if not self.features(table):
-            raise DataError(f"The table has no feature: no name starts with {self.feature_prefix!r}")
+            raise DataError(f"The table has no feature column named {self.feature_prefix}*")
 
 
 DEFAULT_ROLES = Roles()
@@ -103,6 +103,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Write text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """Refer to a top-level column by its exact name."""
     return F.col(quote(name))

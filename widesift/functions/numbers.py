@@ -29,8 +29,8 @@ def parse_text(text: Column) -> Column:
     """Turn text into the nearest double, or into null if it does not parse."""
     # Flags and zero counts fill most cells of a wide table, so they skip the pattern.
     return (
-        F.when(text == "0", 0.0)
-        .when(text == "1", 1.0)
+        F.when(text.isin("0.0", "0", "0.00"), 0.0)
+        .when(text.isin("1.0", "1"), 1.0)
         .when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     )
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +15,11 @@ from widesift.learning.settings import BOOSTING, DEFAULT_SETTINGS, FOREST, LOGIS
 from widesift.operators.labels import balanced_weight, class_sizes, require_both_classes
 from widesift.session import run_together
 
-VECTOR = "feature_vector"
 _PROBABILITIES = "class_probabilities"
 
 
 def fit_classifier(name: str, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """Fit the classifier ``name`` on rows with ``features`` and ``label``.
+    """Fit the classifier ``name`` on rows with a ``features`` vector and a ``label``.
 
     The logistic model and the forest balance the classes of these rows; boosting does not.
     """
@@ -34,7 +33,7 @@ def fit_classifier(name: str, rows: DataFrame, settings: Settings = DEFAULT_SETT
         estimator = _boosting(settings)
     else:
         raise ValueError(f"Unknown classifier {name!r}")
-    return estimator.fit(with_vector(rows).withColumn("weight", balanced_weight(sizes)))
+    return estimator.fit(rows.withColumn("weight", balanced_weight(sizes)))
 
 
 def fit_classifiers(
@@ -49,12 +48,7 @@ def score(model: Model, rows: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``probability`` of label 1; works on a stream too."""
     kept = [column(name) for name in rows.columns if name != "features"]
     probability = vector_to_array(F.col(_PROBABILITIES))[1]
-    return model.transform(with_vector(rows)).select(*kept, probability.alias("probability"))
-
-
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add the features in the form that MLlib's estimators take."""
-    return rows.withColumn(VECTOR, array_to_vector(F.col("features")))
+    return model.transform(rows).select(*kept, probability.alias("probability"))
 
 
 def _logistic(settings: Settings, n_features: int, n_rows: int) -> Estimator:
@@ -66,14 +60,11 @@ def _logistic(settings: Settings, n_features: int, n_rows: int) -> Estimator:
     if n_features <= MAX_FEATURES:
         return RidgeLogistic(**common)
     # MLlib averages the loss over rows, so this penalty gives it the same minimum.
-    return LogisticRegression(
-        featuresCol=VECTOR, regParam=1 / n_rows, standardization=False, **common
-    )
+    return LogisticRegression(regParam=1 / n_rows, standardization=False, **common)
 
 
 def _forest(settings: Settings) -> Estimator:
     return RandomForestClassifier(
-        featuresCol=VECTOR,
         weightCol="weight",
         probabilityCol=_PROBABILITIES,
         numTrees=settings.n_trees,
@@ -86,7 +77,6 @@ def _forest(settings: Settings) -> Estimator:
 
 def _boosting(settings: Settings) -> Estimator:
     return GBTClassifier(
-        featuresCol=VECTOR,
         maxIter=settings.n_rounds,
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate,

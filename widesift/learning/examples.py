@@ -1,14 +1,15 @@
 """The prepared, labelled rows that models are fitted on, with their split and folds."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES, Roles
-from widesift.functions.numbers import array_of
 from widesift.learning.settings import DEFAULT_SETTINGS, Settings
 from widesift.operators.labels import class_sizes, labelled_rows, require_both_classes
 from widesift.operators.preprocessing import Preprocessor
@@ -25,7 +26,7 @@ _MOST_CELLS = 16_000_000
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with the key, ``label``, the ``features`` array and, if asked, ``subset`` and ``fold``."""
+    """Rows with the key, ``label`` and ``features``, and perhaps ``subset`` and ``fold``."""
 
     rows: DataFrame
     preprocessor: Preprocessor
@@ -42,9 +43,15 @@ class Examples:
     def restrict(self, features: list[str]) -> "Examples":
         """Keep only some features; rows, split and folds stay as they are."""
         smaller = self.preprocessor.restrict(features)
-        positions = map(self.preprocessor.features.index, smaller.features)
-        picked = array_of(f"features[{at}]" for at in positions)
-        return replace(self, rows=self.rows.withColumn("features", picked), preprocessor=smaller)
+        positions = [self.preprocessor.features.index(name) for name in smaller.features]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=positions)
+        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features"))
+        return Examples(rows.drop("all_features"), smaller, self.n_rows)
+
+
+def as_vectors(prepared: DataFrame) -> DataFrame:
+    """Turn the ``features`` array of prepared rows into the vector that models take."""
+    return prepared.withColumn("features", array_to_vector(F.col("features")))
 
 
 def prepare_examples(
@@ -62,19 +69,21 @@ def prepare_examples(
     label, but held-out rows do take part in them.
     """
     roles.require_trainable(table)
+    identity = [roles.key, roles.target]
 
     def fit_preprocessor() -> Preprocessor:
         return preprocessor or Preprocessor.fit(table, roles.features(table))
 
     def draw_lots() -> tuple[Lottery, int, dict[str, Column]]:
-        lottery = Lottery(labelled_rows(table, roles), [roles.key, "label"], settings.seed)
-        sizes = class_sizes(lottery.entries)
+        lottery = Lottery(table, identity, settings.seed)
+        entries = labelled_rows(lottery.entries, roles)
+        sizes = class_sizes(entries)
         require_both_classes(sizes, at_least=settings.n_folds if folds else 1)
         assigned = {}
         if split:
-            assigned["subset"] = stratified_subset(lottery.entries, settings.validation_share)
+            assigned["subset"] = stratified_subset(entries, settings.validation_share)
         if folds:
-            assigned["fold"] = stratified_fold(lottery.entries, settings.n_folds)
+            assigned["fold"] = stratified_fold(entries, settings.n_folds)
         return lottery, sum(sizes.values()), assigned
 
     (lottery, n_rows, assigned), fitted = run_together(
@@ -82,9 +91,9 @@ def prepare_examples(
     )
     if not fitted.features:
         raise DataError("No feature holds a number, so there is nothing to learn from")
-    prepared = fitted.transform(labelled_rows(spread(table), roles), keep=[roles.key, "label"])
-    rows = lottery.issue(prepared.drop("n_filled")).withColumns(assigned)
-    return Examples(lay_out(rows, n_rows, len(fitted.features)), fitted, n_rows)
+    prepared = fitted.transform(spread(table), keep=identity).drop("n_filled")
+    rows = labelled_rows(lottery.issue(prepared), roles).withColumns(assigned).drop(roles.target)
+    return Examples(lay_out(as_vectors(rows), n_rows, len(fitted.features)), fitted, n_rows)
 
 
 def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
@@ -95,5 +104,6 @@ def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
     """
     cells = n_rows * n_features
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(cells / _FEWEST_CELLS)), math.ceil(cells / _MOST_CELLS))
+    waves = math.ceil(cells / (cores * _MOST_CELLS))
+    partitions = min(cores * waves, math.ceil(cells / _FEWEST_CELLS))
     return checkpoint(rows.repartition(partitions, TICKET).sortWithinPartitions(TICKET))

@@ -12,7 +12,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
@@ -29,41 +30,44 @@ from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.numbers import double_array
+from widesift.sources.tables import in_few_tasks
 
 # The curvature matrix has a cell per pair of features; at this width it takes 32 MB.
 MAX_FEATURES = 2_048
-# A task emits that whole matrix however little it read, so very many tasks are run as fewer.
-_MAX_TASKS = 10_000
 
 
 class LogisticModel(
     Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
 ):
-    """Adds the two class probabilities as a vector, like MLlib's classifiers."""
+    """Adds the two class probabilities as a vector; it reads like MLlib's logistic model."""
 
-    coefficients = Param(
-        Params._dummy(), "coefficients", "log odds per unscaled unit", TypeConverters.toListFloat
-    )
-    intercept = Param(Params._dummy(), "intercept", "log odds at zero", TypeConverters.toFloat)
+    slopes = Param(Params._dummy(), "slopes", "log odds per unit", TypeConverters.toListFloat)
+    baseline = Param(Params._dummy(), "baseline", "log odds at zero", TypeConverters.toFloat)
 
     def __init__(self, **params):
         super().__init__()
         self._set(**params)
 
     @property
-    def numFeatures(self) -> int:
-        """The number of inputs, under the name that MLlib's models use."""
-        return len(self.getOrDefault(self.coefficients))
+    def coefficients(self) -> DenseVector:
+        """Natural log odds per unscaled unit of each feature."""
+        return DenseVector(self.getOrDefault(self.slopes))
+
+    @property
+    def intercept(self) -> float:
+        """Natural log odds where every feature is zero."""
+        return self.getOrDefault(self.baseline)
 
-    def terms(self, features: list[str]) -> list[tuple[str, float]]:
-        """Pair each feature name with its coefficient, followed by the intercept."""
-        named = zip(features, self.getOrDefault(self.coefficients), strict=True)
-        return [*named, ("intercept", self.getOrDefault(self.intercept))]
+    @property
+    def numFeatures(self) -> int:
+        """The number of inputs."""
+        return len(self.coefficients)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coefficients = double_array(self.getOrDefault(self.coefficients))
-        products = F.zip_with(self.getFeaturesCol(), coefficients, lambda x, c: x * c)
-        margin = F.aggregate(products, F.lit(self.getOrDefault(self.intercept)), lambda a, b: a + b)
+        coefficients = double_array(self.coefficients.toArray())
+        features = vector_to_array(F.col(self.getFeaturesCol()))
+        products = F.zip_with(features, coefficients, lambda x, c: x * c)
+        margin = F.aggregate(products, F.lit(self.intercept), lambda a, b: a + b)
         output = self.getProbabilityCol()
         both = array_to_vector(F.array(1 - F.col(output), F.col(output)))
         return dataset.withColumn(output, 1 / (1 + F.exp(-margin))).withColumn(output, both)
@@ -74,8 +78,8 @@ class RidgeLogistic(
 ):
     """Minimises the weighted sum of log losses plus half the sum of squared coefficients.
 
-    The features are an ``array<double>`` and are not scaled; the intercept is not penalised. The
-    fit stops when a step would gain less than ``tol`` of the objective.
+    Features are not scaled and the intercept is not penalised. The fit stops when a step would
+    gain less than ``tol`` of the objective.
     """
 
     def __init__(self, **params):
@@ -84,13 +88,14 @@ class RidgeLogistic(
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        rows = dataset.select(
-            F.col(self.getFeaturesCol()).alias("features"),
+        features = F.col(self.getFeaturesCol())
+        rows = in_few_tasks(dataset).select(
+            vector_to_array(features).alias("features"),
             F.col(self.getLabelCol()).cast("double").alias("label"),
             F.col(self.getWeightCol()).cast("double").alias("weight"),
-        ).coalesce(_MAX_TASKS)
+        )
         # Centring moves only the free intercept, and keeps features such as epoch times precise.
-        centre = rows.agg(Summarizer.mean(array_to_vector(F.col("features")))).first()[0].toArray()
+        centre = dataset.agg(Summarizer.mean(features)).first()[0].toArray()
 
         point, step, lowest = np.zeros(len(centre) + 1), np.zeros(len(centre) + 1), np.inf
         for _ in range(self.getMaxIter()):
@@ -106,8 +111,8 @@ class RidgeLogistic(
         return LogisticModel(
             featuresCol=self.getFeaturesCol(),
             probabilityCol=self.getProbabilityCol(),
-            coefficients=point[:-1].tolist(),
-            intercept=float(point[-1] - centre @ point[:-1]),
+            slopes=point[:-1].tolist(),
+            baseline=float(point[-1] - centre @ point[:-1]),
         )
 
 
@@ -115,15 +120,15 @@ def _evaluate(
     rows: DataFrame, centre: np.ndarray, point: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Return the objective with its first and second derivatives; the intercept comes last."""
-    totals = (
-        rows.mapInArrow(
-            partial(_sum_partition, centre=centre, point=point), "line int, sums array<double>"
-        )
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    lines = (
+        rows.mapInArrow(partial(_sum_partition, centre, point), "line int, sums array<double>")
         .groupBy("line")
-        .agg(Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums"))
-        .collect()
+        .agg(total.alias("sums"))
+        .toArrow()
+        .sort_by("line")
     )
-    *curvature, gradient, loss = (row.sums.toArray() for row in sorted(totals))
+    *curvature, gradient, loss = lines["sums"].to_numpy()
     penalised = np.append(np.ones(len(centre)), 0.0)
     return (
         loss[0] + penalised @ np.square(point) / 2,
@@ -133,7 +138,7 @@ def _evaluate(
 
 
 def _sum_partition(
-    batches: Iterator[pa.RecordBatch], centre: np.ndarray, point: np.ndarray
+    centre: np.ndarray, point: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Emit the lines of the curvature matrix, then the gradient, then a line led by the loss."""
     sums = np.zeros((len(point) + 2, len(point)))
@@ -155,4 +160,6 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     if not np.isfinite(curvature).all():
         raise DataError("A feature is too large for a logistic fit: its square overflows")
     scale = np.sqrt(np.diag(curvature))
-    return -np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=None)[0] / scale
+    # The slight damping keeps duplicated features of huge scale from making the system singular.
+    scaled = curvature / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
+    return np.linalg.solve(scaled, -gradient / scale) / scale

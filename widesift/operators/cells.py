@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from widesift.functions.columns import FLOATING, NESTED, TEXT, column_types, quote
+from widesift.functions.columns import FLOATING, NESTED, TEXT, column_types, literal, quote
 from widesift.functions.numbers import double_sql, finite, parse_text
 from widesift.sources.tables import small_table, union_all
 
@@ -23,15 +23,20 @@ def unpivot(
 ) -> DataFrame:
     """Return ``keep``, ``column_name`` and ``cell`` for each row and named SQL expression."""
     kept = [quote(name) for name in keep]
-    named = [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
-    if not named:
+    if not expressions:
         no_cell = f"CAST(NULL AS {cell_type}) AS cell"
-        return table.selectExpr(*kept, "'' AS column_name", no_cell).filter(F.lit(False))
-    blocks = (named[start : start + BLOCK_WIDTH] for start in range(0, len(named), BLOCK_WIDTH))
-    return union_all(
-        table.selectExpr(*kept, *block).unpivot(kept, None, "column_name", "cell")
-        for block in blocks
-    )
+        return table.selectExpr(*kept, "'' AS column_name", no_cell).filter("false")
+
+    def unpivot_block(names: list[str]) -> DataFrame:
+        cells = ", ".join(expressions[name] for name in names)
+        labels = ", ".join(map(literal, names))
+        return table.selectExpr(*kept, f"posexplode(array({cells})) AS (_at, cell)").selectExpr(
+            *kept, f"array({labels})[_at] AS column_name", "cell"
+        )
+
+    names = list(expressions)
+    starts = range(0, len(names), BLOCK_WIDTH)
+    return union_all(unpivot_block(names[start : start + BLOCK_WIDTH]) for start in starts)
 
 
 def raw_cells(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

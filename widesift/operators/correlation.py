@@ -12,16 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from widesift.functions.numbers import parsed_array
 from widesift.operators.cells import for_every_column, number_cells
 from widesift.operators.ordering import top_per_group
-from widesift.sources.tables import small_table
+from widesift.sources.tables import in_few_tasks, small_table
 
 STRONG = 0.7
 
-# A task emits a row per pair of columns however little it read, so very many are run as fewer.
-_MAX_TASKS = 10_000
 # Sums that lose more than four digits to cancellation are worked out again.
 _CANCELLATION = 1e-4
 
@@ -37,11 +36,8 @@ def pairwise_correlation(table: DataFrame, names: Sequence[str]) -> DataFrame:
     Returns ``col_a`` and ``col_b`` in the order of ``names``, their positions from 0, ``n_pairs``
     and ``corr``, which is null if either column is constant on the pair's rows.
     """
-    sums = (
-        table.select(parsed_array(table, names).alias("numbers"))
-        .coalesce(_MAX_TASKS)
-        .mapInArrow(_sum_partition, _SUMS_SCHEMA)
-    )
+    numbers = in_few_tasks(table.select(parsed_array(table, names).alias("numbers")))
+    sums = numbers.mapInArrow(_sum_partition, _SUMS_SCHEMA)
     pair = ["position_a", "position_b"]
     merged = (
         _with_gaps_to_pooled_mean(sums, Window.partitionBy(*pair))
@@ -138,7 +134,7 @@ def _column_pairs(table: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_gaps_to_pooled_mean(sums: DataFrame, pair) -> DataFrame:
+def _with_gaps_to_pooled_mean(sums: DataFrame, pair: WindowSpec) -> DataFrame:
     """Add how far each task's mean lies from the mean of all tasks, for both sides of a pair."""
     n = F.col("n")
     for side in "ab":

@@ -1,4 +1,4 @@
-"""Binary labels: which rows have one, how they balance, and which rows a classifier must not see."""
+"""Binary labels: which rows have one, how they balance, and which rows are unfit."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
-from widesift.functions.columns import DEFAULT_ROLES, Roles, column
-from widesift.functions.numbers import binary_label, parsed, parsed_array
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column, literal
+from widesift.functions.numbers import array_of, binary_label, parsed, parsed_array
 
 FAULT_COLUMNS = ("label_problem", "n_infinite", "first_infinite")
 
@@ -73,7 +73,8 @@ def with_faults(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     flags = F.transform(
         parsed_array(table, features), lambda value: F.abs(value).eqNullSafe(math.inf)
     )
-    first = F.expr("CAST(array_position(_infinite, true) AS INT) - 1")
-    faults = (problem, F.expr("size(array_remove(_infinite, false))"), F.get(F.lit(features), first))
-    flagged = table.withColumn("_infinite", flags)
-    return flagged.withColumns(dict(zip(FAULT_COLUMNS, faults))).drop("_infinite")
+    n_infinite = F.expr("size(array_remove(_infinite, false))")
+    first_at = F.expr("CAST(array_position(_infinite, true) AS INT) - 1")
+    first_infinite = F.get(array_of(map(literal, features)), first_at)
+    faults = dict(zip(FAULT_COLUMNS, (problem, n_infinite, first_infinite)))
+    return table.withColumn("_infinite", flags).withColumns(faults).drop("_infinite")

@@ -34,9 +34,13 @@ class MergedTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(join(self._versions, commits[-1]))
 
+    def merged_batches(self) -> list[str]:
+        """List the ids of the batches that are part of the table, oldest first."""
+        return [name.partition("-")[2] for name in self._committed()]
+
     def has_merged(self, batch_id: str | int) -> bool:
         """Tell whether a batch is already part of the table."""
-        return any(name.partition("-")[2] == str(batch_id) for name in self._committed())
+        return str(batch_id) in self.merged_batches()
 
     def merge(self, batch_id: str | int, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by ``update(stored rows)``, unless this batch was merged before."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import column, quote, require_columns
-from widesift.functions.numbers import double_array, finite, parsed_array
+from widesift.functions.numbers import double_array, finite, is_finite, parsed_array
 from widesift.operators.cells import for_every_column, number_cells
 from widesift.operators.describe import describe, tally
 from widesift.sources.storage import join
@@ -155,21 +155,22 @@ class Preprocessor:
 
     def filled(self, table: DataFrame) -> Column:
         """Return the complete feature array of each raw row of the table."""
-        return self._fill(self._numbers(table))
+        return self._fill(self._parse(table))
 
     def transform(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Return ``keep``, the filled ``features`` array and ``n_filled``; works on a stream too."""
-        kept = [column(name) for name in keep]
-        return table.select(*kept, self._numbers(table).alias("_numbers")).select(
+        """Return ``keep``, the filled ``features`` array and ``n_filled``; also for a stream."""
+        kept, values = [column(name) for name in keep], F.col("_parsed")
+        n_numbers = F.size(F.filter(values, is_finite))
+        return table.select(*kept, self._parse(table).alias("_parsed")).select(
             *kept,
-            self._fill(F.col("_numbers")).alias("features"),
-            F.expr("size(filter(_numbers, number -> number IS NULL)) AS n_filled"),
+            self._fill(values).alias("features"),
+            (len(self.medians) - n_numbers).alias("n_filled"),
         )
 
-    def _numbers(self, table: DataFrame) -> Column:
+    def _parse(self, table: DataFrame) -> Column:
         require_columns(table, self.features, "saved features")
-        return number_array(table, self.features)
+        return parsed_array(table, self.features)
 
-    def _fill(self, numbers: Column) -> Column:
+    def _fill(self, values: Column) -> Column:
         medians = double_array(self.medians.values())
-        return F.zip_with(numbers, medians, lambda number, median: F.coalesce(number, median))
+        return F.zip_with(values, medians, lambda value, median: F.coalesce(finite(value), median))

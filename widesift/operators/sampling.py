@@ -32,7 +32,6 @@ HOT_KEY_ROWS = 10_000
 BROADCAST_KEYS = 1_000_000
 
 _KEY = "_key"
-_CONTENT = "_content"
 _REPEAT = "_repeat"
 # Draws are uniform, so their leading bits cut them into 16,384 even buckets.
 _BUCKET_BITS = 14
@@ -46,35 +45,53 @@ class Lottery:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], seed: int = SEED):
-        self.keys = list(keys)
+        self._keys = [column(name) for name in keys]
+        self._key_hash = _hash_columns(table, keys)
         self._seed = seed
-        narrow = table.select(*map(column, keys))
-        per_key = narrow.groupBy(_hash_columns(narrow, keys).alias(_KEY)).count()
+        per_key = table.groupBy(self._key_hash.alias(_KEY)).count()
         hot_keys = per_key.filter(F.col("count") > HOT_KEY_ROWS).select(_KEY)
         n_hot = hot_keys.count()
         self._hot_keys = _broadcast_if_short(checkpoint(hot_keys), n_hot) if n_hot else None
-        self.entries = checkpoint(self.issue(narrow))
+        self.entries = checkpoint(self.issue(table.select(*self._keys)))
 
     def issue(self, rows: DataFrame) -> DataFrame:
         """Add ``TICKET`` to the table's rows, or to all the rows of some of its keys."""
-        keyed = rows.withColumn(_KEY, _hash_columns(rows, self.keys))
-        content = _hash_columns(rows, rows.columns)
         if self._hot_keys is None:
-            numbered = _number_within_key(keyed, content)
+            numbered = self._number_in_one_task(rows)
         else:
-            ordinary = _number_within_key(keyed.join(self._hot_keys, _KEY, "left_anti"), content)
-            hot = _number_across_tasks(keyed.join(self._hot_keys, _KEY, "left_semi"), content)
+            rows = checkpoint(rows)
+            ordinary = self._number_in_one_task(self._match(rows, self._hot_keys, "left_anti"))
+            hot = self._number_across_tasks(self._match(rows, self._hot_keys, "left_semi"))
             numbered = ordinary.unionByName(hot)
-        ticket = F.xxhash64(F.lit(self._seed), _KEY, _REPEAT)
-        return numbered.withColumn(TICKET, ticket).drop(_KEY, _REPEAT)
+        ticket = F.xxhash64(F.lit(self._seed), self._key_hash, _REPEAT)
+        return numbered.withColumn(TICKET, ticket).drop(_REPEAT)
 
     def rows_where(self, rows: DataFrame, drawn: Column, n_drawn: int) -> DataFrame:
         """Return the ticketed rows that meet ``drawn``, shuffling only the keys that were drawn."""
-        keys = self.entries.filter(drawn).select(_hash_columns(self.entries, self.keys).alias(_KEY))
-        candidates = rows.withColumn(_KEY, _hash_columns(rows, self.keys)).join(
-            _broadcast_if_short(keys, n_drawn), _KEY, "left_semi"
+        keys = self.entries.filter(drawn).select(self._key_hash.alias(_KEY))
+        candidates = self._match(rows, _broadcast_if_short(keys, n_drawn), "left_semi")
+        return self.issue(candidates).filter(drawn)
+
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, self._key_hash == F.col(_KEY), how)
+
+    def _number_in_one_task(self, rows: DataFrame) -> DataFrame:
+        """Number each key's rows from 0 by content. Exact copies may swap numbers, harmlessly."""
+        by_content = Window.partitionBy(*self._keys).orderBy(_hash_columns(rows, rows.columns))
+        repeat = F.row_number().over(by_content).cast("bigint") - 1
+        return rows.repartition(*self._keys).withColumn(_REPEAT, repeat)
+
+    def _number_across_tasks(self, rows: DataFrame) -> DataFrame:
+        """Give the same numbers, but spread each key, and even its exact copies, over tasks."""
+        helpers = {
+            _KEY: self._key_hash,
+            "_content": _hash_columns(rows, rows.columns),
+            "_salt": F.spark_partition_id(),
+        }
+        counted = running_totals(
+            rows.withColumns(helpers), [_KEY], ["_content", "_salt"], {"_rows": F.lit(1)}
         )
-        return self.issue(candidates.drop(_KEY)).filter(drawn)
+        return counted.withColumnRenamed("_rows_before", _REPEAT).drop(*helpers, "_rows_total")
 
 
 class Draw:
@@ -163,7 +180,7 @@ def training_quotas(class_sizes: Mapping[int, int], validation_share: float) ->
 
 
 def stratified_subset(entries: DataFrame, validation_share: float = 0.2) -> Column:
-    """Return ``train`` or ``validation`` for ticketed rows, with equal class shares on each side."""
+    """Return ``train`` or ``validation`` for ticketed rows, keeping the shares of the classes."""
     if not 0 < validation_share < 1:
         raise ValueError(f"The validation share must lie between 0 and 1, not {validation_share}")
     draw = Draw(entries, "split", by_label=True)
@@ -202,18 +219,3 @@ def _hash_columns(table: DataFrame, names: Sequence[str]) -> Column:
 
 def _broadcast_if_short(keys: DataFrame, n_keys: int) -> DataFrame:
     return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
-
-
-def _number_within_key(rows: DataFrame, content: Column) -> DataFrame:
-    """Number each key's rows from 0 by content; exact copies may swap numbers, which is harmless."""
-    position = F.row_number().over(Window.partitionBy(_KEY).orderBy(content))
-    return rows.repartition(_KEY).withColumn(_REPEAT, position.cast("bigint") - 1)
-
-
-def _number_across_tasks(rows: DataFrame, content: Column) -> DataFrame:
-    """Number rows as ``_number_within_key`` does, spreading each key and even its exact copies."""
-    salted = checkpoint(
-        rows.withColumns({_CONTENT: content, "_salt": F.monotonically_increasing_id()})
-    )
-    counted = running_totals(salted, [_KEY], [_CONTENT, "_salt"], {"_rows": F.lit(1)})
-    return counted.withColumnRenamed("_rows_before", _REPEAT).drop(_CONTENT, "_salt", "_rows_total")

@@ -12,9 +12,13 @@ from widesift.functions.numbers import double_array
 from widesift.operators.auc import roc_auc
 from widesift.operators.cells import for_every_column, number_cells, raw_cells
 from widesift.operators.describe import QUARTILES
+from widesift.sources.tables import in_few_tasks
 from widesift.sources.workspace import checkpoint
 
-# Quantile sketches miss the wanted rank by at most n / RANK_ACCURACY.
+# A KLL sketch of this size misses the wanted rank by about 0.014% of the rows, so an error of 0.1%
+# lies seven deviations out. It takes values several times faster than ``percentile_approx``.
+KLL_SIZE = 8_192
+# ``percentile_approx`` misses the wanted rank by at most n / RANK_ACCURACY.
 RANK_ACCURACY = 5_000
 # 2**14 HyperLogLog registers have a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -23,7 +27,7 @@ REGISTER_BITS = 14
 def approx_distinct(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count each column's present cells, and estimate their distinct values to within 5%."""
     # Hashing gives the sketch one input type, and keeps it from skipping empty text.
-    hashed = raw_cells(table, names).selectExpr(
+    hashed = raw_cells(in_few_tasks(table), names).selectExpr(
         "column_name", "IF(text IS NULL AND stored IS NULL, NULL, xxhash64(text, stored)) AS hash"
     )
     sketched = hashed.groupBy("column_name").agg(
@@ -39,16 +43,19 @@ def approx_distinct(table: DataFrame, names: Sequence[str]) -> DataFrame:
 def approx_quartiles(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give each column that has numbers its exact count and extremes, and estimated quartiles."""
     sketched = (
-        number_cells(table, names)
+        number_cells(in_few_tasks(table), names)
         .groupBy("column_name")
         .agg(
             F.count("value").alias("n"),
             F.min("value").alias("min_value"),
-            F.percentile_approx("value", list(QUARTILES.values()), RANK_ACCURACY).alias("cuts"),
+            F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"),
             F.max("value").alias("max_value"),
         )
     )
-    quartiles = (f"cuts[{at}] AS {name}" for at, name in enumerate(QUARTILES))
+    quartiles = (
+        f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}"
+        for name, share in QUARTILES.items()
+    )
     return sketched.filter("n > 0").selectExpr(
         "column_name", "n", "min_value", *quartiles, "max_value"
     )
@@ -62,9 +69,13 @@ def heavy_hitters(stacked_ids: DataFrame, share: float = 0.01) -> DataFrame:
     twentieth of ``share``.
     """
     most = round(2 / share)
-    sketched = stacked_ids.groupBy("table_name", "column_name").agg(
-        F.expr(f"approx_top_k(id_value, {most}, {40 * most}) AS top"),
-        F.count("*").alias("n_table_rows"),
+    sketched = (
+        in_few_tasks(stacked_ids)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.expr(f"approx_top_k(id_value, {most}, {40 * most}) AS top"),
+            F.count("*").alias("n_table_rows"),
+        )
     )
     return (
         sketched.selectExpr(
@@ -83,7 +94,7 @@ def approx_auc(labelled: DataFrame, names: Sequence[str], points: int = 1_000) -
     """
     shares = double_array((point + 0.5) / points for point in range(points))
     sketched = checkpoint(
-        number_cells(labelled, names, keep=["label"])
+        number_cells(in_few_tasks(labelled), names, keep=["label"])
         .groupBy("column_name", "label")
         .agg(
             F.count("value").alias("n"),

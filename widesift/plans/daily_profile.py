@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES
 from widesift.operators.batches import consecutive_batches
 from widesift.operators.cells import number_cells
 from widesift.operators.describe import merge_moments, moments, with_std
+from widesift.operators.merged_table import MergedTable
 from widesift.plans.impressions import DAY, DELIVERED_ON, by_feature, with_day
-from widesift.sources.merged_table import MergedTable
 from widesift.sources.storage import join
 from widesift.sources.tables import TRAIN, read_table
 from widesift.sources.workspace import output_folder
@@ -34,6 +35,17 @@ class DailyProfile:
 
         self._table.merge(batch_id, pool)
 
+    def backfill(self, history: DataFrame, n_batches: int = 3) -> None:
+        """Merge a whole table in order of delivery. After a stop it can simply be run again."""
+        batches = consecutive_batches(history, DELIVERED_ON, n_batches)
+        if others := set(self._table.merged_batches()) - set(batches):
+            raise DataError(
+                f"The profile already holds other batches ({', '.join(sorted(others))}), whose rows"
+                " a backfill might count twice; merge new deliveries one by one instead"
+            )
+        for batch_id, delivery in batches.items():
+            self.merge(batch_id, delivery)
+
     def read(self) -> DataFrame:
         """Return the stored profile."""
         figures = ("n_rows", "n", "mean", "std", "min_value", "max_value")
@@ -41,15 +53,9 @@ class DailyProfile:
 
 
 def incremental_profile_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Backfill the daily profile from the training table in order of delivery, and return it.
-
-    The backfill can be run again after a stop. Later deliveries go to ``DailyProfile.merge``, each
-    under an id of its own.
-    """
+    """Build the stored daily profile from the training table, batch by batch, and return it."""
     profile = DailyProfile(spark, output_folder(spark, output, "daily-profile"))
-    table = read_table(spark, data_dir, TRAIN)
-    for batch_id, delivery in consecutive_batches(table, DELIVERED_ON, n_batches).items():
-        profile.merge(batch_id, delivery)
+    profile.backfill(read_table(spark, data_dir, TRAIN))
     return profile.read()

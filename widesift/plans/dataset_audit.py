@@ -9,11 +9,11 @@ from widesift.functions.sizes import GIB
 from widesift.operators.files import column_rows, previewed_rows, with_sizes
 from widesift.operators.profile import column_catalogue, logical_sizes
 from widesift.sources.folders import list_files, list_tables
-from widesift.sources.parquet_files import inspect_paths
+from widesift.sources.parquet_files import Depth, inspect_paths
 from widesift.sources.tables import DATA_TABLES, for_each_table, write_tables
 from widesift.sources.workspace import checkpoint, output_folder
 
-PREVIEW_ROWS = 3
+GLANCE = Depth(preview_rows=3, preview_later_groups=True, check_first_group=False)
 
 
 def audit_folder(
@@ -28,7 +28,7 @@ def audit_folder(
     if only is not None:
         tables = tables.filter(F.col("table_name").isin(*only))
     tables = checkpoint(tables)
-    files = checkpoint(with_sizes(inspect_paths(list_files(tables), PREVIEW_ROWS)))
+    files = checkpoint(with_sizes(inspect_paths(list_files(tables), GLANCE)))
     totals = files.groupBy("table_name").agg(
         F.expr("count(*) AS n_files"),
         F.expr("count_if(status = 'bad_footer') AS n_unreadable"),

@@ -3,7 +3,9 @@
 from widesift.plans.impressions_sql import GROUP, cells_of_tables, columns
 from widesift.sources.tables import DATA_TABLES
 
-_COLUMNS = " UNION ALL ".join(f"SELECT '{t}' AS table_name, * FROM {columns(t)}" for t in DATA_TABLES)
+_COLUMNS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, * FROM {columns(table)}" for table in DATA_TABLES
+)
 
 _SIZES = f"""(
     SELECT table_name, column_name,

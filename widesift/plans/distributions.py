@@ -12,11 +12,11 @@ from widesift.sources.tables import TEST, TRANSACTIONS, read_table
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the target and every feature its count, mean, deviation, extremes and exact quartiles."""
+    """Describe the target and every feature: count, mean, deviation, extremes, exact quartiles."""
     table, features = read_training(spark, data_dir)
     names = [TARGET, *features]
-    described = describe.describe_columns(table, names)
-    return for_every_column(described, names, zero=["n"]).select("column_name", *describe.STATISTICS)
+    described = for_every_column(describe.describe_columns(table, names), names, zero=["n"])
+    return described.select("column_name", *describe.STATISTICS)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

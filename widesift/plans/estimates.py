@@ -80,7 +80,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, offers and merchants that hold 1% of a table, without counting all ids."""
+    """Find the customers, offers and merchants that hold 1% of a table, from one sketch each."""
     tables = read_tables(spark, data_dir, list(SKEWED_IDS))
     return sketches.heavy_hitters(integer_ids(tables, SKEWED_IDS))
 

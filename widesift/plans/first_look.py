@@ -1,26 +1,27 @@
 """The whole first-look report on one table, as rows of section, subject, metric and value."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widesift.functions.columns import (
-    DEFAULT_ROLES,
-    NATIVE_NUMERIC,
-    NESTED,
-    Roles,
-    columns_of_type,
-)
+from widesift.functions.columns import DEFAULT_ROLES, NATIVE_NUMERIC, NESTED, Roles, columns_of_type
 from widesift.operators import correlation
 from widesift.operators.cells import number_cells
 from widesift.operators.describe import STATISTICS, describe_columns, histogram
-from widesift.operators.profile import frequent_values, mostly, profile_columns
+from widesift.operators.profile import frequent_values, profile_columns, summarise_target
 from widesift.session import run_together
-from widesift.sources.tables import TRAIN, read_table, small_table, union_all, write_tables
+from widesift.sources.tables import (
+    JOB_ERRORS,
+    TRAIN,
+    read_failure,
+    read_table,
+    small_table,
+    union_all,
+    unreadable_columns,
+    write_tables,
+)
 from widesift.sources.workspace import checkpoint, output_folder
 
 COLUMNS_PER_GROUP = 3
@@ -36,65 +37,53 @@ def write_first_look(
     Writes ``report`` and ``skipped_columns`` and returns the report. A column that cannot be
     profiled is listed with the reason, and sections that the table has no columns for are left out.
     """
-    spark = table.sparkSession
-    groups = roles.groups(table)
+    nested = "Nested values are counted but not compared"
+    skipped = dict.fromkeys(columns_of_type(table, NESTED), nested)
+    try:
+        report = checkpoint(_report(table, name, roles, unreadable=()))
+    except JOB_ERRORS as error:
+        if not read_failure(error):
+            raise
+        unreadable = unreadable_columns(table, table.columns)
+        report = _report(table, name, roles, unreadable)
+        skipped |= unreadable
+    listed = small_table(table.sparkSession, skipped.items(), "column_name string, reason string")
+    return write_tables(output, report=report.hint("rebalance"), skipped_columns=listed)["report"]
+
+
+def profile_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return the first-look report on the whole training table."""
+    table = read_table(spark, data_dir, TRAIN)
+    return write_first_look(table, TRAIN, output_folder(spark, output, "first-look"))
+
+
+def _report(table: DataFrame, name: str, roles: Roles, unreadable: Collection[str]) -> DataFrame:
+    spark, groups, ids = table.sparkSession, roles.groups(table), roles.ids(table)
     shown = [column for members in groups.values() for column in members[:COLUMNS_PER_GROUP]]
-    wanted = list(dict.fromkeys([*shown, *roles.ids(table)]))
-    profile, unreadable = _profile_readable(table, wanted)
-    nested = {
-        column: "Nested values are counted but not compared"
-        for column in columns_of_type(table, NESTED)
-        if column in wanted
-    }
-    usable = table.drop(*unreadable, *nested)
+    profiled = [column for column in dict.fromkeys([*shown, *ids]) if column not in unreadable]
+    comparable = table.drop(*unreadable, *columns_of_type(table, NESTED))
 
+    profile, target, correlations = run_together(
+        spark,
+        [
+            partial(checkpoint, profile_columns(table, profiled)),
+            partial(_target_sections, comparable, roles.target),
+            partial(_correlation_sections, comparable),
+        ],
+    )
     outline = [
         ("shape", name, "n_columns", len(table.columns)),
         *(("group", group, "n_columns", len(members)) for group, members in groups.items()),
     ]
     n_rows = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-    target, correlations = run_together(
-        spark,
-        [
-            partial(_target_sections, usable, roles.target, profile),
-            partial(_correlation_sections, usable),
-        ],
-    )
     sections = [
         small_table(spark, outline, _REPORT_SCHEMA),
         _section("shape", n_rows, "table_name", ["n_rows"]),
-        *_column_sections(profile, shown, roles.ids(table)),
+        *_column_sections(profile, shown, ids),
         *target,
         *correlations,
     ]
-    skipped = {**nested, **unreadable}.items()
-    return write_tables(
-        output,
-        report=union_all(sections).filter("metric_value IS NOT NULL").repartition(1),
-        skipped_columns=small_table(spark, skipped, "column_name string, reason string"),
-    )["report"]
-
-
-def profile_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write and return the first-look report on the whole training table."""
-    table = read_table(spark, data_dir, TRAIN)
-    return write_first_look(table, TRAIN, output_folder(spark, output, "first-look"))
-
-
-def _profile_readable(table: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Profile columns together; if some cannot be decoded, halve the list until those are found."""
-    try:
-        return checkpoint(profile_columns(table, names)), {}
-    except (PySparkException, Py4JJavaError) as error:
-        reasons = [line for line in str(error).splitlines() if "FAILED_READ_FILE" in line]
-        if not reasons:
-            raise
-    if len(names) == 1:
-        return profile_columns(table, []), {names[0]: reasons[0]}
-    middle = len(names) // 2
-    first, first_failures = _profile_readable(table, names[:middle])
-    second, second_failures = _profile_readable(table, names[middle:])
-    return first.unionByName(second), first_failures | second_failures
+    return union_all(sections).filter("metric_value IS NOT NULL")
 
 
 def _column_sections(profile: DataFrame, shown: list[str], ids: list[str]) -> list[DataFrame]:
@@ -106,22 +95,23 @@ def _column_sections(profile: DataFrame, shown: list[str], ids: list[str]) -> li
     )
     name = F.col("column_name")
     column_metrics = ["non_null", "missing_pct", "n_distinct", "min_value", "max_value"]
+    id_metrics = ["n_distinct", "unique_ratio"]
     return [
         _section("column", figures.filter(name.isin(shown)), "column_name", column_metrics),
-        _section("id", figures.filter(name.isin(ids)), "column_name", ["n_distinct", "unique_ratio"]),
+        _section("id", figures.filter(name.isin(ids)), "column_name", id_metrics),
     ]
 
 
-def _target_sections(table: DataFrame, target: str, profile: DataFrame) -> list[DataFrame]:
+def _target_sections(table: DataFrame, target: str) -> list[DataFrame]:
     if target not in table.columns:
         return []
-    own = profile.filter(F.col("column_name") == target)
-    missing = own.selectExpr("column_name", "n_rows - non_null AS n_missing")
+    summary = summarise_target(table, target).first()
+    missing = [("target", target, "n_missing", summary.n_missing)]
     sections = [
-        _section("target", missing, "column_name", ["n_missing"]),
+        small_table(table.sparkSession, missing, _REPORT_SCHEMA),
         _section("target_value", frequent_values(table, [target]), "raw_value", ["n_rows", "pct"]),
     ]
-    if not own.filter(mostly("n_parsed", "n_rows")).isEmpty():
+    if summary.is_numeric:
         bins = histogram(number_cells(table, [target]))
         sections += [
             _section("target_stats", describe_columns(table, [target]), "column_name", STATISTICS),

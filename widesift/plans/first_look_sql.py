@@ -36,7 +36,10 @@ _SECTIONS = [
     _section("target_histogram", HISTOGRAM, "bin_number", "n_rows", _NUMERIC_TARGET),
     _section("group", GROUP_PROFILE, "feature_group", "n_columns"),
     _section(
-        "column", GROUP_PROFILE, "column_name", "non_null missing_pct n_distinct min_value max_value"
+        "column",
+        GROUP_PROFILE,
+        "column_name",
+        "non_null missing_pct n_distinct min_value max_value",
     ),
     _section(
         "id", ID_UNIQUENESS, "column_name", "n_distinct unique_ratio", "table_name = 'train_data'"

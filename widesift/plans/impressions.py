@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from widesift.functions.columns import DEFAULT_ROLES, NATIVE_NUMERIC, columns_of_type, quote
 from widesift.functions.times import day_of
-from widesift.learning.examples import Examples, prepare_examples
-from widesift.learning.settings import Settings
 from widesift.sources.tables import TRAIN, read_table
 
 KEY = DEFAULT_ROLES.key
@@ -24,19 +22,6 @@ def read_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     return table, DEFAULT_ROLES.features(table)
 
 
-def training_examples(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings,
-    *,
-    split: bool = False,
-    folds: bool = False,
-) -> Examples:
-    """Prepare the labelled training rows for fitting, with a split or folds if asked."""
-    table = parquet_scan(spark, data_dir)
-    return prepare_examples(table, settings=settings, split=split, folds=folds)
-
-
 def interest_scores(table: DataFrame) -> list[str]:
     """Name the features that are scores in their own right."""
     return DEFAULT_ROLES.feature_groups(table).get("interest_scores", [])

@@ -35,7 +35,7 @@ def columns(table: str) -> str:
 
 
 def cells(table: str, pattern: str = ".*", **carried: str) -> str:
-    """One row per cell of the columns that match: ``raw`` if present, ``parsed``, and finite ``x``."""
+    """The cells of the columns that match: ``raw`` if present, ``parsed``, and the number ``x``."""
     extra = "".join(f", {expression} AS {name}" for name, expression in carried.items())
     return f"""(
         SELECT *,

@@ -7,14 +7,7 @@ from widesift.functions.columns import DEFAULT_ROLES, INTEGRAL, columns_of_type
 from widesift.operators import identifiers
 from widesift.operators.labels import with_label
 from widesift.plans.impressions import CUSTOMER, OFFER
-from widesift.sources.tables import (
-    DATA_TABLES,
-    LONG_TABLES,
-    OFFERS,
-    TRAIN,
-    read_tables,
-    union_all,
-)
+from widesift.sources.tables import DATA_TABLES, LONG_TABLES, OFFERS, TRAIN, read_tables, union_all
 
 
 def id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +37,7 @@ def id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show rows, customers and class balance per offer, with the offers that training never sees."""
+    """Show rows, customers and class balance per offer, even for offers that are never shown."""
     tables = read_tables(spark, data_dir, (TRAIN, OFFERS))
     counts = {
         "n_rows": F.count("*"),

@@ -7,14 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from widesift.learning import evaluation, importance
 from widesift.learning.artifacts import Scorer
 from widesift.learning.classifiers import fit_classifier, fit_classifiers, score
+from widesift.learning.examples import Examples, prepare_examples
 from widesift.learning.settings import BOOSTING, DEFAULT_SETTINGS, FOREST, LOGISTIC, Settings
-from widesift.plans.impressions import KEY, training_examples
+from widesift.operators.auc import summarise_aucs
+from widesift.plans.impressions import KEY
 from widesift.plans.splitting import SAMPLE_SIZES
 from widesift.session import run_together
 from widesift.sources.storage import join
-from widesift.sources.tables import small_table, write_table
+from widesift.sources.tables import TRAIN, read_table, small_table, write_table
 from widesift.sources.workspace import output_folder
 
+COVERAGE_SHARES = (0.5, 0.8, 0.9, 0.95, 0.99)
+
+
+def training_examples(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    *,
+    split: bool = False,
+    folds: bool = False,
+) -> Examples:
+    """Prepare the labelled training rows for fitting, with a split or folds if asked."""
+    table = read_table(spark, data_dir, TRAIN)
+    return prepare_examples(table, settings=settings, split=split, folds=folds)
+
 
 def logistic_regression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
@@ -42,7 +59,9 @@ def logistic_coefficients(
 ) -> DataFrame:
     """Fit the logistic model on all labelled rows and return its log odds per unscaled unit."""
     examples = training_examples(spark, data_dir, settings)
-    terms = fit_classifier(LOGISTIC, examples.rows, settings).terms(examples.preprocessor.features)
+    model = fit_classifier(LOGISTIC, examples.rows, settings)
+    slopes = zip(examples.preprocessor.features, model.coefficients.toArray(), strict=True)
+    terms = [*slopes, ("intercept", model.intercept)]
     return small_table(spark, terms, "term string, coefficient double")
 
 
@@ -67,6 +86,20 @@ def compare_models(
     return write_table(board, output, "leaderboard").drop("seconds")
 
 
+def best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Name the candidate with the highest validation AUC, and its lead over the runner-up."""
+    return compare_models(spark, data_dir, output, settings).selectExpr(
+        "max_by(model_name, is_best) AS model_name",
+        "max(auc) AS auc",
+        "max(auc) - max(auc) FILTER (WHERE NOT is_best) AS auc_lead",
+    )
+
+
 def cross_validate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -75,6 +108,18 @@ def cross_validate(
     return evaluation.fold_table(spark, evaluation.fold_trials(BOOSTING, examples, settings))
 
 
+def fold_score_summary(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = LOGISTIC,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Cross-validate any one classifier and give the mean and deviation of its fold AUCs."""
+    examples = training_examples(spark, data_dir, settings, folds=True)
+    trials = evaluation.fold_trials(model_name, examples, settings)
+    return summarise_aucs(evaluation.fold_table(spark, trials))
+
+
 def out_of_fold_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -110,13 +155,30 @@ def feature_importance(
     return importance.importances(spark, models, examples.preprocessor.features)
 
 
+def importance_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Count how many features each tree model needs for 50% to 99% of its importance."""
+    return importance.coverage(feature_importance(spark, data_dir, settings), COVERAGE_SHARES)
+
+
+def cumulative_importance(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = FOREST,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Fit one tree model on all labelled rows and add up its importance, feature by feature."""
+    examples = training_examples(spark, data_dir, settings)
+    model = fit_classifier(model_name, examples.rows, settings)
+    return importance.importances(spark, {model_name: model}, examples.preprocessor.features)
+
+
 def top_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Name the boosted model's 20 leading features, and how many hold 80% of its importance."""
-    examples = training_examples(spark, data_dir, settings)
-    models = fit_classifiers((BOOSTING,), examples.rows, settings)
-    ranked = importance.importances(spark, models, examples.preprocessor.features)
+    ranked = cumulative_importance(spark, data_dir, BOOSTING, settings)
     return importance.leading_features(ranked).drop("model_name")
 
 

@@ -7,10 +7,10 @@ Each processes whatever has arrived and returns its stored table. Called again w
 from pyspark.sql import DataFrame, SparkSession
 
 from widesift.functions.columns import DEFAULT_ROLES
-from widesift.learning.artifacts import Scorer
+from widesift.learning.artifacts import Scorer, is_saved
 from widesift.learning.settings import DEFAULT_SETTINGS, LOGISTIC, Settings
 from widesift.operators.cells import for_every_column
-from widesift.plans.deployment import fit_and_save
+from widesift.plans.deployment import fit_scorer
 from widesift.plans.impressions import CUSTOMER, DAY, KEY, OFFER, by_feature, with_day
 from widesift.sources.tables import EVENTS, TEST, TRAIN, UPLOADS, table_path
 from widesift.sources.workspace import output_folder
@@ -69,7 +69,7 @@ def stream_scoring(
     stored scores come from one model.
     """
     output = output_folder(spark, output, "live-scores")
-    if not Scorer.is_saved(spark, output, LOGISTIC):
-        fit_and_save(spark, data_dir, LOGISTIC, output, settings)
+    if not is_saved(output, LOGISTIC):
+        fit_scorer(spark, data_dir, LOGISTIC, settings).save(spark, output)
     rows = stream_table(spark, table_path(data_dir, TEST))
     return score_arrivals(rows, Scorer.load(spark, output, LOGISTIC), [KEY], output).catch_up()

@@ -25,9 +25,10 @@ from widesift.sources.tables import (
     read_table,
     small_table,
     spread,
+    write_parts,
     write_tables,
 )
-from widesift.sources.workspace import checkpoint, output_folder
+from widesift.sources.workspace import output_folder
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,28 +135,25 @@ def quarantine_faulty_rows(
 ) -> DataFrame:
     """Separate the rows with an unusable label or an infinite feature from the rest.
 
-    Writes ``quarantine`` (whole rows with their faults), ``accepted`` and a one-row ``verdict`` that
-    says whether both classes remain, and returns the quarantined rows.
+    One pass sorts the rows, unchanged, into the tables ``rows/outcome=accepted`` and
+    ``rows/outcome=faulty``. The faulty ones are then written whole with their reasons to
+    ``quarantine``, which is returned, and ``verdict`` says whether both classes remain.
     """
-    checked = checkpoint(with_faults(spread(table), roles))
-    faulty = F.expr("label_problem IS NOT NULL OR n_infinite > 0")
+    outcome = F.expr("IF(label_problem IS NULL AND n_infinite = 0, 'accepted', 'faulty')")
+    checked = with_faults(spread(table), roles).withColumn("outcome", outcome)
+    rows = write_parts(checked.drop(*FAULT_COLUMNS), output, "rows", "outcome")
     verdict = (
-        with_label(checked, roles)
-        .select("label", faulty.alias("faulty"))
+        with_label(rows, roles)
         .selectExpr(
-            "count_if(NOT faulty) AS n_accepted",
-            "count_if(faulty) AS n_quarantined",
-            "count_if(NOT faulty AND label = 0) AS n_negative",
-            "count_if(NOT faulty AND label = 1) AS n_positive",
+            "count_if(outcome = 'accepted') AS n_accepted",
+            "count_if(outcome = 'faulty') AS n_quarantined",
+            "count_if(outcome = 'accepted' AND label = 0) AS n_negative",
+            "count_if(outcome = 'accepted' AND label = 1) AS n_positive",
         )
         .selectExpr("*", "n_negative > 0 AND n_positive > 0 AS both_classes_remain")
     )
-    return write_tables(
-        output,
-        quarantine=checked.filter(faulty),
-        accepted=checked.filter(~faulty).drop(*FAULT_COLUMNS),
-        verdict=verdict,
-    )["quarantine"]
+    quarantine = with_faults(rows.filter("outcome = 'faulty'").drop("outcome"), roles)
+    return write_tables(output, quarantine=quarantine, verdict=verdict)["quarantine"]
 
 
 def validate_training_rows(

@@ -16,6 +16,13 @@ def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.summarise_target(read_table(spark, data_dir, TRAIN), TARGET)
 
 
+def target_is_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether the target parses in over 80% of all rows, and how near the limit it is."""
+    return target_summary(spark, data_dir).selectExpr(
+        "try_divide(100D * n_parsed, n_rows) AS parsed_pct", "is_numeric"
+    )
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw target value, which shows class balance and stray labels."""
     return profile.value_distribution(read_table(spark, data_dir, TRAIN), TARGET)
@@ -52,6 +59,12 @@ def numeric_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def numeric_text_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List only the text columns that hold numbers, each with its least and greatest value."""
+    numeric = numeric_text_columns(spark, data_dir).filter("is_numeric")
+    return numeric.select("column_name", "min_value", "max_value")
+
+
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each group of columns by its size and a profile of its first three."""
     return profile.profile_groups(read_table(spark, data_dir, TRAIN))

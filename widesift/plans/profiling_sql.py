@@ -8,10 +8,13 @@ _MOSTLY_PARSES = "column_type = 'VARCHAR' AND 5 * count(parsed) > 4 * count(raw)
 _TEXT_RANGE = f"""CASE WHEN {_MOSTLY_PARSES} THEN min(parsed) END AS min_value,
     CASE WHEN {_MOSTLY_PARSES} THEN max(parsed) END AS max_value"""
 _VALUE_RANK = "row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, raw)::INT"
+_DATED_CELLS = cells(
+    "train_data", "id.*|y|f.*", line="row_number() OVER ()", impression_day="id4::DATE"
+)
 _GAPS_PER_ROW = f"""(
     SELECT impression_day, {GROUP} AS feature_group, count(*)::INT AS n_columns,
         count(*) - count(raw) AS gaps
-    FROM {cells("train_data", "id.*|y|f.*", line="row_number() OVER ()", impression_day="id4::DATE")}
+    FROM {_DATED_CELLS}
     GROUP BY line, impression_day, feature_group
 )"""
 _GAP_TOTALS = """count(*) AS n_rows, sum(gaps)::BIGINT AS n_missing,
@@ -24,6 +27,10 @@ SELECT 'string' AS type_name, count(*) AS n_rows, count(*) - count(y) AS n_missi
 FROM train_data
 """
 
+TARGET_IS_NUMERIC = f"""
+SELECT 100 * n_parsed / n_rows AS parsed_pct, is_numeric FROM ({TARGET_SUMMARY})
+"""
+
 CLASS_DISTRIBUTION = """
 SELECT y, count(*) AS n_rows, 100 * count(*) / (SELECT count(*) FROM train_data) AS pct,
     row_number() OVER (ORDER BY count(*) DESC, y)::INT AS value_rank
@@ -52,6 +59,10 @@ SELECT column_name, count(raw) AS non_null, count(parsed) AS n_parsed,
 FROM {ALL_CELLS} WHERE column_type = 'VARCHAR' GROUP BY column_name, column_type
 """
 
+NUMERIC_TEXT_RANGE = f"""
+SELECT column_name, min_value, max_value FROM ({NUMERIC_TEXT_COLUMNS}) WHERE is_numeric
+"""
+
 GROUP_PROFILE = f"""
 SELECT feature_group, column_name, count(*) OVER (PARTITION BY feature_group)::INT AS n_columns,
     {_COMPLETENESS}, {_TEXT_RANGE}

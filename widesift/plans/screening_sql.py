@@ -13,7 +13,8 @@ def _pairs(pattern: str, condition: str) -> str:
         pairs AS (
             SELECT a.position AS position_a, b.position AS position_b,
                 count(a.x + b.x) AS n_pairs, corr(a.x, b.x) AS r
-            FROM numbers a JOIN numbers b ON a.line = b.line AND a.position < b.position GROUP BY ALL
+            FROM numbers a JOIN numbers b ON a.line = b.line AND a.position < b.position
+            GROUP BY ALL
         )
         SELECT position_a, position_b, a.column_name AS col_a, b.column_name AS col_b, n_pairs,
             CASE WHEN isfinite(r) THEN r END AS corr

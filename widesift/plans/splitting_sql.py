@@ -4,6 +4,7 @@ from widesift.plans.impressions_sql import LABEL
 
 CLASS_WEIGHTS = f"""
 SELECT id1, label,
-    count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
+    count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label))
+        AS weight
 FROM (SELECT id1, {LABEL} AS label FROM train_data) WHERE label IS NOT NULL
 """

@@ -15,9 +15,9 @@ from widesift.operators.files import (
     previewed_rows,
     with_sizes,
 )
+from widesift.operators.merged_table import MergedTable
 from widesift.sources.drifting_files import Layout, decode_files
-from widesift.sources.merged_table import MergedTable
-from widesift.sources.parquet_files import inspect_contents, read_footers
+from widesift.sources.parquet_files import Depth, inspect_contents, read_footers
 from widesift.sources.storage import join
 from widesift.sources.tables import UPLOADS, read_table, spread, write_tables
 from widesift.sources.workspace import checkpoint, output_folder
@@ -54,7 +54,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
     """Show the first rows of every uploaded Parquet file as JSON, whatever its schema."""
     files = _parquet_files(spark, data_dir).select("file_id", "file_bytes")
-    return previewed_rows(inspect_contents(spread(files), n_rows), ["file_id"])
+    depth = Depth(n_rows, preview_later_groups=False, check_first_group=True)
+    return previewed_rows(inspect_contents(spread(files), depth), ["file_id"])
 
 
 def audit_landing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def audit_landing_files(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes ``audit``, ``errors``, ``columns`` and ``previews``, and returns the audit.
     """
-    inspected = inspect_contents(spread(_parquet_files(spark, data_dir)), preview_rows=3)
+    depth = Depth(preview_rows=3, preview_later_groups=True, check_first_group=True)
+    inspected = inspect_contents(spread(_parquet_files(spark, data_dir)), depth)
     files = checkpoint(with_sizes(inspected))
     named = ["file_id", *PATH, "status"]
     return write_tables(

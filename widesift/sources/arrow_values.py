@@ -62,7 +62,8 @@ def logical_bytes(values: pa.Array) -> int:
         return logical_bytes(values.flatten())
     if kind == "struct":
         return sum(logical_bytes(child) for child in values.flatten())
-    return n_present * (DECIMAL_BYTES if kind == "decimal" else math.ceil(values.type.bit_width / 8))
+    width = DECIMAL_BYTES if kind == "decimal" else math.ceil(values.type.bit_width / 8)
+    return n_present * width
 
 
 def preview(rows: pa.RecordBatch) -> list[dict]:

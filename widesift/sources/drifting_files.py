@@ -37,7 +37,7 @@ class Layout:
 def decode_files(files: DataFrame, layout: Layout) -> DataFrame:
     """Decode ``file_bytes`` into ``file_id``, ``row_index``, the layout's columns and ``error``.
 
-    A file that cannot be decoded completely gives a single row with its error, and none of its data.
+    A file that cannot be decoded completely gives one row with its error and no data.
     """
     schema = pa.schema(
         [
@@ -99,7 +99,8 @@ def _decode_file(
                 decoded.append(pa.RecordBatch.from_arrays(columns, schema=schema))
                 start += rows.num_rows
     except DAMAGE as error:
-        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "error": error_text(error)}], schema)]
+        failure = {"file_id": file_id, "error": error_text(error)}
+        return [pa.RecordBatch.from_pylist([failure], schema)]
     return decoded
 
 

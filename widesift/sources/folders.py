@@ -14,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widesift.errors import DataError
 from widesift.sources.storage import Location, join
 from widesift.sources.tables import SUFFIX, small_table
 
@@ -25,8 +26,11 @@ _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """List the folder's own ``*.parquet`` entries; ``size_bytes`` is null for those that are folders."""
-    root = small_table(spark, [(None, Location(spark, folder).uri(), None)], _ENTRY_SCHEMA)
+    """List the folder's own ``*.parquet`` entries; folders among them have no ``size_bytes``."""
+    location = Location(spark, folder)
+    if not location.is_folder():
+        raise DataError(f"There is no folder at {folder}")
+    root = small_table(spark, [(None, location.uri(), None)], _ENTRY_SCHEMA)
     name = F.substring_index("path", "/", -1)
     return (
         root.mapInArrow(partial(_open_folders, recursive=False, hidden=True), _ENTRY_SCHEMA)
@@ -69,8 +73,8 @@ def _open_folders(
             for info in system.get_file_info(fs.FileSelector(base, recursive=recursive)):
                 below = info.path[len(base) :].strip("/")
                 if (info.is_file or not recursive) and (hidden or not _is_hidden(below)):
-                    size = info.size if info.is_file else None
-                    entries.append({**folder, "path": join(folder["path"], below), "size_bytes": size})
+                    path, size = join(folder["path"], below), info.size if info.is_file else None
+                    entries.append({**folder, "path": path, "size_bytes": size})
             yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 

@@ -6,8 +6,10 @@ of a ``file_bytes`` column.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
-from typing import Any
+from itertools import islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,6 +37,16 @@ _AUDIT_SCHEMA = (
 )
 
 
+class Depth(NamedTuple):
+    """How far past its footer a file is read."""
+
+    preview_rows: int
+    # Fill the preview from later row groups when the first is too short.
+    preview_later_groups: bool
+    # Decode all of the first row group, to prove that it can be, and not only its first rows.
+    check_first_group: bool
+
+
 def read_footers(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``status``, ``error``, the footer's counts and its ``columns``.
 
@@ -49,19 +61,18 @@ def read_footers(files: DataFrame) -> DataFrame:
     )
 
 
-def inspect_contents(files: DataFrame, preview_rows: int) -> DataFrame:
-    """As ``read_footers``, adding ``bytes_per_row`` and a ``preview`` of the first row group.
+def inspect_contents(files: DataFrame, depth: Depth) -> DataFrame:
+    """As ``read_footers``, adding ``bytes_per_row`` and a ``preview``.
 
-    All of that group is decoded; if that fails, the status is ``bad_data``.
+    If the rows of the first row group cannot be decoded, the status is ``bad_data``.
     """
-    inspect = partial(_inspect_bytes, preview_rows=preview_rows)
-    return _for_each_file(files, "file_bytes", inspect, _AUDIT_SCHEMA)
+    return _for_each_file(files, "file_bytes", partial(_inspect_bytes, depth), _AUDIT_SCHEMA)
 
 
-def inspect_paths(files: DataFrame, preview_rows: int) -> DataFrame:
-    """As ``inspect_contents`` for a ``path`` column, reading only the footer and the first rows."""
-    inspect = partial(_inspect_path, preview_rows=preview_rows)
-    return _for_each_file(files.withColumn("uri", F.col("path")), "uri", inspect, _AUDIT_SCHEMA)
+def inspect_paths(files: DataFrame, depth: Depth) -> DataFrame:
+    """As ``inspect_contents`` for a ``path`` column; only the needed parts of a file are read."""
+    located = files.withColumn("uri", F.col("path"))
+    return _for_each_file(located, "uri", partial(_inspect_path, depth), _AUDIT_SCHEMA)
 
 
 def error_text(error: Exception) -> str:
@@ -82,7 +93,8 @@ def _for_each_file(
         for batch in batches:
             records = [inspect(value.as_py()) for value in batch.column(source)]
             found = pa.RecordBatch.from_pylist(records, arrow_facts)
-            yield pa.RecordBatch.from_arrays(batch.drop_columns(source).columns + found.columns, names)
+            carried = batch.drop_columns(source)
+            yield pa.RecordBatch.from_arrays(carried.columns + found.columns, names)
 
     return files.mapInArrow(inspect_batches, result)
 
@@ -91,15 +103,15 @@ def _footer_of_bytes(content: bytes) -> dict:
     return _open(pa.BufferReader(content))[1]
 
 
-def _inspect_bytes(content: bytes, preview_rows: int) -> dict:
-    return _inspect(pa.BufferReader(content), preview_rows, whole_group=True)
+def _inspect_bytes(depth: Depth, content: bytes) -> dict:
+    return _inspect(depth, pa.BufferReader(content))
 
 
-def _inspect_path(uri: str, preview_rows: int) -> dict:
+def _inspect_path(depth: Depth, uri: str) -> dict:
     system, path = file_system(uri)
     try:
         with system.open_input_file(path) as source:
-            return _inspect(source, preview_rows, whole_group=False)
+            return _inspect(depth, source)
     except (FileNotFoundError, PermissionError) as error:
         return {"status": "bad_footer", "error": error_text(error)}
 
@@ -122,28 +134,34 @@ def _open(source: pa.NativeFile) -> tuple[pq.ParquetFile | None, dict]:
     }
 
 
-def _inspect(source: pa.NativeFile, preview_rows: int, whole_group: bool) -> dict:
+def _inspect(depth: Depth, source: pa.NativeFile) -> dict:
     file, facts = _open(source)
-    if file is None or file.num_row_groups == 0 or file.metadata.row_group(0).num_rows == 0:
+    if file is None or file.num_row_groups == 0:
         return facts
     try:
-        head = _first_rows(file, whole_group)
+        batches = decode_row_group(file, 0, SIZE_SAMPLE_ROWS)
+        head = next(batches, None)
+        if depth.check_first_group:
+            for _ in batches:
+                pass
     except DAMAGE as error:
         return {**facts, "status": "bad_data", "error": error_text(error)}
-    return {
-        **facts,
-        "bytes_per_row": sum(map(logical_bytes, head.columns)) / head.num_rows,
-        "preview": preview(head.slice(0, preview_rows)),
-    }
-
 
-def _first_rows(file: pq.ParquetFile, whole_group: bool) -> pa.RecordBatch:
-    batches = decode_row_group(file, 0, SIZE_SAMPLE_ROWS)
-    head = next(batches)
-    if whole_group:
-        for _ in batches:
-            pass
-    return head
+    shown = []
+    if head:
+        facts["bytes_per_row"] = sum(map(logical_bytes, head.columns)) / head.num_rows
+        shown = preview(head.slice(0, depth.preview_rows))
+    if depth.preview_later_groups:
+        shown += islice(_later_rows(file, depth.preview_rows), depth.preview_rows - len(shown))
+    return {**facts, "preview": shown}
+
+
+def _later_rows(file: pq.ParquetFile, batch_rows: int) -> Iterator[dict]:
+    """Preview the rows after the first row group, for as long as they can be decoded."""
+    with suppress(*DAMAGE):
+        for group in range(1, file.num_row_groups):
+            for rows in decode_row_group(file, group, batch_rows):
+                yield from preview(rows)
 
 
 def decode_row_group(file: pq.ParquetFile, group: int, batch_rows: int) -> Iterator[pa.RecordBatch]:

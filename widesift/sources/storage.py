@@ -2,6 +2,7 @@
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +27,13 @@ class Location:
         """Tell whether a file, rather than a folder or nothing, lies here."""
         return self._fs.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        """Tell whether a folder lies here."""
+        return self._fs.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """List this folder's visible entries in order; a folder that does not exist has none."""
-        if not self._fs.exists(self._path):
+        if not self.is_folder():
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
@@ -42,6 +47,11 @@ class Location:
             return json.loads(bytes(stream.readAllBytes()))
         except ValueError:
             return None
+        except Py4JJavaError as error:
+            # File systems that keep checksums notice a cut-off record before the parser does.
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return None
         finally:
             stream.close()
 

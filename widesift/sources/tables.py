@@ -4,11 +4,14 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from widesift.functions.columns import quote
 from widesift.session import run_together
 from widesift.sources.storage import join
 
@@ -23,6 +26,10 @@ DATA_TABLES = (*LONG_TABLES, OFFERS)
 
 SUFFIX = ".parquet"
 
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
+_MAX_SUMMARIES = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where the table ``name`` lies in a data folder."""
@@ -53,6 +60,25 @@ def for_each_table(
     )
 
 
+def read_failure(error: Exception) -> str | None:
+    """Return Spark's explanation if a job failed because a file could not be decoded."""
+    return next((line for line in str(error).splitlines() if "FAILED_READ_FILE" in line), None)
+
+
+def unreadable_columns(table: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """Find the columns whose stored data is damaged, with the reason, by halving the list."""
+    try:
+        table.selectExpr(*map(quote, names)).write.format("noop").mode("append").save()
+        return {}
+    except JOB_ERRORS as error:
+        if not (reason := read_failure(error)):
+            raise
+    if len(names) <= 1:
+        return dict.fromkeys(names, reason)
+    middle = len(names) // 2
+    return unreadable_columns(table, names[:middle]) | unreadable_columns(table, names[middle:])
+
+
 def write_table(table: DataFrame, output: str, name: str) -> DataFrame:
     """Store a table as ``output/name``, replacing an earlier one, and return it as read back."""
     path = join(output, name)
@@ -67,6 +93,17 @@ def write_tables(output: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def write_parts(table: DataFrame, output: str, name: str, part: str) -> DataFrame:
+    """Sort rows into one folder per value of ``part`` in one pass, replacing all earlier parts.
+
+    Each ``output/name/<part>=<value>`` is a table of the other columns in its own right.
+    """
+    path = join(output, name)
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(part).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -94,3 +131,12 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
+
+
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """Let each task of a very long scan take several splits, without a shuffle.
+
+    For steps where a task emits a summary of fixed size, such as a matrix or a sketch, however
+    little it has read. The summaries to merge then stop growing with the table.
+    """
+    return scan.coalesce(_MAX_SUMMARIES)

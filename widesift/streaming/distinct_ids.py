@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from widesift.functions.columns import column, quote
 from widesift.functions.times import hour_of
 from widesift.operators.cells import unpivot
-from widesift.sources.merged_table import MergedTable
+from widesift.operators.merged_table import MergedTable
 from widesift.sources.storage import Location, join
 from widesift.sources.tables import write_table
 from widesift.streaming.monitors import StreamJob, checkpointed
@@ -54,7 +54,8 @@ def _store_batch(
         new = write_table(unseen.sortWithinPartitions(_HOUR), seen_path, f"batch={batch_id}")
         new_ids = new.groupBy(_HOUR).pivot("column_name", counts).count()
         # Every input row gave one cell to each id column, so any one of them counts the rows.
-        new_rows = ids.filter(F.col("column_name") == counts[0]).selectExpr(_HOUR, "count AS n_rows")
+        one_column = ids.filter(F.col("column_name") == counts[0])
+        new_rows = one_column.selectExpr(_HOUR, "count AS n_rows")
         increments = new_rows.unionByName(new_ids, allowMissingColumns=True).fillna(0)
         hourly.add(batch_id, increments, [_HOUR])
     finally:

@@ -18,7 +18,7 @@ from widesift.operators.cells import number_cells
 from widesift.operators.describe import moments, with_std
 from widesift.operators.files import PATH, footer_totals, parquet_uploads
 from widesift.operators.labels import label_counts
-from widesift.sources.merged_table import MergedTable
+from widesift.operators.merged_table import MergedTable
 from widesift.sources.parquet_files import read_footers
 from widesift.sources.storage import join
 from widesift.sources.tables import write_table

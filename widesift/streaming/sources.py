@@ -19,11 +19,12 @@ def stream_table(
     schema: str | StructType | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Stream a table's files as they appear; without a schema, that of its present files is used."""
+    """Stream a table's files as they appear, by default with the schema that it has now."""
     schema = schema or spark.read.parquet(path).schema
     location = Location(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, _, name = location.uri().rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
