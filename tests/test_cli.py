@@ -24,16 +24,26 @@ def test_train_then_score_with_the_winner(odd_dir, tmp_path, output):
     assert len(stored(output, "predictions")) == 115
 
 
-@pytest.mark.parametrize("command", ["profile", "validate", "prepare", "split"])
+@pytest.mark.parametrize(
+    "command",
+    ["profile", "validate", "prepare", "split", "train --folds 2 --candidates random_forest"],
+)
 def test_column_roles_can_be_renamed(spark, tmp_path, output, capsys, command):
     path = str(tmp_path / "loans.parquet")
-    loans = spark.range(20).selectExpr("id AS `loan no.`", "id % 2 AS paid", "id * 1.5 AS x1")
+    loans = spark.range(20).selectExpr("id AS `loan no.`", "id % 2 AS label", "id * 1.5 AS x1")
     loans.write.parquet(path)
-    roles = ["--key", "loan no.", "--target", "paid", "--feature-prefix", "x"]
-    assert cli.main([command, path, output, *roles]) == 0
+    roles = ["--key", "loan no.", "--target", "label", "--feature-prefix", "x"]
+    assert cli.main([*command.split(), *roles, path, output]) == 0
     assert "succeeded" in capsys.readouterr().out
 
 
+def test_a_ready_made_job_is_run_by_name(odd_dir, output):
+    assert cli.main(["report", odd_dir, output, "preparation.save_preprocessor"]) == 0
+    assert stored(output, "result") == stored(output, "data_preprocessor")
+    with pytest.raises(SystemExit):
+        cli.main(["report", odd_dir, output, "preparation.nothing"])
+
+
 def test_unusable_input_is_reported_as_a_failure(odd_dir, output, capsys):
     assert cli.main(["train", table_path(odd_dir, TEST), output]) == 1
     assert "lacks the target column: y" in capsys.readouterr().err

@@ -144,6 +144,12 @@ def test_the_learning_curve_fits_exact_samples(spark, odd_dir, boosted_scores):
     assert whole.auc == pytest.approx(validation_auc(boosted_scores))
 
 
+def test_samples_larger_than_the_training_set_all_score_alike(spark, odd_dir):
+    curve = modelling.learning_curve(spark, odd_dir, BRIEF).collect()
+    assert [row.sample_name for row in curve] == ["1000", "5000", "20000", "all"]
+    assert len({row[1:] for row in curve}) == 1
+
+
 def test_the_boosting_curve_passes_through_the_shorter_model(spark, odd_dir, boosted_scores):
     curve = sorted(modelling.boosting_round_curve(spark, odd_dir, Settings(n_rounds=9)).collect())
     assert [row.n_rounds for row in curve] == list(range(1, 10))

@@ -65,7 +65,7 @@ def test_the_cleaned_table_has_every_row_and_only_kept_features(spark, odd_dir,
 def test_accepted_and_quarantined_rows_are_exactly_the_input(spark, odd_dir, output):
     table = read_table(spark, odd_dir, TRAIN)
     quarantined = rows_of(preparation.quarantine_faulty_rows(table, output).drop(*FAULT_COLUMNS))
-    accepted = rows_of(stored(output, "rows", "outcome=accepted"))
+    accepted = rows_of(stored(output, "rows", "row_status=accepted"))
     assert_same(accepted + quarantined, table)
     [verdict] = stored(output, "verdict")
     assert (verdict["n_accepted"], verdict["both_classes_remain"]) == (len(accepted), True)

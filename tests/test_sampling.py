@@ -94,6 +94,11 @@ def test_the_split_keeps_class_shares_and_loses_no_row(spark, odd_dir, train, ou
     assert dict(rows_of(stored(output, "row_counts"))) == {s: len(sides[s]) for s in sides}
 
 
+def test_a_column_of_the_input_is_never_silently_replaced(train, output):
+    with pytest.raises(DataError, match="Rename these columns"):
+        splitting.write_split(train.withColumn("Subset", F.lit("mine")), output)
+
+
 def test_a_class_of_one_row_cannot_be_split(spark, output):
     table = small_table(spark, [(1, "0"), (2, "0"), (3, "1"), (4, "x")], "id1 int, y string")
     with pytest.raises(DataError, match="Class 1 has only one row"):
@@ -104,7 +109,7 @@ def test_a_class_of_one_row_cannot_be_split(spark, output):
 def test_fold_sizes_differ_by_at_most_one(spark, negatives, positives):
     rows = spark.range(negatives + positives).selectExpr("id", f"int(id < {positives}) AS label")
     entries = Lottery(rows, ["id", "label"]).entries
-    assigned = entries.select("label", sampling.stratified_fold(entries)).collect()
+    assigned = entries.select("label", sampling.stratified_fold(entries, F.col("label"))).collect()
     for labels in ({0}, {1}, {0, 1}):
         folds = [fold for label, fold in assigned if label in labels]
         sizes = [folds.count(fold) for fold in range(1, 6)]

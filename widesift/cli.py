@@ -1,6 +1,8 @@
 """Command line for the jobs that take an input location and an output location."""
 
 import argparse
+import importlib
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -19,6 +21,7 @@ from widesift.plans.preparation import quarantine_faulty_rows, write_prepared
 from widesift.plans.splitting import write_split
 from widesift.session import get_session
 from widesift.sources.storage import join
+from widesift.sources.tables import write_table
 
 _SHOWN_ROWS = 200
 
@@ -73,6 +76,13 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return predictions.selectExpr("count(*) AS n_scored", "avg(probability) AS mean_probability")
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """run one of the ready-made jobs over a data folder and store its result"""
+    keeps_files = "output" in inspect.signature(args.name).parameters
+    options = {"output": args.output} if keeps_files else {}
+    return write_table(args.name(spark, args.input, **options), args.output, "result")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands and their options."""
     locations = argparse.ArgumentParser(add_help=False)
@@ -105,6 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(validate, table)
     add(prepare, table)
     add(split, holdout)
+    add(report, locations).add_argument(
+        "name", type=_plan, help="a function of widesift.plans, such as profiling.column_profile"
+    )
 
     models = DEFAULT_SETTINGS.candidates
     training = add(train, holdout)
@@ -129,6 +142,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _plan(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        job = getattr(importlib.import_module(f"widesift.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        job = None
+    if not callable(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "data_dir"]:
+        raise argparse.ArgumentTypeError(f"widesift.plans has no job called {name}")
+    return job
+
+
 def _roles(args: argparse.Namespace) -> Roles:
     return Roles(args.target, args.key, args.id_prefix, args.feature_prefix)
 

@@ -133,3 +133,10 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
     present = set(table.columns)
     if absent := [name for name in names if name not in present]:
         raise DataError(f"The table lacks the {what}: {', '.join(absent)}")
+
+
+def require_unused(table: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``DataError`` if adding columns with these names would replace some of the table's."""
+    present = {name.lower() for name in table.columns}
+    if taken := [name for name in names if name.lower() in present]:
+        raise DataError(f"Rename these columns, which the job adds itself: {', '.join(taken)}")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
-from widesift.functions.columns import DEFAULT_ROLES, Roles
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column
+from widesift.functions.numbers import binary_label
 from widesift.learning.settings import DEFAULT_SETTINGS, Settings
-from widesift.operators.labels import class_sizes, labelled_rows, require_both_classes
+from widesift.operators.labels import class_sizes, require_both_classes
 from widesift.operators.preprocessing import Preprocessor
 from widesift.operators.sampling import TICKET, Lottery, stratified_fold, stratified_subset
 from widesift.session import run_together
@@ -70,20 +71,21 @@ def prepare_examples(
     """
     roles.require_trainable(table)
     identity = [roles.key, roles.target]
+    label = binary_label(table, roles.target)
 
     def fit_preprocessor() -> Preprocessor:
         return preprocessor or Preprocessor.fit(table, roles.features(table))
 
     def draw_lots() -> tuple[Lottery, int, dict[str, Column]]:
         lottery = Lottery(table, identity, settings.seed)
-        entries = labelled_rows(lottery.entries, roles)
-        sizes = class_sizes(entries)
+        entries = lottery.entries
+        sizes = class_sizes(entries.select(label.alias("label")))
         require_both_classes(sizes, at_least=settings.n_folds if folds else 1)
-        assigned = {}
+        assigned = {"label": label}
         if split:
-            assigned["subset"] = stratified_subset(entries, settings.validation_share)
+            assigned["subset"] = stratified_subset(entries, label, settings.validation_share)
         if folds:
-            assigned["fold"] = stratified_fold(entries, settings.n_folds)
+            assigned["fold"] = stratified_fold(entries, label, settings.n_folds)
         return lottery, sum(sizes.values()), assigned
 
     (lottery, n_rows, assigned), fitted = run_together(
@@ -92,7 +94,8 @@ def prepare_examples(
     if not fitted.features:
         raise DataError("No feature holds a number, so there is nothing to learn from")
     prepared = fitted.transform(spread(table), keep=identity).drop("n_filled")
-    rows = labelled_rows(lottery.issue(prepared), roles).withColumns(assigned).drop(roles.target)
+    labelled = lottery.issue(prepared.filter(label.isNotNull()))
+    rows = labelled.withColumns(assigned).select(column(roles.key), *assigned, "features", TICKET)
     return Examples(lay_out(as_vectors(rows), n_rows, len(fitted.features)), fitted, n_rows)
 
 

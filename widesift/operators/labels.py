@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
-from widesift.functions.columns import DEFAULT_ROLES, Roles, column, literal
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column, literal, require_unused
 from widesift.functions.numbers import array_of, binary_label, parsed, parsed_array
 
 FAULT_COLUMNS = ("label_problem", "n_infinite", "first_infinite")
@@ -49,7 +49,8 @@ def balanced_weight(sizes: Mapping[int, int]) -> Column:
 
 def label_counts(table: DataFrame, by: Sequence[str], roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Count each group's positive, negative, missing and invalid labels; works on a stream too."""
-    rows = with_label(table, roles).select(*by, "label", column(roles.target).alias("target"))
+    label, target = binary_label(table, roles.target), column(roles.target)
+    rows = table.select(*by, label.alias("label"), target.alias("target"))
     return rows.groupBy(*by).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(label = 1) AS n_positive"),
@@ -63,6 +64,7 @@ def label_counts(table: DataFrame, by: Sequence[str], roles: Roles = DEFAULT_ROL
 def with_faults(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Add the ``FAULT_COLUMNS``: what is wrong with the label, and which features are infinite."""
     roles.require_trainable(table)
+    require_unused(table, FAULT_COLUMNS)
     features = roles.features(table)
     target = parsed(table, roles.target)
     problem = (

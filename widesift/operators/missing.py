@@ -1,15 +1,16 @@
 """Where the gaps are: by feature group, and by stage of preparation."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.numbers import count_absent, is_finite, parsed_array
 from widesift.sources.tables import small_table, union_all
 
+_MASK_BITS = 63
 _STAGE_SCHEMA = (
     "stage string, n_features int, n_cells bigint, n_missing bigint, n_incomplete_rows bigint"
 )
@@ -47,24 +48,31 @@ def missing_by_stage(table: DataFrame, features: Sequence[str]) -> DataFrame:
     therefore grouped by how many numbers they hold, which gives at most one group per feature, and
     one more.
     """
-    has_number = F.transform(
-        parsed_array(table, features), lambda value: F.when(is_finite(value), 1.0).otherwise(0.0)
+    flags = F.transform(
+        parsed_array(table, features), lambda value: F.when(is_finite(value), 1).otherwise(0)
     )
+    # One bit per feature, so that a group can also say which features it has seen a number in.
+    masks = {
+        f"mask_{start}": f"aggregate(slice(flags, {start + 1}, {_MASK_BITS}), 0L,"
+        " (mask, flag) -> 2 * mask + flag)"
+        for start in range(0, len(features), _MASK_BITS)
+    }
+    numbers = F.expr(" + ".join(["0", *(f"bit_count({name})" for name in masks)]))
     groups = (
-        table.select(has_number.alias("has_number"), count_absent(table, features).alias("absent"))
-        .withColumn("numbers", F.expr("size(array_remove(has_number, 0D))"))
-        .groupBy("numbers")
+        table.select(flags.alias("flags"), count_absent(table, features).alias("absent"))
+        .selectExpr("absent", *(f"{mask} AS {name}" for name, mask in masks.items()))
+        .groupBy(numbers.alias("numbers"))
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("sum(absent) AS n_absent"),
             F.expr("count_if(absent > 0) AS n_with_absent"),
-            Summarizer.max(array_to_vector(F.col("has_number"))).alias("seen"),
+            *(F.bit_or(name).alias(name) for name in masks),
         )
         .collect()
     )
     n_rows = sum(group.n_rows for group in groups)
     n_numbers = sum(group.n_rows * group.numbers for group in groups)
-    n_kept = sum(any(flags) for flags in zip(*(group.seen.toArray() for group in groups)))
+    n_kept = sum(reduce(or_, (group[name] for group in groups), 0).bit_count() for name in masks)
 
     def parsed_stage(stage: str, width: int) -> tuple:
         incomplete = sum(group.n_rows for group in groups if group.numbers < width)

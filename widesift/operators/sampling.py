@@ -95,19 +95,19 @@ class Lottery:
 
 
 class Draw:
-    """One random order of ticketed rows, within each class if ``by_label``.
+    """One random order of ticketed rows, or one within each class if a ``label`` is given.
 
-    Draws with different purposes are independent of each other.
+    Rows whose label is null take no part. Draws with different purposes are independent.
     """
 
-    def __init__(self, entries: DataFrame, purpose: str, by_label: bool = False):
+    def __init__(self, entries: DataFrame, purpose: str, label: Column | None = None):
         self._draw = F.xxhash64(F.lit(purpose), TICKET)
-        self._stratum = F.col("label") if by_label else F.lit(0)
+        self._stratum = F.lit(0) if label is None else label
         self._entries = entries.select(
             self._stratum.alias("stratum"),
             F.shiftright(self._draw, 64 - _BUCKET_BITS).alias("bucket"),
             self._draw.alias("draw"),
-        )
+        ).filter("stratum IS NOT NULL")
         buckets = defaultdict(dict)
         for stratum, bucket, n in sorted(
             self._entries.groupBy("stratum", "bucket").count().collect()
@@ -179,30 +179,33 @@ def training_quotas(class_sizes: Mapping[int, int], validation_share: float) ->
     return quotas
 
 
-def stratified_subset(entries: DataFrame, validation_share: float = 0.2) -> Column:
-    """Return ``train`` or ``validation`` for ticketed rows, keeping the shares of the classes."""
+def stratified_subset(entries: DataFrame, label: Column, validation_share: float = 0.2) -> Column:
+    """Return ``train``, ``validation`` or ``unlabelled`` for ticketed rows.
+
+    Validation gets its share of the labelled rows, rounded up, and the classes keep their shares.
+    """
     if not 0 < validation_share < 1:
         raise ValueError(f"The validation share must lie between 0 and 1, not {validation_share}")
-    draw = Draw(entries, "split", by_label=True)
-    for label, size in draw.sizes.items():
+    draw = Draw(entries, "split", label)
+    for stratum, size in draw.sizes.items():
         if size == 1:
-            raise DataError(f"Class {label} has only one row; a stratified split needs two")
+            raise DataError(f"Class {stratum} has only one row; a stratified split needs two")
     [is_train] = draw.first([training_quotas(draw.sizes, validation_share)])
-    return F.when(is_train, "train").otherwise("validation")
+    return F.when(label.isNull(), "unlabelled").when(is_train, "train").otherwise("validation")
 
 
-def stratified_fold(entries: DataFrame, n_folds: int = 5) -> Column:
-    """Return a fold from 1 for ticketed rows; sizes differ by at most one, in all and by class."""
+def stratified_fold(entries: DataFrame, label: Column, n_folds: int = 5) -> Column:
+    """Return a fold from 1 for labelled rows; sizes differ by at most one, in all and by class."""
     if n_folds < 2:
         raise ValueError(f"At least two folds are needed, not {n_folds}")
-    draw = Draw(entries, "fold", by_label=True)
+    draw = Draw(entries, "fold", label)
     # Fold sizes are those of dealing the rows out in turn, one class after the other.
     ends, dealt = {}, 0
-    for label, size in draw.sizes.items():
+    for stratum, size in draw.sizes.items():
         shares = (len(range((fold - dealt) % n_folds, size, n_folds)) for fold in range(n_folds))
-        ends[label] = list(accumulate(shares))
+        ends[stratum] = list(accumulate(shares))
         dealt += size
-    within = draw.first([{label: ends[label][k] for label in ends} for k in range(n_folds - 1)])
+    within = draw.first([{s: ends[s][fold] for s in ends} for fold in range(n_folds - 1)])
     return F.lit(n_folds) - sum(condition.cast("int") for condition in within)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widesift.functions.columns import DEFAULT_ROLES, Roles, column
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column, require_unused
 from widesift.functions.numbers import parsed, parsed_array
 from widesift.operators.describe import describe_columns
 from widesift.operators.labels import FAULT_COLUMNS, with_faults, with_label
@@ -135,24 +135,25 @@ def quarantine_faulty_rows(
 ) -> DataFrame:
     """Separate the rows with an unusable label or an infinite feature from the rest.
 
-    One pass sorts the rows, unchanged, into the tables ``rows/outcome=accepted`` and
-    ``rows/outcome=faulty``. The faulty ones are then written whole with their reasons to
+    One pass sorts the rows, unchanged, into the tables ``rows/row_status=accepted`` and
+    ``rows/row_status=faulty``. The faulty ones are then written whole with their reasons to
     ``quarantine``, which is returned, and ``verdict`` says whether both classes remain.
     """
-    outcome = F.expr("IF(label_problem IS NULL AND n_infinite = 0, 'accepted', 'faulty')")
-    checked = with_faults(spread(table), roles).withColumn("outcome", outcome)
-    rows = write_parts(checked.drop(*FAULT_COLUMNS), output, "rows", "outcome")
+    require_unused(table, ["row_status"])
+    row_status = F.expr("IF(label_problem IS NULL AND n_infinite = 0, 'accepted', 'faulty')")
+    checked = with_faults(spread(table), roles).withColumn("row_status", row_status)
+    rows = write_parts(checked.drop(*FAULT_COLUMNS), output, "rows", "row_status")
     verdict = (
         with_label(rows, roles)
         .selectExpr(
-            "count_if(outcome = 'accepted') AS n_accepted",
-            "count_if(outcome = 'faulty') AS n_quarantined",
-            "count_if(outcome = 'accepted' AND label = 0) AS n_negative",
-            "count_if(outcome = 'accepted' AND label = 1) AS n_positive",
+            "count_if(row_status = 'accepted') AS n_accepted",
+            "count_if(row_status = 'faulty') AS n_quarantined",
+            "count_if(row_status = 'accepted' AND label = 0) AS n_negative",
+            "count_if(row_status = 'accepted' AND label = 1) AS n_positive",
         )
         .selectExpr("*", "n_negative > 0 AND n_positive > 0 AS both_classes_remain")
     )
-    quarantine = with_faults(rows.filter("outcome = 'faulty'").drop("outcome"), roles)
+    quarantine = with_faults(rows.filter("row_status = 'faulty'").drop("row_status"), roles)
     return write_tables(output, quarantine=quarantine, verdict=verdict)["quarantine"]
 
 

@@ -80,9 +80,13 @@ def unreadable_columns(table: DataFrame, names: Sequence[str]) -> dict[str, str]
 
 
 def write_table(table: DataFrame, output: str, name: str) -> DataFrame:
-    """Store a table as ``output/name``, replacing an earlier one, and return it as read back."""
+    """Store a table as ``output/name``, replacing an earlier one, and return it as read back.
+
+    A ``small_table`` becomes one file rather than one per core.
+    """
     path = join(output, name)
-    table.write.mode("overwrite").parquet(path)
+    rows = table.coalesce(1) if table.isLocal() else table
+    rows.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
