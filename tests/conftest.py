@@ -8,17 +8,22 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
+# Tests are many short jobs, which never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone has a change to summer time inside the test data."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        SparkSession.builder.master("local[4]")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -44,6 +49,7 @@ def configure(spark):
 @pytest.fixture
 def many_slices(configure):
     """Keep small shuffles in several partitions, as they would be on a large table."""
+    configure("spark.sql.shuffle.partitions", "8")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 

@@ -34,7 +34,7 @@ def test_a_failed_merge_leaves_the_last_version_and_can_be_run_again(spark, outp
     table, counts = MergedTable(spark, output, SCHEMA), small_table(spark, [("a", 1)], SCHEMA)
     table.add(0, counts, ["key"])
     with pytest.raises(SparkRuntimeException):
-        table.merge(1, lambda rows: rows.selectExpr("key", "bigint(raise_error(key)) AS n"))
+        table.merge(1, counts, lambda rows, _: rows.selectExpr("key", "bigint(raise_error(key)) n"))
     assert table.read().collect() == [("a", 1)]
     table.add(1, counts, ["key"])
     assert table.read().collect() == [("a", 2)]
@@ -46,13 +46,24 @@ def test_a_writer_drops_only_its_own_old_versions(spark, output):
     table = MergedTable(spark, output, SCHEMA)
     for batch_id in "xyz":
         table.add(batch_id, counts, ["key"])
-    versions = sorted(path.name for path in Path(output, "versions").iterdir())
+    versions = sorted(path.parent.name for path in Path(output).glob("versions/*/part=*"))
     assert [name.partition("-")[2] for name in versions] == ["earlier", "y", "z"]
 
 
+def test_a_split_table_rewrites_only_the_parts_that_a_batch_touches(spark, output):
+    table = MergedTable(spark, output, SCHEMA, split_by="key")
+    table.add(0, small_table(spark, [("cold", 1), ("busy", 1), (None, 1)], SCHEMA), ["key"])
+    for batch_id in (1, 2, 3):
+        table.add(batch_id, small_table(spark, [("busy", 1)], SCHEMA), ["key"])
+    table.add(4, small_table(spark, [], SCHEMA), ["key"])
+    written_by = "int(regexp_extract(input_file_name(), '-([0-9]+)/part=', 1))"
+    rows = table.read().selectExpr("*", written_by)
+    assert_same(rows, [("cold", 1, 0), ("busy", 4, 3), (None, 1, 0)])
+
+
 def test_a_batch_id_cannot_point_outside_the_table(spark, output):
     with pytest.raises(ValueError, match="file name"):
-        MergedTable(spark, output, SCHEMA).merge("x/../../other", lambda rows: rows)
+        MergedTable(spark, output, SCHEMA).add("x/../../y", small_table(spark, [], SCHEMA), [])
 
 
 def test_a_stopped_backfill_carries_on_and_a_different_one_is_refused(spark, odd_dir, output):

@@ -1,7 +1,7 @@
 """A stored Parquet table that batches are merged into, each exactly once."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +9,40 @@ from pyspark.sql.types import StructType
 
 from widesift.operators.ordering import keep_last
 from widesift.sources.storage import Location, join
-from widesift.sources.tables import small_table, write_table
+from widesift.sources.tables import small_table, write_parts
+from widesift.sources.workspace import checkpoint
+
+N_PARTS = 256
+
+# Takes the stored rows and a batch's changes, and returns the rows to store instead.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class MergedTable:
-    """Parquet cannot be updated in place, so each merge writes the next version beside the last.
+    """Parquet cannot be updated in place, so each merge writes a new version beside the last.
 
-    A version counts once a marker with its name appears in ``commits``. The name holds the batch's
+    A version counts once a record with its name appears in ``commits``. The name holds the batch's
     id, so publishing the data and recording the batch are one step: a stop at any point leaves the
     last version readable and the batch still due. One writer at a time is assumed.
+
+    A table that grows with the data names a ``split_by`` column, whose hash cuts it into parts. A
+    merge then reads and rewrites only the parts that the batch touches, and the record says in
+    which version each part now lies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, split_by: str | None = None
+    ):
         self._spark = spark
         self._schema = schema
+        self._split_by = split_by
         self._versions = join(path, "versions")
         self._commits = join(path, "commits")
-        self._written: list[str] = []
+        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
-        """Return the latest version, which is empty before the first merge."""
-        commits = self._committed()
-        if not commits:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(join(self._versions, commits[-1]))
+        """Return the table as it stands, which is empty before the first merge."""
+        return self._read_folders(self._folders(self._committed()).values())
 
     def merged_batches(self) -> list[str]:
         """List the ids of the batches that are part of the table, oldest first."""
@@ -42,42 +52,72 @@ class MergedTable:
         """Tell whether a batch is already part of the table."""
         return str(batch_id) in self.merged_batches()
 
-    def merge(self, batch_id: str | int, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by ``update(stored rows)``, unless this batch was merged before."""
+    def merge(self, batch_id: str | int, changes: DataFrame, combine: Combine) -> None:
+        """Combine a batch's changes with the stored rows, unless that was done before."""
         if not re.fullmatch(r"[\w.=-]+", str(batch_id)):
             raise ValueError(f"The batch id {batch_id!r} cannot be part of a file name")
         if self.has_merged(batch_id):
             return
-        name = f"{len(self._committed()):010d}-{batch_id}"
-        stored = self.read()
-        write_table(update(stored).to(stored.schema), self._versions, name)
-        Location(self._spark, join(self._commits, name)).write_record({"batch_id": batch_id})
-
-        # Only versions that this object wrote are dropped. The one before the latest stays for
-        # readers that are still on it.
-        self._written.append(name)
-        if len(self._written) > 2:
-            Location(self._spark, join(self._versions, self._written.pop(0))).remove()
+        commits = self._committed()
+        before = self._folders(commits)
+        part, touched = F.lit(0), list(before)
+        if self._split_by:
+            changes = checkpoint(changes)
+            part = F.pmod(F.xxhash64(self._split_by), N_PARTS)
+            touched = [f"part={number}" for (number,) in changes.select(part).distinct().collect()]
+
+        name = f"{len(commits):010d}-{batch_id}"
+        stored = self._read_folders(before[key] for key in touched if key in before)
+        merged = combine(stored, changes).to(stored.schema)
+        write_parts(merged.withColumn("part", part), self._versions, name, "part")
+        entries = Location(self._spark, join(self._versions, name)).names()
+        written = {key: join(name, key) for key in entries if key.startswith("part=")}
+        after = {key: folder for key, folder in before.items() if key not in touched} | written
+        Location(self._spark, join(self._commits, name)).publish_record(after)
+
+        self._written.update(written.values())
+        self._drop_own_folders(keep={*before.values(), *after.values()})
 
     def upsert(self, batch_id: str | int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows of new keys and replace those of known keys; null is a key too."""
 
-        def replace_changed(stored: DataFrame) -> DataFrame:
-            both = changes.withColumn("_is_new", F.lit(True)).unionByName(
+        def replace_changed(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = new.withColumn("_is_new", F.lit(True)).unionByName(
                 stored.withColumn("_is_new", F.lit(False))
             )
-            return keep_last(both, keys, ["_is_new"]).drop("_is_new")
+            return keep_last(both, keys, ["_is_new"])
 
-        self.merge(batch_id, replace_changed)
+        self.merge(batch_id, changes, replace_changed)
 
     def add(self, batch_id: str | int, counts: DataFrame, keys: Sequence[str]) -> None:
         """Add a batch's counts to the stored counts of the same keys."""
 
-        def sum_up(stored: DataFrame) -> DataFrame:
+        def sum_up(stored: DataFrame, new: DataFrame) -> DataFrame:
             sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
-            return counts.select(*stored.columns).unionByName(stored).groupBy(*keys).agg(*sums)
+            return new.select(*stored.columns).unionByName(stored).groupBy(*keys).agg(*sums)
 
-        self.merge(batch_id, sum_up)
+        self.merge(batch_id, counts, sum_up)
 
     def _committed(self) -> list[str]:
         return Location(self._spark, self._commits).names()
+
+    def _folders(self, commits: list[str]) -> dict[str, str]:
+        """Map each part to its folder as of the last of these commits."""
+        if not commits:
+            return {}
+        return Location(self._spark, join(self._commits, commits[-1])).read_record()
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [join(self._versions, folder) for folder in folders]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _drop_own_folders(self, keep: set[str]) -> None:
+        """Delete outdated folders that this object wrote; those of other writers are left alone.
+
+        The version before the latest is kept too, for readers that are still on it.
+        """
+        for folder in self._written - keep:
+            Location(self._spark, join(self._versions, folder)).remove()
+        self._written &= keep

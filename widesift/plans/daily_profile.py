@@ -29,11 +29,11 @@ class DailyProfile:
     def merge(self, batch_id: str, delivery: DataFrame) -> None:
         """Add new days and update those that receive late rows. A known batch changes nothing."""
 
-        def pool(stored: DataFrame) -> DataFrame:
-            cells = number_cells(with_day(delivery), DEFAULT_ROLES.features(delivery), keep=[DAY])
-            return merge_moments(stored.unionByName(moments(cells, _KEYS)), _KEYS)
+        def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return merge_moments(stored.unionByName(new), _KEYS)
 
-        self._table.merge(batch_id, pool)
+        cells = number_cells(with_day(delivery), DEFAULT_ROLES.features(delivery), keep=[DAY])
+        self._table.merge(batch_id, moments(cells, _KEYS), pool)
 
     def backfill(self, history: DataFrame, n_batches: int = 3) -> None:
         """Merge a whole table in order of delivery. After a stop it can simply be run again."""

@@ -102,19 +102,21 @@ def load_landing_impressions(
 
 
 def open_catalogue(spark: SparkSession, output: str) -> MergedTable:
-    """Open the stored catalogue, which describes the newest version of each uploaded path."""
-    return MergedTable(spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA)
+    """Open the stored catalogue, which describes the newest version of each uploaded path.
+
+    A batch lands in few folders, so splitting by folder leaves most of the catalogue untouched.
+    """
+    return MergedTable(spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA, split_by="folder")
 
 
 def merge_uploads(catalogue: MergedTable, batch_id: str, uploads: DataFrame) -> None:
     """Audit one batch of uploads and merge it in. An older version never replaces a newer one."""
 
-    def keep_newest(stored: DataFrame) -> DataFrame:
-        footers = read_footers(parquet_uploads(uploads))
-        audited = footers.selectExpr("*", "status = 'ok' AS is_readable").select(*stored.columns)
-        return current_versions(stored.unionByName(audited))
+    def keep_newest(stored: DataFrame, audited: DataFrame) -> DataFrame:
+        return current_versions(stored.unionByName(audited.select(*stored.columns)))
 
-    catalogue.merge(batch_id, keep_newest)
+    footers = read_footers(parquet_uploads(uploads)).drop("columns")
+    catalogue.merge(batch_id, footers.selectExpr("*", "status = 'ok' AS is_readable"), keep_newest)
 
 
 def audit_catalog_upsert(

@@ -63,6 +63,14 @@ class Location:
         finally:
             stream.close()
 
+    def publish_record(self, record: dict) -> None:
+        """Store a JSON object under a new name, which appears only once the object is complete."""
+        hidden = join(self._path.getParent().toString(), f".{self._path.getName()}.draft")
+        draft = Location(self._spark, hidden)
+        draft.write_record(record)
+        if not self._fs.rename(draft._path, self._path):
+            raise OSError(f"Could not publish {self.uri()}")
+
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller itself has just written."""
         self._fs.delete(self._path, True)
