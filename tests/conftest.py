@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,22 +9,18 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
-# Tests are many short jobs, which never repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone has a change to summer time inside the test data."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -32,6 +29,23 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Start the work of a module's selected test cases on threads, keyed by their parameters.
+
+    Tiny Spark jobs spend their time planning on one core, so they finish much sooner side by side.
+    """
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(work, *names):
+        keys = [tuple(case[name] for name in names) for case in cases]
+        return {key: pool.submit(work, *key) for key in keys}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

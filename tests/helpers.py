@@ -42,9 +42,10 @@ def assert_same(actual, expected) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same(actual, expected)

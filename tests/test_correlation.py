@@ -8,7 +8,12 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import assert_same
-from widesift.operators.correlation import leading_pairs, linked_groups, pairwise_correlation
+from widesift.operators.correlation import (
+    leading_pairs,
+    linked_groups,
+    pairwise_correlation,
+    strong_pairs,
+)
 from widesift.sources.tables import small_table
 
 
@@ -56,6 +61,12 @@ def test_a_table_without_rows_still_lists_its_pairs(spark):
     assert pairs.collect() == [(0, 1, "a", "b", 0, None)]
 
 
+def test_rounding_noise_does_not_make_a_pair_at_the_threshold_strong(spark):
+    values = [0.7, 0.7000000000000002, -0.7000000000000001, -0.700000001, None]
+    pairs = small_table(spark, [(value,) for value in values], "corr double")
+    assert strong_pairs(pairs).collect() == [(-0.700000001,)]
+
+
 def test_leading_pairs_go_by_column_order_unless_asked(spark):
     pairs = small_table(
         spark,

@@ -40,8 +40,11 @@ def test_sketches_hold_their_bounds_once_they_have_to_compress(spark):
     table = spark.range(0, 300_000, 1, 6).selectExpr("string(id) AS a", "exp(9 * randn(1)) AS b")
     for row in sketches.approx_distinct(table, ["a", "b"]).collect():
         assert row.approx_distinct == pytest.approx(300_000, rel=0.05)
+    table = table.selectExpr("*", "IF(int(a) % 5 < 2, 0, randn(2)) AS sparse", "0 AS zeros")
     values = table.toPandas().astype(float)
-    for row in sketches.approx_quartiles(table, ["a", "b"]).collect():
+    estimated = sketches.approx_quartiles(table, table.columns).collect()
+    assert [row.n for row in estimated] == [300_000] * 4
+    for row in estimated:
         for estimate, share in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_rank_within(values[row.column_name].to_numpy(), estimate, share, 0.001)
 
@@ -101,7 +104,7 @@ def test_a_sampled_profile_is_near_the_whole_table(spark, odd_dir):
 
 def test_screening_a_sample_of_all_rows_finds_exactly_the_strong_pairs(spark, odd_dir):
     screened = estimates.sampled_correlation_screen(spark, odd_dir)
-    strong = run_sql(f"FROM ({screening_sql.CORRELATION_MATRIX}) WHERE abs(corr) > 0.7", odd_dir)
-    assert_same(screened.drop("corr_low", "corr_high"), strong)
+    strong = f"FROM ({screening_sql.CORRELATION_MATRIX}) WHERE {screening_sql.STRONG}"
+    assert_same(screened.drop("corr_low", "corr_high"), run_sql(strong, odd_dir))
     for pair in screened.collect():
         assert pair.corr_low - 1e-12 <= pair.corr <= pair.corr_high + 1e-12

@@ -1,10 +1,12 @@
 """Classifiers are judged on held-out rows, and their reports are recomputed from their scores."""
 
 import math
+from functools import partial
 from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.helpers import assert_same, pairwise_auc, rows_of, run_sql, stored
 from widesift.errors import DataError
@@ -14,10 +16,12 @@ from widesift.learning.evaluation import Trial, auc_by_sample_size, best_trial
 from widesift.learning.examples import prepare_examples
 from widesift.learning.settings import BOOSTING, FOREST, LOGISTIC, Settings
 from widesift.plans import modelling, preparation_sql, splitting
+from widesift.session import run_together
 from widesift.sources.tables import TEST, TRAIN, read_table, small_table
 
 # Small ensembles are enough for the tests that are not about accuracy.
 BRIEF = Settings(n_trees=8, n_rounds=6)
+CLASSIFIERS = [modelling.gradient_boosting, modelling.random_forest, modelling.logistic_regression]
 
 
 def validation_auc(scores) -> float:
@@ -25,16 +29,42 @@ def validation_auc(scores) -> float:
     return pairwise_auc(held_out.label, held_out.probability)
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    """Where the jobs that store something write."""
+    jobs = [modelling.compare_models, modelling.best_model, modelling.retrain_top_features]
+    return {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, outputs):
+    """What each job returns on the odd tables; they are run side by side to save time."""
+    brief = [
+        modelling.cross_validate,
+        modelling.learning_curve,
+        modelling.feature_importance,
+        modelling.importance_coverage,
+        modelling.top_features,
+    ]
+    options = {
+        **{job: {} for job in CLASSIFIERS},
+        **{job: {"settings": BRIEF} for job in brief},
+        **{job: {"settings": BRIEF, "output": output} for job, output in outputs.items()},
+        modelling.fold_score_summary: {"settings": BRIEF, "model_name": BOOSTING},
+        modelling.boosting_round_curve: {"settings": Settings(n_rounds=9)},
+    }
+    steps = [partial(job, spark, odd_dir, **chosen) for job, chosen in options.items()]
+    return dict(zip(options, run_together(spark, steps)))
+
+
 @pytest.fixture(scope="module")
 def boosted_scores(spark, odd_dir):
     return modelling.gradient_boosting(spark, odd_dir, BRIEF)
 
 
-@pytest.mark.parametrize(
-    "job", [modelling.logistic_regression, modelling.random_forest, modelling.gradient_boosting]
-)
-def test_each_classifier_finds_the_planted_signal(spark, odd_dir, job):
-    scores = job(spark, odd_dir)
+@pytest.mark.parametrize("job", CLASSIFIERS)
+def test_each_classifier_finds_the_planted_signal(results, job):
+    scores = results[job]
     assert scores.filter("probability BETWEEN 0 AND 1").count() == scores.count()
     assert validation_auc(scores) > 0.8
 
@@ -70,6 +100,13 @@ def test_very_wide_tables_reach_the_same_minimum_through_mllib(spark, odd_dir, m
     assert (probabilities() - by_newton).abs().mean() < 0.001
 
 
+def test_any_spark_classifier_can_be_a_candidate(spark, odd_dir, monkeypatch):
+    stump = DecisionTreeClassifier(maxDepth=1)
+    monkeypatch.setitem(classifiers.CLASSIFIERS, "stump", lambda *_: stump)
+    row = modelling.compare_models(spark, odd_dir, settings=Settings(candidates=("stump",))).first()
+    assert row.is_best and row.auc > 0.6
+
+
 def test_a_forest_does_not_depend_on_how_rows_are_stored(spark, odd_dir):
     def scores(table):
         rows = prepare_examples(table).rows
@@ -99,8 +136,9 @@ def test_ties_and_undefined_aucs_do_not_win():
     assert best_trial(trials).model_name == "first"
 
 
-def test_the_leaderboard_follows_from_the_written_scores(spark, odd_dir, output):
-    board = modelling.compare_models(spark, odd_dir, output, BRIEF).orderBy("model_order").collect()
+def test_the_leaderboard_follows_from_the_written_scores(results, outputs):
+    output = outputs[modelling.compare_models]
+    board = results[modelling.compare_models].orderBy("model_order").collect()
     assert [row.model_name for row in board] == [LOGISTIC, FOREST, BOOSTING]
     assert [row for row in board if row.is_best] == [max(board, key=lambda row: row.auc)]
     for row in board:
@@ -110,22 +148,21 @@ def test_the_leaderboard_follows_from_the_written_scores(spark, odd_dir, output)
     assert all(row["seconds"] > 0 for row in stored(output, "leaderboard"))
 
 
-def test_the_best_model_leads_the_written_leaderboard(spark, odd_dir, output):
-    best = modelling.best_model(spark, odd_dir, output, BRIEF).first()
+def test_the_best_model_leads_the_written_leaderboard(results, outputs):
+    best, output = results[modelling.best_model].first(), outputs[modelling.best_model]
     first, second, _ = sorted(stored(output, "leaderboard"), key=lambda row: -row["auc"])
     assert best == (first["model_name"], first["auc"], first["auc"] - second["auc"])
 
 
-def test_cross_validation_reports_each_fold(spark, odd_dir):
-    folds = modelling.cross_validate(spark, odd_dir, BRIEF).collect()
+def test_cross_validation_reports_each_fold(spark, odd_dir, results):
+    folds = results[modelling.cross_validate].collect()
     assigned = splitting.stratified_folds(spark, odd_dir).toPandas().groupby("fold").label
     sizes = [(len(labels), labels.sum()) for _, labels in assigned]
     assert [(row.n_fold, row.n_positive) for row in folds] == sizes
     aucs = [row.auc for row in folds]
     assert min(aucs) > 0.7
     assert (folds[0].auc_mean, folds[0].auc_std) == pytest.approx((fmean(aucs), pstdev(aucs)))
-    summary = modelling.fold_score_summary(spark, odd_dir, BOOSTING, BRIEF)
-    assert_same(summary, [(5, fmean(aucs), pstdev(aucs))])
+    assert_same(results[modelling.fold_score_summary], [(5, fmean(aucs), pstdev(aucs))])
 
 
 def test_out_of_fold_scores_know_nothing_of_their_own_labels(spark, small_dir):
@@ -144,14 +181,14 @@ def test_the_learning_curve_fits_exact_samples(spark, odd_dir, boosted_scores):
     assert whole.auc == pytest.approx(validation_auc(boosted_scores))
 
 
-def test_samples_larger_than_the_training_set_all_score_alike(spark, odd_dir):
-    curve = modelling.learning_curve(spark, odd_dir, BRIEF).collect()
+def test_samples_larger_than_the_training_set_all_score_alike(results):
+    curve = results[modelling.learning_curve].collect()
     assert [row.sample_name for row in curve] == ["1000", "5000", "20000", "all"]
     assert len({row[1:] for row in curve}) == 1
 
 
-def test_the_boosting_curve_passes_through_the_shorter_model(spark, odd_dir, boosted_scores):
-    curve = sorted(modelling.boosting_round_curve(spark, odd_dir, Settings(n_rounds=9)).collect())
+def test_the_boosting_curve_passes_through_the_shorter_model(results, boosted_scores):
+    curve = sorted(results[modelling.boosting_round_curve].collect())
     assert [row.n_rounds for row in curve] == list(range(1, 10))
     assert curve[-1].train_loss < curve[0].train_loss
 
@@ -161,9 +198,9 @@ def test_the_boosting_curve_passes_through_the_shorter_model(spark, odd_dir, boo
     assert curve[BRIEF.n_rounds - 1][2:] == pytest.approx(expected)
 
 
-def test_importances_sum_to_one_and_favour_the_signal(spark, odd_dir):
-    ranked = modelling.feature_importance(spark, odd_dir, BRIEF).toPandas()
-    needed = modelling.importance_coverage(spark, odd_dir, BRIEF).toPandas()
+def test_importances_sum_to_one_and_favour_the_signal(results):
+    ranked = results[modelling.feature_importance].toPandas()
+    needed = results[modelling.importance_coverage].toPandas()
     for name in (FOREST, BOOSTING):
         own = ranked[ranked.model_name == name].sort_values("importance_rank").set_index("feature")
         assert (len(own), own.index[0], own.importance["f318"]) == (13, "f1", 0)
@@ -188,13 +225,14 @@ def test_coverage_counts_all_features_and_may_never_be_reached(spark):
         assert sorted(importance.covering_features(own)) == expected
 
 
-def test_the_signal_leads_the_top_features(spark, odd_dir):
-    top = sorted(modelling.top_features(spark, odd_dir, BRIEF).collect())
+def test_the_signal_leads_the_top_features(results):
+    top = sorted(results[modelling.top_features].collect())
     assert (len(top), top[0].feature) == (13, "f1")
 
 
-def test_the_smaller_model_needs_only_its_own_features(spark, odd_dir, output):
-    full, small = modelling.retrain_top_features(spark, odd_dir, output, BRIEF).collect()
+def test_the_smaller_model_needs_only_its_own_features(spark, odd_dir, results, outputs):
+    output = outputs[modelling.retrain_top_features]
+    full, small = results[modelling.retrain_top_features].collect()
     assert "f1" in small.feature_names and small.n_features < full.n_features
     assert small.auc > full.auc - 0.05
     narrow = read_table(spark, odd_dir, TEST).select(*small.feature_names)

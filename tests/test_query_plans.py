@@ -60,6 +60,10 @@ def test_top_values_are_cut_before_they_are_gathered(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(profiling.top_values(spark, small_dir))
 
 
+def test_the_values_behind_exact_medians_are_never_broadcast(spark, small_dir, plan_of):
+    assert "Broadcast" not in plan_of(preparation.column_medians(spark, small_dir))
+
+
 def test_file_contents_are_not_shuffled(spark, small_dir, plan_of):
     plan = plan_of(uploads.schema_drift(spark, small_dir))
     exchanges = re.findall(r"\) Exchange\n(Input.*)", plan)

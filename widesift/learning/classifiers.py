@@ -1,4 +1,8 @@
-"""The three kinds of classifier behind one way to fit and one way to score."""
+"""The kinds of classifier, behind one way to fit and one way to score.
+
+To try another, add a function that builds any probabilistic Spark ML estimator to ``CLASSIFIERS``
+and name it in ``Settings.candidates``. It is offered ``features``, ``label`` and ``weight``.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -25,14 +29,8 @@ def fit_classifier(name: str, rows: DataFrame, settings: Settings = DEFAULT_SETT
     """
     sizes = class_sizes(rows)
     require_both_classes(sizes)
-    if name == LOGISTIC:
-        estimator = _logistic(settings, len(rows.first().features), sum(sizes.values()))
-    elif name == FOREST:
-        estimator = _forest(settings)
-    elif name == BOOSTING:
-        estimator = _boosting(settings)
-    else:
-        raise ValueError(f"Unknown classifier {name!r}")
+    estimator = CLASSIFIERS[name](settings, sum(sizes.values()), len(rows.first().features))
+    estimator.set(estimator.probabilityCol, _PROBABILITIES)
     return estimator.fit(rows.withColumn("weight", balanced_weight(sizes)))
 
 
@@ -51,22 +49,17 @@ def score(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*kept, probability.alias("probability"))
 
 
-def _logistic(settings: Settings, n_features: int, n_rows: int) -> Estimator:
-    common = {
-        "weightCol": "weight",
-        "probabilityCol": _PROBABILITIES,
-        "maxIter": settings.max_iterations,
-    }
+def _logistic(settings: Settings, n_rows: int, n_features: int) -> Estimator:
+    common = {"weightCol": "weight", "maxIter": settings.max_iterations}
     if n_features <= MAX_FEATURES:
         return RidgeLogistic(**common)
     # MLlib averages the loss over rows, so this penalty gives it the same minimum.
     return LogisticRegression(regParam=1 / n_rows, standardization=False, **common)
 
 
-def _forest(settings: Settings) -> Estimator:
+def _forest(settings: Settings, n_rows: int, n_features: int) -> Estimator:
     return RandomForestClassifier(
         weightCol="weight",
-        probabilityCol=_PROBABILITIES,
         numTrees=settings.n_trees,
         maxDepth=settings.forest_depth,
         impurity="gini",
@@ -75,10 +68,13 @@ def _forest(settings: Settings) -> Estimator:
     )
 
 
-def _boosting(settings: Settings) -> Estimator:
+def _boosting(settings: Settings, n_rows: int, n_features: int) -> Estimator:
     return GBTClassifier(
         maxIter=settings.n_rounds,
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-    ).setProbabilityCol(_PROBABILITIES)
+    )
+
+
+CLASSIFIERS = {LOGISTIC: _logistic, FOREST: _forest, BOOSTING: _boosting}

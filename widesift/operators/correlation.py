@@ -64,8 +64,12 @@ def pairwise_correlation(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def strong_pairs(pairs: DataFrame, threshold: float = STRONG) -> DataFrame:
-    """Keep the pairs whose correlation is strictly beyond the threshold, of either sign."""
-    return pairs.filter(F.abs("corr") > threshold)
+    """Keep the pairs whose correlation is strictly beyond the threshold, of either sign.
+
+    Flags and small counts can correlate at exactly the threshold; rounding keeps the order of
+    summation from pushing such a pair over it.
+    """
+    return pairs.filter(F.round(F.abs("corr"), 12) > threshold)
 
 
 def leading_pairs(pairs: DataFrame, limit: int = 10, by_strength: bool = False) -> DataFrame:

@@ -56,7 +56,9 @@ def running_totals(
         f"{name}_before": F.col(f"{name}_before") + sum_before(value, piece)
         for name, value in sums.items()
     }
-    return sliced.join(offsets, _PIECE).withColumns(shifted).drop(SLICE, _PIECE)
+    # The window needs this shuffle anyway. Without the hint, the low size estimate of unpivoted
+    # cells can make Spark broadcast the rows instead of their offsets.
+    return sliced.join(offsets.hint("merge"), _PIECE).withColumns(shifted).drop(SLICE, _PIECE)
 
 
 def top_per_group(

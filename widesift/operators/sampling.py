@@ -57,11 +57,12 @@ class Lottery:
     def issue(self, rows: DataFrame) -> DataFrame:
         """Add ``TICKET`` to the table's rows, or to all the rows of some of its keys."""
         if self._hot_keys is None:
-            numbered = self._number_in_one_task(rows)
+            numbered = self._number_ordinary(rows)
         else:
+            # Both branches read the rows, and the salt must not change if a task is run again.
             rows = checkpoint(rows)
-            ordinary = self._number_in_one_task(self._match(rows, self._hot_keys, "left_anti"))
-            hot = self._number_across_tasks(self._match(rows, self._hot_keys, "left_semi"))
+            ordinary = self._number_ordinary(self._match(rows, self._hot_keys, "left_anti"))
+            hot = self._number_hot(self._match(rows, self._hot_keys, "left_semi"))
             numbered = ordinary.unionByName(hot)
         ticket = F.xxhash64(F.lit(self._seed), self._key_hash, _REPEAT)
         return numbered.withColumn(TICKET, ticket).drop(_REPEAT)
@@ -75,13 +76,13 @@ class Lottery:
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return rows.join(keys, self._key_hash == F.col(_KEY), how)
 
-    def _number_in_one_task(self, rows: DataFrame) -> DataFrame:
+    def _number_ordinary(self, rows: DataFrame) -> DataFrame:
         """Number each key's rows from 0 by content. Exact copies may swap numbers, harmlessly."""
         by_content = Window.partitionBy(*self._keys).orderBy(_hash_columns(rows, rows.columns))
         repeat = F.row_number().over(by_content).cast("bigint") - 1
         return rows.repartition(*self._keys).withColumn(_REPEAT, repeat)
 
-    def _number_across_tasks(self, rows: DataFrame) -> DataFrame:
+    def _number_hot(self, rows: DataFrame) -> DataFrame:
         """Give the same numbers, but spread each key, and even its exact copies, over tasks."""
         helpers = {
             _KEY: self._key_hash,
@@ -108,10 +109,9 @@ class Draw:
             F.shiftright(self._draw, 64 - _BUCKET_BITS).alias("bucket"),
             self._draw.alias("draw"),
         ).filter("stratum IS NOT NULL")
+        histogram = self._entries.groupBy("stratum", "bucket").count().collect()
         buckets = defaultdict(dict)
-        for stratum, bucket, n in sorted(
-            self._entries.groupBy("stratum", "bucket").count().collect()
-        ):
+        for stratum, bucket, n in sorted(histogram):
             buckets[stratum][bucket] = n
         self._buckets = dict(buckets)
         self.sizes = {stratum: sum(counts.values()) for stratum, counts in buckets.items()}

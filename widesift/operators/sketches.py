@@ -5,7 +5,7 @@ Each task ships a small sketch per column, so the shuffle does not grow with the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.numbers import double_array
@@ -15,9 +15,6 @@ from widesift.operators.describe import QUARTILES
 from widesift.sources.tables import in_few_tasks
 from widesift.sources.workspace import checkpoint
 
-# A KLL sketch of this size misses the wanted rank by about 0.014% of the rows, so an error of 0.1%
-# lies seven deviations out. It takes values several times faster than ``percentile_approx``.
-KLL_SIZE = 8_192
 # ``percentile_approx`` misses the wanted rank by at most n / RANK_ACCURACY.
 RANK_ACCURACY = 5_000
 # 2**14 HyperLogLog registers have a standard error of 0.8%.
@@ -27,7 +24,7 @@ REGISTER_BITS = 14
 def approx_distinct(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count each column's present cells, and estimate their distinct values to within 5%."""
     # Hashing gives the sketch one input type, and keeps it from skipping empty text.
-    hashed = raw_cells(in_few_tasks(table), names).selectExpr(
+    hashed = in_few_tasks(raw_cells(table, names)).selectExpr(
         "column_name", "IF(text IS NULL AND stored IS NULL, NULL, xxhash64(text, stored)) AS hash"
     )
     sketched = hashed.groupBy("column_name").agg(
@@ -40,24 +37,47 @@ def approx_distinct(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return for_every_column(bounded, names, zero=["non_null", "approx_distinct"])
 
 
-def approx_quartiles(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each column that has numbers its exact count and extremes, and estimated quartiles."""
+def approx_quartiles(table: DataFrame, names: Sequence[str], points: int = 2_000) -> DataFrame:
+    """Give each column that has numbers its exact count and extremes, and estimated quartiles.
+
+    The rank error is at most ``0.5 / points + 1 / RANK_ACCURACY`` of the numbers. Zeros, which are
+    most cells of a wide table, never reach the sketch: their count follows from the table's, and
+    the wanted rank is shifted past them.
+    """
     sketched = (
-        number_cells(in_few_tasks(table), names)
+        in_few_tasks(number_cells(table, names).filter("NOT value <=> 0D"))
         .groupBy("column_name")
         .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("min_value"),
-            F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"),
-            F.max("value").alias("max_value"),
+            F.expr("count(*) AS n_seen"),
+            F.expr("count(value) AS n_sketched"),
+            F.expr("count_if(value < 0) AS n_negative"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+            _even_quantiles(points).alias("cuts"),
         )
     )
-    quartiles = (
-        f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}"
-        for name, share in QUARTILES.items()
+    counted = (
+        for_every_column(sketched, names, zero=["n_seen", "n_sketched", "n_negative"])
+        .selectExpr("*", f"{table.count()}L - n_seen AS n_zero")
+        .selectExpr("*", "n_sketched + n_zero AS n", "IF(n_zero > 0, 0D, NULL) AS zero")
     )
-    return sketched.filter("n > 0").selectExpr(
-        "column_name", "n", "min_value", *quartiles, "max_value"
+
+    def cut_at(rank: str) -> str:
+        return f"cuts[CAST(({rank} - 0.5D) / n_sketched * {points} AS INT)]"
+
+    def quantile(share: float) -> str:
+        rank = f"ceil(n * {share}D)"
+        return (
+            f"CASE WHEN {rank} <= n_negative THEN {cut_at(rank)}"
+            f" WHEN {rank} <= n_negative + n_zero THEN 0 ELSE {cut_at(f'{rank} - n_zero')} END"
+        )
+
+    return counted.filter("n > 0").selectExpr(
+        "column_name",
+        "n",
+        "least(lowest, zero) AS min_value",
+        *(f"{quantile(share)} AS {name}" for name, share in QUARTILES.items()),
+        "greatest(highest, zero) AS max_value",
     )
 
 
@@ -92,13 +112,12 @@ def approx_auc(labelled: DataFrame, names: Sequence[str], points: int = 1_000) -
     An AUC moves by no more than the rank error of each class, so the estimate is within
     ``1 / points + 2 / RANK_ACCURACY`` whatever the range of the scores, and ties stay ties.
     """
-    shares = double_array((point + 0.5) / points for point in range(points))
     sketched = checkpoint(
-        number_cells(in_few_tasks(labelled), names, keep=["label"])
+        in_few_tasks(number_cells(labelled, names, keep=["label"]))
         .groupBy("column_name", "label")
         .agg(
             F.count("value").alias("n"),
-            F.percentile_approx("value", shares, RANK_ACCURACY).alias("scores"),
+            _even_quantiles(points).alias("scores"),
         )
     )
     counts = sketched.groupBy("column_name").agg(
@@ -110,3 +129,9 @@ def approx_auc(labelled: DataFrame, names: Sequence[str], points: int = 1_000) -
     )
     both = counts.join(estimates, "column_name", "left")
     return for_every_column(both, names, zero=["n_positive", "n_negative"])
+
+
+def _even_quantiles(points: int) -> Column:
+    """Sketch ``value`` and read it off at the middles of ``points`` equal shares of the rows."""
+    shares = double_array((point + 0.5) / points for point in range(points))
+    return F.percentile_approx("value", shares, RANK_ACCURACY)

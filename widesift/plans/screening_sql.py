@@ -38,6 +38,8 @@ def _aucs(scores: str, by: str) -> str:
     )"""
 
 
+STRONG = "round(abs(corr), 12) > 0.7"
+
 _NATIVE_PAIRS = _pairs("id.*|y|f.*", "column_type IN ('INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')")
 _FEATURE_PAIRS = _pairs("f.*", "true")
 _OFFER_SCORES = cells("train_data", "f1", id3="id3", label=LABEL)
@@ -47,7 +49,7 @@ CORRELATION_MATRIX = f"SELECT col_a, col_b, n_pairs, corr FROM {_NATIVE_PAIRS}"
 
 HIGH_CORRELATION_PAIRS = f"""
 SELECT row_number() OVER (ORDER BY position_a, position_b)::INT AS pair_rank, col_a, col_b, corr
-FROM {_NATIVE_PAIRS} WHERE abs(corr) > 0.7 QUALIFY pair_rank <= 10
+FROM {_NATIVE_PAIRS} WHERE {STRONG} QUALIFY pair_rank <= 10
 """
 
 WIDE_CORRELATION = f"SELECT col_a, col_b, n_pairs, corr FROM {_FEATURE_PAIRS}"
@@ -56,7 +58,7 @@ CORRELATED_FEATURE_GROUPS = f"""
 WITH RECURSIVE features AS (FROM {columns("train_data")} WHERE column_name LIKE 'f%'),
 links AS MATERIALIZED (
     SELECT unnest([col_a, col_b]) AS here, unnest([col_b, col_a]) AS there
-    FROM {_FEATURE_PAIRS} WHERE abs(corr) > 0.7
+    FROM {_FEATURE_PAIRS} WHERE {STRONG}
 ),
 reached AS (
     SELECT column_name AS feature, column_name AS member FROM features
