@@ -45,7 +45,8 @@ def test_columns_that_cannot_be_profiled_are_reported(spark, tmp_path, output):
 
 def test_columns_may_share_their_names_with_the_profile(spark):
     table = small_table(
-        spark, [("1", "1", b"\x01", 2**53), ("1", "x", b"\x02", 2**53 + 1)],
+        spark,
+        [("1", "1", b"\x01", 2**53), ("1", "x", b"\x02", 2**53 + 1)],
         "cell string, `it's \\ odd.name` string, text binary, column_name bigint",
     )
     profile = profile_columns(table, table.columns).select("column_name", "n_distinct", "n_parsed")

@@ -1,5 +1,6 @@
 """Stored tables take each batch once and survive a stop in the middle of a merge."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,20 @@ def test_a_batch_id_cannot_point_outside_the_table(spark, output):
         MergedTable(spark, output, SCHEMA).add("x/../../y", small_table(spark, [], SCHEMA), [])
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("date", [date.min, date(2024, 3, 1), date.max, None]),
+        ("bigint", [-(2**63), 0, 2**63 - 1]),
+        ("int", [7, 7]),
+    ],
+)
+def test_batches_hold_each_row_once_and_in_order_whatever_the_range(spark, kind, values):
+    table = small_table(spark, [(value,) for value in values], f"at {kind}")
+    batches = consecutive_batches(table, "at", 3).values()
+    assert [row.at for batch in batches for row in batch.collect()] == values
+
+
 def test_a_stopped_backfill_carries_on_and_a_different_one_is_refused(spark, odd_dir, output):
     history = read_table(spark, odd_dir, TRAIN)
     batches = consecutive_batches(history, "id5", 3)

@@ -1,4 +1,4 @@
-"""Classifiers are judged on held-out rows, and their reports are recomputed from their scores."""
+"""Classifiers are checked on held-out rows, and their reports are recomputed from their scores."""
 
 import math
 from functools import partial
@@ -130,6 +130,13 @@ def test_unusable_input_fails_clearly(spark, labels, feature, complaint):
         prepare_examples(small_table(spark, rows, "id1 int, y string, f1 string"), folds=True)
 
 
+def test_a_logistic_fit_refuses_values_whose_squares_overflow(spark):
+    rows = [(1, "0", 1.7e308), (2, "1", -1.7e308), (3, "1", 1.0)]
+    examples = prepare_examples(small_table(spark, rows, "id1 int, y string, f1 double"))
+    with pytest.raises(DataError, match="overflows"):
+        classifiers.fit_classifier(LOGISTIC, examples.rows)
+
+
 def test_ties_and_undefined_aucs_do_not_win():
     aucs = {"undefined": None, "first": 0.8, "second": 0.8, "worse": 0.0}
     trials = [Trial(name, 9, 1, auc, 0.0) for name, auc in aucs.items()]

@@ -1,6 +1,7 @@
 """Guards on the shape of physical plans, which decides how the jobs behave on large tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -84,3 +85,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_gets_a_temporary_folder_only_if_it_names_none():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    for conf in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+    assert chosen[0] == "hdfs:///shared" and Path(chosen[1]).is_dir()

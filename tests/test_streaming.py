@@ -10,7 +10,10 @@ from tests.helpers import assert_matches_sql, assert_same, stored
 from widesift.learning.artifacts import Scorer
 from widesift.learning.settings import LOGISTIC
 from widesift.plans import monitoring, monitoring_sql, uploads
-from widesift.sources.tables import EVENTS, TEST, TRAIN, UPLOADS, read_table
+from widesift.plans.impressions import DAY, with_day
+from widesift.sources.tables import EVENTS, TEST, TRAIN, UPLOADS, read_table, table_path
+from widesift.streaming.monitors import watch_classes
+from widesift.streaming.sources import stream_table
 
 
 def feed_in_parts(spark, job, name: str, data_dir: Path, output: str):
@@ -66,3 +69,15 @@ def test_streamed_rows_are_scored_once_each_as_in_a_batch(spark, odd_dir, tmp_pa
     streamed = feed_in_parts(spark, monitoring.stream_scoring, TEST, tmp_path, output)
     scorer = Scorer.load(spark, output, LOGISTIC)
     assert_same(streamed, scorer.score(read_table(spark, odd_dir, TEST), ["id1"]))
+
+
+def test_a_running_monitor_takes_one_file_after_another(spark, odd_dir, output):
+    rows = with_day(stream_table(spark, table_path(odd_dir, TRAIN), files_per_batch=1))
+    job = watch_classes(rows, [DAY], output)
+    query = job.start(every="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list(Path(output).glob("class_counts/commits/0*"))) == 3
+    assert_matches_sql(job.read(), monitoring_sql.DAILY_CLASS_COUNTS, odd_dir)

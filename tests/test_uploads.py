@@ -79,8 +79,10 @@ def test_every_readable_footer_gives_its_top_level_columns(spark, odd_dir):
 
 
 def test_drift_shows_shares_dates_and_conflicting_types(spark, odd_dir):
-    drift = uploads.schema_drift(spark, odd_dir).filter("feed = 'impressions'").selectExpr(
-        "* EXCEPT (feed, first_seen, last_seen)", "day(first_seen)", "day(last_seen)"
+    drift = (
+        uploads.schema_drift(spark, odd_dir)
+        .filter("feed = 'impressions'")
+        .selectExpr("* EXCEPT (feed, first_seen, last_seen)", "day(first_seen)", "day(last_seen)")
     )
     assert_same(
         drift.filter("column_name IN ('id1', 'f14')"),

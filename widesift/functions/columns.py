@@ -1,4 +1,4 @@
-"""What a column is for and what kind of values it holds, judged from the schema alone."""
+"""What a column is for and what kind of values it holds, read from the schema alone."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field

@@ -1 +1 @@
-"""Fitting, judging, explaining and saving binary classifiers."""
+"""Fitting, evaluating, explaining and saving binary classifiers."""

@@ -23,6 +23,8 @@ from widesift.sources.workspace import checkpoint
 # overhead; above 128 MB it strains memory.
 _FEWEST_CELLS = 1_000_000
 _MOST_CELLS = 16_000_000
+# Partitions come in multiples of this, so that no straggler has a wave of tasks to itself.
+_WAVE = 8
 
 
 @dataclass(frozen=True)
@@ -103,10 +105,9 @@ def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
     """Checkpoint ticketed rows in even partitions whose content and order follow from the tickets.
 
     Tree ensembles draw their samples by partition and position, so this is what makes a fit depend
-    on the rows and not on how they happened to be stored.
+    on the rows alone, and not on how they were stored or on how many executors are up.
     """
     cells = n_rows * n_features
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(cells / (cores * _MOST_CELLS))
-    partitions = min(cores * waves, math.ceil(cells / _FEWEST_CELLS))
+    waves = math.ceil(cells / (_WAVE * _MOST_CELLS))
+    partitions = min(_WAVE * waves, math.ceil(cells / _FEWEST_CELLS))
     return checkpoint(rows.repartition(partitions, TICKET).sortWithinPartitions(TICKET))

@@ -100,7 +100,9 @@ class RidgeLogistic(
         point, step, lowest = np.zeros(len(centre) + 1), np.zeros(len(centre) + 1), np.inf
         for _ in range(self.getMaxIter()):
             objective, gradient, curvature = _evaluate(rows, centre, point + step)
-            if not objective <= lowest:
+            if not np.isfinite(curvature).all():
+                raise DataError("A feature is too large for a logistic fit: its square overflows")
+            if objective > lowest:
                 step /= 2
                 continue
             point, lowest = point + step, objective
@@ -157,8 +159,6 @@ def _sum_partition(
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    if not np.isfinite(curvature).all():
-        raise DataError("A feature is too large for a logistic fit: its square overflows")
     scale = np.sqrt(np.diag(curvature))
     # The slight damping keeps duplicated features of huge scale from making the system singular.
     scaled = curvature / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))

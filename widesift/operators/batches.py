@@ -1,8 +1,9 @@
 """Cutting a table's history into consecutive batches, to backfill a stored table in steps."""
 
+from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import column
@@ -16,13 +17,19 @@ def consecutive_batches(table: DataFrame, name: str, n_batches: int) -> dict[str
     the table does, so a backfill that stopped can be run again.
     """
     order = column(name)
+
+    def bound(value: int | date) -> Column:
+        # As text, because a date before the year 1000 cannot be passed as a literal.
+        return F.lit(str(value)).cast(table.schema[name].dataType)
+
     first, last, n_null = table.agg(F.min(order), F.max(order), F.count_if(order.isNull())).first()
     batches = {}
     if first is not None:
         cuts = [first + (last - first) * k // n_batches for k in range(n_batches)]
         for start, end in pairwise(cuts):
-            batches[f"{name}={start}_until_{end}"] = table.filter((order >= start) & (order < end))
-        batches[f"{name}={cuts[-1]}_through_{last}"] = table.filter(order >= cuts[-1])
+            within = (order >= bound(start)) & (order < bound(end))
+            batches[f"{name}={start}_until_{end}"] = table.filter(within)
+        batches[f"{name}={cuts[-1]}_through_{last}"] = table.filter(order >= bound(cuts[-1]))
     if n_null:
         batches[f"{name}=null"] = table.filter(order.isNull())
     return batches

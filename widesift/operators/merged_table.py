@@ -68,8 +68,8 @@ class MergedTable:
 
         name = f"{len(commits):010d}-{batch_id}"
         stored = self._read_folders(before[key] for key in touched if key in before)
-        merged = combine(stored, changes).to(stored.schema)
-        write_parts(merged.withColumn("part", part), self._versions, name, "part")
+        merged = combine(stored, changes).to(stored.schema).withColumn("part", part)
+        write_parts(merged.hint("rebalance", "part"), self._versions, name, "part")
         entries = Location(self._spark, join(self._versions, name)).names()
         written = {key: join(name, key) for key in entries if key.startswith("part=")}
         after = {key: folder for key, folder in before.items() if key not in touched} | written

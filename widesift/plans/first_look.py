@@ -39,13 +39,15 @@ def write_first_look(
     """
     nested = "Nested values are counted but not compared"
     skipped = dict.fromkeys(columns_of_type(table, NESTED), nested)
+    # Counting opens every footer, so a file that is broken as a whole fails here.
+    n_rows = table.count()
     try:
-        report = checkpoint(_report(table, name, roles, unreadable=()))
+        report = checkpoint(_report(table, name, n_rows, roles, unreadable=()))
     except JOB_ERRORS as error:
         if not read_failure(error):
             raise
         unreadable = unreadable_columns(table, table.columns)
-        report = _report(table, name, roles, unreadable)
+        report = _report(table, name, n_rows, roles, unreadable)
         skipped |= unreadable
     listed = small_table(table.sparkSession, skipped.items(), "column_name string, reason string")
     return write_tables(output, report=report.hint("rebalance"), skipped_columns=listed)["report"]
@@ -57,7 +59,9 @@ def profile_table(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_first_look(table, TRAIN, output_folder(spark, output, "first-look"))
 
 
-def _report(table: DataFrame, name: str, roles: Roles, unreadable: Collection[str]) -> DataFrame:
+def _report(
+    table: DataFrame, name: str, n_rows: int, roles: Roles, unreadable: Collection[str]
+) -> DataFrame:
     spark, groups, ids = table.sparkSession, roles.groups(table), roles.ids(table)
     shown = [column for members in groups.values() for column in members[:COLUMNS_PER_GROUP]]
     profiled = [column for column in dict.fromkeys([*shown, *ids]) if column not in unreadable]
@@ -72,13 +76,12 @@ def _report(table: DataFrame, name: str, roles: Roles, unreadable: Collection[st
         ],
     )
     outline = [
+        ("shape", name, "n_rows", n_rows),
         ("shape", name, "n_columns", len(table.columns)),
         *(("group", group, "n_columns", len(members)) for group, members in groups.items()),
     ]
-    n_rows = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
     sections = [
         small_table(spark, outline, _REPORT_SCHEMA),
-        _section("shape", n_rows, "table_name", ["n_rows"]),
         *_column_sections(profile, shown, ids),
         *target,
         *correlations,

@@ -1,4 +1,4 @@
-"""Jobs that fit classifiers on the training table, judge them and explain them."""
+"""Jobs that fit classifiers on the training table, evaluate them and explain them."""
 
 from functools import partial
 

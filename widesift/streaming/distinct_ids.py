@@ -51,7 +51,8 @@ def _store_batch(
     ids = batch.groupBy(*_ID).count().persist()
     try:
         unseen = _unseen(ids.filter("cell IS NOT NULL").select(*_ID), seen_path, batch_id)
-        new = write_table(unseen.sortWithinPartitions(_HOUR), seen_path, f"batch={batch_id}")
+        by_hour = unseen.hint("rebalance", _HOUR).sortWithinPartitions(_HOUR)
+        new = write_table(by_hour, seen_path, f"batch={batch_id}")
         new_ids = new.groupBy(_HOUR).pivot("column_name", counts).count()
         # Every input row gave one cell to each id column, so any one of them counts the rows.
         one_column = ids.filter(F.col("column_name") == counts[0])
