@@ -140,3 +140,12 @@ def require_unused(table: DataFrame, names: Iterable[str]) -> None:
     present = {name.lower() for name in table.columns}
     if taken := [name for name in names if name.lower() in present]:
         raise DataError(f"Rename these columns, which the job adds itself: {', '.join(taken)}")
+
+
+def unused_name(table: DataFrame, stem: str) -> str:
+    """Name a working column so that it differs from every column of the table."""
+    present = {name.lower() for name in table.columns}
+    name = f"_{stem}"
+    while name.lower() in present:
+        name += "_"
+    return name
