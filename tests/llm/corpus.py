@@ -32,7 +32,7 @@ ODD_TEXTS = [
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Make ``doc_id`` and ``text`` from pairs, followed by columns with clashing names."""
-    table = small_table(spark, rows, "doc_id long, text string")
+    table = small_table(spark, rows, "doc_id long, text string").coalesce(2)
     return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 

@@ -7,7 +7,18 @@ of it, by which two runs or two implementations can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widesift.llm import exact_dedup, language_id, near_dedup, packing, sentence_pieces, top_k
+from widesift.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    near_dedup,
+    packing,
+    pii,
+    pii_patterns,
+    quality,
+    sentence_pieces,
+    top_k,
+)
 from widesift.llm.texts import whole_text
 from widesift.sources.tables import read_table, spread
 
@@ -21,6 +32,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, DOCUMENTS))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every license notice in the documents, with its place and how fully it matches."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, find the five others with the highest quantised inner product."""
     embeddings = read_table(spark, data_dir, EMBEDDINGS)
@@ -52,6 +68,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest what the patterns find in each document, and list all spans found."""
+    model = pii.fit_pii_model(read_table(spark, data_dir, DOCUMENTS))
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
+
+    def spell(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return pii.find_pii(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii_patterns.KINDS),
+        F.sha2(spell(by_pattern), 256).alias("base_sha256"),
+        spell(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which copy of it stays, white space aside, and digest its text."""
     compared = exact_dedup.without_white_space(whole_text())
@@ -69,6 +104,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a quality ranking from two thirds of the labels, and score all documents by it."""
+    held_out = _in_fold(1, 3)
+    labels = read_table(spark, data_dir, LABELS).filter(~held_out)
+    scored = quality.classify_quality(read_documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
 def first_line_length() -> Column:
     """Measure the prompt of a plain document: its first line, if another one follows."""
     return F.instr("text", "\n")
