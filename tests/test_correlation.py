@@ -56,6 +56,31 @@ def test_hard_columns_correlate_exactly(spark, configure, partitions, batch_rows
     )
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_integers_keep_all_their_bits(spark, partitions):
+    rng = random.Random(7)
+    base = [rng.randrange(3_000) for _ in range(200)]
+    columns = {
+        "small": [x + rng.randrange(500) for x in base],
+        "shifted": [2**62 + x for x in base],
+        "narrow": [-(2**63) + x // 100 for x in base],
+        "huge_where_sparse": [x + (2**63 - 3_000) * (at % 9 == 0) for at, x in enumerate(base)],
+        "sparse": [x % 700 if at % 9 == 0 else None for at, x in enumerate(base)],
+        "constant": [2**62 + 1_001] * 200,
+    }
+    table = small_table(spark, zip(*columns.values()), ", ".join(f"{n} bigint" for n in columns))
+    pairs = pairwise_correlation(table.repartition(partitions), table.columns)
+    assert_same(
+        pairs.select("col_a", "col_b", "n_pairs", "corr"),
+        [(a, b, *exact_correlation(columns[a], columns[b])) for a, b in combinations(columns, 2)],
+    )
+
+
+def test_a_square_that_overflows_gives_null_and_not_zero(spark):
+    table = small_table(spark, [(1e155, 1.0), (0.0, 2.0), (1.0, 4.0)], "a double, b double")
+    assert pairwise_correlation(table, ["a", "b"]).first().corr is None
+
+
 def test_a_table_without_rows_still_lists_its_pairs(spark):
     pairs = pairwise_correlation(small_table(spark, [], "a double, b string"), ["a", "b"])
     assert pairs.collect() == [(0, 1, "a", "b", 0, None)]

@@ -6,15 +6,18 @@ matrix products, and Spark merges those by pair. The table is read once and neve
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import WindowSpec
 
-from widesift.functions.numbers import parsed_array
+from widesift.functions.columns import column, column_types, quote
+from widesift.functions.numbers import array_of, finite, parsed_array
 from widesift.operators.cells import for_every_column, number_cells
 from widesift.operators.ordering import top_per_group
 from widesift.sources.tables import in_few_tasks, small_table
@@ -34,10 +37,21 @@ def pairwise_correlation(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Correlate every two of ``names``; text is parsed and infinities count as missing.
 
     Returns ``col_a`` and ``col_b`` in the order of ``names``, their positions from 0, ``n_pairs``
-    and ``corr``, which is null if either column is constant on the pair's rows.
+    and ``corr``, which is null if either column is constant on the pair's rows or so large that its
+    square overflows. Integers keep all their 64 bits.
     """
-    numbers = in_few_tasks(table.select(parsed_array(table, names).alias("numbers")))
-    sums = numbers.mapInArrow(_sum_partition, _SUMS_SCHEMA)
+    types = column_types(table)
+    longs = {name: at for at, name in enumerate(names) if isinstance(types[name], LongType)}
+    # A double cannot hold the last 11 bits of a huge integer, so those travel beside it.
+    low_bits = {
+        name: f"IF({quote(name)} BETWEEN {-(2**53)} AND {2**53}, 0, {quote(name)} & 2047)"
+        for name in longs
+    }
+    parts = {name: column(name) - F.expr(bits) for name, bits in low_bits.items()}
+    parts["_low_bits"] = array_of(low_bits.values()).cast("array<double>")
+    numbers = table.withColumns(parts).select(parsed_array(table, names).alias("numbers"), "_low_bits")
+    summarise = partial(_sum_partition, list(longs.values()))
+    sums = in_few_tasks(numbers).mapInArrow(summarise, _SUMS_SCHEMA)
     pair = ["position_a", "position_b"]
     merged = (
         _with_gaps_to_pooled_mean(sums, Window.partitionBy(*pair))
@@ -48,7 +62,7 @@ def pairwise_correlation(table: DataFrame, names: Sequence[str]) -> DataFrame:
             F.expr("sqrt(sum(scatter_b + n * gap_b * gap_b)) AS norm_b"),
             F.expr("sum(product + n * gap_a * gap_b) AS product"),
         )
-        .withColumn("ratio", F.expr("nanvl(try_divide(product, norm_a * norm_b), NULL)"))
+        .withColumn("ratio", finite(F.try_divide("product", finite(F.expr("norm_a * norm_b")))))
     )
     return (
         _column_pairs(table, names)
@@ -121,7 +135,7 @@ def label_correlation(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
         .selectExpr(
             "column_name",
             "n_pairs",
-            "IF(varies AND n_positive BETWEEN 1 AND n_pairs - 1,"
+            "IF(varies AND n_positive BETWEEN 1 AND n_pairs - 1 AND norms < double('inf'),"
             " nanvl(try_divide(product, norms), NULL), NULL) AS corr",
         )
     )
@@ -163,13 +177,15 @@ class _PairSums(NamedTuple):
     product: np.ndarray
 
 
-def _sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_partition(longs: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     with np.errstate(over="ignore", invalid="ignore"):
         for batch in batches:
             if batch.num_rows:
-                flat = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-                sums = _sum_batch(flat.reshape(batch.num_rows, len(flat) // batch.num_rows))
+                values, low_bits = map(_as_matrix, batch.columns)
+                remainders = np.zeros(values.shape)
+                remainders[:, longs] = low_bits
+                sums = _sum_batch(values, remainders)
                 total = sums if total is None else _merge(total, sums)
     if total is None:
         return
@@ -182,14 +198,20 @@ def _sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pydict({**columns, "product": total.product[a, b]})
 
 
-def _sum_batch(values: np.ndarray) -> _PairSums:
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    flat = lists.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(lists), len(flat) // len(lists))
+
+
+def _sum_batch(values: np.ndarray, remainders: np.ndarray) -> _PairSums:
+    """Sum the cells ``values + remainders``, adding the two only once an anchor is taken off."""
     present = np.isfinite(values)
     ordered = np.sort(np.where(present, values, np.inf), axis=0)
     medians = ordered[present.sum(axis=0) // 2, np.arange(values.shape[1])]
     medians[~np.isfinite(medians)] = 0.0
 
     mask = present.astype(np.float64)
-    centred = np.where(present, values - medians, 0.0)
+    centred = np.where(present, values - medians + remainders, 0.0)
     n = mask.T @ mask
     totals = centred.T @ mask
     squares = np.square(centred).T @ mask
@@ -209,9 +231,9 @@ def _sum_batch(values: np.ndarray) -> _PairSums:
         cells = np.ix_(present[:, j], i)
         shared = present[cells]
         gaps = []
-        for at, side in (((i, j), values[cells]), ((j, i), values[present[:, j], j, None])):
-            sums.anchor[at] = np.where(shared, side, np.inf).min(axis=0)
-            shifted = np.where(shared, side - sums.anchor[at], 0.0)
+        for at, side in (((i, j), cells), ((j, i), np.ix_(present[:, j], [j]))):
+            sums.anchor[at] = np.where(shared, values[side], np.inf).min(axis=0)
+            shifted = np.where(shared, values[side] - sums.anchor[at] + remainders[side], 0.0)
             sums.offset[at] = shifted.sum(axis=0) / n[at]
             gaps.append(np.where(shared, shifted - sums.offset[at], 0.0))
             sums.scatter[at] = np.square(gaps[-1]).sum(axis=0)
