@@ -19,9 +19,9 @@ from widesift.functions.columns import (
 )
 from widesift.functions.numbers import percent
 from widesift.functions.sizes import logical_bytes_sql
-from widesift.operators.cells import for_every_column, unpivot, value_counts
+from widesift.operators.cells import BLOCK_WIDTH, for_every_column, unpivot, value_counts
 from widesift.operators.ordering import running_totals, top_per_group
-from widesift.sources.tables import small_table
+from widesift.sources.tables import small_table, union_all
 from widesift.sources.workspace import checkpoint
 
 NUMERIC_PERCENT = 80
@@ -200,3 +200,14 @@ def logical_sizes(table: DataFrame) -> DataFrame:
         )
     )
     return for_every_column(summed, table.columns, zero=["n_rows", "total_bytes", "max_bytes"])
+
+
+def loaded_size(table: DataFrame) -> DataFrame:
+    """Give one row of ``n_rows`` and ``total_bytes``, added up in narrow scans as they are read."""
+    sizes = [logical_bytes_sql(quote(name), kind) for name, kind in column_types(table).items()]
+    blocks = (sizes[start : start + BLOCK_WIDTH] for start in range(0, len(sizes), BLOCK_WIDTH))
+    sums = union_all(
+        table.selectExpr("count(*) AS n_rows", f"sum({' + '.join(block)}) AS total_bytes")
+        for block in blocks
+    )
+    return sums.selectExpr("max(n_rows) AS n_rows", "sum(total_bytes) AS total_bytes")

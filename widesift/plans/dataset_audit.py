@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from widesift.functions.sizes import GIB
 from widesift.operators.files import column_rows, previewed_rows, with_sizes
-from widesift.operators.profile import column_catalogue, logical_sizes
+from widesift.operators.profile import column_catalogue, loaded_size, logical_sizes
 from widesift.sources.folders import list_files, list_tables
 from widesift.sources.parquet_files import Depth, inspect_paths
 from widesift.sources.tables import DATA_TABLES, for_each_table, write_tables
@@ -93,8 +93,7 @@ def size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     the first rows of each file.
     """
     return (
-        for_each_table(spark, data_dir, DATA_TABLES, logical_sizes)
-        .groupBy("table_name", "n_rows")
-        .agg(F.expr("try_divide(sum(total_bytes), n_rows) AS bytes_per_row"))
+        for_each_table(spark, data_dir, DATA_TABLES, loaded_size)
+        .selectExpr("table_name", "n_rows", "try_divide(total_bytes, n_rows) AS bytes_per_row")
         .selectExpr("*", f"bytes_per_row * n_rows / {GIB} AS est_gib")
     )

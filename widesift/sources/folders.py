@@ -20,6 +20,7 @@ from widesift.sources.tables import SUFFIX, small_table
 
 _ENTRY_SCHEMA = "table_name string, path string, size_bytes bigint"
 _ARROW_ENTRY = pa.schema({"table_name": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
 
 # Hadoop's names for stores that PyArrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -45,7 +46,7 @@ def list_files(tables: DataFrame) -> DataFrame:
     The partition folders of one table are dealt out too, so a large table is walked in parallel.
     Markers and checksums, whose names start with ``_`` or ``.``, are not data.
     """
-    tasks = tables.sparkSession.sparkContext.defaultParallelism
+    tasks = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = tables
     for recursive in (False, True):
         walk = partial(_open_folders, recursive=recursive, hidden=False)
@@ -75,6 +76,9 @@ def _open_folders(
                 if (info.is_file or not recursive) and (hidden or not _is_hidden(below)):
                     path, size = join(folder["path"], below), info.size if info.is_file else None
                     entries.append({**folder, "path": path, "size_bytes": size})
+                if len(entries) == _ENTRIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
+                    entries = []
             yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 

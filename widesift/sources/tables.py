@@ -28,7 +28,7 @@ SUFFIX = ".parquet"
 
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
-_MAX_SUMMARIES = 10_000
+SUMMARY_TASKS_SETTING = "spark.widesift.maxSummaryTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -141,6 +141,7 @@ def in_few_tasks(scan: DataFrame) -> DataFrame:
     """Let each task of a very long scan take several splits, without a shuffle.
 
     For steps where a task emits a summary of fixed size, such as a matrix or a sketch, however
-    little it has read. The summaries to merge then stop growing with the table.
+    little it has read. The summaries to merge then stop growing with the table. The session's
+    ``spark.widesift.maxSummaryTasks`` (10,000) should be a few times the cluster's cores.
     """
-    return scan.coalesce(_MAX_SUMMARIES)
+    return scan.coalesce(int(scan.sparkSession.conf.get(SUMMARY_TASKS_SETTING, "10000")))
