@@ -3,16 +3,19 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_same
-from widesift.errors import DataError
-from widesift.operators.batches import consecutive_batches
-from widesift.operators.merged_table import MergedTable
-from widesift.plans.daily_profile import DailyProfile
+from widesift.operators import merged_table
+from widesift.operators.batches import consecutive_ranges
+from widesift.operators.merged_table import MergedTable, hashed_part
+from widesift.plans.daily_profile import DailyProfile, incremental_profile_merge
 from widesift.plans.daily_profile_sql import DAILY_PROFILE
-from widesift.sources.tables import TRAIN, read_table, small_table
+from widesift.sources.storage import Location
+from widesift.sources.tables import TRAIN, small_table
 
 SCHEMA = "key string, n bigint"
 
@@ -52,7 +55,7 @@ def test_a_writer_drops_only_its_own_old_versions(spark, output):
 
 
 def test_a_split_table_rewrites_only_the_parts_that_a_batch_touches(spark, output):
-    table = MergedTable(spark, output, SCHEMA, split_by="key")
+    table = MergedTable(spark, output, SCHEMA, split_by=hashed_part("key"))
     table.add(0, small_table(spark, [("cold", 1), ("busy", 1), (None, 1)], SCHEMA), ["key"])
     for batch_id in (1, 2, 3):
         table.add(batch_id, small_table(spark, [("busy", 1)], SCHEMA), ["key"])
@@ -62,6 +65,18 @@ def test_a_split_table_rewrites_only_the_parts_that_a_batch_touches(spark, outpu
     assert_same(rows, [("cold", 1, 0), ("busy", 4, 3), (None, 1, 0)])
 
 
+def test_appended_parts_are_compacted_and_commits_are_never_listed(spark, output, monkeypatch):
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.uri()) or names(folder))
+    monkeypatch.setattr(merged_table, "MAX_SEGMENTS", 2)
+    for number, n_folders in enumerate([1, 2, 1, 2, 1]):
+        table = MergedTable(spark, output, SCHEMA)
+        table.append(number, small_table(spark, [("a", number)], SCHEMA), order="n")
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == n_folders
+    assert sorted(row.n for row in table.read().collect()) == list(range(table.n_merges()))
+    assert all("/versions/" in folder for folder in listed)
+
+
 def test_a_batch_id_cannot_point_outside_the_table(spark, output):
     with pytest.raises(ValueError, match="file name"):
         MergedTable(spark, output, SCHEMA).add("x/../../y", small_table(spark, [], SCHEMA), [])
@@ -77,18 +92,35 @@ def test_a_batch_id_cannot_point_outside_the_table(spark, output):
 )
 def test_batches_hold_each_row_once_and_in_order_whatever_the_range(spark, kind, values):
     table = small_table(spark, [(value,) for value in values], f"at {kind}")
-    batches = consecutive_batches(table, "at", 3).values()
+    batches = map(table.filter, consecutive_ranges(table, "at", 3).values())
     assert [row.at for batch in batches for row in batch.collect()] == values
 
 
-def test_a_stopped_backfill_carries_on_and_a_different_one_is_refused(spark, odd_dir, output):
-    history = read_table(spark, odd_dir, TRAIN)
-    batches = consecutive_batches(history, "id5", 3)
-    assert len(batches) == 4
-    DailyProfile(spark, output).merge(*next(iter(batches.items())))
-
-    profile = DailyProfile(spark, output)
-    profile.backfill(history)
-    assert_matches_sql(profile.read(), DAILY_PROFILE, odd_dir)
-    with pytest.raises(DataError, match="count twice"):
-        profile.backfill(history.filter("id5 > '2024-03-10'"))
+def test_the_profile_takes_each_row_once_as_the_table_grows(spark, tmp_path, output, monkeypatch):
+    rows, last_day = odd_tables.all_tables()[TRAIN], date(2024, 3, 11)
+    is_early = pc.and_(pc.less_equal(rows["id5"], last_day), pc.less(rows["id3"], 8)).fill_null(False)
+    early, later = rows.filter(is_early), rows.filter(pc.invert(is_early))
+    assert {last_day, date(2024, 3, 12), None} <= set(later["id5"].to_pylist())
+    merged, merge = [], DailyProfile.merge
+
+    def merge_and_stop_once(profile, batch_id, delivery):
+        merged.append(delivery.count())
+        merge(profile, batch_id, delivery)
+        if len(merged) == 1:
+            raise InterruptedError
+
+    def run() -> int:
+        before = sum(merged)
+        assert_matches_sql(incremental_profile_merge(spark, tmp_path, output), DAILY_PROFILE, tmp_path)
+        return sum(merged) - before
+
+    monkeypatch.setattr(DailyProfile, "merge", merge_and_stop_once)
+    odd_tables.write_part(tmp_path, TRAIN, 0, early)
+    with pytest.raises(InterruptedError):
+        run()
+    run()
+    odd_tables.write_part(tmp_path, TRAIN, "[1] late", later)
+    assert [run(), run()] == [len(later), 0]
+
+    odd_tables.write_part(tmp_path, TRAIN, 0, early.slice(50))
+    assert run() == len(rows) - 50

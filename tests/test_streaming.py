@@ -1,7 +1,9 @@
 """Streams give the batch answer over many batches, restarts and replayed batches."""
 
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def test_a_monitor_loses_and_repeats_nothing(spark, tmp_path, output, job, name,
     assert_matches_sql(feed_in_parts(spark, job, name, tmp_path, output), statement, tmp_path)
 
 
+def test_a_batch_of_ids_reads_only_the_days_that_it_holds(spark, tmp_path, output):
+    def deliver(part: int, days: list[int]):
+        ids = dict.fromkeys(["id_event", "id2", "id3"], days)
+        shown = pa.array([datetime(2024, 3, day, 9) for day in days], odd_tables.TIME)
+        odd_tables.write_part(tmp_path, EVENTS, part, pa.table({**ids, "shown_at": shown}))
+        return monitoring.stream_event_id_uniqueness(spark, str(tmp_path), output)
+
+    deliver(0, [1, 2, 3, 4, 5])
+    _, *between, _ = sorted(Path(output).glob("seen_ids/versions/*/part=*/*.parquet"))
+    assert len(between) == 3
+    for file in between:
+        file.write_bytes(b"damage made up for the test")
+    assert_matches_sql(deliver(1, [1, 5, 6]), monitoring_sql.HOURLY_DISTINCT_IDS, tmp_path)
+
+
 def test_the_upload_monitor_equals_a_batch_audit(spark, odd_dir, tmp_path, output):
     streamed = feed_in_parts(spark, monitoring.stream_file_audit, UPLOADS, tmp_path, output)
     times = read_table(spark, odd_dir, UPLOADS).select("file_id", "modified_at")

@@ -9,11 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests import odd_tables
 from tests.helpers import assert_same, rows_of, stored
 from tests.odd_tables import parquet_bytes
 from widesift.plans import uploads
+from widesift.plans.dataset_audit import audit_folder
 from widesift.sources.drifting_files import decode_files
-from widesift.sources.parquet_files import Depth, inspect_contents
+from widesift.sources.parquet_files import Depth, inspect_contents, read_footers
+from widesift.sources.stored_types import stored_types
 from widesift.sources.tables import UPLOADS, read_table, small_table
 
 
@@ -126,6 +129,56 @@ def test_unusual_arrow_types_are_named_sized_and_shown(spark):
     assert [row.n_missing for row in facts.preview] == [1, 8]
 
 
+def test_an_unknown_time_zone_or_a_repeated_name_stops_no_job(spark, odd_dir, tmp_path, output):
+    zoned = pa.array([0], pa.timestamp("us", tz="Pacific Standard Time"))
+    columns = [zoned, pa.array([1]), pa.StructArray.from_arrays([zoned], ["at"])]
+    content = parquet_bytes(pa.Table.from_arrays(columns, ["twice", "twice", "nested"]))
+    usual = odd_tables.uploads()
+    extra = {**usual.to_pylist()[0], "file_id": 99, "file_bytes": content}
+    odd_tables.write_part(tmp_path, UPLOADS, 0, usual)
+    odd_tables.write_part(tmp_path, UPLOADS, 1, pa.Table.from_pylist([extra], usual.schema))
+
+    audit = uploads.audit_landing_files(spark, tmp_path)
+    assert_same(audit.filter("file_id != 99"), uploads.audit_landing_files(spark, odd_dir))
+    assert audit.filter("file_id = 99").select("status", "est_gib").first() == ("ok", 24 / 2**30)
+    shown = uploads.preview_rows(spark, tmp_path).filter("file_id = 99").first()
+    [(_, time), (name, number), _] = json.loads(shown.row_json, object_pairs_hook=list)
+    assert time.startswith("1970-01-01") and (name, number) == ("twice", 1)
+
+    (tmp_path / "zoned.parquet").write_bytes(content)
+    report = audit_folder(spark, str(tmp_path), output).select("table_name", "n_rows")
+    assert_same(report, [("zoned", 1), (UPLOADS, 18)])
+
+
+def test_stored_types_follow_the_parquet_schema_and_not_the_writer():
+    types = {
+        pa.int8(): "int8",
+        pa.uint64(): "uint64",
+        pa.bool_(): "boolean",
+        pa.float32(): "float",
+        pa.large_binary(): "binary",
+        pa.date32(): "date",
+        pa.decimal128(12, 2): "decimal(12,2)",
+        pa.timestamp("s"): "timestamp(ms)",
+        pa.timestamp("ns", "Asia/Tokyo"): "timestamp(ns,utc)",
+        pa.duration("us"): "int64",
+        pa.dictionary(pa.int32(), pa.string()): "string",
+        pa.map_(pa.string(), pa.large_list(pa.int16())): "map<string,array<int16>>",
+        pa.struct({"A": pa.float64(), "b": pa.list_(pa.int32(), 2)}): "struct<A:double,b:array<int32>>",
+    }
+    content = parquet_bytes({str(kind): pa.array([], kind) for kind in types})
+    assert stored_types(pq.ParquetFile(pa.BufferReader(content))) == list(types.values())
+
+
+def test_layouts_count_every_readable_upload(spark, odd_dir, output):
+    layouts = {row.first_file_id: row for row in uploads.exact_file_layouts(spark, odd_dir, output).collect()}
+    counts = {first: (row.n_files, row.n_rows) for first, row in layouts.items()}
+    assert counts == {1: (2, 6), 2: (1, 1), 3: (4, 10_000), 9: (1, 0), 10: (1, 3), 11: (1, 2)}
+    assert layouts[11].stored_types == ["int64", "array<string>", "struct<kind:string>"]
+    assert "decimal(2,2)" in {row["stored_type"] for row in stored(output, "columns")}
+    assert sorted(row["file_id"] for row in stored(output, "errors")) == [7, 14, 15, 16]
+
+
 def test_a_feed_loads_by_name_and_quarantines_what_is_broken(spark, odd_dir, output):
     uploads.load_landing_impressions(spark, odd_dir, output)
     loaded_again = uploads.load_landing_impressions(spark, odd_dir, output)
@@ -165,3 +218,22 @@ def test_the_catalogue_does_not_depend_on_batch_order_or_repeats(spark, odd_dir,
     for batch_id, condition in batches.items():
         uploads.merge_uploads(catalogue, batch_id, files.filter(condition))
     assert_same(catalogue.read(), in_order)
+
+
+def test_a_later_run_opens_only_the_new_uploads(spark, odd_dir, tmp_path, output, monkeypatch):
+    files, late = odd_tables.uploads(), [3, 15, 16]
+    expected = uploads.audit_catalog_upsert(spark, odd_dir)
+    early = files.filter([file_id not in late for file_id in files["file_id"].to_pylist()])
+    odd_tables.write_part(tmp_path, UPLOADS, 0, early)
+    uploads.audit_catalog_upsert(spark, tmp_path, output)
+    opened = []
+
+    def read_and_note(batch):
+        opened.extend(row.file_id for row in batch.collect())
+        return read_footers(batch)
+
+    monkeypatch.setattr(uploads, "read_footers", read_and_note)
+    odd_tables.write_part(tmp_path, UPLOADS, 0, files)
+    for _ in range(2):
+        assert_same(uploads.audit_catalog_upsert(spark, tmp_path, output), expected)
+        assert opened == late

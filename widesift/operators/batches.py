@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from widesift.functions.columns import column
 
 
-def consecutive_batches(table: DataFrame, name: str, n_batches: int) -> dict[str, DataFrame]:
-    """Cut the table into equal ranges of an integer or date column, keyed by ids for the ranges.
+def consecutive_ranges(table: DataFrame, name: str, n_batches: int) -> dict[str, Column]:
+    """Cut an integer or date column into equal ranges, as conditions keyed by names for them.
 
-    Rows where the column is null follow as a batch of their own. Each batch is a plain range
-    filter, so its scan skips the row groups of the others. The ids stay the same for as long as
+    Rows where the column is null follow as a batch of their own. Each condition is a plain range,
+    so a scan under it skips the row groups of the others. The names stay the same for as long as
     the table does, so a backfill that stopped can be run again.
     """
     order = column(name)
@@ -27,9 +27,8 @@ def consecutive_batches(table: DataFrame, name: str, n_batches: int) -> dict[str
     if first is not None:
         cuts = [first + (last - first) * k // n_batches for k in range(n_batches)]
         for start, end in pairwise(cuts):
-            within = (order >= bound(start)) & (order < bound(end))
-            batches[f"{name}={start}_until_{end}"] = table.filter(within)
-        batches[f"{name}={cuts[-1]}_through_{last}"] = table.filter(order >= bound(cuts[-1]))
+            batches[f"{name}={start}_until_{end}"] = (order >= bound(start)) & (order < bound(end))
+        batches[f"{name}={cuts[-1]}_through_{last}"] = order.between(bound(cuts[-1]), bound(last))
     if n_null:
-        batches[f"{name}=null"] = table.filter(order.isNull())
+        batches[f"{name}=null"] = order.isNull()
     return batches

@@ -81,6 +81,22 @@ def previewed_rows(inspected: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def file_layouts(footers: DataFrame) -> DataFrame:
+    """Sort each feed's readable files by their exact column names and stored types, in order."""
+    layouts = footers.filter("status = 'ok'").selectExpr(
+        "*", "columns.column_name AS column_names", "columns.stored_type AS stored_types"
+    )
+    return (
+        layouts.groupBy("feed", "column_names", "stored_types")
+        .agg(
+            F.expr("min(file_id) AS first_file_id"),
+            F.expr("count(*) AS n_files"),
+            F.expr("sum(n_rows) AS n_rows"),
+        )
+        .select("feed", "first_file_id", "column_names", "stored_types", "n_files", "n_rows")
+    )
+
+
 def column_drift(footers: DataFrame) -> DataFrame:
     """Show, per feed, in which files each column occurs with each type."""
     readable = footers.filter("status = 'ok'")
@@ -89,7 +105,8 @@ def column_drift(footers: DataFrame) -> DataFrame:
         readable.selectExpr(
             "feed",
             "modified_at",
-            "explode(array_append(array_distinct(columns), NULL)) AS field",
+            "explode(array_append(array_distinct("
+            "transform(columns, c -> struct(c.column_name, c.type_name))), NULL)) AS field",
         )
         .groupBy("feed", "field.column_name", "field.type_name")
         .agg(

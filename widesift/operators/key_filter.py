@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widesift.functions.columns import unused_name
+from widesift.functions.columns import column, unused_name
 from widesift.sources.workspace import checkpoint
 
 # The filter is a table of at most this many 64-bit words, so it can always be broadcast. It passes
@@ -43,6 +43,12 @@ class KeyFilter:
         return F.pmod(hashed, F.lit(self._words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
+def without_keys(table: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Anti-join on the column ``name``, shuffling only the rows that may have one of the keys."""
+    likely, others = KeyFilter(keys, column(name)).split(table, column(name))
+    return others.unionByName(likely.join(keys, name, "left_anti"))
+
+
 def single_bit(position: Column) -> Column:
     """Return the 64-bit word in which only the bit at ``position`` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

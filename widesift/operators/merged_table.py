@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,70 +13,70 @@ from widesift.sources.tables import small_table, write_parts
 from widesift.sources.workspace import checkpoint
 
 N_PARTS = 256
+# A part that appending has left in this many folders is rewritten as one.
+MAX_SEGMENTS = 8
 
 # Takes the stored rows and a batch's changes, and returns the rows to store instead.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def hashed_part(name: str) -> Column:
+    """Cut a ``MergedTable`` into ``N_PARTS`` by the hash of a column."""
+    return F.pmod(F.xxhash64(name), N_PARTS)
+
+
 class MergedTable:
     """Parquet cannot be updated in place, so each merge writes a new version beside the last.
 
-    A version counts once a record with its name appears in ``commits``. The name holds the batch's
-    id, so publishing the data and recording the batch are one step: a stop at any point leaves the
-    last version readable and the batch still due. One writer at a time is assumed.
+    A version counts once a record with the next number appears in ``commits``. The record names the
+    batch, so publishing the data and recording the batch are one step: a stop at any point leaves
+    the last version readable and the batch still due. Records are looked up by name and never
+    listed. One writer at a time is assumed.
 
-    A table that grows with the data names a ``split_by`` column, whose hash cuts it into parts. A
-    merge then reads and rewrites only the parts that the batch touches, and the record says in
-    which version each part now lies.
+    A table that grows with the data is cut into parts by ``split_by``, an integer that is never
+    null. A merge then reads and rewrites only the parts that the batch touches, and the record says
+    in which folders each part now lies.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, split_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str | StructType, split_by: Column | None = None
     ):
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._split_by = split_by
         self._versions = join(path, "versions")
-        self._commits = join(path, "commits")
+        self._n_known = 0
         self._written: set[str] = set()
 
-    def read(self) -> DataFrame:
-        """Return the table as it stands, which is empty before the first merge."""
-        return self._read_folders(self._folders(self._committed()).values())
-
-    def merged_batches(self) -> list[str]:
-        """List the ids of the batches that are part of the table, oldest first."""
-        return [name.partition("-")[2] for name in self._committed()]
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Return the table as it stands, or some of its parts; it is empty before the first merge."""
+        folders = self._folders()
+        return self._read_parts(folders, folders if parts is None else map(_part_name, parts))
+
+    def n_merges(self) -> int:
+        """Count the commits, probing in growing and then shrinking steps from the last one seen."""
+        step = 1
+        while step:
+            if self._commit(self._n_known + step - 1).is_file():
+                self._n_known, step = self._n_known + step, step * 2
+            else:
+                step //= 2
+        return self._n_known
 
     def has_merged(self, batch_id: str | int) -> bool:
         """Tell whether a batch is already part of the table."""
-        return str(batch_id) in self.merged_batches()
+        attempt = self._attempt(batch_id).read_record()
+        commit = attempt and self._commit(attempt["commit"]).read_record()
+        return bool(commit) and commit["batch"] == str(batch_id)
 
     def merge(self, batch_id: str | int, changes: DataFrame, combine: Combine) -> None:
         """Combine a batch's changes with the stored rows, unless that was done before."""
-        if not re.fullmatch(r"[\w.=-]+", str(batch_id)):
-            raise ValueError(f"The batch id {batch_id!r} cannot be part of a file name")
-        if self.has_merged(batch_id):
-            return
-        commits = self._committed()
-        before = self._folders(commits)
-        part, touched = F.lit(0), list(before)
-        if self._split_by:
-            changes = checkpoint(changes)
-            part = F.pmod(F.xxhash64(self._split_by), N_PARTS)
-            touched = [f"part={number}" for (number,) in changes.select(part).distinct().collect()]
-
-        name = f"{len(commits):010d}-{batch_id}"
-        stored = self._read_folders(before[key] for key in touched if key in before)
-        merged = combine(stored, changes).to(stored.schema).withColumn("part", part)
-        write_parts(merged.hint("rebalance", "part"), self._versions, name, "part")
-        entries = Location(self._spark, join(self._versions, name)).names()
-        written = {key: join(name, key) for key in entries if key.startswith("part=")}
-        after = {key: folder for key, folder in before.items() if key not in touched} | written
-        Location(self._spark, join(self._commits, name)).publish_record(after)
+        self._write(batch_id, changes, combine, rewrite_from=1)
 
-        self._written.update(written.values())
-        self._drop_own_folders(keep={*before.values(), *after.values()})
+    def append(self, batch_id: str | int, rows: DataFrame, order: str) -> None:
+        """Add a batch's rows, sorted by ``order``; only parts with ``MAX_SEGMENTS`` are rewritten."""
+        self._write(batch_id, rows, DataFrame.unionByName, MAX_SEGMENTS, [order])
 
     def upsert(self, batch_id: str | int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows of new keys and replace those of known keys; null is a key too."""
@@ -98,20 +98,58 @@ class MergedTable:
 
         self.merge(batch_id, counts, sum_up)
 
-    def _committed(self) -> list[str]:
-        return Location(self._spark, self._commits).names()
+    def _write(
+        self,
+        batch_id: str | int,
+        changes: DataFrame,
+        combine: Combine,
+        rewrite_from: int,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Commit a version that takes in each touched part of at least ``rewrite_from`` folders."""
+        if self.has_merged(batch_id):
+            return
+        before, number = self._folders(), self.n_merges()
+        part, touched = F.lit(0), list(before)
+        if self._split_by is not None:
+            part, changes = self._split_by, checkpoint(changes)
+            touched = [_part_name(value) for (value,) in changes.select(part).distinct().collect()]
+        rewritten = [key for key in touched if len(before.get(key, ())) >= rewrite_from]
+
+        name = f"{number:010d}-{batch_id}"
+        stored = self._read_parts(before, rewritten)
+        merged = combine(stored, changes).to(stored.schema).withColumn("part", part)
+        arranged = merged.hint("rebalance", "part").sortWithinPartitions("part", *order)
+        write_parts(arranged, self._versions, name, "part")
+        after = {key: folders for key, folders in before.items() if key not in rewritten}
+        for key in Location(self._spark, join(self._versions, name)).names():
+            if key.startswith("part="):
+                after[key] = [*after.get(key, ()), join(name, key)]
+                self._written.add(join(name, key))
+        self._attempt(batch_id).write_record({"commit": number})
+        self._commit(number).publish_record({"batch": str(batch_id), "parts": after})
+        self._drop_own_folders(keep=set().union(*before.values(), *after.values()))
+
+    def _commit(self, number: int) -> Location:
+        return Location(self._spark, join(self._path, "commits", f"{number:010d}"))
+
+    def _attempt(self, batch_id: str | int) -> Location:
+        """Locate the note of the commit number under which a batch was last about to be published."""
+        if not re.fullmatch(r"\w[\w.=-]*", str(batch_id)):
+            raise ValueError(f"The batch id {batch_id!r} cannot be part of a file name")
+        return Location(self._spark, join(self._path, "batches", str(batch_id)))
 
-    def _folders(self, commits: list[str]) -> dict[str, str]:
-        """Map each part to its folder as of the last of these commits."""
-        if not commits:
-            return {}
-        return Location(self._spark, join(self._commits, commits[-1])).read_record()
+    def _folders(self) -> dict[str, list[str]]:
+        """Map each part to its folders as of the last commit."""
+        count = self.n_merges()
+        return self._commit(count - 1).read_record()["parts"] if count else {}
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [join(self._versions, folder) for folder in folders]
+    def _read_parts(self, folders: dict[str, list[str]], parts: Iterable[str]) -> DataFrame:
+        paths = [join(self._versions, folder) for key in parts for folder in folders.get(key, ())]
         if not paths:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _drop_own_folders(self, keep: set[str]) -> None:
         """Delete outdated folders that this object wrote; those of other writers are left alone.
@@ -121,3 +159,7 @@ class MergedTable:
         for folder in self._written - keep:
             Location(self._spark, join(self._versions, folder)).remove()
         self._written &= keep
+
+
+def _part_name(value: int) -> str:
+    return f"part={value}"

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES
-from widesift.operators.batches import consecutive_batches
+from widesift.operators.batches import consecutive_ranges
 from widesift.operators.cells import number_cells
 from widesift.operators.describe import merge_moments, moments, with_std
 from widesift.operators.merged_table import MergedTable
 from widesift.plans.impressions import DAY, DELIVERED_ON, by_feature, with_day
+from widesift.sources.deliveries import Delivery, DeliveryLog
 from widesift.sources.storage import join
-from widesift.sources.tables import TRAIN, read_table
+from widesift.sources.tables import TRAIN, table_path
 from widesift.sources.workspace import output_folder
 
 _KEYS = [DAY, "column_name"]
@@ -25,6 +25,7 @@ class DailyProfile:
 
     def __init__(self, spark: SparkSession, output: str):
         self._table = MergedTable(spark, join(output, "daily_profile"), _SCHEMA)
+        self._log = DeliveryLog(spark, join(output, "deliveries"))
 
     def merge(self, batch_id: str, delivery: DataFrame) -> None:
         """Add new days and update those that receive late rows. A known batch changes nothing."""
@@ -35,16 +36,21 @@ class DailyProfile:
         cells = number_cells(with_day(delivery), DEFAULT_ROLES.features(delivery), keep=[DAY])
         self._table.merge(batch_id, moments(cells, _KEYS), pool)
 
-    def backfill(self, history: DataFrame, n_batches: int = 3) -> None:
-        """Merge a whole table in order of delivery. After a stop it can simply be run again."""
-        batches = consecutive_batches(history, DELIVERED_ON, n_batches)
-        if others := set(self._table.merged_batches()) - set(batches):
-            raise DataError(
-                f"The profile already holds other batches ({', '.join(sorted(others))}), whose rows"
-                " a backfill might count twice; merge new deliveries one by one instead"
-            )
-        for batch_id, delivery in batches.items():
-            self.merge(batch_id, delivery)
+    def catch_up(self, table: str, n_batches: int = 3) -> None:
+        """Merge the files of the table at this location that are new since the last call.
+
+        Each lot of files goes in by delivery day, in ``n_batches`` steps, and one that was stopped
+        carries on. If a merged file has changed or gone, its rows cannot be taken out again, so the
+        profile starts anew from the whole table.
+        """
+        for delivery in self._log.due(table):
+            self._merge_delivery(delivery, n_batches)
+
+    def _merge_delivery(self, delivery: Delivery, n_batches: int) -> None:
+        if delivery.starts_anew:
+            self._table.merge(f"{delivery.number}-reset", delivery.rows, lambda old, _: old.limit(0))
+        for name, within in consecutive_ranges(delivery.rows, DELIVERED_ON, n_batches).items():
+            self.merge(f"{delivery.number}-{name}", delivery.rows.filter(within))
 
     def read(self) -> DataFrame:
         """Return the stored profile."""
@@ -55,7 +61,7 @@ class DailyProfile:
 def incremental_profile_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the stored daily profile from the training table, batch by batch, and return it."""
+    """Bring the stored daily profile up to date with the training table, and return it."""
     profile = DailyProfile(spark, output_folder(spark, output, "daily-profile"))
-    profile.backfill(read_table(spark, data_dir, TRAIN))
+    profile.catch_up(table_path(data_dir, TRAIN))
     return profile.read()

@@ -1,25 +1,28 @@
 """Jobs over a versioned upload area, held as a table with one row and one blob per upload."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from widesift.operators.batches import consecutive_batches
+from widesift.operators.batches import consecutive_ranges
 from widesift.operators.files import (
     PATH,
     column_drift,
     column_rows,
     current_versions,
     describe_uploads,
+    file_layouts,
     folder_inventory,
     footer_totals,
     parquet_uploads,
     previewed_rows,
     with_sizes,
 )
-from widesift.operators.merged_table import MergedTable
+from widesift.operators.key_filter import KeyFilter, without_keys
+from widesift.operators.merged_table import MergedTable, hashed_part
 from widesift.sources.drifting_files import Layout, decode_files
 from widesift.sources.parquet_files import Depth, inspect_contents, read_footers
-from widesift.sources.storage import join
-from widesift.sources.tables import UPLOADS, read_table, spread, write_tables
+from widesift.sources.storage import Location, join
+from widesift.sources.tables import UPLOADS, read_table, spread, write_table, write_tables
 from widesift.sources.workspace import checkpoint, output_folder
 
 IMPRESSIONS = Layout(integers=("id1", "id2", "id3"), texts=("y",), numbers=("f1", "f13"))
@@ -43,7 +46,21 @@ def footer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the columns of every upload that has a readable footer."""
-    return column_rows(_footers(spark, data_dir), ["file_id"])
+    return column_rows(_footers(spark, data_dir), ["file_id"]).drop("stored_type")
+
+
+def exact_file_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Sort each feed's files by exact schema, so that a change of width, precision or unit shows.
+
+    Writes each file's ``columns``, the ``errors`` of unreadable ones, and the returned ``layouts``.
+    """
+    footers = checkpoint(_footers(spark, data_dir))
+    return write_tables(
+        output_folder(spark, output, "layouts"),
+        layouts=file_layouts(footers),
+        columns=column_rows(footers, ["file_id"]),
+        errors=footers.filter("error IS NOT NULL").select("file_id", *PATH, "error"),
+    )["layouts"]
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +87,7 @@ def audit_landing_files(spark: SparkSession, data_dir: str, output: str | None =
     return write_tables(
         output_folder(spark, output, "upload-audit"),
         audit=files.select(*named, "size_mib", "n_rows", "n_columns", "n_row_groups", "est_gib"),
-        errors=files.filter("status != 'ok'").select(*named, "error"),
+        errors=files.filter("error IS NOT NULL").select(*named, "error"),
         columns=column_rows(files, ["file_id"]),
         previews=previewed_rows(files, ["file_id"]),
     )["audit"]
@@ -80,11 +97,14 @@ def load_feed(uploads: DataFrame, feed: str, layout: Layout, output: str) -> Dat
     """Load a feed's current files into one table, each read with its own schema.
 
     Writes ``rows`` and, for the files that cannot be decoded, ``quarantine``; returns the rows.
+    Files are decoded where they are read. The rows of replaced versions are dropped afterwards, so
+    that no file's content goes through a join.
     """
-    files = parquet_uploads(uploads)
-    files = files.filter(files.feed == feed)
-    current = current_versions(files.select("file_id", *PATH, "modified_at"))
-    decoded = checkpoint(decode_files(spread(files).join(current, "file_id", "left_semi"), layout))
+    folder = F.col("folder")
+    files = parquet_uploads(uploads.filter((folder == feed) | folder.startswith(f"{feed}/")))
+    versions = files.select("file_id", *PATH, "modified_at")
+    replaced = checkpoint(versions.join(current_versions(versions), "file_id", "left_anti"))
+    decoded = without_keys(checkpoint(decode_files(spread(files), layout)), replaced, "file_id")
     failures = decoded.filter("error IS NOT NULL").select("file_id", "error")
     return write_tables(
         output,
@@ -106,7 +126,7 @@ def open_catalogue(spark: SparkSession, output: str) -> MergedTable:
 
     A batch lands in few folders, so splitting by folder leaves most of the catalogue untouched.
     """
-    return MergedTable(spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA, split_by="folder")
+    return MergedTable(spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA, hashed_part("folder"))
 
 
 def merge_uploads(catalogue: MergedTable, batch_id: str, uploads: DataFrame) -> None:
@@ -122,11 +142,24 @@ def merge_uploads(catalogue: MergedTable, batch_id: str, uploads: DataFrame) ->
 def audit_catalog_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Merge the uploads into the stored catalogue batch by batch, and return it as read back."""
-    catalogue = open_catalogue(spark, output_folder(spark, output, "catalogue"))
+    """Merge the uploads that are new since the last run into the stored catalogue, and return it.
+
+    ``audited`` lists the ids of the merged uploads, batch by batch. A batch is listed only after its
+    merge, so a stop in between merely has it merged again, which changes nothing.
+    """
+    output = output_folder(spark, output, "catalogue")
+    catalogue, audited = open_catalogue(spark, output), join(output, "audited")
     uploads = read_table(spark, data_dir, UPLOADS)
-    for batch_id, batch in consecutive_batches(uploads, "file_id", n_batches).items():
-        merge_uploads(catalogue, batch_id, batch)
+    new_ids = uploads.select("file_id")
+    if Location(spark, audited).is_folder():
+        known = spark.read.schema(new_ids.schema).parquet(audited, recursiveFileLookup=True)
+        new_ids = checkpoint(new_ids.join(known, "file_id", "left_anti"))
+        # A late upload may lie among known ones, which a range of ids alone would open again.
+        uploads, _ = KeyFilter(new_ids, F.col("file_id")).split(uploads, F.col("file_id"))
+    for name, within in consecutive_ranges(new_ids, "file_id", n_batches).items():
+        batch_id = f"{catalogue.n_merges()}-{name}"
+        merge_uploads(catalogue, batch_id, uploads.filter(within))
+        write_table(new_ids.filter(within), audited, batch_id)
     return catalogue.read()
 
 

@@ -73,17 +73,24 @@ def preview(rows: pa.RecordBatch) -> list[dict]:
         {
             "first_id": cells[0] if has_id and (cells[0] or 0) < 2**63 else None,
             "n_missing": sum(_is_missing(cell) for cell in cells),
-            "row_json": json.dumps(_jsonable(dict(zip(rows.schema.names, cells)))),
+            "row_json": _json_object(rows.schema.names, cells),
         }
         for cells in zip(*map(_python_values, rows.columns))
     ]
 
 
+def _json_object(names: list[str], cells: tuple) -> str:
+    """Write an object member by member, so that two columns of one name both appear."""
+    members = (f"{json.dumps(n)}: {json.dumps(_jsonable(cell))}" for n, cell in zip(names, cells))
+    return "{" + ", ".join(members) + "}"
+
+
 def _python_values(values: pa.Array) -> list:
     try:
         return values.to_pylist()
-    except (OverflowError, ValueError):
-        # Python has no date beyond the year 9999, but Arrow can still print one.
+    except (OverflowError, ValueError, KeyError):
+        # Python has no date beyond the year 9999 and knows only some names of time zones. Arrow
+        # can print any time, in UTC and without looking a zone up.
         return [
             values.slice(at, 1).to_string(skip_new_lines=True)[1:-1] if cell.is_valid else None
             for at, cell in enumerate(values)

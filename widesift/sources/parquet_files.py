@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from widesift.sources.arrow_values import arrow_type_name, logical_bytes, preview
 from widesift.sources.folders import file_system
+from widesift.sources.stored_types import stored_types
 
 # Rows at the start of a file from which its loaded size is estimated.
 SIZE_SAMPLE_ROWS = 1_000
@@ -29,7 +30,7 @@ DAMAGE = (pa.ArrowException, OSError, ValueError)
 
 _FOOTER_SCHEMA = (
     "status string, error string, n_rows bigint, n_columns int, n_row_groups int,"
-    " columns array<struct<column_name: string, type_name: string>>"
+    " columns array<struct<column_name: string, type_name: string, stored_type: string>>"
 )
 _AUDIT_SCHEMA = (
     f"{_FOOTER_SCHEMA}, bytes_per_row double,"
@@ -64,7 +65,8 @@ def read_footers(files: DataFrame) -> DataFrame:
 def inspect_contents(files: DataFrame, depth: Depth) -> DataFrame:
     """As ``read_footers``, adding ``bytes_per_row`` and a ``preview``.
 
-    If the rows of the first row group cannot be decoded, the status is ``bad_data``.
+    If the rows of the first row group cannot be decoded, the status is ``bad_data``. If they can
+    but cannot be measured or shown, the status stays ``ok`` and ``error`` says why.
     """
     return _for_each_file(files, "file_bytes", partial(_inspect_bytes, depth), _AUDIT_SCHEMA)
 
@@ -120,8 +122,8 @@ def _open(source: pa.NativeFile) -> tuple[pq.ParquetFile | None, dict]:
     try:
         file = pq.ParquetFile(source, buffer_size=1 << 16)
         columns = [
-            {"column_name": field.name, "type_name": arrow_type_name(field.type)}
-            for field in file.schema_arrow
+            (field.name, arrow_type_name(field.type), stored_type)
+            for field, stored_type in zip(file.schema_arrow, stored_types(file))
         ]
     except DAMAGE as error:
         return None, {"status": "bad_footer", "error": error_text(error)}
@@ -148,11 +150,15 @@ def _inspect(depth: Depth, source: pa.NativeFile) -> dict:
         return {**facts, "status": "bad_data", "error": error_text(error)}
 
     shown = []
-    if head:
-        facts["bytes_per_row"] = sum(map(logical_bytes, head.columns)) / head.num_rows
-        shown = preview(head.slice(0, depth.preview_rows))
-    if depth.preview_later_groups:
-        shown += islice(_later_rows(file, depth.preview_rows), depth.preview_rows - len(shown))
+    try:
+        if head:
+            facts["bytes_per_row"] = sum(map(logical_bytes, head.columns)) / head.num_rows
+            shown = preview(head.slice(0, depth.preview_rows))
+        if depth.preview_later_groups:
+            shown += islice(_later_rows(file, depth.preview_rows), depth.preview_rows - len(shown))
+    except Exception as error:
+        # A file may hold any type, and whatever one provokes must not cost other files their rows.
+        facts["error"] = error_text(error)
     return {**facts, "preview": shown}
 
 

@@ -2,21 +2,21 @@
 
 Without a watermark, ``dropDuplicates`` would keep every id ever seen in executor state, and would
 send all copies of a hot id to one task. Instead each batch is reduced to its distinct ids, and
-those that the ``seen_ids`` table lacks are appended to it and added to the hourly counts.
+those that the ``seen_ids`` table lacks are appended to it and added to the hourly counts. That
+table is kept by day, so a batch reads only the hours that it holds, however long the history is.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import column, quote
-from widesift.functions.times import hour_of
+from widesift.functions.times import day_of, hour_of
 from widesift.operators.cells import unpivot
 from widesift.operators.merged_table import MergedTable
-from widesift.sources.storage import Location, join
-from widesift.sources.tables import write_table
+from widesift.sources.storage import join
 from widesift.streaming.monitors import StreamJob, checkpointed
 
 _HOUR = "hour_start"
@@ -39,20 +39,24 @@ def watch_distinct_ids(
         "BIGINT",
         keep=[_HOUR],
     )
-    store = partial(_store_batch, hourly, join(output, "seen_ids"), list(counts))
+    seen = MergedTable(rows.sparkSession, join(output, "seen_ids"), _SEEN_SCHEMA, _day_number())
+    store = partial(_store_batch, hourly, seen, list(counts))
     return StreamJob(checkpointed(ids, output, "hourly_ids").foreachBatch(store), hourly.read)
 
 
 def _store_batch(
-    hourly: MergedTable, seen_path: str, counts: list[str], batch: DataFrame, batch_id: int
+    hourly: MergedTable, seen: MergedTable, counts: list[str], batch: DataFrame, batch_id: int
 ) -> None:
     if hourly.has_merged(batch_id):
         return
     ids = batch.groupBy(*_ID).count().persist()
     try:
-        unseen = _unseen(ids.filter("cell IS NOT NULL").select(*_ID), seen_path, batch_id)
-        by_hour = unseen.hint("rebalance", _HOUR).sortWithinPartitions(_HOUR)
-        new = write_table(by_hour, seen_path, f"batch={batch_id}")
+        held = ids.select(F.col(_HOUR).cast("string"), _day_number()).distinct().collect()
+        present, known = ids.filter("cell IS NOT NULL").select(*_ID), _read_hours(seen, held)
+        unseen = present.join(known, [present[n].eqNullSafe(known[n]) for n in _ID], "left_anti")
+        seen.append(batch_id, unseen.withColumn("batch", F.lit(batch_id)), order=_HOUR)
+        # Reading the new ids back gives the same counts if the last run stopped right here.
+        new = _read_hours(seen, held).filter(F.col("batch") == batch_id)
         new_ids = new.groupBy(_HOUR).pivot("column_name", counts).count()
         # Every input row gave one cell to each id column, so any one of them counts the rows.
         one_column = ids.filter(F.col("column_name") == counts[0])
@@ -63,17 +67,13 @@ def _store_batch(
         ids.unpersist()
 
 
-def _unseen(ids: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Drop the ids that earlier batches stored, reading only the hours that this batch spans."""
-    spark = ids.sparkSession
-    if not Location(spark, seen_path).names():
-        return ids
-    hour = F.col(_HOUR)
-    span = ids.agg(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
-    seen = (
-        spark.read.schema(_SEEN_SCHEMA)
-        .parquet(seen_path)
-        .filter((F.col("batch") < batch_id) & (hour.isNull() | hour.between(first, last)))
-    )
-    return ids.join(seen, [ids[name].eqNullSafe(seen[name]) for name in _ID], "left_anti")
+def _read_hours(seen: MergedTable, held: list[tuple[str | None, int]]) -> DataFrame:
+    """Read the stored ids of some hours, each given as text with the number of its day."""
+    hours = [F.lit(hour).cast("timestamp_ntz") for hour, _ in held if hour]
+    days = seen.read({day for _, day in held})
+    return days.filter(F.col(_HOUR).isNull() | F.col(_HOUR).isin(hours))
+
+
+def _day_number() -> Column:
+    """Number the days from 1970; rows without a time get a day that no date has."""
+    return F.coalesce(F.unix_date(day_of(F.col(_HOUR))), F.lit(2**31 - 1))
