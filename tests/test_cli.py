@@ -17,7 +17,7 @@ def test_train_then_score_with_the_winner(odd_dir, tmp_path, output):
     options = ["--candidates", "logistic_regression", "--folds", "2", "--sample-size", "300"]
     assert cli.main(["train", table_path(odd_dir, TRAIN), models, *options]) == 0
     [summary] = stored(models, "summary")
-    assert (summary["n_rows"] + summary["n_rejected"], summary["n_features_80"]) == (300, None)
+    assert (summary["n_rows"] + summary["n_rejected"], summary["n_features_80"]) == (615, None)
     assert stored(models, "feature_importance") == []
 
     assert cli.main(["score", table_path(odd_dir, TEST), output, "--models", models]) == 0
@@ -37,6 +37,15 @@ def test_column_roles_can_be_renamed(spark, tmp_path, output, capsys, command):
     assert "succeeded" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["validate", "prepare", "split"])
+def test_a_table_needs_no_key_and_only_training_takes_a_sample(spark, tmp_path, output, command):
+    path = str(tmp_path / "keyless.parquet")
+    spark.range(20).selectExpr("id % 2 * 2 - 1 AS y", "id % 3 AS f1").write.parquet(path)
+    assert cli.main([command, path, output, "--labels", "-1", "1"]) == 0
+    with pytest.raises(SystemExit):
+        cli.main([command, path, output, "--sample-size", "5"])
+
+
 def test_a_ready_made_job_is_run_by_name(odd_dir, output):
     assert cli.main(["report", odd_dir, output, "preparation.save_preprocessor"]) == 0
     assert stored(output, "result") == stored(output, "data_preprocessor")

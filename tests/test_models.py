@@ -7,6 +7,7 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import vector_to_array
 
 from tests.helpers import assert_same, pairwise_auc, rows_of, run_sql, stored
 from widesift.errors import DataError
@@ -32,7 +33,13 @@ def validation_auc(scores) -> float:
 @pytest.fixture(scope="module")
 def outputs(tmp_path_factory):
     """Where the jobs that store something write."""
-    jobs = [modelling.compare_models, modelling.best_model, modelling.retrain_top_features]
+    jobs = [
+        modelling.compare_models,
+        modelling.best_model,
+        modelling.retrain_top_features,
+        modelling.decision_thresholds,
+        modelling.median_leakage,
+    ]
     return {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
 
 
@@ -73,6 +80,45 @@ def test_models_use_the_same_split_as_the_split_job(spark, odd_dir, boosted_scor
     assert_same(boosted_scores.drop("probability"), splitting.stratified_split(spark, odd_dir))
 
 
+def test_rows_that_share_a_key_lie_on_the_same_side_for_models_and_split(spark, odd_dir):
+    table = read_table(spark, odd_dir, TRAIN)
+    examples = prepare_examples(table, split=True)
+    written = splitting.with_subset(table).filter("subset != 'unlabelled'")
+    assert_same(
+        examples.rows.select("subset", vector_to_array("features")),
+        examples.preprocessor.transform(written, ["subset"]).drop("n_filled"),
+    )
+
+
+def test_the_threshold_curve_counts_the_written_scores(results, outputs):
+    written = stored(outputs[modelling.decision_thresholds], "validation_scores")
+    _, labels, scores = map(np.array, zip(*rows_of(written)))
+    positives, negatives, expected = labels.sum(), (1 - labels).sum(), []
+    for threshold in np.unique(scores):
+        right, wrong = (int(((scores >= threshold) & (labels == label)).sum()) for label in (1, 0))
+        rates = (right / positives, wrong / negatives, right / (right + wrong))
+        expected.append((threshold, right, wrong, int(positives), int(negatives), *rates))
+    assert_same(results[modelling.decision_thresholds], expected)
+    recall, false_rate = np.array([(0, 0), *(row[5:7] for row in reversed(expected))]).T
+    area = np.diff(false_rate) @ (recall[1:] + recall[:-1]) / 2
+    assert area == pytest.approx(pairwise_auc(labels, scores))
+
+
+def test_leakage_is_measured_against_medians_of_the_training_side(results, outputs):
+    output = outputs[modelling.median_leakage]
+    medians = {feature: pair for feature, *pair in rows_of(stored(output, "medians"))}
+    f1 = [row["f1"] for row in stored(output, "split", "rows", "subset=train")]
+    assert medians["f1"][1] == np.nanmedian(np.array(f1, float))
+    dropped = sum(strict is None for _, strict in medians.values())
+    changed = sum(strict not in (None, whole) for whole, strict in medians.values())
+    board = {row.model_name: row for row in results[modelling.compare_models].collect()}
+    for row in results[modelling.median_leakage].collect():
+        _, labels, scores = zip(*rows_of(stored(output, "training", row.model_name, "scores")))
+        aucs = board[row.model_name].auc, pairwise_auc(labels, scores)
+        counts = len(f1), len(labels), 13, dropped, changed
+        assert row[1:] == pytest.approx((*counts, *aucs, aucs[0] - aucs[1]))
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_logistic_coefficients_sit_at_the_minimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -88,16 +134,14 @@ def test_logistic_coefficients_sit_at_the_minimum(spark, request, folder):
     assert np.abs(gradient / (1 + features.std(axis=0)) / len(labels)).max() < 1e-7
 
 
-def test_very_wide_tables_reach_the_same_minimum_through_mllib(spark, odd_dir, monkeypatch):
+def test_both_logistic_solvers_reach_the_same_minimum(spark, odd_dir):
     rows = prepare_examples(read_table(spark, odd_dir, TRAIN)).rows
 
-    def probabilities():
-        model = classifiers.fit_classifier(LOGISTIC, rows)
+    def probabilities(solver):
+        model = classifiers.fit_classifier(LOGISTIC, rows, Settings(logistic_solver=solver))
         return classifiers.score(model, rows).toPandas().probability
 
-    by_newton = probabilities()
-    monkeypatch.setattr(classifiers, "MAX_FEATURES", 5)
-    assert (probabilities() - by_newton).abs().mean() < 0.001
+    assert 0 < (probabilities("lbfgs") - probabilities("newton")).abs().mean() < 0.001
 
 
 def test_any_spark_classifier_can_be_a_candidate(spark, odd_dir, monkeypatch):

@@ -5,9 +5,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from widesift.operators.batches import consecutive_batches
-from widesift.plans import keys, preparation, profiling, screening, uploads
+from widesift.operators.batches import consecutive_ranges
+from widesift.plans import dataset_audit, keys, preparation, profiling, screening, splitting, uploads
 from widesift.sources.tables import TRAIN, read_table, spread
 from widesift.sources.workspace import shared_folder
 
@@ -71,8 +72,34 @@ def test_file_contents_are_not_shuffled(spark, small_dir, plan_of):
     assert exchanges and not any("file_bytes" in columns for columns in exchanges)
 
 
+def test_a_feed_is_filtered_in_the_scan_and_its_files_meet_no_join(
+    spark, small_dir, plan_of, configure, monkeypatch
+):
+    plans = []
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(uploads, "spread", lambda scan: scan)
+    monkeypatch.setattr(uploads, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    uploads.load_landing_impressions(spark, small_dir)
+    [decoding] = [plan for plan in plans if "MapInArrow" in plan]
+    assert "Exchange" not in decoding and "StringStartsWith(folder,impressions/)" in decoding
+
+
+def test_sizing_a_table_makes_no_row_per_cell(spark, small_dir, plan_of):
+    assert "Generate" not in plan_of(dataset_audit.size_estimate(spark, small_dir))
+
+
+def test_a_split_shuffles_only_the_rows_that_repeat_a_key(spark, medium_dir):
+    table = read_table(spark, medium_dir, TRAIN).select("id1", "y", "f1")
+    # A task that reads from a shuffle has no input file.
+    split = splitting.with_subset(table).withColumn("file", F.input_file_name())
+    shuffled = [row for row in split.collect() if not row.file]
+    repeats = table.groupBy("id1", "y").count().filter("count > 1").agg(F.sum("count")).first()[0]
+    assert 0 < len(shuffled) == repeats
+
+
 def test_a_batch_filter_reaches_the_scan(spark, small_dir, plan_of):
-    for batch in consecutive_batches(read_table(spark, small_dir, TRAIN), "id5", 3).values():
+    table = read_table(spark, small_dir, TRAIN)
+    for batch in map(table.filter, consecutive_ranges(table, "id5", 3).values()):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id5", plan_of(batch))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, stored
 from widesift.errors import DataError
-from widesift.operators import sampling
+from widesift.operators import key_filter, sampling
 from widesift.operators.labels import labelled_rows
 from widesift.operators.sampling import TICKET, Lottery, exact_samples, training_quotas
 from widesift.plans import splitting
@@ -40,12 +40,30 @@ def test_a_sample_follows_from_the_rows_and_the_seed(train):
 
 
 @pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
-def test_hot_keys_get_the_same_tickets_by_the_parallel_path(train, monkeypatch, broadcast_keys):
+def test_hot_keys_get_the_same_tickets_and_only_their_rows_are_stored(train, monkeypatch):
     plain = bag(Lottery(train, ["id1", "y"]).issue(train))
-    monkeypatch.setattr(sampling, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(sampling, "BROADCAST_KEYS", broadcast_keys)
-    assert bag(Lottery(train, ["id1", "y"]).issue(train)) == plain
+    stored_rows = []
+
+    def checkpoint(rows):
+        stored_rows.extend(rows.select("id1").collect() if "f1" in rows.columns else [])
+        return rows.checkpoint()
+
+    monkeypatch.setattr(sampling, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(sampling, "checkpoint", checkpoint)
+    lottery = Lottery(train, ["id1", "y"])
+    issued = lottery.issue(train)
+    assert bag(issued) == plain
+    assert bag(lottery.entries) == bag(issued.select("id1", "y", TICKET))
+    assert {row.id1 for row in stored_rows} == {2**40}
+
+
+@pytest.mark.parametrize("words", [1, key_filter.WORDS])
+def test_a_key_filter_misses_no_key_however_full_it_is(spark, words):
+    table = spark.range(5_000).selectExpr("nullif(id, 0) AS key", "1 AS _word", "2 AS _maybe")
+    keys = table.filter("coalesce(key, 0) % 10 = 0")
+    likely, others = key_filter.KeyFilter(keys, F.col("key"), words).split(table, F.col("key"))
+    assert bag(likely) == bag(table if words == 1 else keys)
+    assert bag(likely) + bag(others) == bag(table)
 
 
 def test_copies_are_separate_candidates_even_if_they_are_a_third_of_the_table(spark):
@@ -94,6 +112,29 @@ def test_the_split_keeps_class_shares_and_loses_no_row(spark, odd_dir, train, ou
     assert dict(rows_of(stored(output, "row_counts"))) == {s: len(sides[s]) for s in sides}
 
 
+def test_a_table_without_a_key_is_split_by_its_content(train):
+    keyless = train.drop("id1", "id2", "id3", "id4", "id5")
+    split = splitting.with_subset(keyless)
+    assert bag(split) == bag(splitting.with_subset(keyless.orderBy("f85").repartition(5)))
+    sizes = dict(split.groupBy("subset").count().collect())
+    assert sizes["validation"] == math.ceil((sizes["train"] + sizes["validation"]) / 5)
+
+
+def test_a_grouped_split_keeps_keys_whole_and_ignores_copies(spark, odd_dir, train, output, tmp_path):
+    split = splitting.grouped_split(spark, odd_dir, output)
+    assert bag(split.drop("subset")) == bag(labelled_rows(train).select("id1", "label"))
+    groups = split.groupBy("id1", "subset").agg(F.max("label").alias("label")).collect()
+    sides = {group.id1: group.subset for group in groups}
+    assert len(sides) == len(groups)
+    trained = Counter(group.label for group in groups if group.subset == "train")
+    assert trained == training_quotas(Counter(group.label for group in groups), 0.2)
+
+    # A copy with label 0 leaves its group's class as it was.
+    copies = labelled_rows(train).drop("label").withColumn("y", F.lit("0"))
+    again = splitting.write_split(copies.union(train), str(tmp_path / "again"), by_key=True)
+    assert set(rows_of(labelled_rows(again).select("id1", "subset"))) == set(sides.items())
+
+
 def test_a_column_of_the_input_is_never_silently_replaced(train, output):
     with pytest.raises(DataError, match="Rename these columns"):
         splitting.write_split(train.withColumn("Subset", F.lit("mine")), output)
@@ -103,6 +144,8 @@ def test_a_class_of_one_row_cannot_be_split(spark, output):
     table = small_table(spark, [(1, "0"), (2, "0"), (3, "1"), (4, "x")], "id1 int, y string")
     with pytest.raises(DataError, match="Class 1 has only one row"):
         splitting.write_split(table, output)
+    with pytest.raises(DataError, match="Class 1 has only one group"):
+        splitting.write_split(table.union(table), output, by_key=True)
 
 
 @pytest.mark.parametrize(("negatives", "positives"), [(13, 9), (2, 1), (10, 0)])

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES, Roles
-from widesift.learning.settings import DEFAULT_SETTINGS, Settings
+from widesift.learning.settings import DEFAULT_SETTINGS, LBFGS, NEWTON, Settings
 from widesift.learning.training_run import TrainingRun
-from widesift.operators.sampling import SEED, exact_sample
+from widesift.operators.sampling import SEED
 from widesift.plans.dataset_audit import audit_folder
-from widesift.plans.deployment import write_predictions
+from widesift.plans.deployment import winner_of, write_predictions
 from widesift.plans.first_look import write_first_look
 from widesift.plans.preparation import quarantine_faulty_rows, write_prepared
 from widesift.plans.splitting import write_split
@@ -34,25 +34,25 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write the first-look report on a table"""
     name = args.input.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-    return write_first_look(_read_input(spark, args), name, args.output, _roles(args))
+    return write_first_look(spark.read.parquet(args.input), name, args.output, _roles(args))
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """quarantine rows with unusable labels or infinite features"""
-    quarantine_faulty_rows(_read_input(spark, args), args.output, _roles(args))
+    quarantine_faulty_rows(spark.read.parquet(args.input), args.output, _roles(args))
     return spark.read.parquet(join(args.output, "verdict"))
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """parse the features, drop the empty ones and fill gaps with medians"""
-    write_prepared(_read_input(spark, args), args.output, _roles(args))
+    write_prepared(spark.read.parquet(args.input), args.output, _roles(args))
     return spark.read.parquet(join(args.output, "preparation_counts"))
 
 
 def split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """split the labelled rows into training and validation tables"""
-    table = _read_input(spark, args)
-    write_split(table, args.output, _roles(args), args.validation_share, args.seed)
+    table = spark.read.parquet(args.input)
+    write_split(table, args.output, _roles(args), args.validation_share, args.seed, args.by_key)
     return spark.read.parquet(join(args.output, "row_counts"))
 
 
@@ -63,6 +63,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         validation_share=args.validation_share,
         n_folds=args.folds,
         candidates=tuple(dict.fromkeys(args.candidates)),
+        logistic_solver=args.logistic_solver,
     )
     run = TrainingRun(spark, args.input, args.output, _roles(args), settings, args.sample_size)
     return run.finish()
@@ -70,8 +71,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """write a probability for every raw row from a saved model"""
-    name = args.model or spark.read.parquet(join(args.models, "summary")).first().best_model
-    raw = _read_input(spark, args)
+    name = args.model or winner_of(spark, args.models)
+    raw = spark.read.parquet(args.input)
     predictions = write_predictions(raw, args.models, name, args.output, _roles(args).ids(raw))
     return predictions.selectExpr("count(*) AS n_scored", "avg(probability) AS mean_probability")
 
@@ -91,13 +92,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     table = argparse.ArgumentParser(add_help=False, parents=[locations])
     table.add_argument("--target", default=DEFAULT_ROLES.target)
-    table.add_argument("--key", default=DEFAULT_ROLES.key, help="the row id; it may repeat")
+    table.add_argument("--key", default=DEFAULT_ROLES.key, help="the row id, if there is one")
     table.add_argument("--id-prefix", default=DEFAULT_ROLES.id_prefix)
     table.add_argument("--feature-prefix", default=DEFAULT_ROLES.feature_prefix)
-    table.add_argument("--sample-size", type=int, help="work on a uniform sample of this many rows")
-    table.add_argument("--seed", type=int, default=SEED)
+    table.add_argument(
+        "--labels", type=float, nargs=2, default=DEFAULT_ROLES.labels, help="the two target values"
+    )
 
     holdout = argparse.ArgumentParser(add_help=False, parents=[table])
+    holdout.add_argument("--seed", type=int, default=SEED)
     holdout.add_argument(
         "--validation-share", type=float, default=DEFAULT_SETTINGS.validation_share
     )
@@ -114,7 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(profile, table)
     add(validate, table)
     add(prepare, table)
-    add(split, holdout)
+    add(split, holdout).add_argument(
+        "--by-key", action="store_true", help="keep the rows of a key on one side"
+    )
     add(report, locations).add_argument(
         "name", type=_plan, help="a function of widesift.plans, such as profiling.column_profile"
     )
@@ -123,6 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     training = add(train, holdout)
     training.add_argument("--folds", type=int, default=DEFAULT_SETTINGS.n_folds)
     training.add_argument("--candidates", nargs="+", choices=models, default=models)
+    training.add_argument("--logistic-solver", choices=(NEWTON, LBFGS), default=NEWTON)
+    training.add_argument(
+        "--sample-size", type=int, help="fit each model on at most this many labelled rows"
+    )
 
     scoring = add(score, table)
     scoring.add_argument("--models", required=True, help="the output folder of a training run")
@@ -154,11 +163,5 @@ def _plan(name: str) -> Callable[..., DataFrame]:
 
 
 def _roles(args: argparse.Namespace) -> Roles:
-    return Roles(args.target, args.key, args.id_prefix, args.feature_prefix)
-
-
-def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table = spark.read.parquet(args.input)
-    if args.sample_size:
-        return exact_sample(table, [args.key], args.sample_size, args.seed)
-    return table
+    names = (args.target, args.key, args.id_prefix, args.feature_prefix)
+    return Roles(*names, labels=tuple(args.labels))

@@ -45,13 +45,22 @@ NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType
 
 @dataclass(frozen=True)
 class Roles:
-    """Naming rules that say which columns are ids, features and the target. Case matters."""
+    """Naming rules that say which columns are ids, features and the target. Case matters.
+
+    A table need not have the ``key``. ``labels`` are the two numbers that the target takes, of which
+    the larger is the positive class.
+    """
 
     target: str = "y"
     key: str = "id1"
     id_prefix: str = "id"
     feature_prefix: str = "f"
     feature_ranges: Mapping[str, tuple[int, int]] = field(default_factory=FEATURE_RANGES.copy)
+    labels: tuple[float, float] = (0, 1)
+
+    def __post_init__(self):
+        if len(set(self.labels)) != 2:
+            raise DataError(f"Two different labels are needed, not {self.labels}")
 
     def role_of(self, name: str) -> str:
         """Return ``target``, ``id``, ``feature`` or ``other``."""
@@ -61,6 +70,10 @@ class Roles:
             return "id"
         return "feature" if name.startswith(self.feature_prefix) else "other"
 
+    def keys(self, table: DataFrame) -> list[str]:
+        """List the key column, or nothing if the table has none."""
+        return [self.key] if self.key in table.columns else []
+
     def ids(self, table: DataFrame) -> list[str]:
         """List the id columns in schema order."""
         return [name for name in table.columns if self.role_of(name) == "id"]
@@ -88,9 +101,8 @@ class Roles:
         return groups
 
     def require_trainable(self, table: DataFrame) -> None:
-        """Raise ``DataError`` unless the table has its key, its target and a feature."""
+        """Raise ``DataError`` unless the table has its target and a feature."""
         require_columns(table, [self.target], "target column")
-        require_columns(table, [self.key], "key column")
         if not self.features(table):
             raise DataError(f"The table has no feature column named {self.feature_prefix}*")
 

@@ -94,10 +94,10 @@ def count_absent(table: DataFrame, names: Sequence[str]) -> Column:
     return F.size(F.array_remove(absent, False))
 
 
-def binary_label(table: DataFrame, target: str) -> Column:
-    """Read the target as the integer 0 or 1, however it is spelled; anything else is null."""
+def binary_label(table: DataFrame, target: str, labels: Sequence[float] = (0, 1)) -> Column:
+    """Read the smaller of two labels as 0 and the larger as 1, however spelled; all else is null."""
     value = parsed(table, target)
-    return F.when(value == 0.0, 0).when(value == 1.0, 1)
+    return F.when(value == float(min(labels)), 0).when(value == float(max(labels)), 1)
 
 
 def array_of(expressions: Iterable[str]) -> Column:

@@ -4,7 +4,7 @@ To try another, add a function that builds any probabilistic Spark ML estimator
 and name it in ``Settings.candidates``. It is offered ``features``, ``label`` and ``weight``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Model
@@ -14,22 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import column
-from widesift.learning.logistic import MAX_FEATURES, RidgeLogistic
-from widesift.learning.settings import BOOSTING, DEFAULT_SETTINGS, FOREST, LOGISTIC, Settings
+from widesift.learning.logistic import RidgeLogistic
+from widesift.learning.settings import (
+    BOOSTING,
+    DEFAULT_SETTINGS,
+    FOREST,
+    LBFGS,
+    LOGISTIC,
+    NEWTON,
+    Settings,
+)
 from widesift.operators.labels import balanced_weight, class_sizes, require_both_classes
 from widesift.session import run_together
 
 _PROBABILITIES = "class_probabilities"
 
 
-def fit_classifier(name: str, rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
+def fit_classifier(
+    name: str,
+    rows: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    sizes: Mapping[int, int] | None = None,
+) -> Model:
     """Fit the classifier ``name`` on rows with a ``features`` vector and a ``label``.
 
-    The logistic model and the forest balance the classes of these rows; boosting does not.
+    The logistic model and the forest balance the classes of these rows; boosting does not. Their
+    ``sizes`` are counted unless they are given.
     """
-    sizes = class_sizes(rows)
+    sizes = class_sizes(rows) if sizes is None else sizes
     require_both_classes(sizes)
-    estimator = CLASSIFIERS[name](settings, sum(sizes.values()), len(rows.first().features))
+    estimator = CLASSIFIERS[name](settings, sum(sizes.values()))
     estimator.set(estimator.probabilityCol, _PROBABILITIES)
     return estimator.fit(rows.withColumn("weight", balanced_weight(sizes)))
 
@@ -49,15 +63,17 @@ def score(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*kept, probability.alias("probability"))
 
 
-def _logistic(settings: Settings, n_rows: int, n_features: int) -> Estimator:
+def _logistic(settings: Settings, n_rows: int) -> Estimator:
     common = {"weightCol": "weight", "maxIter": settings.max_iterations}
-    if n_features <= MAX_FEATURES:
-        return RidgeLogistic(**common)
-    # MLlib averages the loss over rows, so this penalty gives it the same minimum.
-    return LogisticRegression(regParam=1 / n_rows, standardization=False, **common)
+    solvers = {
+        NEWTON: RidgeLogistic,
+        # MLlib averages the loss over rows, so this penalty gives it the same minimum.
+        LBFGS: partial(LogisticRegression, regParam=1 / n_rows, standardization=False),
+    }
+    return solvers[settings.logistic_solver](**common)
 
 
-def _forest(settings: Settings, n_rows: int, n_features: int) -> Estimator:
+def _forest(settings: Settings, n_rows: int) -> Estimator:
     return RandomForestClassifier(
         weightCol="weight",
         numTrees=settings.n_trees,
@@ -68,7 +84,7 @@ def _forest(settings: Settings, n_rows: int, n_features: int) -> Estimator:
     )
 
 
-def _boosting(settings: Settings, n_rows: int, n_features: int) -> Estimator:
+def _boosting(settings: Settings, n_rows: int) -> Estimator:
     return GBTClassifier(
         maxIter=settings.n_rounds,
         maxDepth=settings.boosting_depth,

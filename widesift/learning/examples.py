@@ -1,6 +1,7 @@
 """The prepared, labelled rows that models are fitted on, with their split and folds."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorSlicer
@@ -10,13 +11,11 @@ from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES, Roles, column
-from widesift.functions.numbers import binary_label
 from widesift.learning.settings import DEFAULT_SETTINGS, Settings
-from widesift.operators.labels import class_sizes, require_both_classes
+from widesift.operators.labels import class_sizes, label_of, require_both_classes
 from widesift.operators.preprocessing import Preprocessor
-from widesift.operators.sampling import TICKET, Lottery, stratified_fold, stratified_subset
+from widesift.operators.sampling import TICKET, Draw, Lottery, stratified_fold, stratified_subset
 from widesift.session import run_together
-from widesift.sources.tables import spread
 from widesift.sources.workspace import checkpoint
 
 # A fit runs hundreds of stages over the same partitions. Below about 8 MB a task is mostly
@@ -29,7 +28,7 @@ _WAVE = 8
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with the key, ``label`` and ``features``, and perhaps ``subset`` and ``fold``."""
+    """Rows with any key, ``label`` and ``features``, and perhaps ``subset`` and ``fold``."""
 
     rows: DataFrame
     preprocessor: Preprocessor
@@ -43,6 +42,14 @@ class Examples:
         """Return the rows outside a fold and the rows in it."""
         return self.rows.filter(F.col("fold") != fold), self.rows.filter(F.col("fold") == fold)
 
+    def sample(self, rows: DataFrame, size: int) -> DataFrame:
+        """Draw exactly ``size`` of some of these rows, or all, and store them for a fit of their own.
+
+        Larger samples contain the smaller ones.
+        """
+        [drawn] = Draw(rows, "sample").samples([size])
+        return checkpoint(lay_out(rows.filter(drawn), size, len(self.preprocessor.features)))
+
     def restrict(self, features: list[str]) -> "Examples":
         """Keep only some features; rows, split and folds stay as they are."""
         smaller = self.preprocessor.restrict(features)
@@ -65,21 +72,21 @@ def prepare_examples(
     split: bool = False,
     folds: bool = False,
     preprocessor: Preprocessor | None = None,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> Examples:
-    """Prepare the labelled rows of a raw table and checkpoint them for repeated fitting.
+    """Prepare the labelled rows of a raw table, with one shuffle, and ``keep`` them for many fits.
 
     Unless a preprocessor is given, medians come from the whole table, labelled or not. They use no
     label, but held-out rows do take part in them.
     """
     roles.require_trainable(table)
-    identity = [roles.key, roles.target]
-    label = binary_label(table, roles.target)
+    keys, label = roles.keys(table), label_of(table, roles)
 
     def fit_preprocessor() -> Preprocessor:
         return preprocessor or Preprocessor.fit(table, roles.features(table))
 
-    def draw_lots() -> tuple[Lottery, int, dict[str, Column]]:
-        lottery = Lottery(table, identity, settings.seed)
+    def draw_lots() -> tuple[DataFrame, int, dict[str, Column]]:
+        lottery = Lottery.for_labels(table, roles, settings.seed)
         entries = lottery.entries
         sizes = class_sizes(entries.select(label.alias("label")))
         require_both_classes(sizes, at_least=settings.n_folds if folds else 1)
@@ -88,21 +95,21 @@ def prepare_examples(
             assigned["subset"] = stratified_subset(entries, label, settings.validation_share)
         if folds:
             assigned["fold"] = stratified_fold(entries, label, settings.n_folds)
-        return lottery, sum(sizes.values()), assigned
+        return lottery.issue(table.filter(label.isNotNull())), sum(sizes.values()), assigned
 
-    (lottery, n_rows, assigned), fitted = run_together(
+    (ticketed, n_rows, assigned), fitted = run_together(
         table.sparkSession, [draw_lots, fit_preprocessor]
     )
     if not fitted.features:
         raise DataError("No feature holds a number, so there is nothing to learn from")
-    prepared = fitted.transform(spread(table), keep=identity).drop("n_filled")
-    labelled = lottery.issue(prepared.filter(label.isNotNull()))
-    rows = labelled.withColumns(assigned).select(column(roles.key), *assigned, "features", TICKET)
-    return Examples(lay_out(as_vectors(rows), n_rows, len(fitted.features)), fitted, n_rows)
+    laid_out = lay_out(ticketed, n_rows, len(fitted.features))
+    prepared = fitted.transform(laid_out, keep=[*keys, roles.target, TICKET]).withColumns(assigned)
+    rows = prepared.select(*map(column, keys), *assigned, "features", TICKET)
+    return Examples(keep(as_vectors(rows)), fitted, n_rows)
 
 
 def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
-    """Checkpoint ticketed rows in even partitions whose content and order follow from the tickets.
+    """Deal ticketed rows into even partitions whose content and order follow from the tickets.
 
     Tree ensembles draw their samples by partition and position, so this is what makes a fit depend
     on the rows alone, and not on how they were stored or on how many executors are up.
@@ -110,4 +117,4 @@ def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
     cells = n_rows * n_features
     waves = math.ceil(cells / (_WAVE * _MOST_CELLS))
     partitions = min(_WAVE * waves, math.ceil(cells / _FEWEST_CELLS))
-    return checkpoint(rows.repartition(partitions, TICKET).sortWithinPartitions(TICKET))
+    return rows.repartition(partitions, TICKET).sortWithinPartitions(TICKET)

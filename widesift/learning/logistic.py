@@ -32,9 +32,6 @@ from widesift.errors import DataError
 from widesift.functions.numbers import double_array
 from widesift.sources.tables import in_few_tasks
 
-# The curvature matrix has a cell per pair of features; at this width it takes 32 MB.
-MAX_FEATURES = 2_048
-
 
 class LogisticModel(
     Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable

@@ -1,11 +1,11 @@
-"""Exact area under the ROC curve, for any number of groups of any size."""
+"""The exact ROC curve and the area under it, for any number of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from widesift.operators.ordering import SLICE, slice_by_range, sum_before
+from widesift.operators.ordering import SLICE, running_totals, slice_by_range, sum_before
 
 
 def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -47,6 +47,33 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFram
     )
 
 
+def threshold_curve(scored: DataFrame, score: str) -> DataFrame:
+    """Give each distinct score, as a ``threshold``, the counts and rates of predicting 1 from it up.
+
+    Tied rows enter together, and rows without a score are ignored. The running counts are taken
+    within ranges of scores, so no task holds the whole curve.
+    """
+    ties = (
+        scored.dropna(subset=[score, "label"])
+        .groupBy(F.col(score).alias("threshold"))
+        .agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
+    )
+    sums = {name: F.col(name) for name in ("ones", "zeros")}
+    counted = running_totals(ties, [], [F.desc("threshold")], sums).selectExpr(
+        "threshold",
+        "ones_before + ones AS true_positives",
+        "zeros_before + zeros AS false_positives",
+        "ones_total AS n_positive",
+        "zeros_total AS n_negative",
+    )
+    return counted.selectExpr(
+        "*",
+        "try_divide(true_positives, n_positive) AS recall",
+        "try_divide(false_positives, n_negative) AS false_positive_rate",
+        "true_positives / (true_positives + false_positives) AS precision",
+    )
+
+
 def summarise_aucs(aucs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each group the count, mean and population deviation of its defined ``auc`` values."""
     return aucs.groupBy(*by).agg(

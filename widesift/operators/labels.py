@@ -13,9 +13,14 @@ from widesift.functions.numbers import array_of, binary_label, parsed, parsed_ar
 FAULT_COLUMNS = ("label_problem", "n_infinite", "first_infinite")
 
 
+def label_of(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> Column:
+    """Return 0 for rows of the negative class, 1 for the positive, and otherwise null."""
+    return binary_label(table, roles.target, roles.labels)
+
+
 def with_label(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Add ``label``: 0 or 1 where the target is that number, otherwise null."""
-    return table.withColumn("label", binary_label(table, roles.target))
+    """Add ``label_of`` the rows as ``label``."""
+    return table.withColumn("label", label_of(table, roles))
 
 
 def labelled_rows(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -34,7 +39,7 @@ def require_both_classes(sizes: Mapping[int, int], at_least: int = 1) -> None:
     if min(negatives, positives) < at_least:
         raise DataError(
             f"Both classes must be present, with at least {at_least} row(s) each;"
-            f" found {negatives} with label 0 and {positives} with label 1"
+            f" found {negatives} negative and {positives} positive"
         )
 
 
@@ -49,7 +54,7 @@ def balanced_weight(sizes: Mapping[int, int]) -> Column:
 
 def label_counts(table: DataFrame, by: Sequence[str], roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Count each group's positive, negative, missing and invalid labels; works on a stream too."""
-    label, target = binary_label(table, roles.target), column(roles.target)
+    label, target = label_of(table, roles), column(roles.target)
     rows = table.select(*by, label.alias("label"), target.alias("target"))
     return rows.groupBy(*by).agg(
         F.expr("count(*) AS n_rows"),
@@ -70,7 +75,7 @@ def with_faults(table: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     problem = (
         F.when(column(roles.target).isNull(), "missing")
         .when(target.isNull(), "not_numeric")
-        .when((target != 0.0) & (target != 1.0), "not_binary")
+        .when(label_of(table, roles).isNull(), "not_binary")
     )
     flags = F.transform(
         parsed_array(table, features), lambda value: F.abs(value).eqNullSafe(math.inf)

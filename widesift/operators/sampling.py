@@ -4,7 +4,7 @@
 row gets a pseudo-random 64-bit *ticket* from its key and its number among the rows with that key,
 so even exact copies are separate candidates. A selection of k rows is then the k lowest draws: the
 k-th draw is found from the key columns alone, and the wide rows only need a comparison with it.
-Nothing is sorted globally or gathered by class.
+Nothing is sorted globally or gathered by class, and a row whose key is its own is never shuffled.
 """
 
 import math
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
-from widesift.functions.columns import column, column_types, quote
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column, column_types, quote
+from widesift.operators.key_filter import KeyFilter
 from widesift.operators.ordering import running_totals
 from widesift.sources.tables import small_table
 from widesift.sources.workspace import checkpoint
@@ -28,71 +29,51 @@ TICKET = "_ticket"
 
 # Keys with more rows than this are numbered by several tasks.
 HOT_KEY_ROWS = 10_000
-# Lists of key hashes are broadcast up to this length (8 MB), and shuffled beyond it.
-BROADCAST_KEYS = 1_000_000
 
 _KEY = "_key"
+_COUNT = "_count"
 _REPEAT = "_repeat"
 # Draws are uniform, so their leading bits cut them into 16,384 even buckets.
 _BUCKET_BITS = 14
 
 
 class Lottery:
-    """Tickets for the rows of one table.
+    """Tickets for the rows of one table, whose ``keys`` need not be unique.
 
-    ``entries`` has the key columns and the ticket of every row; ``issue`` gives the same tickets to
-    the full rows. Keys need not be unique.
+    ``entries`` has the ticket of every row, with the ``shown`` ones of the key columns (by default
+    all). It follows from the number of rows per key. ``issue`` gives the same tickets to full rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], seed: int = SEED):
-        self._keys = [column(name) for name in keys]
-        self._key_hash = _hash_columns(table, keys)
-        self._seed = seed
-        per_key = table.groupBy(self._key_hash.alias(_KEY)).count()
-        hot_keys = per_key.filter(F.col("count") > HOT_KEY_ROWS).select(_KEY)
-        n_hot = hot_keys.count()
-        self._hot_keys = _broadcast_if_short(checkpoint(hot_keys), n_hot) if n_hot else None
-        self.entries = checkpoint(self.issue(table.select(*self._keys)))
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        seed: int = SEED,
+        shown: Sequence[str] | None = None,
+    ):
+        self._key_hash, self._seed = hash_columns(table, keys), seed
+        self._shown = [column(name) for name in (keys if shown is None else shown)]
+        self._counts = checkpoint(_count_keys(table, self._key_hash, self._shown))
+        self._most = self._counts.agg(F.max(_COUNT)).first()[0] or 0
+        self.entries = _entries(self._counts, seed).select(*self._shown, TICKET)
+
+    @classmethod
+    def for_labels(cls, table: DataFrame, roles: Roles = DEFAULT_ROLES, seed: int = SEED) -> "Lottery":
+        """Identify rows by key and target, or by all their content if the table has no key."""
+        shown = [*roles.keys(table), roles.target]
+        return cls(table, shown if roles.keys(table) else table.columns, seed, shown)
 
     def issue(self, rows: DataFrame) -> DataFrame:
-        """Add ``TICKET`` to the table's rows, or to all the rows of some of its keys."""
-        if self._hot_keys is None:
-            numbered = self._number_ordinary(rows)
-        else:
-            # Both branches read the rows, and the salt must not change if a task is run again.
-            rows = checkpoint(rows)
-            ordinary = self._number_ordinary(self._match(rows, self._hot_keys, "left_anti"))
-            hot = self._number_hot(self._match(rows, self._hot_keys, "left_semi"))
-            numbered = ordinary.unionByName(hot)
-        ticket = F.xxhash64(F.lit(self._seed), self._key_hash, _REPEAT)
-        return numbered.withColumn(TICKET, ticket).drop(_REPEAT)
-
-    def rows_where(self, rows: DataFrame, drawn: Column, n_drawn: int) -> DataFrame:
-        """Return the ticketed rows that meet ``drawn``, shuffling only the keys that were drawn."""
-        keys = self.entries.filter(drawn).select(self._key_hash.alias(_KEY))
-        candidates = self._match(rows, _broadcast_if_short(keys, n_drawn), "left_semi")
-        return self.issue(candidates).filter(drawn)
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys, self._key_hash == F.col(_KEY), how)
-
-    def _number_ordinary(self, rows: DataFrame) -> DataFrame:
-        """Number each key's rows from 0 by content. Exact copies may swap numbers, harmlessly."""
-        by_content = Window.partitionBy(*self._keys).orderBy(_hash_columns(rows, rows.columns))
-        repeat = F.row_number().over(by_content).cast("bigint") - 1
-        return rows.repartition(*self._keys).withColumn(_REPEAT, repeat)
-
-    def _number_hot(self, rows: DataFrame) -> DataFrame:
-        """Give the same numbers, but spread each key, and even its exact copies, over tasks."""
-        helpers = {
-            _KEY: self._key_hash,
-            "_content": _hash_columns(rows, rows.columns),
-            "_salt": F.spark_partition_id(),
-        }
-        counted = running_totals(
-            rows.withColumns(helpers), [_KEY], ["_content", "_salt"], {"_rows": F.lit(1)}
-        )
-        return counted.withColumnRenamed("_rows_before", _REPEAT).drop(*helpers, "_rows_total")
+        """Add ``TICKET`` to the table's unchanged rows, or to all the rows of some of its keys."""
+        keyed = rows.withColumn(_KEY, self._key_hash)
+        numbered = keyed.withColumn(_REPEAT, F.lit(0))
+        if self._most > 1:
+            repeated = self._counts.filter(F.col(_COUNT) > 1)
+            likely, single = KeyFilter(repeated, F.col(_KEY)).split(keyed, F.col(_KEY))
+            numbered = single.withColumn(_REPEAT, F.lit(0)).unionByName(
+                _number(likely, self._shown, repeated, self._most)
+            )
+        return numbered.withColumn(TICKET, _ticket(self._seed)).drop(_KEY, _REPEAT)
 
 
 class Draw:
@@ -102,7 +83,7 @@ class Draw:
     """
 
     def __init__(self, entries: DataFrame, purpose: str, label: Column | None = None):
-        self._draw = F.xxhash64(F.lit(purpose), TICKET)
+        self._draw = _draw(purpose)
         self._stratum = F.lit(0) if label is None else label
         self._entries = entries.select(
             self._stratum.alias("stratum"),
@@ -155,11 +136,27 @@ class Draw:
 def exact_samples(
     table: DataFrame, keys: Sequence[str], sizes: Sequence[int], seed: int = SEED
 ) -> dict[int, DataFrame]:
-    """Draw a uniform sample without replacement of each size; larger ones contain the smaller."""
-    lottery = Lottery(table, keys, seed)
-    drawn = dict(zip(sizes, Draw(lottery.entries, "sample").samples(sizes)))
-    largest = checkpoint(lottery.rows_where(table, drawn[max(sizes)], max(sizes)))
-    return {size: largest.filter(condition).drop(TICKET) for size, condition in drawn.items()}
+    """Draw a uniform sample without replacement of each size; larger ones contain the smaller.
+
+    Keys are counted once and the lowest draws taken as a top-n, so the largest sample's keys must
+    fit one task. Only the rows of those keys are shuffled. ``Draw`` has no such limit.
+    """
+    key_hash, draw = hash_columns(table, keys), _draw("sample").alias("draw")
+    entries = _entries(_count_keys(table, key_hash, []), seed).select(_KEY, _COUNT, draw)
+    lowest = entries.orderBy("draw").limit(max(sizes)).toArrow()
+    if not lowest.num_rows:
+        return dict.fromkeys(sizes, table.limit(0))
+
+    drawn = table.sparkSession.createDataFrame(lowest)
+    likely, _ = KeyFilter(drawn, F.col(_KEY)).split(table.withColumn(_KEY, key_hash), F.col(_KEY))
+    numbered = _number(likely, [], drawn, lowest[_COUNT].to_numpy().max())
+    cutoffs = {size: lowest["draw"][min(size, lowest.num_rows) - 1].as_py() for size in sizes}
+    ticketed = numbered.withColumn(TICKET, _ticket(seed)).drop(_KEY, _REPEAT)
+    largest = checkpoint(ticketed.filter(draw <= max(cutoffs.values())))
+    return {
+        size: largest.filter((draw <= cutoff) & F.lit(size > 0)).drop(TICKET)
+        for size, cutoff in cutoffs.items()
+    }
 
 
 def exact_sample(table: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
@@ -179,7 +176,9 @@ def training_quotas(class_sizes: Mapping[int, int], validation_share: float) ->
     return quotas
 
 
-def stratified_subset(entries: DataFrame, label: Column, validation_share: float = 0.2) -> Column:
+def stratified_subset(
+    entries: DataFrame, label: Column, validation_share: float = 0.2, unit: str = "row"
+) -> Column:
     """Return ``train``, ``validation`` or ``unlabelled`` for ticketed rows.
 
     Validation gets its share of the labelled rows, rounded up, and the classes keep their shares.
@@ -189,11 +188,37 @@ def stratified_subset(entries: DataFrame, label: Column, validation_share: float
     draw = Draw(entries, "split", label)
     for stratum, size in draw.sizes.items():
         if size == 1:
-            raise DataError(f"Class {stratum} has only one row; a stratified split needs two")
+            raise DataError(f"Class {stratum} has only one {unit}; a stratified split needs two")
     [is_train] = draw.first([training_quotas(draw.sizes, validation_share)])
     return F.when(label.isNull(), "unlabelled").when(is_train, "train").otherwise("validation")
 
 
+def with_grouped_subset(
+    table: DataFrame, key: str, label: Column, validation_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
+    """Add ``subset`` so that the labelled rows of a key all lie on one side.
+
+    Groups take the place of rows in ``stratified_subset``, and a group's class is its greatest
+    label. A row can tell that by itself unless its group has both, so only those rows are joined.
+    """
+    keyed = table.withColumns({_KEY: F.struct(column(key)), "_class": label})
+    ticketed = keyed.withColumn(TICKET, F.xxhash64(F.lit(seed), hash_columns(table, [key])))
+    own_class, is_mixed = F.col("_class"), F.col("_is_mixed")
+    groups = checkpoint(
+        ticketed.filter(own_class.isNotNull())
+        .groupBy(_KEY, TICKET)
+        .agg(F.max(own_class).alias("_class"), (F.min(own_class) < F.max(own_class)).alias("_is_mixed"))
+    )
+    mixed = groups.filter(is_mixed).select(_KEY, is_mixed)
+    likely, pure = KeyFilter(mixed, F.col(_KEY)).split(ticketed, F.col(_KEY))
+    raised = likely.join(mixed.hint("merge"), _KEY, "left").withColumn(
+        "_class", F.when(is_mixed & (own_class == 0), 1).otherwise(own_class)
+    )
+    subset = stratified_subset(groups, own_class, validation_share, unit="group")
+    rows = pure.unionByName(raised.drop("_is_mixed"))
+    return rows.withColumn("subset", subset).drop(_KEY, "_class", TICKET)
+
+
 def stratified_fold(entries: DataFrame, label: Column, n_folds: int = 5) -> Column:
     """Return a fold from 1 for labelled rows; sizes differ by at most one, in all and by class."""
     if n_folds < 2:
@@ -209,7 +234,7 @@ def stratified_fold(entries: DataFrame, label: Column, n_folds: int = 5) -> Colu
     return F.lit(n_folds) - sum(condition.cast("int") for condition in within)
 
 
-def _hash_columns(table: DataFrame, names: Sequence[str]) -> Column:
+def hash_columns(table: DataFrame, names: Sequence[str]) -> Column:
     """Hash cells together with their null flags, since ``xxhash64`` passes over nulls."""
     types = column_types(table)
     parts = []
@@ -220,5 +245,44 @@ def _hash_columns(table: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 
-def _broadcast_if_short(keys: DataFrame, n_keys: int) -> DataFrame:
-    return F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
+def _count_keys(table: DataFrame, key_hash: Column, shown: Sequence[Column]) -> DataFrame:
+    return table.groupBy(key_hash.alias(_KEY), *shown).agg(F.count("*").alias(_COUNT))
+
+
+def _entries(counts: DataFrame, seed: int) -> DataFrame:
+    """Spell key counts out as a ticket per row. A hot key's tickets are made by many tasks."""
+    count, first = F.col(_COUNT), F.col("_first")
+    later_blocks = F.explode(F.sequence(F.lit(HOT_KEY_ROWS), count - 1, F.lit(HOT_KEY_ROWS)))
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = counts.filter(count > HOT_KEY_ROWS).withColumn("_first", later_blocks)
+    blocks = counts.withColumn("_first", F.lit(0)).unionByName(hot.repartition(tasks, _KEY, first))
+    repeats = F.explode(F.sequence(first, F.least(first + HOT_KEY_ROWS, count) - 1))
+    return blocks.withColumn(_REPEAT, repeats).withColumn(TICKET, _ticket(seed))
+
+
+def _number(rows: DataFrame, shown: Sequence[Column], counts: DataFrame, most: int) -> DataFrame:
+    """Number each key's rows from 0 by content. Exact copies may swap numbers, harmlessly.
+
+    ``most`` is the highest of ``counts``. A hot key, and even its copies, are spread over tasks.
+    """
+    hashed = rows.withColumn("_content", hash_columns(rows, rows.columns))
+    repeat = F.row_number().over(Window.partitionBy(_KEY, *shown).orderBy("_content")) - 1
+    if most <= HOT_KEY_ROWS:
+        return hashed.withColumn(_REPEAT, repeat).drop("_content")
+
+    hot_keys = KeyFilter(counts.filter(F.col(_COUNT) > HOT_KEY_ROWS), F.col(_KEY))
+    hot, ordinary = hot_keys.split(hashed, F.col(_KEY))
+    # The salt must not change if a task is run again.
+    helpers = {"_group": F.struct(_KEY, *shown), "_salt": F.spark_partition_id()}
+    salted = checkpoint(hot.withColumns(helpers))
+    counted = running_totals(salted, ["_group"], ["_content", "_salt"], {"_rows": F.lit(1)})
+    spread = counted.withColumnRenamed("_rows_before", _REPEAT).drop(*helpers, "_rows_total")
+    return ordinary.withColumn(_REPEAT, repeat).unionByName(spread).drop("_content")
+
+
+def _ticket(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), _KEY, F.col(_REPEAT).cast("bigint"))
+
+
+def _draw(purpose: str) -> Column:
+    return F.xxhash64(F.lit(purpose), TICKET)

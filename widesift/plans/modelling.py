@@ -4,14 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from widesift.functions.columns import DEFAULT_ROLES
 from widesift.learning import evaluation, importance
 from widesift.learning.artifacts import Scorer
 from widesift.learning.classifiers import fit_classifier, fit_classifiers, score
 from widesift.learning.examples import Examples, prepare_examples
 from widesift.learning.settings import BOOSTING, DEFAULT_SETTINGS, FOREST, LOGISTIC, Settings
-from widesift.operators.auc import summarise_aucs
+from widesift.operators.auc import summarise_aucs, threshold_curve
+from widesift.operators.labels import class_sizes, require_both_classes
+from widesift.operators.preprocessing import Preprocessor
 from widesift.plans.impressions import KEY
-from widesift.plans.splitting import SAMPLE_SIZES
+from widesift.plans.splitting import SAMPLE_SIZES, write_split
 from widesift.session import run_together
 from widesift.sources.storage import join
 from widesift.sources.tables import TRAIN, read_table, small_table, write_table
@@ -145,6 +148,66 @@ def boosting_round_curve(
     return evaluation.boosting_curve(fit_classifier(BOOSTING, training, settings), examples.rows)
 
 
+def decision_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Trace the boosted model's ROC and precision-recall curve, to choose where to predict a click.
+
+    Writes ``validation_scores`` and the ``curve`` through all of them, which is returned.
+    """
+    output = output_folder(spark, output, "thresholds")
+    training, validation = training_examples(spark, data_dir, settings, split=True).split()
+    require_both_classes(class_sizes(validation))
+    scores = score(fit_classifier(BOOSTING, training, settings), validation)
+    written = write_table(scores.select(KEY, "label", "probability"), output, "validation_scores")
+    return write_table(threshold_curve(written, "probability"), output, "curve")
+
+
+def median_leakage(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Compare validation AUC under medians of the whole table and of the training rows alone.
+
+    Writes the ``split``, both ``medians`` side by side, and ``<preparation>/<model>/scores``.
+    """
+    output, table = output_folder(spark, output, "leakage"), read_table(spark, data_dir, TRAIN)
+    prepare = partial(prepare_examples, table, settings=settings, split=True)
+    whole = prepare()
+    share, seed = settings.validation_share, settings.seed
+    sides = write_split(table, join(output, "split"), validation_share=share, seed=seed)
+    strict = Preprocessor.fit(sides.filter("subset = 'train'"), DEFAULT_ROLES.features(table))
+    medians = [(f, median, strict.medians.get(f)) for f, median in whole.preprocessor.medians.items()]
+    schema = "feature string, median_whole double, median_training double"
+    write_table(small_table(spark, medians, schema), output, "medians")
+    n_dropped = len(medians) - len(strict.features)
+    n_changed = sum(first != second for _, first, second in medians) - n_dropped
+    training = prepare(preprocessor=strict) if n_dropped or n_changed else whole
+
+    def compare(name: str) -> tuple:
+        folders = [join(output, preparation, name) for preparation in ("whole", "training")]
+        _, first = evaluation.run_trial(name, *whole.split(), settings, folders[0])
+        if training is whole:
+            second = first
+            write_table(spark.read.parquet(join(folders[0], "scores")), folders[1], "scores")
+        else:
+            _, second = evaluation.run_trial(name, *training.split(), settings, folders[1])
+        rows = (whole.n_rows - first.n_held_out, first.n_held_out)
+        return name, *rows, len(medians), n_dropped, n_changed, first.auc, second.auc
+
+    return small_table(
+        spark,
+        run_together(spark, [partial(compare, name) for name in settings.candidates]),
+        "model_name string, n_train bigint, n_validation bigint, n_features int, n_dropped int,"
+        " n_changed int, auc_whole double, auc_training double",
+    ).selectExpr("*", "auc_whole - auc_training AS auc_gap")
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
