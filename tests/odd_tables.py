@@ -92,24 +92,30 @@ def events(n_rows: int = 300) -> pa.Table:
             "placement": choices([None, "", "Home", "home"]),
             "scroll_share": choices([None, math.nan, 0.0, -0.0, 0.1], pa.float32()),
             "device": choices(devices, pa.struct(device)),
+            "received_at": choices(times[1:], TIME),
+            "clicked_at": choices([None] * 20 + times, TIME),
         }
     )
 
 
 def transactions(n_rows: int = 300) -> pa.Table:
-    """Payments with one large merchant, a null merchant and one that has no amount."""
+    """Payments with one large merchant, a null merchant, one that has no amount, and copies."""
     rng = random.Random(4)
     merchants = [98, 99, *rng.choices([None, 1, 1, 1, 1, *range(2, 9)], k=n_rows - 2)]
     amounts = [None, *(Decimal(rng.randrange(-500, 3000)) / 100 for _ in range(n_rows - 1))]
-    return pa.table(
+    days = [None, *(START.date() + timedelta(days=day) for day in range(-1, 4))]
+    payments = pa.table(
         {
             "id_trans": [at // 2 for at in range(n_rows)],
-            "id2": rng.choices([None, 1, 2], k=n_rows),
+            "id2": rng.choices([None, 1, 2, *range(70_000_000_000, 70_000_000_009)], k=n_rows),
             "id_merchant": merchants,
             "amount": pa.array(amounts, pa.decimal128(12, 2)),
             "is_online": rng.choices([None, True, False], k=n_rows),
+            "posted_on": rng.choices(days, k=n_rows),
+            "industry": rng.choices([None, "", " ", "fuel", " FUEL ", "fuel\t"], k=n_rows),
         }
     )
+    return pa.concat_tables([payments, payments.slice(2, 30)])
 
 
 def offers() -> pa.Table:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from widesift.functions.columns import DEFAULT_ROLES, Roles, column, require_unused
 from widesift.functions.numbers import parsed, parsed_array
+from widesift.operators.components import Reduction
 from widesift.operators.describe import describe_columns
 from widesift.operators.labels import FAULT_COLUMNS, with_faults, with_label
 from widesift.operators.missing import missing_by_stage
@@ -25,6 +26,7 @@ from widesift.sources.tables import (
     read_table,
     small_table,
     spread,
+    union_all,
     write_parts,
     write_tables,
 )
@@ -92,14 +94,15 @@ def write_prepared(table: DataFrame, output: str, roles: Roles = DEFAULT_ROLES)
     """Prepare every row of a table: one scan to measure the features, one to convert them.
 
     Writes ``prepared``, ``data_preprocessor``, ``class_distribution`` and ``preparation_counts``,
-    and returns the prepared rows: the key, ``label`` and the ``features`` array.
+    and returns the prepared rows: any key, ``label`` and the ``features`` array.
     """
     spark = table.sparkSession
     roles.require_trainable(table)
     facts = measure_features(table, roles.features(table))
     preprocessor = Preprocessor.from_facts(facts)
     preprocessor.save(spark, output)
-    prepared = preprocessor.transform(with_label(spread(table), roles), keep=[roles.key, "label"])
+    labelled = with_label(spread(table), roles)
+    prepared = preprocessor.transform(labelled, keep=[*roles.keys(table), "label"])
     return write_tables(
         output,
         prepared=prepared.drop("n_filled"),
@@ -130,6 +133,29 @@ def apply_saved_preprocessor(
     return Preprocessor.load(spark, output).transform(spread(test), keep=[KEY])
 
 
+def reduce_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reduce the features to the principal components that hold 80% of the training variance.
+
+    Saves the ``Reduction`` and applies the saved copy, writing ``train`` and ``test`` with their
+    ids, any target, ``scores`` and ``residual``.
+    """
+    output = output_folder(spark, output, "reduced")
+    train, features = read_training(spark, data_dir)
+    Reduction.fit(train, features).save(spark, output)
+    saved = Reduction.load(spark, output)
+
+    def reduce(table: DataFrame) -> DataFrame:
+        target = [TARGET] if TARGET in table.columns else []
+        return saved.transform(spread(table), keep=[*DEFAULT_ROLES.ids(table), *target])
+
+    written = write_tables(output, train=reduce(train), test=reduce(read_table(spark, data_dir, TEST)))
+    n_components = f"{saved.loadings.shape[1]} AS n_components"
+    return union_all(
+        rows.selectExpr(f"'{source}' AS source", KEY, n_components, "scores", "residual")
+        for source, rows in written.items()
+    )
+
+
 def quarantine_faulty_rows(
     table: DataFrame, output: str, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
