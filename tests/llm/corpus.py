@@ -43,8 +43,8 @@ def supplied(data_dir: str) -> list[tuple]:
 
 
 def odd_rows(first_id: int = 10_000) -> list[tuple]:
-    """Return the odd texts, a very long one, a null id, a repeated row and a repeated id."""
-    rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000)], first_id))
+    """Return the odd texts, two very long ones, a null id, a repeated row and a repeated id."""
+    rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000), "té" * 20_000], first_id))
     repeated = (first_id - 1, prose(2, 30))
     return [*rows, (None, prose(3, 30)), repeated, repeated, (first_id - 1, prose(4, 30))]
 

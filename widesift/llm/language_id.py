@@ -6,7 +6,8 @@ segmentations, of the product of those probabilities; the forward algorithm comp
 Training is expectation-maximisation, with one Spark aggregation per round.
 
 No piece lies across certain pairs of bytes, so the sum factorises there into words. Each distinct
-word is worked on once. Case is ignored, and so are words without a letter.
+word is worked on once. Case is ignored, and so are words without a letter. A run of over 4,096
+characters is read as several words, which leaves out no text, only pieces that lie across the cuts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,6 +32,7 @@ UNDETERMINED = "und"
 
 # Share of each language's probability that follows all languages together, and that is uniform.
 _POOLED, _UNIFORM = 1e-2, 1e-4
+_LONGEST_WORD = 4096
 _LATTICE_CELLS = 1 << 19
 _REMEMBERED_SCORES = 2_400_000
 _WORDS_PER_TASK = 100_000
@@ -132,7 +134,8 @@ class Vocabulary:
     def split(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """Cut texts into words, and tell for each distinct word whether it has a letter."""
         spaced = pc.replace_substring(pc.utf8_lower(texts.cast(pa.string())), "\n", " ")
-        words = split_between(pc.binary_join_element_wise(" ", spaced, ""), self._cuts)
+        opened = pc.binary_join_element_wise(" ", spaced, "")
+        words = split_between(opened, self._cuts, _LONGEST_WORD)
         return words, as_numpy(pc.match_substring_regex(words.distinct, r"\pL"))
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from widesift.llm.pii_patterns import Span
 from widesift.llm.skip_chain import Graph
-from widesift.llm.words import Words, as_numpy, owners, strings_between
+from widesift.llm.words import Words, as_numpy, character_starts, owners, strings_between
 
 # Words that announce personal data in English, German, French and Spanish.
 CUES = {
@@ -64,7 +64,7 @@ class Tokens:
         self._gaps = (classes[self._ends] == _SPACE).astype(np.uint8) + (points[self._ends] == 10)
 
         data = np.frombuffer(joined.encode(), np.uint8)
-        byte_edges = np.flatnonzero(data & 0xC0 != 0x80)[edges]
+        byte_edges = character_starts(data)[edges]
         spelled = strings_between(data, np.append(byte_edges, len(data))).take(runs)
         self._words = Words.of(spelled, np.searchsorted(self._starts, self._offsets))
         self._rows = owners(self._words.bounds)

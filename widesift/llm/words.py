@@ -54,13 +54,20 @@ def from_lists(lists: pa.ListArray) -> Words:
     return Words.of(words.filter(~empty), bounds - np.searchsorted(np.flatnonzero(empty), bounds))
 
 
-def split_between(texts: pa.Array, cuts: np.ndarray) -> Words:
-    """Cut texts between neighbouring bytes a and b wherever ``cuts[a, b]``; nothing is dropped."""
+def split_between(texts: pa.Array, cuts: np.ndarray, longest: int | None = None) -> Words:
+    """Cut texts between neighbouring bytes a and b wherever ``cuts[a, b]``; nothing is dropped.
+
+    With ``longest``, a word goes on in a new one after that many characters.
+    """
     data, offsets = utf8_bytes(texts)
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = cuts.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
     starts[offsets] = True
     edges = np.flatnonzero(starts)
+    if longest and (overlong := np.flatnonzero(np.diff(edges) > longest)).size:
+        for start, end in zip(edges[overlong], edges[overlong + 1]):
+            starts[start + character_starts(data[start:end])[::longest]] = True
+        edges = np.flatnonzero(starts)
     return Words.of(strings_between(data, edges), np.searchsorted(edges, offsets))
 
 
@@ -81,6 +88,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def character_starts(data: np.ndarray) -> np.ndarray:
+    """List where each character of some UTF-8 bytes begins."""
+    return np.flatnonzero(data & 0xC0 != 0x80)
+
+
 def strings_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     """View UTF-8 bytes as the strings from each edge to the next."""
     offsets = pa.py_buffer(edges.astype(np.int32))
