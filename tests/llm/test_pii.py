@@ -98,7 +98,7 @@ def test_addresses_vouch_for_names_and_cues_for_secrets_and_numbers(model):
         ("secret", "9f8e7d6c5b4a3928"),
         ("name", "Tanaka"),
         ("secret", "9f8e7d6c5b4a3928"),
-        ("phone", "555-010-1234"),
+        ("telephone", "555-010-1234"),
     ]
 
 

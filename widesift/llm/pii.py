@@ -1,8 +1,9 @@
 """Finding and redacting personal data with patterns and a skip-chain conditional random field.
 
-Patterns find addresses and numbers, and what they find always stays. The random field adds names,
-secrets and phone numbers in other layouts. Its skip edges carry one clear mention ("Dr. Okafor",
-"okafor@...") to the bare mentions anywhere else in the same document.
+Patterns find addresses and numbers, and what they find always stays. The random field adds three
+kinds of its own: ``name``, ``secret``, and ``telephone`` for a number without a country code. Its
+skip edges carry one clear mention ("Dr. Okafor", "okafor@...") to the bare mentions anywhere else
+in the same document.
 """
 
 import random
@@ -25,7 +26,7 @@ from widesift.llm.texts import id_and_text, map_texts, slices, text_function
 from widesift.llm.words import as_numpy
 
 # A token that a pattern found has a label of its own, which can vouch for a name.
-LABELS = ("other", "name", "secret", "phone", "matched")
+LABELS = ("other", "name", "secret", "telephone", "matched")
 
 _PASSAGE_CHARS = 400
 _EXAMPLES_PER_STEP = 20

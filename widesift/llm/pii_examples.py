@@ -57,7 +57,7 @@ _LOOK_ALIKES = (
 )
 _KINDS = {
     **dict.fromkeys(["first", "last", "full", "shouted"], "name"),
-    **dict.fromkeys(["phone", "bracketed"], "phone"),
+    **dict.fromkeys(["phone", "bracketed"], "telephone"),
     "secret": "secret",
 }
 # Layouts in which each # stands for a digit.
