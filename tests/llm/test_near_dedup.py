@@ -53,7 +53,9 @@ def crowded_rows():
     texts = [edited(base, seed, 1 + seed % 4) for seed in range(70)]
     texts += [f"{passage} {prose(100 + n // 2, 25)} end{n}" for n in range(40)]
     texts += [" ".join(drift[start : start + 100]) for start in range(0, 300, 10)]
-    texts += ["spam " * 84, "SPAM\n" * 104, "spam " * 130, base.upper(), base, "few words", "Few  words"]
+    texts += [
+        "spam " * 84, "SPAM\n" * 104, "spam " * 130, base.upper(), base, "few words", "Few  words"
+    ]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), *odd_rows()]
 
@@ -69,7 +71,9 @@ def crowded_rows():
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(left, right):
     one, other = sign([left, right], 20_000)
-    assert np.mean(one == other) == pytest.approx(similarity(Counter(left), Counter(right)), abs=0.012)
+    assert np.mean(one == other) == pytest.approx(
+        similarity(Counter(left), Counter(right)), abs=0.012
+    )
 
 
 def test_a_signature_does_not_depend_on_the_bags_around_it():
@@ -89,16 +93,21 @@ def test_the_job_finds_the_classes_of_all_pairs(spark, small_dir):
 
 
 def test_crowded_buckets_cut_into_small_blocks_lose_no_link(spark):
-    rows = crowded_rows()
-    found = near_dedup.near_duplicates(documents_of(spark, rows), near_dedup.Similarity(block_texts=8))
-    assert_same(found, list(brute_force(rows)))
+    rows, tiny = crowded_rows(), near_dedup.Similarity(block_texts=4, stray_tiles=1)
+    assert_same(
+        near_dedup.near_duplicates(documents_of(spark, rows), tiny), list(brute_force(rows))
+    )
 
 
 def test_dropping_leaves_one_whole_row_of_each_class(spark):
     text = prose(1, 200)
-    rows = [(3, text), (3, text), (4, edited(text, 0, 1)), (None, text), (5, None), (6, " "), (7, "a")]
+    rows = [
+        (3, text), (3, text), (4, edited(text, 0, 1)), (None, text), (5, None), (6, " "), (7, "a")
+    ]
     documents = documents_of(spark, rows)
-    assert_same(near_dedup.drop_near_duplicates(documents), documents_of(spark, [rows[0], rows[4], rows[6]]))
+    assert_same(
+        near_dedup.drop_near_duplicates(documents), documents_of(spark, [rows[0], rows[4], rows[6]])
+    )
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -7,11 +7,12 @@ whatever links connect. No step lists pairs of documents:
 1. Texts with the same bag become one node, so copies cost nothing further.
 2. BagMinHash bands put likely partners in a bucket. All buckets with the same least node form one
    *circle*, so a bag is sent once to its partners however many bands they share.
-3. A task counts the exact overlaps within a small circle and returns a spanning forest.
-4. Large circles come from passages that many texts share, or from many near copies. Their members
-   are bucketed again by their rarest shingles. That loses no link, and dissolves the first kind.
-5. A circle that is still large is compared in blocks, which connects most of it. Only the members
-   left outside its largest class are then compared with all the others, block against block.
+3. Circles are cut into blocks. A task counts the exact overlaps within a block and returns a
+   spanning forest. That settles every small circle, and connects most of a mass of near copies.
+4. The *strays* of a large circle, those left outside its largest class, are compared with all its
+   members, tile against tile.
+5. Where strays are too many for that, as when unrelated texts share a passage, the members are
+   first bucketed again by their rarest shingles. That loses no link, and dissolves such circles.
 """
 
 from dataclasses import dataclass
@@ -30,11 +31,13 @@ from widesift.llm.groups import connected_components, with_group_totals
 from widesift.llm.row_keys import fetch_texts, keep_chosen, row_key
 from widesift.llm.texts import id_and_text, map_texts
 from widesift.llm.words import STEP, as_lists, count_runs, owners, shingles, split_on_spaces
+from widesift.operators.key_filter import KeyFilter
 from widesift.sources.workspace import checkpoint
 
 # A block holds about ``Similarity.block_texts`` bags or this many shingles, whichever is less.
-_BLOCK_SHINGLES = 1 << 20
-_CROWDED_LOAD = 0.25
+_BLOCK_SHINGLES = 1 << 18
+# A bag is sent once for each tile that it is compared with, so tiles are larger than blocks.
+_TILE_BLOCKS = 4
 _MATRIX_CELLS = 1 << 22
 
 
@@ -43,14 +46,16 @@ class Similarity:
     """What counts as a near duplicate, and how the search for them is cut up.
 
     ``miss`` is the chance that a pair right at the threshold shares no band; it falls quickly for
-    closer pairs. ``block_texts`` changes the work done but not which candidates are compared.
+    closer pairs. ``block_texts`` and ``stray_tiles``, the most that are compared without being
+    bucketed again, change the work done but lose no candidate.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_rows: int = 5
     miss: float = 1e-5
-    block_texts: int = 256
+    block_texts: int = 128
+    stray_tiles: int = 4
 
     @property
     def bands(self) -> int:
@@ -114,21 +119,22 @@ def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         "node", "load", F.make_valid_utf8("text").alias("text")
     )
     bags = checkpoint(map_texts(texts, partial(_spell_out, similarity), "bag array<long>"))
-    compare = partial(_compare_blocks, bags, similarity.threshold)
+    compare = partial(_compare_blocks, similarity.threshold)
 
-    is_crowded = F.col("total_load") > _CROWDED_LOAD
-    if circles.filter(is_crowded).count():
-        crowd = bags.join(circles.filter(is_crowded), "node", "left_semi")
-        regrouped = _circles(_rarest_shingles(crowd, similarity.threshold))
-        circles = circles.filter(~is_crowded).unionByName(regrouped)
-
-    roots = connected_components(compare(_first_blocks(circles)))
+    roots = connected_components(compare(bags, _first_blocks(circles)))
     large = circles.filter(F.col("total_load") > 1)
-    if large.count():
-        further = checkpoint(compare(_remaining_blocks(large, roots)))
-        if further.count():
-            roots = connected_components(roots.unionByName(further))
-    return roots
+    if not large.count() or not (unsettled := _unsettled(large, roots)).count():
+        return roots
+
+    bags, _ = KeyFilter(unsettled, F.col("node")).split(bags, F.col("node"))
+    is_crowded = F.col("stray_tiles") > similarity.stray_tiles
+    if unsettled.filter(is_crowded).count():
+        crowd = bags.join(unsettled.filter(is_crowded), "node", "left_semi")
+        regrouped = _circles(_rarest_shingles(crowd, similarity.threshold))
+        roots = connected_components(roots.unionByName(compare(bags, _first_blocks(regrouped))))
+        still_large = regrouped.filter(F.col("total_load") > 1)
+        unsettled = unsettled.filter(~is_crowded).unionByName(_unsettled(still_large, roots))
+    return connected_components(roots.unionByName(compare(bags, _tile_pairs(unsettled))))
 
 
 def _circles(members: DataFrame) -> DataFrame:
@@ -146,13 +152,13 @@ def _rarest_shingles(bags: DataFrame, threshold: float) -> DataFrame:
     Partners share at least ``threshold`` of either bag, so that much of it must be left from this
     shingle on. Shingles that only one bag holds come first in that order and need no bucket.
     """
-    held = bags.select("node", "load", F.size("bag").alias("size"), F.explode("bag").alias("bucket"))
-    counted = with_group_totals(held, ["bucket"], "node", holders=F.count("*"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    held = bags.withColumn("size", F.size("bag")).withColumn("shingle", F.explode("bag"))
+    counted = with_group_totals(held.drop("bag"), ["shingle"], "node", holders=F.count("*"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     left = F.row_number().over(commonest_first)
     prefixes = counted.filter(F.col("holders") > 1).withColumn("left", left)
     enough = F.col("left") / F.col("size") >= threshold
-    return checkpoint(prefixes.filter(enough).select("node", "load", "bucket"))
+    return checkpoint(prefixes.filter(enough).selectExpr("node", "load", "shingle AS bucket"))
 
 
 def _first_blocks(circles: DataFrame) -> DataFrame:
@@ -163,23 +169,30 @@ def _first_blocks(circles: DataFrame) -> DataFrame:
     return circles.select("circle", "node", F.explode(blocks).alias("block"))
 
 
-def _remaining_blocks(circles: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each block of a circle's strays, those outside its largest class, with every block."""
+def _unsettled(circles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Keep the circles that have strays; mark those, and count the tiles of either kind."""
     rooted = circles.join(roots, "node", "left").withColumn("root", F.coalesce("other", "node"))
-    members = checkpoint(rooted.select("circle", "node", "load", "root"))
+    members = checkpoint(rooted.select("circle", "node", "load", "total_load", "root"))
     sized = checkpoint(with_group_totals(members, ["circle", "root"], "node", share=F.sum("load")))
-    sided = with_group_totals(
-        sized, ["circle"], "node", main=F.max(F.struct("share", "root")), total=F.sum("load")
-    ).filter(F.col("main.share") < F.col("total"))
-
-    stray_blocks = F.ceil(F.col("total") - F.col("main.share"))
-    main_blocks = F.ceil("main.share")
-    is_stray = F.col("root") != F.col("main.root")
-    own = F.when(is_stray, _block_among(stray_blocks, 0)).otherwise(
-        stray_blocks + _block_among(main_blocks, 0)
+    sided = with_group_totals(sized, ["circle"], "node", main=F.max(F.struct("share", "root")))
+    counted = sided.select(
+        "circle",
+        "node",
+        (F.col("root") != F.col("main.root")).alias("is_stray"),
+        F.ceil((F.col("total_load") - F.col("main.share")) / _TILE_BLOCKS).alias("stray_tiles"),
+        F.ceil(F.col("main.share") / _TILE_BLOCKS).alias("main_tiles"),
+    )
+    return checkpoint(counted.filter(F.col("stray_tiles") > 0))
+
+
+def _tile_pairs(unsettled: DataFrame) -> DataFrame:
+    """Make a block of each tile of a circle's strays together with each tile of the circle."""
+    is_stray, stray_tiles, main_tiles = map(F.col, ["is_stray", "stray_tiles", "main_tiles"])
+    own = F.when(is_stray, _block_among(stray_tiles, 0)).otherwise(
+        stray_tiles + _block_among(main_tiles, 0)
     )
-    partners = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, main_blocks).otherwise(0) - 1)
-    paired = sided.select("circle", "node", own.alias("own"), F.explode(partners).alias("partner"))
+    partners = F.sequence(F.lit(0), stray_tiles + F.when(is_stray, main_tiles).otherwise(0) - 1)
+    paired = unsettled.withColumn("own", own).withColumn("partner", F.explode(partners))
     return paired.select("circle", "node", F.sort_array(F.array("own", "partner")).alias("block"))
 
 
@@ -187,7 +200,7 @@ def _block_among(count: Column, deal: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "node"), count)
 
 
-def _compare_blocks(bags: DataFrame, threshold: float, members: DataFrame) -> DataFrame:
+def _compare_blocks(threshold: float, bags: DataFrame, members: DataFrame) -> DataFrame:
     def link_block(block: pa.Table) -> pa.Table:
         return _spanning_links(block.sort_by("node"), threshold)
 
@@ -244,7 +257,7 @@ def _sign(similarity: Similarity, bands: int, rows: pa.RecordBatch) -> dict:
     signed = signatures(elements, weights, element_bounds, bands * similarity.band_rows)
     keys = band_keys(signed, similarity.band_rows)
     bags = np.split(np.repeat(elements, weights), bounds[1:-1])
-    # A load is the share of a block that a bag takes. As multiples of 2**-20, loads add up exactly.
+    # A load is the share of a block that a bag takes. As multiples of 2**-18, loads add up exactly.
     least = _BLOCK_SHINGLES // similarity.block_texts
     return {
         "load": np.maximum(np.diff(bounds), least) / _BLOCK_SHINGLES,
