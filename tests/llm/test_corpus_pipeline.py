@@ -55,7 +55,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     expected[6] |= {"text": redacted, "n_chars": len(redacted)}
     assert all(row == expected[row["doc_id"]] for row in stages[-1])
 
-    tokenizer, packed = Tokenizer.from_buffer(read_tokenizer(None, TOKENIZER_FILE)), defaultdict(list)
+    tokenizer, packed = Tokenizer.from_buffer(
+        read_tokenizer(None, TOKENIZER_FILE)
+    ), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         packed[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
     assert packed == {row["doc_id"]: [*tokenizer.encode(row["text"]).ids, 1] for row in stages[-1]}

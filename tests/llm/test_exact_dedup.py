@@ -23,7 +23,8 @@ ROWS = [
 def brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups["".join(c for c in text or "" if c not in " \t\n\v\f\r")].append((doc_id, text or ""))
+        compared = "".join(c for c in text or "" if c not in " \t\n\v\f\r")
+        groups[compared].append((doc_id, text or ""))
     for group in groups.values():
         best = min(group, key=lambda row: (-len(row[1]), id_order(row[0])))
         yield from ((row[0], best[0], len(group), row == best) for row in group)

@@ -39,7 +39,9 @@ def index():
 
 
 def test_every_template_is_told_from_those_that_resemble_it(index):
-    texts = [f"{prose(n, n)} {text.upper()}\n{prose(n, 9)}" for n, (_, text) in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n, n)} {text.upper()}\n{prose(n, 9)}" for n, (_, text) in enumerate(TEMPLATES)
+    ]
     found = [[(name, share) for name, _, _, share in own] for own in index.scan(pa.array(texts))]
     assert found == [[(name, 1.0)] for name, _ in TEMPLATES]
 
@@ -53,7 +55,9 @@ def test_edited_notices_are_found_exactly_when_a_span_contains_enough(name):
             place = draw.randrange(len(words))
             words[place : place + draw.randint(0, 1)] = ["inserted"] * draw.randint(0, 6)
         texts.append(f"{prose(number, number)} {' '.join(words)} {prose(-number, number % 7)}")
-    found = licenses.LicenseIndex(licenses.Matching(), [(name, PASSAGES[name])]).scan(pa.array(texts))
+    found = licenses.LicenseIndex(
+        licenses.Matching(), [(name, PASSAGES[name])]
+    ).scan(pa.array(texts))
     shares = [best_containment(text, PASSAGES[name]) for text in texts]
     assert 20 < sum(share >= 0.8 for share in shares) < 145
     assert [[match[3] for match in own] for own in found] == [[s] * (s >= 0.8) for s in shares]
@@ -77,7 +81,9 @@ def test_the_job_finds_the_supplied_notices_and_nothing_else(spark, medium_dir):
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
     lead, short = f"İ🧿 {prose(1, 60_000)} ", (None, "“All  rights—reserved”")
     rows = [*odd_rows(), (1, f"{lead}under the MIT license"), short, short, (2, "all rights")]
-    expected = [(1, "MIT", len(lead), len(lead) + 21, 1.0), *[(None, "All-Rights-Reserved", 1, 21, 1.0)] * 2]
+    expected = [
+        (1, "MIT", len(lead), len(lead) + 21, 1.0), *[(None, "All-Rights-Reserved", 1, 21, 1.0)] * 2
+    ]
     assert_same(licenses.scan_licenses(documents_of(spark, rows).coalesce(1)), expected)
 
 

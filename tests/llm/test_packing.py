@@ -95,4 +95,5 @@ def test_the_layout_does_not_depend_on_partitions(spark):
 
 
 def test_an_empty_table_has_no_sequences(spark):
-    assert packing.assemble_sequences(packing.pack_examples(documents_of(spark, []))).collect() == []
+    placed = packing.pack_examples(documents_of(spark, []))
+    assert packing.assemble_sequences(placed).collect() == []

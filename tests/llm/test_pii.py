@@ -54,7 +54,9 @@ def model(spark, small_dir):
 
 def test_the_fast_patterns_equal_the_plain_ones():
     draw, kinds = random.Random(0), set()
-    for parts in ("a b @ . - _ é 1 @c.d", "0 1 25 255 256 007 . . . x", "+ 0 4 12 345 ( ) - . _ _ 6789"):
+    for parts in (
+        "a b @ . - _ é 1 @c.d", "0 1 25 255 256 007 . . . x", "+ 0 4 12 345 ( ) - . _ _ 6789"
+    ):
         for _ in range(4000):
             text = "".join(draw.choices(parts.split(), k=24)).replace("_", " ", 3)
             assert pattern_spans(text) == plain_spans(text)
@@ -73,11 +75,15 @@ def test_beliefs_are_exact_on_a_chain_and_close_with_loops(skips, tolerance):
     weights.skip[:] = weights.skip + weights.skip.T
     exact = np.zeros((3, 6))
     for labels in map(np.array, product(range(3), repeat=6)):
-        score = weights.unary[range(6), labels].sum() + weights.chain[[0, *labels], [*labels, 0]].sum()
+        score = weights.unary[range(6), labels].sum() + weights.chain[
+            [0, *labels], [*labels, 0]
+        ].sum()
         far = weights.skip[labels[skips[0]], labels[skips[1]]].sum()
         exact[labels, range(6)] += np.exp(score + far)
     graph = Graph([np.arange(6)], np.array([0, 6]), np.array(skips, int))
-    np.testing.assert_allclose(Beliefs(graph, weights).marginals, exact / exact.sum(0), atol=tolerance)
+    np.testing.assert_allclose(
+        Beliefs(graph, weights).marginals, exact / exact.sum(0), atol=tolerance
+    )
 
 
 def test_one_cue_labels_far_mentions_and_only_skip_edges_do_that(model):
@@ -134,7 +140,8 @@ def test_redaction_changes_only_the_spans_of_odd_rows(spark, model):
     )
     assert_same(pii.redact_pii(before, model, length_column="n"), after)
     found = pii.find_pii(before, model).collect()
-    assert [[span.kind for span in row.spans] for row in found[-3:-1]] == [[], ["email", "ip", "card", "name"]]
+    kinds = [[span.kind for span in row.spans] for row in found]
+    assert kinds == [[]] * len(odd_rows()) + [["email", "ip", "card", "name"]] * 2
     assert found[-1].spans[0].start == len(lead) + 3
 
 

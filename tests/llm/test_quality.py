@@ -22,7 +22,7 @@ def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.97
-    assert pairwise_auc([truth[row.doc_id] for row in tested], [row.score for row in tested]) >= 0.98
+    assert pairwise_auc(*zip(*((truth[row.doc_id], row.score) for row in tested))) >= 0.98
 
 
 def test_noisy_preferences_give_back_the_weights_that_drew_them(spark):
@@ -31,7 +31,9 @@ def test_noisy_preferences_give_back_the_weights_that_drew_them(spark):
     one, other = draw.integers(300, size=(2, 20_000))
     wins = draw.logistic(size=len(one)) < (vectors[one] - vectors[other]) @ weights
     pairs = [*zip(np.where(wins, one, other), np.where(wins, other, one)), (None, 1), (999, 1)]
-    features = spark.createDataFrame(pa.table({"doc_id": range(300), **dict(zip(FEATURES, vectors.T))}))
+    features = spark.createDataFrame(
+        pa.table({"doc_id": range(300), **dict(zip(FEATURES, vectors.T))})
+    )
     fitted = quality.fit_ranker(features, small_table(spark, pairs, "winner long, loser long"))
     np.testing.assert_allclose(list(fitted.values()), weights, atol=0.06)
 
@@ -40,7 +42,9 @@ def test_the_threshold_is_the_exact_quantile(spark, many_slices):
     strengths = np.random.default_rng(1).integers(-40, 40, 100) / 8
     ranked = small_table(spark, enumerate(strengths), "doc_id long, strength double")
     scores = 1 / (1 + np.exp(np.quantile(strengths, 0.3) - strengths))
-    expected = zip(range(100), strengths.tolist(), scores.tolist(), (scores >= 0.5).astype(int).tolist())
+    expected = zip(
+        range(100), strengths.tolist(), scores.tolist(), (scores >= 0.5).astype(int).tolist()
+    )
     assert_same(quality.cut_at_quantile(ranked, 0.3), list(expected))
 
 
@@ -56,12 +60,15 @@ def test_features_are_finite_and_belong_to_their_own_text():
 
 def test_odd_rows_and_labels_are_scored_by_their_text_alone(spark):
     rows = [(n, f"{prose(n, 80)}." if n % 3 else f"BUY{n}!! " * 40) for n in range(30)]
-    labels = [(n, int(n % 3 > 0)) for n in range(24)] + [(1, 1), (2, None), (4, 7), (None, 0), (77, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(24)] + [
+        (1, 1), (2, None), (4, 7), (None, 0), (77, 0)
+    ]
     rows += [*odd_rows(), (50, rows[27][1])]
     scored = quality.classify_quality(documents_of(spark, rows), labels_of(spark, labels)).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     by_id = {row.doc_id: row for row in scored}
-    assert min(by_id[n].score for n in (25, 26, 28, 29)) > max(0.5, by_id[24].score, by_id[27].score)
+    worst_good = min(by_id[n].score for n in (25, 26, 28, 29))
+    assert worst_good > max(0.5, by_id[24].score, by_id[27].score)
     assert by_id[50].score == by_id[27].score and by_id[10_000].score == by_id[10_001].score
 
 

@@ -56,12 +56,16 @@ def test_odd_rows_make_the_round_trip(spark, library):
     expected = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in odd_rows()]
     encoded = sentence_pieces.encode_texts(documents_of(spark, odd_rows()).coalesce(1))
     assert_same(encoded, expected)
-    assert_same(sentence_pieces.decode_ids(encoded), [(n, library.decode(ids)) for n, ids in expected])
+    assert_same(
+        sentence_pieces.decode_ids(encoded), [(n, library.decode(ids)) for n, ids in expected]
+    )
 
 
 def test_missing_and_unknown_ids_have_a_defined_text(spark):
     rows = [(1, None), (2, []), (3, [272, None, 272]), (4, [-1, 32_000])]
-    decoded = sentence_pieces.decode_ids(small_table(spark, rows, "doc_id long, ids array<int>").coalesce(1))
+    decoded = sentence_pieces.decode_ids(
+        small_table(spark, rows, "doc_id long, ids array<int>").coalesce(1)
+    )
     assert_same(decoded, [(1, ""), (2, ""), (3, "the the"), (4, " ⁇  ⁇ ")])
 
 

@@ -16,7 +16,11 @@ MESSAGES = (
     f"conv_id long, turn long, role string, text string, tool_calls {tool_calls.CALLS_TYPE}, "
     "tool_call_id string"
 )
-STOP = {"type": "object", "required": ["city"], "properties": {"city": {"type": "string", "minLength": 2}}}
+STOP = {
+    "type": "object",
+    "required": ["city"],
+    "properties": {"city": {"type": "string", "minLength": 2}},
+}
 ROUTE = {
     "type": "object",
     "required": ["stops"],
@@ -67,14 +71,26 @@ GRAPHS = {conv_id: random_graph(conv_id) for conv_id in range(100, 130)}
 FAULTY = {
     10: ([calling(10, 0, call("a"))], ["no_result"]),
     11: ([answer(11, 0, "a")], ["no_call"]),
-    12: ([calling(12, 1, call("a")), answer(12, 0, "a"), answer(12, 2, "a")], ["before_call", "repeated_result"]),
-    13: ([calling(13, 0, call("a")), calling(13, 0, call("a")), answer(13, 1, "a")], ["repeated_call"]),
+    12: (
+        [calling(12, 1, call("a")), answer(12, 0, "a"), answer(12, 2, "a")],
+        ["before_call", "repeated_result"],
+    ),
+    13: (
+        [calling(13, 0, call("a")), calling(13, 0, call("a")), answer(13, 1, "a")],
+        ["repeated_call"],
+    ),
     14: ([calling(14, 0, call("a", "b"), call("b", "a"))], ["cycle", "no_result"]),
-    15: ([calling(15, 0, call("a", "b")), calling(15, 1, call("b"))], ["no_result", "unknown_dependency"]),
+    15: (
+        [calling(15, 0, call("a", "b")), calling(15, 1, call("b"))],
+        ["no_result", "unknown_dependency"],
+    ),
     16: ([calling(16, 0, call("a")), calling(16, 1, call("b", "a", None))], ["no_result"]),
     17: ([calling(17, 0, call("a", name="route"))], ["$.stops:required", "no_result"]),
     18: ([calling(18, 0, call("a", arguments="{} trailing"))], ["invalid_json", "no_result"]),
-    19: ([calling(19, None, (None,) * 4, None), answer(19, 1, None)], ["no_call", "no_result", "unknown_tool"]),
+    19: (
+        [calling(19, None, (None,) * 4, None), answer(19, 1, None)],
+        ["no_call", "no_result", "unknown_tool"],
+    ),
 }
 
 
@@ -128,7 +144,8 @@ def test_calls_come_in_the_waves_of_a_topological_sort_each_before_its_results(f
             expected += [(role, own) for role in ("assistant", "tool") for own in wave]
             sorter.done(*wave)
         entries = json.loads(formatted[conv_id, 0].json)
-        assert [(e["role"], e.get("tool_call_id") or e["tool_call"]["id"]) for e in entries] == expected
+        found = [(e["role"], e.get("tool_call_id") or e["tool_call"]["id"]) for e in entries]
+        assert found == expected
         assert formatted[conv_id, 0].faults == []
 
 
@@ -141,7 +158,9 @@ def test_each_broken_link_is_named(formatted):
 def test_null_rows_long_texts_and_long_conversations_stay_whole(formatted):
     assert json.loads(formatted[None, 0].json) == [{"content": "", "role": "unknown"}] * 2
     assert json.loads(formatted[2, 0].json)[0]["content"] == prose(1, 60_000)
-    parts = [[int(entry["content"]) for entry in json.loads(formatted[3, n].json)] for n in range(3)]
+    parts = [
+        [int(entry["content"]) for entry in json.loads(formatted[3, n].json)] for n in range(3)
+    ]
     assert parts == [list(range(40)), list(range(40, 80)), list(range(80, 95))]
 
 

@@ -22,13 +22,17 @@ def brute_force(rows, k):
     usable = [row for row in rows if None not in row and None not in row[1]]
     vectors = dict(sorted(usable))
     for query_id, query in vectors.items():
-        scores = {n: sum(x * y for x, y in zip(query, v)) for n, v in vectors.items() if n != query_id}
+        scores = {
+            n: sum(x * y for x, y in zip(query, v)) for n, v in vectors.items() if n != query_id
+        }
         for rank, vec_id in enumerate(sorted(scores, key=lambda n: (-scores[n], n))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):
-    assert_matches_sql(jobs.nearest_vectors(spark, medium_dir), jobs_sql.NEAREST_VECTORS, medium_dir)
+    assert_matches_sql(
+        jobs.nearest_vectors(spark, medium_dir), jobs_sql.NEAREST_VECTORS, medium_dir
+    )
 
 
 @pytest.mark.parametrize("tiling", [Tiling(), Tiling(lists=3, depth=1, queries=60, candidates=40)])
@@ -37,7 +41,9 @@ def test_ties_copies_negative_scores_and_odd_rows(spark, tiling):
     vectors = [[draw.randint(-3, 3) for _ in range(7)] for _ in range(120)]
     vectors += [[3] * 7] * 60 + [[0] * 7, [], [9], [-9] * 9, None, [1, None, 1]]
     draw.shuffle(vectors)
-    rows = [*enumerate(vectors, -20), (None, [5] * 7), (500, [1] * 7), (500, [1] * 7), (500, [2] * 7)]
+    rows = [
+        *enumerate(vectors, -20), (None, [5] * 7), (500, [1] * 7), (500, [1] * 7), (500, [2] * 7)
+    ]
     table = vectors_of(spark, rows)
     assert_same(top_inner_products(table, table, 5, tiling), list(brute_force(rows, 5)))
 

@@ -67,7 +67,11 @@ def _first_points(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarra
 
 
 def _record_points(
-    earliest: np.ndarray, bags: np.ndarray, seeds: np.ndarray, times: np.ndarray, horizons: np.ndarray
+    earliest: np.ndarray,
+    bags: np.ndarray,
+    seeds: np.ndarray,
+    times: np.ndarray,
+    horizons: np.ndarray,
 ) -> None:
     """Follow each level's process to its bag's horizon, keeping each component's earliest point.
 

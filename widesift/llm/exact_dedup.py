@@ -26,6 +26,8 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 1_000_000_007
 
 _ROW = ("row_key", "n_chars", "carried")
+# The shifts are BASE**size, by which a hash moves whatever is appended to it.
+_HASH = "size long, residues array<long>, shifts array<long>"
 
 
 def without_white_space(text: Column) -> Column:
@@ -61,9 +63,10 @@ def fingerprints(
     chunk_bytes: int = CHUNK_BYTES,
     primes: Sequence[int] = PRIMES,
 ) -> DataFrame:
-    """Give every row its ``row_key``, ``n_chars``, ``carried`` and ``fingerprint`` (size, residues).
+    """Give every row its ``row_key``, ``n_chars``, ``carried`` and ``fingerprint``.
 
-    A text of one chunk is hashed where it is read; only the chunks of longer ones are dealt out.
+    A fingerprint lists the size and then the residues. A text of one chunk is hashed where it is
+    read; only the chunks of longer ones are dealt out.
     """
     texts = documents.select(
         row_key().alias("row_key"),
@@ -72,11 +75,7 @@ def fingerprints(
         whole_text().cast("binary").alias("text"),
     )
     powers = PerWorker(documents.sparkSession, _powers, chunk_bytes, primes)
-    hash_chunks = partial(
-        map_texts,
-        work=partial(_hash_chunks, powers, primes),
-        added="size long, residues array<long>, shifts array<long>",
-    )
+    hash_chunks = partial(map_texts, work=partial(_hash_chunks, powers, primes), added=_HASH)
     is_short = F.octet_length("text") <= chunk_bytes
     chunks = _chunks(texts.filter(~is_short), chunk_bytes).hint("rebalance")
     hashed = hash_chunks(texts.filter(is_short)).unionByName(_compose(hash_chunks(chunks), primes))
@@ -85,7 +84,9 @@ def fingerprints(
 
 
 def _verdicts(
-    documents: DataFrame, carry: Mapping[str, Column] | None, chunk_bytes: int, primes: Sequence[int]
+    documents: DataFrame, carry: Mapping[
+        str, Column
+    ] | None, chunk_bytes: int, primes: Sequence[int]
 ) -> DataFrame:
     prints = checkpoint(fingerprints(documents, carry, chunk_bytes, primes))
     groups = checkpoint(_choose(prints, ["fingerprint"]))
@@ -166,7 +167,7 @@ def _compose(hashed_chunks: DataFrame, primes: Sequence[int]) -> DataFrame:
         return hash_of(left.size + right.size, F.array(*residues), F.array(*shifts))
 
     def hash_of(*parts: Column) -> Column:
-        return F.struct(*parts).cast("struct<size: long, residues: array<long>, shifts: array<long>>")
+        return F.struct(*parts).cast(f"struct<{_HASH}>")
 
     empty = hash_of(F.lit(0), F.lit([0] * len(primes)), F.lit([1] * len(primes)))
     in_order = F.sort_array(F.collect_set(F.struct("position", "size", "residues", "shifts")))

@@ -19,7 +19,8 @@ def with_group_totals(
 
     Groups are reduced inside each task before the shuffle. Their totals come back through a join
     salted by ``member``, a column that varies within a group, and are copied only for the salts in
-    use. Adaptive execution splits what is still too large. ``by`` must hold no nulls.
+    use. Adaptive execution splits what is still too large. ``by`` must hold no nulls. ``rows`` is
+    read twice, so checkpoint it if it is costly.
     """
     salted = rows.withColumn(_SALT, F.pmod(F.hash(member), F.lit(_SALTS)))
     named = [total.alias(name) for name, total in totals.items()]
@@ -45,8 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = checkpoint(links.filter(node != other).select(*downward).distinct())
         both_ways = links.union(links.select(other, node))
-        neighbours = both_ways.groupBy(node).agg(F.min(other).alias("least"), F.count("*").alias("n"))
-        if not neighbours.filter((least < node) & (F.col("n") > 1)).count():
+        # In a finished star, a node with a lesser neighbour has no other.
+        is_unfinished = ((F.min(other) < node) & (F.count("*") > 1)).alias("is_unfinished")
+        if not both_ways.groupBy(node).agg(is_unfinished).filter("is_unfinished").count():
             return links
         large_star = (
             with_group_totals(both_ways, ["node"], "other", least=F.min(other))

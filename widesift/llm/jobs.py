@@ -77,7 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long")
 
     def spell(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return pii.find_pii(read_documents(spark, data_dir), model).select(
         "doc_id",
@@ -99,9 +100,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, DOCUMENTS)
     pieces = packing.cut_examples(spread(documents), prompt_chars=first_line_length())
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(checked, packing.pools_needed(documents)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
-    )
+    placed = packing.place_pieces(checked, packing.pools_needed(documents))
+    piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    return placed.select(*piece, "sequence_id", "offset", "loss_tokens")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

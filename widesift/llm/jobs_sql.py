@@ -12,7 +12,8 @@ scores AS (
     FROM vectors AS q JOIN vectors AS c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score::BIGINT AS score
 FROM scores
 QUALIFY rank <= 5

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from widesift.functions.columns import unused_name
 from widesift.llm.sentence_pieces import MODEL_FILE, SPACE_MARK, text_pieces
 from widesift.llm.texts import PerWorker, id_and_text, read_tokenizer, slices, text_function
-from widesift.llm.words import Memo, Words, as_numpy, cuts_outside, owners, split_between, utf8_bytes
+from widesift.llm.words import (
+    Memo,
+    Words,
+    as_numpy,
+    cuts_outside,
+    owners,
+    split_between,
+    utf8_bytes,
+)
 from widesift.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -168,8 +176,8 @@ class Lattice:
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Return a row per word with its log likelihood in each language."""
-        forward = self._sweep(self._first, self._starts, self._ends, log_probabilities, self._pieces)
-        return forward[self._last]
+        sums = self._sweep(self._first, self._starts, self._ends, log_probabilities, self._pieces)
+        return sums[self._last]
 
     def expected_counts(
         self, log_probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray
@@ -191,7 +199,7 @@ class Lattice:
         weights: np.ndarray,
         rows: np.ndarray,
     ) -> np.ndarray:
-        """Log-sum all paths from the origins, taking the edges that leave each depth in one step."""
+        """Log-sum all paths from the origins, with one step for the edges of each depth."""
         sums = np.full((self._states, *weights.shape[1:]), -np.inf)
         sums[origins] = 0
         depths = np.abs(sources - origins[self._words])
@@ -249,7 +257,8 @@ def _count_words(
 ) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         words, has_letter = vocabulary.get().split(rows["text"])
-        uses = pa.table({"language": rows["language"].take(owners(words.bounds)), "code": words.codes})
+        languages = rows["language"].take(owners(words.bounds))
+        uses = pa.table({"language": languages, "code": words.codes})
         lettered = uses.filter(has_letter[words.codes])
         counted = lettered.group_by(["language", "code"], False).aggregate([([], "count_all")])
         columns = [counted["language"], words.distinct.take(counted["code"]), counted["count_all"]]

@@ -124,7 +124,7 @@ class Scale:
     def retrieve(self, window: np.ndarray) -> list[Template]:
         """List the templates that agree with a window on a whole band."""
         keys = self._band_keys(window)
-        firsts, lasts = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")
+        firsts, lasts = self._keys.searchsorted(keys), self._keys.searchsorted(keys, "right")
         ranges = zip(firsts[firsts < lasts].tolist(), lasts[firsts < lasts].tolist())
         holders = set().union(*(self._holders[first:last] for first, last in ranges))
         return [self._templates[holder] for holder in holders]

@@ -189,5 +189,6 @@ def _pieces(ids: bytes, prompt_tokens: int, limits: Limits) -> Iterator[tuple]:
     while start < total:
         lossless = max(min(prompt_tokens, total - 1) - start, 0)
         length = min(total - start, limits.tokens, lossless + limits.loss_tokens)
-        yield start, length, max(length - lossless, 0), ids[start * width : (start + length) * width]
-        start += length
+        end = start + length
+        yield start, length, max(length - lossless, 0), ids[start * width : end * width]
+        start = end

@@ -69,7 +69,7 @@ def fit_pii_model(documents: DataFrame, training: Training = DEFAULT_TRAINING) -
 
 
 def find_pii(documents: DataFrame, model: Weights) -> DataFrame:
-    """Give every row its ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``by_pattern``.
+    """Give every row its ``doc_id`` and ``spans``: ``kind``, ``start``, ``end``, ``by_pattern``.
 
     Offsets count code points, end exclusive. Spans are ordered by start, then as in
     ``pii_patterns.KINDS``. Those of the model overlap no other. A null or empty text has no spans,
@@ -120,7 +120,9 @@ def label_texts(model: Weights, texts: pa.Array) -> Iterator[tuple[str, list[tup
         yield from zip(some, (sorted(own, key=lambda span: span[1]) for own in spans))
 
 
-def _paint(tokens: Tokens, spans: Sequence[Sequence[tuple]], label: str | None = None) -> np.ndarray:
+def _paint(
+    tokens: Tokens, spans: Sequence[Sequence[tuple]], label: str | None = None
+) -> np.ndarray:
     """Label the tokens of each span with ``label``, or else with the span's kind."""
     return tokens.paint(
         [(LABELS.index(label or kind), start, end) for kind, start, end in own] for own in spans

@@ -52,8 +52,14 @@ _LOOK_ALIKES = (
     (["{heading}", "\n{heading}\n", "{banner}"], ["{word}", "{word}", "{heading}", "{banner}"]),
     (["{code}", '{word} = "{code}"', "{word}: {code}", "{word}={code}"], ["{code}", '"{code}"']),
     (["{number}", "{word}: {number}", "({number})"], ["{number}"]),
-    (["{cue} {word}", "{cue}, {word}", "{cue} {copula} {word}", "{cue} {word} {thing}"], ["{thing}"]),
-    (["{noun}. {thing}", "{noun} {word}. {thing}", "{word}: {thing}", "{copula} {thing}"], ["{cue}"]),
+    (
+        ["{cue} {word}", "{cue}, {word}", "{cue} {copula} {word}", "{cue} {word} {thing}"],
+        ["{thing}"],
+    ),
+    (
+        ["{noun}. {thing}", "{noun} {word}. {thing}", "{word}: {thing}", "{copula} {thing}"],
+        ["{cue}"],
+    ),
 )
 _KINDS = {
     **dict.fromkeys(["first", "last", "full", "shouted"], "name"),

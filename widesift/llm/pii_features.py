@@ -85,8 +85,8 @@ class Tokens:
         for run in np.split(chosen, np.flatnonzero(steps) + 1):
             if not self._is_sign[run].all():
                 row = self._rows[run[0]]
-                start, end = np.array([self._starts[run[0]], self._ends[run[-1]]]) - self._offsets[row]
-                yield row, values[run[0]], int(start), int(end)
+                start, end, offset = self._starts[run[0]], self._ends[run[-1]], self._offsets[row]
+                yield row, values[run[0]], int(start - offset), int(end - offset)
 
     def graph(self, matches: Sequence[Sequence[Span]]) -> tuple[Graph, np.ndarray]:
         """Build features and skip edges, given what the patterns found in each text.
@@ -175,14 +175,19 @@ class Tokens:
 def _character_classes(highest: int) -> np.ndarray:
     characters = np.arange(highest + 1, dtype=np.uint32).view("U1")
     in_word = np.char.isalnum(characters) | (characters == "_")
-    return np.select([np.char.isspace(characters), in_word], [_SPACE, _WORD], _SIGN).astype(np.uint8)
+    classes = np.select([np.char.isspace(characters), in_word], [_SPACE, _WORD], _SIGN)
+    return classes.astype(np.uint8)
 
 
 def _cases(words: pa.Array) -> np.ndarray:
-    tests = (pc.utf8_is_alpha, pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit)
-    letters, lower, title, upper, digits = (as_numpy(test(words)) for test in tests)
-    kinds = {_DIGITS: digits, _MIXED: ~letters, _LOWER: lower, _TITLE: title, _UPPER: upper}
-    return np.select(list(kinds.values()), list(kinds), _LETTERS).astype(np.uint8)
+    kinds = {
+        _DIGITS: pc.utf8_is_digit(words),
+        _MIXED: pc.invert(pc.utf8_is_alpha(words)),
+        _LOWER: pc.utf8_is_lower(words),
+        _TITLE: pc.utf8_is_title(words),
+        _UPPER: pc.utf8_is_upper(words),
+    }
+    return np.select(list(map(as_numpy, kinds.values())), list(kinds), _LETTERS).astype(np.uint8)
 
 
 def _class_among(words: pa.Array, classes: Iterable[str]) -> np.ndarray:

@@ -54,6 +54,7 @@ def measure_texts(texts: pa.Array) -> np.ndarray:
     _, uses, use_bounds = count_runs(words.codes, words.bounds)
     doubled = np.append(words.codes[1:] == words.codes[:-1], False)[: len(words.codes)]
     doubled[words.bounds[1:][n_words > 0] - 1] = False
+    capitals = as_numpy(pc.utf8_is_upper(words.distinct))
     letterless = _count(words, string.punctuation + string.digits) == lengths
 
     def root_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ def measure_texts(texts: pa.Array) -> np.ndarray:
         "log_word_length": np.log1p(n_chars / np.maximum(n_words, 1)),
         "log_line_words": np.log1p(n_words / np.maximum(n_lines, 1)),
         "short_words": root_share(words.totals((lengths <= 3) & ~letterless), n_words),
-        "capital_words": root_share(words.totals(as_numpy(pc.utf8_is_upper(words.distinct))), n_words),
+        "capital_words": root_share(words.totals(capitals), n_words),
         "letterless_words": root_share(words.totals(letterless), n_words),
         "sentence_ends": root_share(words.totals(_ends_sentence(words)), n_words),
         "symbols": root_share(words.totals(_count(words, _SYMBOLS)), n_chars),

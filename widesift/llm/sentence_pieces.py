@@ -27,7 +27,7 @@ SPACE_MARK = "▁"
 
 _REMEMBERED_PAIRS = 300_000
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_PROBE = " Unbelievably,  tokenisers   disagree:\tÜbergrößen\n12345 \U0001f9ff antidisestablishment "
+_PROBE = " Unbelievably,  tokenisers   disagree:\tÜbergrößen\n12345 \U0001f9ff counterrevolution "
 
 
 def encode_texts(

@@ -57,7 +57,8 @@ class Beliefs:
             from_right[:, :-1] = _normalise(self._chain @ (evidence * from_right))[:, 1:]
             from_left[:, firsts], from_right[:, self._lasts] = opening, closing
             near = np.log(from_left.take(linked, axis=1) * from_right.take(linked, axis=1))
-            self._offers = _softmax((linked_scores + near + gathered).take(ends, axis=1) - from_afar)
+            believed = (linked_scores + near + gathered).take(ends, axis=1)
+            self._offers = _softmax(believed - from_afar)
             from_afar = np.roll(np.log(self._skip @ self._offers), len(ends) // 2, axis=1)
             gathered = np.array([np.bincount(ends, row) for row in from_afar], scores.dtype)
             evidence[:, linked] = _softmax(linked_scores + gathered)
@@ -89,7 +90,7 @@ def fit(
     rate: float = 0.8,
     penalty: float = 0.01,
 ) -> np.ndarray:
-    """Fit flat ``Weights`` to labelled graphs by AdaGrad, one step per graph, with an L2 penalty."""
+    """Fit flat ``Weights`` to labelled graphs by AdaGrad, a step per graph, with an L2 penalty."""
     flat = np.zeros((n_features + 2 * n_labels) * n_labels, np.float32)
     squares = np.ones(len(flat))
     for graph, labels in list(batches) * epochs:

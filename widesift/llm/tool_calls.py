@@ -31,11 +31,11 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """Return an entry per text, call and result: ``conv_id``, ``place``, ``kind``, ``faults``, ``json``.
+    """Return an entry per text, call and result, with its ``kind``, ``faults`` and ``json``.
 
-    Sorting by ``place`` gives a topological order. Messages follow their turns, null first and ties
-    by a hash of their content. A message's calls come in waves, each needing only earlier ones, and
-    every wave is followed by its results, wherever in the log they were recorded.
+    Sorting by ``conv_id`` and ``place`` gives a topological order. Messages follow their turns,
+    null first and ties by a hash of their content. A message's calls come in waves, each needing
+    only earlier ones, and every wave is followed by its results, wherever they were logged.
 
     Nothing is dropped; what is wrong is named in ``faults``:
 
@@ -45,8 +45,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     * results: ``no_call`` (left at its own turn), ``repeated_result`` and ``before_call``.
 
     A null id links to nothing. A null text is empty, null arguments are ``{}``, a null role is
-    ``unknown``, and rows with a null ``conv_id`` form one conversation. Repeated rows stay. Of tools
-    with one name the greatest schema counts, and a tool without a readable schema accepts anything.
+    ``unknown``, and rows with a null ``conv_id`` form one conversation. Repeated rows stay. Of
+    tools with one name the greatest schema counts; one without a readable schema accepts anything.
     """
     content = F.xxhash64("role", "text", "tool_calls", "tool_call_id").alias("content")
     placed = messages.select(
@@ -73,7 +73,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def serialise_conversations(entries: DataFrame, part_entries: int = 1000) -> DataFrame:
-    """Join entries into JSON arrays: ``conv_id``, ``part``, counts, distinct ``faults`` and ``json``.
+    """Join entries into JSON arrays: ``conv_id``, ``part``, counts, ``faults`` and ``json``.
 
     A conversation of more than ``part_entries`` entries goes on in further parts, numbered from 0,
     so that no row or task holds all of a huge one. Only those conversations need to be ranked.
@@ -82,9 +82,8 @@ def serialise_conversations(entries: DataFrame, part_entries: int = 1000) -> Dat
     long_ones = KeyFilter(sizes.filter(F.col("count") > part_entries), F.col("conv_id"))
     maybe_long, short = long_ones.split(entries, F.col("conv_id"))
     ranked = running_totals(maybe_long, ["conv_id"], ["place"], {"entries": F.lit(1)})
-    parts = short.withColumn("part", F.lit(0)).unionByName(
-        ranked.select(*entries.columns, F.floor(F.col("entries_before") / part_entries).alias("part"))
-    )
+    part = F.floor(F.col("entries_before") / part_entries).alias("part")
+    parts = short.withColumn("part", F.lit(0)).unionByName(ranked.select(*entries.columns, part))
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return parts.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_entries"),
@@ -97,14 +96,16 @@ def serialise_conversations(entries: DataFrame, part_entries: int = 1000) -> Dat
 def _checked_calls(placed: DataFrame, tools: DataFrame) -> DataFrame:
     """Give each call a row with its place, canonical arguments and the faults that need no join."""
     calling = placed.filter(F.size("calls") > 0).withColumn("waves", _waves(F.col("calls")))
-    calls = calling.select(
-        "conv_id", "message", "role", F.posexplode(F.arrays_zip("calls", "waves")).alias("index", "each")
-    ).select("*", "each.calls.*", F.col("each.waves").alias("wave"))
+    each = F.posexplode(F.arrays_zip("calls", "waves")).alias("index", "each")
+    exploded = calling.select("conv_id", "message", "role", each)
+    calls = exploded.select("*", "each.calls.*", F.col("each.waves").alias("wave"))
     read = calls.join(_catalogue(tools), "name", "left").withColumn(
         "parsed", _parse(F.coalesce("arguments", F.lit("{}")))
     )
     parsed, wave = F.col("parsed"), F.col("wave")
-    own = _faults(unknown_tool=F.col("known").isNull(), invalid_json=parsed.isNull(), cycle=wave.isNull())
+    own = _faults(
+        unknown_tool=F.col("known").isNull(), invalid_json=parsed.isNull(), cycle=wave.isNull()
+    )
     against_schema = F.when(parsed.isNotNull(), violations(parsed, F.col("schema")))
     return read.select(
         "conv_id",
@@ -148,8 +149,9 @@ def _catalogue(tools: DataFrame) -> DataFrame:
     """Return one parsed ``schema`` per tool, marked for broadcast only if they are small."""
     distinct = checkpoint(tools.groupBy("name").agg(F.max("parameters").alias("parameters")))
     size = distinct.agg(F.sum(F.octet_length(F.concat_ws(" ", "name", "parameters")))).first()[0]
-    parsed = distinct.select("name", F.lit(True).alias("known"), _parse(F.col("parameters")).alias("schema"))
-    return F.broadcast(parsed) if (size or 0) <= MAX_BROADCAST_BYTES else parsed.hint("shuffle_hash")
+    schema = _parse(F.col("parameters")).alias("schema")
+    parsed = distinct.select("name", F.lit(True).alias("known"), schema)
+    return parsed.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "shuffle_hash")
 
 
 def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -212,7 +214,9 @@ def _result_entries(results: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _entries(rows: DataFrame, kind: str, place: Column, faults: Column, **fields: Column) -> DataFrame:
+def _entries(
+    rows: DataFrame, kind: str, place: Column, faults: Column, **fields: Column
+) -> DataFrame:
     record = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
     return rows.select(
         "conv_id",

@@ -82,7 +82,9 @@ def top_inner_products(
     named = _best(scan(queries, partial(_leading, depth)), depth * tiling.lists)
     leaders = _best(resolve(named.select("query_id", "vec_id").distinct()), k)
     last = F.max_by(F.struct("score", "vec_id"), "rank")
-    cutoffs = leaders.groupBy("query_id").agg(last.score.alias("cutoff"), last.vec_id.alias("last_id"))
+    cutoffs = leaders.groupBy("query_id").agg(
+        last.score.alias("cutoff"), last.vec_id.alias("last_id")
+    )
 
     entries = scan(queries.join(cutoffs, "query_id"), partial(_reaching, tiling.lists))
     missing = tiling.lists - F.count("*")
