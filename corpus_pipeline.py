@@ -4,9 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from widesift.llm import exact_dedup, jobs, language_id, near_dedup, packing, pii
+from widesift.session import get_session
 from widesift.sources.tables import read_table, spread, write_table
 from widesift.sources.workspace import output_folder
 
@@ -48,11 +51,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
-    Each stage's result is written as Parquet under its name in ``output``, by default a fresh folder
-    in ``spark.checkpoint.dir``, and read again. A lost executor so costs part of one stage at most.
+    Each stage's result is written as Parquet under its name in ``output`` and read again, so a lost
+    executor costs part of one stage at most. By default, ``output`` is a fresh folder in
+    ``spark.checkpoint.dir``.
     """
     folder = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir, jobs.DOCUMENTS)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write each stage to")
+    args = parser.parse_args()
+    pieces = run(get_session("corpus pipeline"), args.input, args.output)
+    pieces.selectExpr("count_if(offset = 0) AS n_sequences", "sum(length) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
