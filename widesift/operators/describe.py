@@ -120,7 +120,12 @@ def histogram(cells: DataFrame, bins: int = 30) -> DataFrame:
 
     The last bin includes the maximum, and a constant column spans its value plus and minus 0.5.
     """
-    counted = checkpoint(tally(cells, ["column_name"])).filter(F.col("value").isNotNull())
+    return bin_tally(checkpoint(tally(cells, ["column_name"])), bins)
+
+
+def bin_tally(tallied: DataFrame, bins: int = 30) -> DataFrame:
+    """Make the ``histogram`` from a ``tally`` by column, which is read more than once."""
+    counted = tallied.filter(F.col("value").isNotNull())
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     spans = counted.groupBy("column_name").agg(
         (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")

@@ -159,9 +159,14 @@ def value_distribution(table: DataFrame, name: str) -> DataFrame:
 
 def frequent_values(table: DataFrame, names: Sequence[str], limit: int = 10) -> DataFrame:
     """List each column's commonest present values; ties go to the smaller text."""
-    present = value_counts(table, names).filter("is_present")
+    return commonest_counted(value_counts(table, names), table.count(), limit)
+
+
+def commonest_counted(counts: DataFrame, n_rows: int, limit: int = 10) -> DataFrame:
+    """As ``frequent_values``, from the ``value_counts`` of a table of ``n_rows``."""
+    present = counts.filter("is_present")
     top = _commonest(present.selectExpr("column_name", _RAW_VALUE, "n AS n_rows"), limit)
-    return top.withColumn("pct", percent(F.col("n_rows"), F.lit(table.count())))
+    return top.withColumn("pct", percent(F.col("n_rows"), F.lit(n_rows)))
 
 
 def parse_failures(table: DataFrame, names: Sequence[str], limit: int = 10) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import DEFAULT_ROLES, NATIVE_NUMERIC, NESTED, Roles, columns_of_type
+from widesift.functions.numbers import finite
 from widesift.operators import correlation
-from widesift.operators.cells import number_cells
-from widesift.operators.describe import STATISTICS, describe_columns, histogram
-from widesift.operators.profile import frequent_values, profile_columns, summarise_target
+from widesift.operators.cells import value_counts
+from widesift.operators.describe import STATISTICS, bin_tally, describe
+from widesift.operators.profile import NUMERIC_PERCENT, commonest_counted, profile_columns
 from widesift.session import run_together
 from widesift.sources.tables import (
     JOB_ERRORS,
@@ -71,7 +72,7 @@ def _report(
         spark,
         [
             partial(checkpoint, profile_columns(table, profiled)),
-            partial(_target_sections, comparable, roles.target),
+            partial(_target_sections, comparable, roles.target, n_rows),
             partial(_correlation_sections, comparable),
         ],
     )
@@ -105,20 +106,26 @@ def _column_sections(profile: DataFrame, shown: list[str], ids: list[str]) -> li
     ]
 
 
-def _target_sections(table: DataFrame, target: str) -> list[DataFrame]:
+def _target_sections(table: DataFrame, target: str, n_rows: int) -> list[DataFrame]:
+    """Work all figures of the target out from one count of its values."""
     if target not in table.columns:
         return []
-    summary = summarise_target(table, target).first()
-    missing = [("target", target, "n_missing", summary.n_missing)]
+    counts = checkpoint(value_counts(table, [target]))
+    n_missing, n_parsed = counts.selectExpr(
+        "coalesce(sum(n) FILTER (WHERE NOT is_present), 0)",
+        "coalesce(sum(n) FILTER (WHERE parsed IS NOT NULL), 0)",
+    ).first()
+    missing = [("target", target, "n_missing", n_missing)]
     sections = [
         small_table(table.sparkSession, missing, _REPORT_SCHEMA),
-        _section("target_value", frequent_values(table, [target]), "raw_value", ["n_rows", "pct"]),
+        _section("target_value", commonest_counted(counts, n_rows), "raw_value", ["n_rows", "pct"]),
     ]
-    if summary.is_numeric:
-        bins = histogram(number_cells(table, [target]))
+    if 100 * n_parsed > NUMERIC_PERCENT * n_rows:
+        by_number = counts.groupBy("column_name", finite(F.col("parsed")).alias("value"))
+        tallied = by_number.agg(F.sum("n").alias("weight"))
         sections += [
-            _section("target_stats", describe_columns(table, [target]), "column_name", STATISTICS),
-            _section("target_histogram", bins, "bin_number", ["n_rows"]),
+            _section("target_stats", describe(tallied, ["column_name"]), "column_name", STATISTICS),
+            _section("target_histogram", bin_tally(tallied), "bin_number", ["n_rows"]),
         ]
     return sections
 
