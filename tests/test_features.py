@@ -1,4 +1,4 @@
-"""Derived features: principal components against NumPy, and the edges of an impression's history."""
+"""Principal components against NumPy, and the edges of an impression's history."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -17,7 +17,9 @@ from widesift.sources.tables import TEST, read_table, small_table
 def test_components_are_those_of_the_training_correlations(spark, odd_dir, output):
     train, test = (
         np.stack(run_sql(statement, odd_dir)["features"].to_numpy())
-        for statement in (preparation_sql.PREPARED_TRAINING_ROWS, preparation_sql.PREPARED_TEST_ROWS)
+        for statement in (
+            preparation_sql.PREPARED_TRAINING_ROWS, preparation_sql.PREPARED_TEST_ROWS
+        )
     )
     varies = np.ptp(train, axis=0) > 0
     train, test = train[:, varies], test[:, varies]
@@ -32,7 +34,9 @@ def test_components_are_those_of_the_training_correlations(spark, odd_dir, outpu
     left_out = (test - train.mean(axis=0)) / train.std(axis=0, ddof=1) @ vectors[:, count:]
     residuals = np.sort(reduced.residual[reduced.source == "test"])
     np.testing.assert_allclose(residuals, np.sort(np.square(left_out).sum(axis=1)), atol=1e-7)
-    np.testing.assert_allclose([row["eigenvalue"] for row in stored(output, "components")], eigenvalues)
+    np.testing.assert_allclose(
+        [row["eigenvalue"] for row in stored(output, "components")], eigenvalues
+    )
 
     with pytest.raises(DataError, match="saved features: f13"):
         Reduction.load(spark, output).transform(read_table(spark, odd_dir, TEST).drop("f13"))
@@ -49,7 +53,9 @@ def test_history_holds_only_what_was_known_strictly_before(spark, output):
     nine, ten, eleven = (datetime(2024, 3, 2, hour) for hour in (9, 10, 11))
     times = [nine, ten, eleven, datetime(2024, 3, 3), None]
     shown = small_table(
-        spark, [(n, 7, 1, time) for n, time in enumerate(times)], "id1 long, id2 long, id3 long, id4 timestamp_ntz"
+        spark, [
+            (n, 7, 1, time) for n, time in enumerate(times)
+        ], "id1 long, id2 long, id3 long, id4 timestamp_ntz"
     )
     events = small_table(
         spark,
@@ -59,11 +65,18 @@ def test_history_holds_only_what_was_known_strictly_before(spark, output):
     fuel = (1, 7, date(2024, 3, 2), Decimal("0.10"), " FUEL")
     payments = small_table(
         spark,
-        [fuel, fuel, (1, 7, date(2024, 3, 2), Decimal("0.20"), "rail"), (2, 7, date(2024, 3, 1), None, None)],
+        [
+            fuel,
+            fuel,
+            (1, 7, date(2024, 3, 2), Decimal("0.20"), "rail"),
+            (2, 7, date(2024, 3, 1), None, None),
+        ],
         "id_trans long, id2 long, posted_on date, amount decimal(12,2), industry string",
     )
     offers = small_table(spark, [(1, "Fuel ")], "id3 long, industry string")
-    train = history.write_with_history(shown, shown.limit(0), events, payments, offers, output)["train"]
+    train = history.write_with_history(
+        shown, shown.limit(0), events, payments, offers, output
+    )["train"]
     assert rows_of(train.select("id1", *DEFAULT_ROLES.features(train))) == [
         (0, 0, 0, 0, 0, 1, 0.0, 0.0),
         (1, 1, 0, 1, 0, 1, 0.0, 0.0),

@@ -67,7 +67,9 @@ def test_a_split_table_rewrites_only_the_parts_that_a_batch_touches(spark, outpu
 
 def test_appended_parts_are_compacted_and_commits_are_never_listed(spark, output, monkeypatch):
     listed, names = [], Location.names
-    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.uri()) or names(folder))
+    monkeypatch.setattr(
+        Location, "names", lambda folder: listed.append(folder.uri()) or names(folder)
+    )
     monkeypatch.setattr(merged_table, "MAX_SEGMENTS", 2)
     for number, n_folders in enumerate([1, 2, 1, 2, 1]):
         table = MergedTable(spark, output, SCHEMA)
@@ -98,7 +100,9 @@ def test_batches_hold_each_row_once_and_in_order_whatever_the_range(spark, kind,
 
 def test_the_profile_takes_each_row_once_as_the_table_grows(spark, tmp_path, output, monkeypatch):
     rows, last_day = odd_tables.all_tables()[TRAIN], date(2024, 3, 11)
-    is_early = pc.and_(pc.less_equal(rows["id5"], last_day), pc.less(rows["id3"], 8)).fill_null(False)
+    is_early = pc.and_(
+        pc.less_equal(rows["id5"], last_day), pc.less(rows["id3"], 8)
+    ).fill_null(False)
     early, later = rows.filter(is_early), rows.filter(pc.invert(is_early))
     assert {last_day, date(2024, 3, 12), None} <= set(later["id5"].to_pylist())
     merged, merge = [], DailyProfile.merge
@@ -111,7 +115,9 @@ def test_the_profile_takes_each_row_once_as_the_table_grows(spark, tmp_path, out
 
     def run() -> int:
         before = sum(merged)
-        assert_matches_sql(incremental_profile_merge(spark, tmp_path, output), DAILY_PROFILE, tmp_path)
+        assert_matches_sql(
+            incremental_profile_merge(spark, tmp_path, output), DAILY_PROFILE, tmp_path
+        )
         return sum(merged) - before
 
     monkeypatch.setattr(DailyProfile, "merge", merge_and_stop_once)

@@ -7,8 +7,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from widesift.learning.examples import prepare_examples
 from widesift.operators.batches import consecutive_ranges
-from widesift.plans import dataset_audit, keys, preparation, profiling, screening, splitting, uploads
+from widesift.plans import (
+    dataset_audit,
+    keys,
+    preparation,
+    profiling,
+    screening,
+    splitting,
+    uploads,
+)
 from widesift.sources.tables import TRAIN, read_table, spread
 from widesift.sources.workspace import shared_folder
 
@@ -97,6 +106,14 @@ def test_a_split_shuffles_only_the_rows_that_repeat_a_key(spark, medium_dir):
     assert 0 < len(shuffled) == repeats
 
 
+def test_examples_are_read_once_and_shuffled_once(spark, odd_dir, plan_of):
+    examples = prepare_examples(
+        read_table(spark, odd_dir, TRAIN), split=True, keep=lambda rows: rows
+    )
+    plan = plan_of(examples.rows)
+    assert len(scanned_columns(plan)) == plan.count(") Exchange") == 1
+
+
 def test_a_batch_filter_reaches_the_scan(spark, small_dir, plan_of):
     table = read_table(spark, small_dir, TRAIN)
     for batch in map(table.filter, consecutive_ranges(table, "id5", 3).values()):

@@ -42,6 +42,7 @@ def test_a_sample_follows_from_the_rows_and_the_seed(train):
 @pytest.mark.usefixtures("many_slices")
 def test_hot_keys_get_the_same_tickets_and_only_their_rows_are_stored(train, monkeypatch):
     plain = bag(Lottery(train, ["id1", "y"]).issue(train))
+    assert bag(Lottery(train, ["id1", "y"]).deal(train, 3).drop(sampling.SEAT)) == plain
     stored_rows = []
 
     def checkpoint(rows):
@@ -52,7 +53,7 @@ def test_hot_keys_get_the_same_tickets_and_only_their_rows_are_stored(train, mon
     monkeypatch.setattr(sampling, "checkpoint", checkpoint)
     lottery = Lottery(train, ["id1", "y"])
     issued = lottery.issue(train)
-    assert bag(issued) == plain
+    assert bag(issued) == bag(lottery.deal(train, 3).drop(sampling.SEAT)) == plain
     assert bag(lottery.entries) == bag(issued.select("id1", "y", TICKET))
     assert {row.id1 for row in stored_rows} == {2**40}
 
@@ -120,7 +121,9 @@ def test_a_table_without_a_key_is_split_by_its_content(train):
     assert sizes["validation"] == math.ceil((sizes["train"] + sizes["validation"]) / 5)
 
 
-def test_a_grouped_split_keeps_keys_whole_and_ignores_copies(spark, odd_dir, train, output, tmp_path):
+def test_a_grouped_split_keeps_keys_whole_and_ignores_copies(
+    spark, odd_dir, train, output, tmp_path
+):
     split = splitting.grouped_split(spark, odd_dir, output)
     assert bag(split.drop("subset")) == bag(labelled_rows(train).select("id1", "label"))
     groups = split.groupBy("id1", "subset").agg(F.max("label").alias("label")).collect()

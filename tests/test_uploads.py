@@ -164,14 +164,17 @@ def test_stored_types_follow_the_parquet_schema_and_not_the_writer():
         pa.duration("us"): "int64",
         pa.dictionary(pa.int32(), pa.string()): "string",
         pa.map_(pa.string(), pa.large_list(pa.int16())): "map<string,array<int16>>",
-        pa.struct({"A": pa.float64(), "b": pa.list_(pa.int32(), 2)}): "struct<A:double,b:array<int32>>",
+        pa.struct({"A": pa.int8(), "b": pa.list_(pa.int8(), 2)}): "struct<A:int8,b:array<int8>>",
     }
     content = parquet_bytes({str(kind): pa.array([], kind) for kind in types})
     assert stored_types(pq.ParquetFile(pa.BufferReader(content))) == list(types.values())
 
 
 def test_layouts_count_every_readable_upload(spark, odd_dir, output):
-    layouts = {row.first_file_id: row for row in uploads.exact_file_layouts(spark, odd_dir, output).collect()}
+    layouts = {
+        row.first_file_id: row
+        for row in uploads.exact_file_layouts(spark, odd_dir, output).collect()
+    }
     counts = {first: (row.n_files, row.n_rows) for first, row in layouts.items()}
     assert counts == {1: (2, 6), 2: (1, 1), 3: (4, 10_000), 9: (1, 0), 10: (1, 3), 11: (1, 2)}
     assert layouts[11].stored_types == ["int64", "array<string>", "struct<kind:string>"]

@@ -47,8 +47,8 @@ NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType
 class Roles:
     """Naming rules that say which columns are ids, features and the target. Case matters.
 
-    A table need not have the ``key``. ``labels`` are the two numbers that the target takes, of which
-    the larger is the positive class.
+    A table need not have the ``key``. ``labels`` are the two numbers that the target takes, of
+    which the larger is the positive class.
     """
 
     target: str = "y"

@@ -95,7 +95,7 @@ def count_absent(table: DataFrame, names: Sequence[str]) -> Column:
 
 
 def binary_label(table: DataFrame, target: str, labels: Sequence[float] = (0, 1)) -> Column:
-    """Read the smaller of two labels as 0 and the larger as 1, however spelled; all else is null."""
+    """Read the smaller of two labels as 0 and the larger as 1, however spelled, or else null."""
     value = parsed(table, target)
     return F.when(value == float(min(labels)), 0).when(value == float(max(labels)), 1)
 

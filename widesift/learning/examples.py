@@ -1,7 +1,7 @@
 """The prepared, labelled rows that models are fitted on, with their split and folds."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorSlicer
@@ -13,8 +13,15 @@ from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES, Roles, column
 from widesift.learning.settings import DEFAULT_SETTINGS, Settings
 from widesift.operators.labels import class_sizes, label_of, require_both_classes
-from widesift.operators.preprocessing import Preprocessor
-from widesift.operators.sampling import TICKET, Draw, Lottery, stratified_fold, stratified_subset
+from widesift.operators.preprocessing import FeatureFacts, Preprocessor, measure_features
+from widesift.operators.sampling import (
+    SEAT,
+    TICKET,
+    Draw,
+    Lottery,
+    stratified_fold,
+    stratified_subset,
+)
 from widesift.session import run_together
 from widesift.sources.workspace import checkpoint
 
@@ -28,11 +35,15 @@ _WAVE = 8
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with any key, ``label`` and ``features``, and perhaps ``subset`` and ``fold``."""
+    """Rows with any key, ``label`` and ``features``, and perhaps ``subset`` and ``fold``.
+
+    ``facts`` are what was measured to fit the preprocessor, unless one was given.
+    """
 
     rows: DataFrame
     preprocessor: Preprocessor
     n_rows: int
+    facts: Sequence[FeatureFacts] = ()
 
     def split(self) -> tuple[DataFrame, DataFrame]:
         """Return the training rows and the validation rows."""
@@ -43,7 +54,7 @@ class Examples:
         return self.rows.filter(F.col("fold") != fold), self.rows.filter(F.col("fold") == fold)
 
     def sample(self, rows: DataFrame, size: int) -> DataFrame:
-        """Draw exactly ``size`` of some of these rows, or all, and store them for a fit of their own.
+        """Draw exactly ``size`` of some of these rows, or all, and store them for a fit.
 
         Larger samples contain the smaller ones.
         """
@@ -82,10 +93,10 @@ def prepare_examples(
     roles.require_trainable(table)
     keys, label = roles.keys(table), label_of(table, roles)
 
-    def fit_preprocessor() -> Preprocessor:
-        return preprocessor or Preprocessor.fit(table, roles.features(table))
+    def measure() -> list[FeatureFacts]:
+        return [] if preprocessor else measure_features(table, roles.features(table))
 
-    def draw_lots() -> tuple[DataFrame, int, dict[str, Column]]:
+    def draw_lots() -> tuple[Lottery, int, dict[str, Column]]:
         lottery = Lottery.for_labels(table, roles, settings.seed)
         entries = lottery.entries
         sizes = class_sizes(entries.select(label.alias("label")))
@@ -95,26 +106,30 @@ def prepare_examples(
             assigned["subset"] = stratified_subset(entries, label, settings.validation_share)
         if folds:
             assigned["fold"] = stratified_fold(entries, label, settings.n_folds)
-        return lottery.issue(table.filter(label.isNotNull())), sum(sizes.values()), assigned
+        return lottery, sum(sizes.values()), assigned
 
-    (ticketed, n_rows, assigned), fitted = run_together(
-        table.sparkSession, [draw_lots, fit_preprocessor]
-    )
+    (lottery, n_rows, assigned), facts = run_together(table.sparkSession, [draw_lots, measure])
+    fitted = preprocessor or Preprocessor.from_facts(facts)
     if not fitted.features:
         raise DataError("No feature holds a number, so there is nothing to learn from")
-    laid_out = lay_out(ticketed, n_rows, len(fitted.features))
-    prepared = fitted.transform(laid_out, keep=[*keys, roles.target, TICKET]).withColumns(assigned)
-    rows = prepared.select(*map(column, keys), *assigned, "features", TICKET)
-    return Examples(keep(as_vectors(rows)), fitted, n_rows)
+    partitions = _partitions(n_rows, len(fitted.features))
+    dealt = lottery.deal(table.filter(label.isNotNull()), partitions).sortWithinPartitions(TICKET)
+    prepared = fitted.transform(dealt, keep=[*keys, roles.target, TICKET, SEAT])
+    kept = [*map(column, keys), *assigned, "features", TICKET, SEAT]
+    rows = prepared.withColumns(assigned).select(*kept)
+    return Examples(keep(as_vectors(rows)), fitted, n_rows, facts)
 
 
 def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
-    """Deal ticketed rows into even partitions whose content and order follow from the tickets.
+    """Deal prepared rows out again, into partitions whose content and order follow from the rows.
 
     Tree ensembles draw their samples by partition and position, so this is what makes a fit depend
     on the rows alone, and not on how they were stored or on how many executors are up.
     """
+    return rows.repartition(_partitions(n_rows, n_features), SEAT).sortWithinPartitions(TICKET)
+
+
+def _partitions(n_rows: int, n_features: int) -> int:
     cells = n_rows * n_features
     waves = math.ceil(cells / (_WAVE * _MOST_CELLS))
-    partitions = min(_WAVE * waves, math.ceil(cells / _FEWEST_CELLS))
-    return rows.repartition(partitions, TICKET).sortWithinPartitions(TICKET)
+    return min(_WAVE * waves, math.ceil(cells / _FEWEST_CELLS))

@@ -25,13 +25,15 @@ from pyspark.ml.param.shared import (
 )
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.numbers import double_array
 from widesift.sources.tables import in_few_tasks
 
+_DENSE = 1
+
 
 class LogisticModel(
     Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
@@ -62,7 +64,7 @@ class LogisticModel(
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coefficients = double_array(self.coefficients.toArray())
-        features = vector_to_array(F.col(self.getFeaturesCol()))
+        features = _as_array(F.col(self.getFeaturesCol()))
         products = F.zip_with(features, coefficients, lambda x, c: x * c)
         margin = F.aggregate(products, F.lit(self.intercept), lambda a, b: a + b)
         output = self.getProbabilityCol()
@@ -87,7 +89,7 @@ class RidgeLogistic(
     def _fit(self, dataset: DataFrame) -> LogisticModel:
         features = F.col(self.getFeaturesCol())
         rows = in_few_tasks(dataset).select(
-            vector_to_array(features).alias("features"),
+            _as_array(features).alias("features"),
             F.col(self.getLabelCol()).cast("double").alias("label"),
             F.col(self.getWeightCol()).cast("double").alias("weight"),
         )
@@ -115,6 +117,12 @@ class RidgeLogistic(
         )
 
 
+def _as_array(vector: Column) -> Column:
+    """Take a dense vector's values as they are stored; converting boxes each one of them."""
+    stored = F.unwrap_udt(vector)
+    return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
+
+
 def _evaluate(
     rows: DataFrame, centre: np.ndarray, point: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

@@ -17,8 +17,8 @@ class Settings:
     """Split, fold and model sizes. Ties between ``candidates`` go to the earlier one.
 
     Both values of ``logistic_solver`` seek the same minimum. ``newton`` takes about ten passes, and
-    each task holds a matrix of features by features (32 MB at 2,048). ``lbfgs`` holds no such matrix,
-    but takes hundreds of passes and stops less close.
+    each task holds a matrix of features by features (32 MB at 2,048). ``lbfgs`` holds no such
+    matrix, but takes hundreds of passes and stops less close.
     """
 
     seed: int = SEED

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from widesift.operators.ordering import running_totals
 
 
-def totals_before(moments: DataFrame, changes: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+def totals_before(
+    moments: DataFrame, changes: DataFrame, by: Sequence[str], time: str
+) -> DataFrame:
     """Give each of the distinct ``moments`` the sums of its group's strictly earlier ``changes``.
 
     Every column of ``changes`` other than ``by`` and ``time`` is summed. Rows of either table with

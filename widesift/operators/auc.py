@@ -48,7 +48,7 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFram
 
 
 def threshold_curve(scored: DataFrame, score: str) -> DataFrame:
-    """Give each distinct score, as a ``threshold``, the counts and rates of predicting 1 from it up.
+    """Give each distinct score (``threshold``) the counts and rates of predicting 1 from it up.
 
     Tied rows enter together, and rows without a score are ignored. The running counts are taken
     within ranges of scores, so no task holds the whole curve.

@@ -98,8 +98,8 @@ class Reduction:
             return pa.StructArray.from_arrays([list(scores), residual], ["scores", "residual"])
 
         kept = [column(name) for name in keep]
-        projected = table.select(*kept, project(self.preprocessor.filled(table)).alias("_projected"))
-        return projected.select(*kept, "_projected.*")
+        projected = project(self.preprocessor.filled(table)).alias("_projected")
+        return table.select(*kept, projected).select(*kept, "_projected.*")
 
 
 def _cumulative_shares(eigenvalues: np.ndarray) -> np.ndarray:

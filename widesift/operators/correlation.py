@@ -49,7 +49,9 @@ def pairwise_correlation(table: DataFrame, names: Sequence[str]) -> DataFrame:
     }
     parts = {name: column(name) - F.expr(bits) for name, bits in low_bits.items()}
     parts["_low_bits"] = array_of(low_bits.values()).cast("array<double>")
-    numbers = table.withColumns(parts).select(parsed_array(table, names).alias("numbers"), "_low_bits")
+    numbers = table.withColumns(parts).select(
+        parsed_array(table, names).alias("numbers"), "_low_bits"
+    )
     summarise = partial(_sum_partition, list(longs.values()))
     sums = in_few_tasks(numbers).mapInArrow(summarise, _SUMS_SCHEMA)
     pair = ["position_a", "position_b"]

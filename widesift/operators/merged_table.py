@@ -39,7 +39,11 @@ class MergedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, split_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        split_by: Column | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -50,7 +54,7 @@ class MergedTable:
         self._written: set[str] = set()
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """Return the table as it stands, or some of its parts; it is empty before the first merge."""
+        """Return the table as it stands, or some of its parts; before any merge it is empty."""
         folders = self._folders()
         return self._read_parts(folders, folders if parts is None else map(_part_name, parts))
 
@@ -75,7 +79,7 @@ class MergedTable:
         self._write(batch_id, changes, combine, rewrite_from=1)
 
     def append(self, batch_id: str | int, rows: DataFrame, order: str) -> None:
-        """Add a batch's rows, sorted by ``order``; only parts with ``MAX_SEGMENTS`` are rewritten."""
+        """Add a batch's rows, sorted by ``order``; only parts of ``MAX_SEGMENTS`` are rewritten."""
         self._write(batch_id, rows, DataFrame.unionByName, MAX_SEGMENTS, [order])
 
     def upsert(self, batch_id: str | int, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -134,7 +138,7 @@ class MergedTable:
         return Location(self._spark, join(self._path, "commits", f"{number:010d}"))
 
     def _attempt(self, batch_id: str | int) -> Location:
-        """Locate the note of the commit number under which a batch was last about to be published."""
+        """Locate the note of the number under which a batch was last about to be committed."""
         if not re.fullmatch(r"\w[\w.=-]*", str(batch_id)):
             raise ValueError(f"The batch id {batch_id!r} cannot be part of a file name")
         return Location(self._spark, join(self._path, "batches", str(batch_id)))

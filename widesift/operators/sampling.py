@@ -26,6 +26,7 @@ from widesift.sources.workspace import checkpoint
 
 SEED = 42
 TICKET = "_ticket"
+SEAT = "_seat"
 
 # Keys with more rows than this are numbered by several tasks.
 HOT_KEY_ROWS = 10_000
@@ -58,7 +59,9 @@ class Lottery:
         self.entries = _entries(self._counts, seed).select(*self._shown, TICKET)
 
     @classmethod
-    def for_labels(cls, table: DataFrame, roles: Roles = DEFAULT_ROLES, seed: int = SEED) -> "Lottery":
+    def for_labels(
+        cls, table: DataFrame, roles: Roles = DEFAULT_ROLES, seed: int = SEED
+    ) -> "Lottery":
         """Identify rows by key and target, or by all their content if the table has no key."""
         shown = [*roles.keys(table), roles.target]
         return cls(table, shown if roles.keys(table) else table.columns, seed, shown)
@@ -75,6 +78,18 @@ class Lottery:
             )
         return numbered.withColumn(TICKET, _ticket(self._seed)).drop(_KEY, _REPEAT)
 
+    def deal(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """As ``issue``, and shuffle the rows into even partitions by a hash, added as ``SEAT``.
+
+        Unless a key is hot, that is the key's hash, and the same shuffle serves to number its rows.
+        """
+        if self._most > HOT_KEY_ROWS:
+            return self.issue(rows).withColumn(SEAT, F.col(TICKET)).repartition(partitions, SEAT)
+        dealt = rows.withColumn(_KEY, self._key_hash).repartition(partitions, _KEY)
+        numbered = _number(dealt, self._shown, self._counts, self._most)
+        ticketed = numbered.withColumn(TICKET, _ticket(self._seed))
+        return ticketed.withColumnRenamed(_KEY, SEAT).drop(_REPEAT)
+
 
 class Draw:
     """One random order of ticketed rows, or one within each class if a ``label`` is given.
@@ -204,10 +219,11 @@ def with_grouped_subset(
     keyed = table.withColumns({_KEY: F.struct(column(key)), "_class": label})
     ticketed = keyed.withColumn(TICKET, F.xxhash64(F.lit(seed), hash_columns(table, [key])))
     own_class, is_mixed = F.col("_class"), F.col("_is_mixed")
+    lowest, highest = F.min(own_class), F.max(own_class)
     groups = checkpoint(
         ticketed.filter(own_class.isNotNull())
         .groupBy(_KEY, TICKET)
-        .agg(F.max(own_class).alias("_class"), (F.min(own_class) < F.max(own_class)).alias("_is_mixed"))
+        .agg(highest.alias("_class"), (lowest < highest).alias("_is_mixed"))
     )
     mixed = groups.filter(is_mixed).select(_KEY, is_mixed)
     likely, pure = KeyFilter(mixed, F.col(_KEY)).split(ticketed, F.col(_KEY))

@@ -48,7 +48,9 @@ class DailyProfile:
 
     def _merge_delivery(self, delivery: Delivery, n_batches: int) -> None:
         if delivery.starts_anew:
-            self._table.merge(f"{delivery.number}-reset", delivery.rows, lambda old, _: old.limit(0))
+            self._table.merge(
+                f"{delivery.number}-reset", delivery.rows, lambda old, _: old.limit(0)
+            )
         for name, within in consecutive_ranges(delivery.rows, DELIVERED_ON, n_batches).items():
             self.merge(f"{delivery.number}-{name}", delivery.rows.filter(within))
 

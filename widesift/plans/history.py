@@ -36,7 +36,7 @@ def write_with_history(
     offers: DataFrame,
     output: str,
 ) -> dict[str, DataFrame]:
-    """Write ``train`` and ``test`` with the ``HISTORY`` columns added, and return them as read back.
+    """Write ``train`` and ``test`` with the ``HISTORY`` columns, and return them as read back.
 
     An event counts once it has been received, a click once it has also happened, and a payment from
     the day after it was posted, so nothing leaks from the future. Copies count once, and a null id,
@@ -54,7 +54,9 @@ def write_with_history(
     return write_tables(output, train=extend(train), test=extend(test))
 
 
-def add_history_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def add_history_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Give every training and test impression the history of its customer and of its offer."""
     tables = read_tables(spark, data_dir, DATA_TABLES).values()
     written = write_with_history(*tables, output_folder(spark, output, "history"))
@@ -99,10 +101,10 @@ def _history(
 
 
 def _first_known(events: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each event of a key a row for when it was first known, and one for when its click was."""
+    """Give each event of a key a row for when it was first known, and one for its click."""
+    click_known = "IF(clicked_at IS NULL, NULL, greatest(received_at, clicked_at))"
     firsts = events.groupBy(key, "id_event").agg(
-        F.expr("min(received_at) AS shown"),
-        F.expr("min(greatest(received_at, clicked_at)) FILTER (WHERE clicked_at IS NOT NULL) clicked"),
+        F.expr("min(received_at) AS shown"), F.expr(f"min({click_known}) AS clicked")
     )
     return firsts.selectExpr(
         key, f"stack(2, shown, 1, 0, clicked, 0, 1) AS (known_at, {name}_shown, {name}_clicked)"

@@ -182,7 +182,9 @@ def median_leakage(
     share, seed = settings.validation_share, settings.seed
     sides = write_split(table, join(output, "split"), validation_share=share, seed=seed)
     strict = Preprocessor.fit(sides.filter("subset = 'train'"), DEFAULT_ROLES.features(table))
-    medians = [(f, median, strict.medians.get(f)) for f, median in whole.preprocessor.medians.items()]
+    medians = [
+        (f, median, strict.medians.get(f)) for f, median in whole.preprocessor.medians.items()
+    ]
     schema = "feature string, median_whole double, median_training double"
     write_table(small_table(spark, medians, schema), output, "medians")
     n_dropped = len(medians) - len(strict.features)

@@ -148,7 +148,9 @@ def reduce_dimensions(spark: SparkSession, data_dir: str, output: str | None = N
         target = [TARGET] if TARGET in table.columns else []
         return saved.transform(spread(table), keep=[*DEFAULT_ROLES.ids(table), *target])
 
-    written = write_tables(output, train=reduce(train), test=reduce(read_table(spark, data_dir, TEST)))
+    written = write_tables(
+        output, train=reduce(train), test=reduce(read_table(spark, data_dir, TEST))
+    )
     n_components = f"{saved.loadings.shape[1]} AS n_components"
     return union_all(
         rows.selectExpr(f"'{source}' AS source", KEY, n_components, "scores", "residual")

@@ -126,7 +126,9 @@ def open_catalogue(spark: SparkSession, output: str) -> MergedTable:
 
     A batch lands in few folders, so splitting by folder leaves most of the catalogue untouched.
     """
-    return MergedTable(spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA, hashed_part("folder"))
+    return MergedTable(
+        spark, join(output, "file_catalogue"), CATALOGUE_SCHEMA, hashed_part("folder")
+    )
 
 
 def merge_uploads(catalogue: MergedTable, batch_id: str, uploads: DataFrame) -> None:
@@ -144,8 +146,8 @@ def audit_catalog_upsert(
 ) -> DataFrame:
     """Merge the uploads that are new since the last run into the stored catalogue, and return it.
 
-    ``audited`` lists the ids of the merged uploads, batch by batch. A batch is listed only after its
-    merge, so a stop in between merely has it merged again, which changes nothing.
+    ``audited`` lists the ids of the merged uploads, batch by batch. A batch is listed only after
+    its merge, so a stop in between merely has it merged again, which changes nothing.
     """
     output = output_folder(spark, output, "catalogue")
     catalogue, audited = open_catalogue(spark, output), join(output, "audited")

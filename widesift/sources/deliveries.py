@@ -14,7 +14,7 @@ _FILE = ["path", "length", "modificationTime"]
 
 
 class Delivery(NamedTuple):
-    """The rows of the files that one look at a table found new, or all rows if it ``starts_anew``."""
+    """The rows of the files that one look at a table found new; all rows if it ``starts_anew``."""
 
     number: int
     rows: DataFrame
@@ -56,7 +56,9 @@ class DeliveryLog:
         reader = self._spark.read.schema(self._spark.read.parquet(table).schema)
         if Location(self._spark, table).is_folder():
             reader = reader.option("basePath", table)
-        yield Delivery(number, reader.parquet(*paths), **self._record("begun", number).read_record())
+        yield Delivery(
+            number, reader.parquet(*paths), **self._record("begun", number).read_record()
+        )
         self._record("finished", number).publish_record({})
 
     def _listing(self, number: int) -> DataFrame:
