@@ -10,7 +10,7 @@ many partial scores. Each part ranks the candidates on its own (Cao and Wang, 20
 3. The few scores that are still incomplete are computed from the vectors.
 
 Queries and candidates meet in tiles of bounded size, and a cutoff travels with its query to every
-tile. So both sets may be of any size, and neither passes through the driver.
+tile. So both sets may be of any size, and neither is ever collected.
 """
 
 import math
@@ -124,14 +124,13 @@ def _scanner(
     queries: DataFrame, candidates: DataFrame, tiling: Tiling
 ) -> Callable[[DataFrame, Choice], DataFrame]:
     """Make the step that scores all tiles and returns the entries that a ``Choice`` picks."""
-    n_queries, query_width, query_peak = _measure(queries)
-    n_candidates, width, peak = _measure(candidates)
-    width = min(width, query_width)
-    largest = width * peak * query_peak
+    n_queries, query_width, query_norm = _measure(queries)
+    n_candidates, width, norm = _measure(candidates)
+    width, largest = min(width, query_width), norm * query_norm
     if largest >= 2**62:
         raise DataError("The vectors' components are too large for 64-bit inner products")
-    # Doubles multiply far faster than integers, and are exact below 2**53.
-    number_type = np.float64 if largest < 2**53 else np.int64
+    # Doubles multiply far faster than integers, and are exact up to 2**53.
+    number_type = np.float64 if largest < 2**52 else np.int64
     part_width = max(math.ceil(width / tiling.lists), 1)
     blocks = {
         "query_id": max(math.ceil(n_queries / tiling.queries), 1),
@@ -159,11 +158,13 @@ def _scanner(
     return scan
 
 
-def _measure(vectors: DataFrame) -> tuple[int, int, int]:
-    """Return the number of vectors, the greatest length and the greatest magnitude."""
-    extremes = [F.min(F.array_min("vector")), F.max(F.array_max("vector"))]
-    count, width, low, high = vectors.agg(F.count("*"), F.max(F.size("vector")), *extremes).first()
-    return count, width or 0, max(abs(low or 0), abs(high or 0))
+def _measure(vectors: DataFrame) -> tuple[int, int, float]:
+    """Return the number of vectors, their greatest number of components and their greatest norm."""
+    squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda a, x: a + x * x)
+    count, width, square = vectors.agg(
+        F.count("*"), F.max(F.size("vector")), F.max(squares)
+    ).first()
+    return count, width or 0, math.sqrt(square or 0)
 
 
 def _matrix(width: int, number_type: type, rows: pa.Table) -> np.ndarray:
