@@ -81,13 +81,19 @@ def test_key_and_target_are_never_features(spark):
 
 @pytest.mark.parametrize(
     ("schema", "complaint"),
-    [("id1 int, f1 int", "target"), ("id1 int, y int", "no feature"), ("y int, f1 int", "key")],
+    [("id1 int, f1 int", "target"), ("id1 int, y int", "no feature")],
 )
 def test_an_untrainable_table_is_refused_clearly(spark, schema, complaint):
     with pytest.raises(DataError, match=complaint):
         DEFAULT_ROLES.require_trainable(small_table(spark, [], schema))
 
 
+def test_training_needs_no_key_but_two_different_labels(spark):
+    DEFAULT_ROLES.require_trainable(small_table(spark, [], "y int, f1 int"))
+    with pytest.raises(DataError, match="Two different labels"):
+        Roles(labels=(1, 1.0))
+
+
 def test_numeric_text_is_not_natively_numeric(spark, odd_dir):
     expected = ["id1", "id2", "id3", "f1", "f2", "f3", "f4", "f61", "f315", "f318", "f319"]
     assert select_numeric(spark, odd_dir).columns == expected

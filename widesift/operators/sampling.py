@@ -148,6 +148,16 @@ class Draw:
         return {(row.stratum, row.rank): row.draw for row in found.collect()}
 
 
+def lowest_draws(rows: DataFrame, draw: Column, size: int, n_rows: int) -> DataFrame:
+    """Keep, in order, the ``size`` of ``n_rows`` rows whose ``draw``, a 64-bit hash, is lowest.
+
+    A plain top-n would gather that many rows from every partition. Draws are uniform, so all but a
+    few more than are needed can be ruled out first; the margin is over ten standard deviations.
+    """
+    share = min((size + 11 * math.sqrt(size) + 100) / max(n_rows, 1), 1)
+    return rows.filter(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(size)
+
+
 def exact_samples(
     table: DataFrame, keys: Sequence[str], sizes: Sequence[int], seed: int = SEED
 ) -> dict[int, DataFrame]:
@@ -158,7 +168,7 @@ def exact_samples(
     """
     key_hash, draw = hash_columns(table, keys), _draw("sample").alias("draw")
     entries = _entries(_count_keys(table, key_hash, []), seed).select(_KEY, _COUNT, draw)
-    lowest = entries.orderBy("draw").limit(max(sizes)).toArrow()
+    lowest = lowest_draws(entries, F.col("draw"), max(sizes), table.count()).toArrow()
     if not lowest.num_rows:
         return dict.fromkeys(sizes, table.limit(0))
 

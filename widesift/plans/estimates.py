@@ -1,6 +1,7 @@
 """Cheaper stand-ins for the exact reports, from sketches or from one sample."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widesift.functions.columns import NATIVE_NUMERIC, NESTED, columns_of_type, quote
 from widesift.operators import correlation, sketches
@@ -8,7 +9,7 @@ from widesift.operators.cells import for_every_column
 from widesift.operators.describe import describe_columns
 from widesift.operators.identifiers import integer_ids
 from widesift.operators.labels import labelled_rows
-from widesift.operators.sampling import exact_sample, hash_columns
+from widesift.operators.sampling import exact_sample, hash_columns, lowest_draws
 from widesift.plans.impressions import (
     CUSTOMER,
     KEY,
@@ -45,15 +46,17 @@ def sampled_profile(spark: SparkSession, data_dir: str, size: int = 5_000) -> Da
 def sampled_correlation_screen(spark: SparkSession, data_dir: str, size: int = 1_000) -> DataFrame:
     """List the pairs of natively numeric columns that correlate strongly in one uniform sample.
 
-    The sample is the rows with the lowest hash, a top-n that needs no shuffle; exact copies are
-    drawn together. ``corr_low`` and ``corr_high`` are Fisher's 95% interval, which shows how little
-    a pair of sparse columns may rest on. It assumes roughly normal data and needs four shared rows.
+    The sample is the rows with the lowest hash, so no others are shuffled. Exact copies are drawn
+    together, which can leave it smaller. ``corr_low`` and ``corr_high`` are Fisher's 95% interval,
+    which shows how little a pair of sparse columns may rest on. It assumes roughly normal data and
+    needs four shared rows.
     """
     table = read_table(spark, data_dir, TRAIN)
     numeric = columns_of_type(table, NATIVE_NUMERIC)
     needed = table.selectExpr(*map(quote, dict.fromkeys([KEY, *numeric])))
-    sample = needed.withColumn("_draw", hash_columns(needed, needed.columns)).orderBy("_draw")
-    pairs = correlation.pairwise_correlation(sample.limit(size), numeric)
+    drawn = needed.withColumn("_draw", hash_columns(needed, needed.columns))
+    sample = lowest_draws(drawn, F.col("_draw"), size, table.count())
+    pairs = correlation.pairwise_correlation(sample, numeric)
     margin = "IF(n_pairs > 3, 1.96 / sqrt(n_pairs - 3), NULL)"
     return correlation.strong_pairs(pairs).selectExpr(
         "col_a",
