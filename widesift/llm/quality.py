@@ -17,6 +17,7 @@ from widesift.llm.quality_features import FEATURES, measure_texts
 from widesift.llm.texts import id_and_text, map_texts
 from widesift.operators.describe import tally
 from widesift.operators.ordering import running_totals
+from widesift.operators.sampling import lowest_draws
 from widesift.sources.workspace import checkpoint
 
 # The bounded samples that are fitted on: labelled documents per class, and preference pairs.
@@ -91,12 +92,12 @@ def fit_ranker(
     """
     vectors = _one_per_id(features).select("doc_id", F.array(*FEATURES))
     pairs = (
-        preferences.select("winner", "loser")
+        _sample(preferences.select("winner", "loser").dropna(), max_pairs, "winner", "loser")
         .join(vectors.toDF("winner", "better"), "winner")
         .join(vectors.toDF("loser", "worse"), "loser")
         .select("winner", "loser", F.zip_with("better", "worse", lambda a, b: a - b).alias("lead"))
     )
-    leads = _sample(pairs, max_pairs, "winner", "loser").toArrow()["lead"].combine_chunks()
+    leads = pairs.toArrow().sort_by("winner").sort_by("loser")["lead"].combine_chunks()
     differences = leads.flatten().to_numpy().reshape(-1, len(FEATURES))
     scales = np.sqrt(np.square(differences).sum(axis=0) / max(len(differences), 1))
     scales[scales == 0] = 1
@@ -171,7 +172,7 @@ def _one_per_id(features: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    return rows.orderBy(F.xxhash64(*keys)).limit(count)
+    return lowest_draws(rows, F.xxhash64(*keys), count, rows.count())
 
 
 def _sigmoid(value: Column) -> Column:
