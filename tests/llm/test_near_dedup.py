@@ -114,9 +114,11 @@ def test_an_empty_table_has_no_classes(spark):
     assert near_dedup.near_duplicates(documents_of(spark, [])).collect() == []
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
-    chain = random.Random(1).sample(range(40), 40)
+def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
+    chain = random.Random(1).sample(range(1_000, 6_000), 5_000)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50)]
     found = connected_components(small_table(spark, links, "node long, other long"))
-    expected = [(n, 0) for n in range(1, 40)] + [(n, 100) for n in (*range(101, 400), 999)]
+    expected = [(n, 1_000) for n in range(1_001, 6_000)] + [
+        (n, 100) for n in (*range(101, 400), 999)
+    ]
     assert_same(found, expected)

@@ -1,12 +1,14 @@
 """Grouping steps that stay parallel when one group holds a large share of all rows."""
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.operators.key_filter import single_bit
-from widesift.sources.workspace import checkpoint
+from widesift.sources.tables import write_table
+from widesift.sources.workspace import output_folder
 
 _SALT = "_salt"
 _SALTS = 64
@@ -43,8 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]
-    while True:
-        links = checkpoint(links.filter(node != other).select(*downward).distinct())
+    # A checkpoint would keep Spark's size estimate, which every join squares: after a dozen rounds,
+    # multiplying it takes longer than the job. A written table has its true size.
+    folder = output_folder(links.sparkSession, None, "components")
+    for name in cycle(["even", "odd"]):
+        links = write_table(links.filter(node != other).select(*downward).distinct(), folder, name)
         both_ways = links.union(links.select(other, node))
         # In a finished star, a node with a lesser neighbour has no other.
         is_unfinished = ((F.min(other) < node) & (F.count("*") > 1)).alias("is_unfinished")
