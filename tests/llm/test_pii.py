@@ -108,6 +108,16 @@ def test_addresses_vouch_for_names_and_cues_for_secrets_and_numbers(model):
     ]
 
 
+def test_keys_and_numbers_that_defeat_the_patterns_are_found_by_their_form(model):
+    key = "ghp_" + "made0up" * 3
+    text = f"so {key} is by +1 (212) 555-0199 4111111111111111 and not 4111111111111112 at all"
+    assert found_in(model, text) == [
+        ("secret", key),
+        ("telephone", "+1 (212) 555-0199"),
+        ("secret", "4111111111111111"),
+    ]
+
+
 def test_held_out_details_are_found_whatever_texts_lie_beside_them(model):
     draw = random.Random("held out")
     texts, details = zip(*(make_example(draw, prose(n, 200)) for n in range(150)))

@@ -7,8 +7,8 @@ then mentioned bare, just like the harmless look-alikes, so only a skip edge can
 import random
 import string
 
-from widesift.llm.pii_features import COPULAS, CUES
-from widesift.llm.pii_patterns import Span
+from widesift.llm.pii_features import COPULAS, CUES, KEY_PREFIXES
+from widesift.llm.pii_patterns import Span, is_card
 
 # Ways to introduce a detail, and ways to mention it again.
 _STORIES = (
@@ -45,6 +45,8 @@ _STORIES = (
     ),
     (["{dial}: {phone}", "{dial}. {phone}", "{dial} {phone}"], ["{phone}"]),
     (["{bracketed}", "{dial}: {bracketed}"], ["{bracketed}"]),
+    # Numbers that run into each other defeat the patterns.
+    (["{key}", "{international} {card}", "{international} {card}", "{card} {card}"], ["{key}"]),
 )
 _LOOK_ALIKES = (
     (["{thing}", "{thing} {place}"], ["{thing}", "{place}", "{thing} {place}"]),
@@ -63,8 +65,8 @@ _LOOK_ALIKES = (
 )
 _KINDS = {
     **dict.fromkeys(["first", "last", "full", "shouted"], "name"),
-    **dict.fromkeys(["phone", "bracketed"], "telephone"),
-    "secret": "secret",
+    **dict.fromkeys(["phone", "bracketed", "international"], "telephone"),
+    **dict.fromkeys(["secret", "key", "card"], "secret"),
 }
 # Layouts in which each # stands for a digit.
 _PHONES = ("###-###-####", "###.###.####", "### ### ####", "0## #######", "##########", "###-####")
@@ -124,6 +126,9 @@ def _details(draw: random.Random) -> dict[str, str]:
         "code": _code(draw),
         "phone": _digits(draw, draw.choice(_PHONES)),
         "bracketed": _digits(draw, "(###) ###-####"),
+        "international": _digits(draw, "+# (###) ###-####"),
+        "key": draw.choice(KEY_PREFIXES) + "".join(draw.choices(_ALPHABETS[1], k=16)),
+        "card": _card(draw),
         "number": _digits(draw, draw.choice(_NUMBERS)),
     }
 
@@ -137,5 +142,10 @@ def _code(draw: random.Random) -> str:
     return "".join(draw.choices(draw.choice(_ALPHABETS), k=draw.choice([6, 10, 16, 30, 40]))) + "a7"
 
 
+def _card(draw: random.Random) -> str:
+    body = _digits(draw, "#" * 15)
+    return next(body + digit for digit in string.digits if is_card(body + digit))
+
+
 def _digits(draw: random.Random, layout: str) -> str:
     return "".join(draw.choice(string.digits) if sign == "#" else sign for sign in layout)

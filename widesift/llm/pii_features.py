@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from widesift.llm.pii_patterns import Span
+from widesift.llm.pii_patterns import Span, is_card
 from widesift.llm.skip_chain import Graph
 from widesift.llm.words import Words, as_numpy, character_starts, owners, strings_between
 
@@ -25,17 +25,20 @@ CUES = {
     "dial": "tel phone telephone mobile fax call telefon téléphone teléfono",
 }
 COPULAS = "is ist est es"
+# How the access keys of some widely used services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_")
 # Tokens that are told apart by their spelling; each string is one class.
 _MARKS = (COPULAS, ". ! ?", ", ;", ": = :\" =\" \": \":\" =' ':", "\" '", "-", "(", ")", "<", "/")
 
 _SPACE, _WORD, _SIGN = range(3)
-_NOTHING, _LOWER, _TITLE, _UPPER, _DIGITS, _LETTERS, _MIXED, _SIGNS = range(8)
+_NOTHING, _LOWER, _TITLE, _UPPER, _DIGITS, _LETTERS, _MIXED, _KEY_LIKE, _SIGNS = range(9)
 _PLAIN, _MATCHED, _MAILBOX = range(3)
 _LENGTH_STEPS = (2, 3, 4, 5, 8, 12, 20)
 _MENTION_STEPS = (2, 3, 5, 9)
 _CUE_REACH = 8
 
-_CASES, _SHAPES, _MARK_KINDS, _CUE_KINDS = 8, 64, 8 + len(_MARKS), 1 + len(CUES)
+_CASES, _SIZES, _CUE_KINDS = _SIGNS + 1, len(_LENGTH_STEPS) + 1, len(CUES) + 1
+_SHAPES, _MARK_KINDS = _CASES * _SIZES, _CASES + len(_MARKS)
 # The number of values of each attribute in each feature of ``Tokens.graph``, in its order.
 _FEATURE_SHAPES = (
     (_SHAPES, 3, _CUE_KINDS),
@@ -43,7 +46,7 @@ _FEATURE_SHAPES = (
     (_CASES, _CUE_KINDS, _CUE_REACH + 1, _MARK_KINDS),
     (_MARK_KINDS, _MARK_KINDS, 3),
     (_MARK_KINDS, _MARK_KINDS, 3),
-    (_SHAPES, len(_LENGTH_STEPS) + 2, len(_LENGTH_STEPS) + 2),
+    (_SHAPES, _SIZES + 1, _SIZES + 1),
 )
 N_FEATURES = sum(map(math.prod, _FEATURE_SHAPES))
 
@@ -92,14 +95,14 @@ class Tokens:
         """Build features and skip edges, given what the patterns found in each text.
 
         Also tells which unmatched tokens have any ground to be personal: those with a mention after
-        a cue or before the ``@`` of an address, and digits and signs, whose layout can speak.
+        a cue or before the ``@`` of an address, and those whose form can speak for itself.
         """
         distinct, codes = self._words.distinct, self._words.codes
         folded = pc.utf8_lower(distinct)
         lengths = as_numpy(pc.utf8_length(distinct))
         size = np.searchsorted(_LENGTH_STEPS, lengths, "right").astype(np.uint8)[codes]
         case = np.where(self._is_sign, np.uint8(_SIGNS), _cases(distinct)[codes])
-        shape, cue = case * 8 + size, _class_among(folded, CUES.values())[codes]
+        shape, cue = case * _SIZES + size, _class_among(folded, CUES.values())[codes]
         matched = self.paint(map(_match_parts, self._texts, matches))
         usage, skips = self._mentions(folded, case, size, matched)
         spelling = _class_among(folded, _MARKS)[codes]
@@ -123,7 +126,8 @@ class Tokens:
                 number = number * count + value
             features.append(number + first)
             first += math.prod(sizes)
-        grounded = (last_cue > 0) | (matched == _MAILBOX) | (case == _DIGITS) | (case == _SIGNS)
+        by_form = (case == _DIGITS) | (case == _KEY_LIKE) | (case == _SIGNS)
+        grounded = (last_cue > 0) | (matched == _MAILBOX) | by_form
         np.logical_or.at(grounded, skips[0], grounded[skips[1]])
         grounded[skips[1]] = grounded[skips[0]]
         return Graph(features, self._words.bounds, skips), grounded & (matched == _PLAIN)
@@ -144,7 +148,9 @@ class Tokens:
         plain = np.sort(np.append(keys[is_plain], np.iinfo(np.int64).max))
         unusual = np.flatnonzero(~is_plain & (matched != _MATCHED) & (case != _SIGNS) & (size >= 2))
         mentions = unusual[plain[plain.searchsorted(keys[unusual])] != keys[unusual]]
-        _, firsts, groups, counts = np.unique(keys[mentions], True, True, True)
+        _, firsts, groups, counts = np.unique(
+            keys[mentions], return_index=True, return_inverse=True, return_counts=True
+        )
         pairs = np.stack([mentions[firsts][groups], mentions])
         usage = np.zeros(len(keys), np.uint8)
         usage[mentions] = 1 + np.searchsorted(_MENTION_STEPS, counts, "right")[groups]
@@ -187,7 +193,13 @@ def _cases(words: pa.Array) -> np.ndarray:
         _TITLE: pc.utf8_is_title(words),
         _UPPER: pc.utf8_is_upper(words),
     }
-    return np.select(list(map(as_numpy, kinds.values())), list(kinds), _LETTERS).astype(np.uint8)
+    cases = np.select(list(map(as_numpy, kinds.values())), list(kinds), _LETTERS).astype(np.uint8)
+    is_long = as_numpy(pc.binary_length(words)) >= 12
+    for place in np.flatnonzero(is_long & (cases != _LOWER) & (cases != _TITLE)):
+        word = words[place].as_py()
+        if is_card(word) if word.isdigit() else len(word) >= 20 and word.startswith(KEY_PREFIXES):
+            cases[place] = _KEY_LIKE
+    return cases
 
 
 def _class_among(words: pa.Array, classes: Iterable[str]) -> np.ndarray:

@@ -25,7 +25,7 @@ def pattern_spans(text: str) -> list[Span]:
     """
     spans = list(_emails(text))
     if any(digit in text for digit in string.digits):
-        numbers = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+        numbers = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, check in numbers:
             spans += [(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
     return sorted(spans, key=lambda span: span[1])
@@ -48,7 +48,8 @@ def _is_ip(match: str) -> bool:
     return all(len(part) < 3 or len(part) == 3 and part <= "255" for part in parts)
 
 
-def _is_card(match: str) -> bool:
+def is_card(match: str) -> bool:
+    """Tell whether a text has 12 to 19 digits that pass Luhn's test."""
     digits = [int(digit) for digit in reversed(_DIGIT.findall(match))]
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(doubled)) % 10 == 0
