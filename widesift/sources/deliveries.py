@@ -50,7 +50,7 @@ class DeliveryLog:
             yield from self._deliver(table, number)
 
     def _deliver(self, table: str, number: int) -> Iterator[Delivery]:
-        # Spark's reader keeps the names of a scan's files on the driver in any case.
+        # Planning a scan gathers the names of its files in any case.
         new_files = self._listing(number).filter("is_new").select("path").collect()
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in new_files]
         reader = self._spark.read.schema(self._spark.read.parquet(table).schema)
