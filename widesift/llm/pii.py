@@ -24,6 +24,7 @@ from widesift.llm.pii_patterns import pattern_spans
 from widesift.llm.skip_chain import Beliefs, Graph, Weights
 from widesift.llm.texts import id_and_text, map_texts, slices, text_function
 from widesift.llm.words import as_numpy
+from widesift.operators.sampling import lowest_draws
 
 # A token that a pattern found has a label of its own, which can vouch for a name.
 LABELS = ("other", "name", "secret", "telephone", "matched")
@@ -50,17 +51,18 @@ DEFAULT_TRAINING = Training()
 def fit_pii_model(documents: DataFrame, training: Training = DEFAULT_TRAINING) -> Weights:
     """Fit the random field to passages of these documents, into which invented details are put.
 
-    Passages are drawn by a hash of the text. Each shard is fitted by one task and the weights are
+    Passages are drawn by a hash of the row. Each shard is fitted by one task and the weights are
     averaged (Mann et al., 2009). An empty table still gives a model, from invented words alone.
     """
     spark = documents.sparkSession
-    ticket = F.xxhash64("text", F.lit(training.seed))
+    ticket = F.xxhash64("doc_id", "text", F.lit(training.seed))
     start = F.pmod(ticket, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     drawn = id_and_text(documents).select(
         ticket.alias("ticket"), F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("text")
     )
-    sample = drawn.orderBy("ticket").limit(training.shards * training.passages)
-    passages = [row.text for row in sample.collect()] or [""]
+    size = training.shards * training.passages
+    sample = lowest_draws(drawn, F.col("ticket"), size, documents.count())
+    passages = sample.toArrow()["text"].to_pylist() or [""]
 
     shards = spark.range(training.shards, numPartitions=training.shards)
     fitted = shards.mapInArrow(partial(_fit_shards, training, passages), "weights array<float>")
