@@ -223,7 +223,7 @@ class _Identifier:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words, has_letter = self._vocabulary.split(texts)
         scores = np.zeros((len(self._languages), len(has_letter)))
-        packed = b"".join(self._scores(words.distinct.filter(has_letter)))
+        packed = b"".join(as_numpy(self._scores(words.distinct.filter(has_letter))))
         scores[:, has_letter] = np.frombuffer(packed).reshape(-1, len(self._languages)).T
         joint = np.stack(list(map(words.totals, scores)), axis=1) + self._log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)

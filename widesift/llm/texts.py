@@ -45,6 +45,7 @@ def map_texts(
         for rows in slices(batches):
             columns = {**{name: rows[name] for name in carried}, **work(rows)}
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 
@@ -64,6 +65,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         parts = slices([pa.RecordBatch.from_pydict({"text": texts})])
         results = [pa.RecordBatch.from_pydict(work(rows["text"]), arrow_schema) for rows in parts]
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(results, arrow_schema).to_struct_array().combine_chunks()
 
     # Otherwise Spark copies the call into each filter that reads one of the fields.

@@ -3,7 +3,7 @@
 ``bounds`` always cut a flat array into one run per text: text i owns ``bounds[i]:bounds[i + 1]``.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,10 +36,9 @@ class Words:
         """Given a number for each distinct word, add them up over each text."""
         return run_sums(values[self.codes], self.bounds)
 
-    def joined(self, values: Sequence[bytes]) -> pa.Array:
+    def joined(self, values: pa.Array) -> pa.Array:
         """Given bytes for each distinct word, string them together for each text."""
-        parts = pa.array(values, pa.binary()).take(self.codes)
-        return pc.binary_join(as_lists(parts, self.bounds), b"")
+        return pc.binary_join(as_lists(values.take(self.codes), self.bounds), b"")
 
 
 def split_on_spaces(texts: pa.Array) -> Words:
@@ -162,23 +161,28 @@ def count_runs(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Memo:
-    """Remembers what a function of many words returned, for a bounded number of short words."""
+    """Remembers what a function of many words returned, for a bounded number of short words.
+
+    They are held in Arrow arrays, which take a fifth of the memory of a dictionary.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000):
         self._compute, self._limit = compute, limit
-        self._known: dict[str, bytes] = {}
+        self._words, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, distinct: pa.Array) -> list[bytes]:
+    def __call__(self, distinct: pa.Array) -> pa.Array:
         """Return the function's value for each word."""
-        words = as_numpy(distinct).tolist()
-        values = list(map(self._known.get, words))
-        missing = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missing, self._compute([words[index] for index in missing])):
-            values[index] = value
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._known[words[index]] = value
-        if len(self._known) > self._limit:
-            # Common words turn up early, so the newest entries are the ones to forget.
-            for _ in range(len(self._known) - self._limit * 3 // 4):
-                self._known.popitem()
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(as_numpy(matches.is_valid()))
+        new_words = distinct.filter(places < 0)
+        new_values = pa.array(list(self._compute(as_numpy(new_words).tolist())), pa.binary())
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        values = pa.concat_arrays([self._values, new_values]).take(places)
+
+        # Common words turn up early, so when it is full the later entries are the ones to forget.
+        kept = self._limit if len(self._words) <= self._limit else self._limit * 3 // 4
+        is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+        self._words = pa.concat_arrays([self._words[:kept], new_words.filter(is_short)])
+        self._values = pa.concat_arrays([self._values[:kept], new_values.filter(is_short)])
         return values
