@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from widesift.operators.ordering import keep_last
-from widesift.sources.storage import Location, join
+from widesift.sources.storage import Location, count_numbered, join
 from widesift.sources.tables import small_table, write_parts
 from widesift.sources.workspace import checkpoint
 
@@ -59,13 +59,8 @@ class MergedTable:
         return self._read_parts(folders, folders if parts is None else map(_part_name, parts))
 
     def n_merges(self) -> int:
-        """Count the commits, probing in growing and then shrinking steps from the last one seen."""
-        step = 1
-        while step:
-            if self._commit(self._n_known + step - 1).is_file():
-                self._n_known, step = self._n_known + step, step * 2
-            else:
-                step //= 2
+        """Count the commits so far."""
+        self._n_known = count_numbered(self._commit, self._n_known)
         return self._n_known
 
     def has_merged(self, batch_id: str | int) -> bool:

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widesift.sources.storage import Location, join
+from widesift.sources.storage import Location, count_numbered, join
 from widesift.sources.tables import write_table
 
 _FILE = ["path", "length", "modificationTime"]
@@ -35,7 +36,7 @@ class DeliveryLog:
         for the next. If a file seen before has changed or gone, there is one that starts anew.
         """
         files = self._spark.read.load(table, "binaryFile", recursiveFileLookup=True).select(_FILE)
-        number = len(Location(self._spark, join(self._records, "begun")).names())
+        number = count_numbered(partial(self._record, "begun"))
         seen = self._listing(number - 1).select(_FILE) if number else files.limit(0)
         starts_anew = not seen.join(files, _FILE, "left_anti").isEmpty()
         if starts_anew:

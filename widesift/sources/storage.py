@@ -1,6 +1,7 @@
 """Small control files on any file system that the cluster's Hadoop settings can reach."""
 
 import json
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -74,3 +75,14 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller itself has just written."""
         self._fs.delete(self._path, True)
+
+
+def count_numbered(locate: Callable[[int], Location], at_least: int = 0) -> int:
+    """Count files that are numbered from 0, by probing in growing and then shrinking steps."""
+    count, step = at_least, 1
+    while step:
+        if locate(count + step - 1).is_file():
+            count, step = count + step, step * 2
+        else:
+            step //= 2
+    return count
