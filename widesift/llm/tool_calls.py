@@ -27,7 +27,9 @@ MAX_BROADCAST_BYTES = 8 << 20
 
 def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000) -> DataFrame:
     """Run ``link_tool_calls`` and then ``serialise_conversations``."""
-    return serialise_conversations(link_tool_calls(messages, tools), part_entries)
+    at_most = F.sum(1 + F.coalesce(F.array_size("tool_calls"), F.lit(0))).alias("count")
+    sizes = messages.groupBy("conv_id").agg(at_most)
+    return serialise_conversations(link_tool_calls(messages, tools), part_entries, sizes)
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -72,18 +74,23 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     return union_all([texts, _call_entries(calls, ledger), _result_entries(results, ledger)])
 
 
-def serialise_conversations(entries: DataFrame, part_entries: int = 1000) -> DataFrame:
+def serialise_conversations(
+    entries: DataFrame, part_entries: int = 1000, sizes: DataFrame | None = None
+) -> DataFrame:
     """Join entries into JSON arrays: ``conv_id``, ``part``, counts, ``faults`` and ``json``.
 
     A conversation of more than ``part_entries`` entries goes on in further parts, numbered from 0,
     so that no row or task holds all of a huge one. Only those conversations need to be ranked.
+    ``sizes`` may bound each ``conv_id``'s ``count`` of entries from above, to save counting them.
     """
-    sizes = entries.groupBy("conv_id").count()
-    long_ones = KeyFilter(sizes.filter(F.col("count") > part_entries), F.col("conv_id"))
-    maybe_long, short = long_ones.split(entries, F.col("conv_id"))
-    ranked = running_totals(maybe_long, ["conv_id"], ["place"], {"entries": F.lit(1)})
-    part = F.floor(F.col("entries_before") / part_entries).alias("part")
-    parts = short.withColumn("part", F.lit(0)).unionByName(ranked.select(*entries.columns, part))
+    sizes = entries.groupBy("conv_id").count() if sizes is None else sizes
+    long_ones = checkpoint(sizes.filter(F.col("count") > part_entries))
+    parts = entries.withColumn("part", F.lit(0).cast("long"))
+    if long_ones.count():
+        maybe_long, short = KeyFilter(long_ones, F.col("conv_id")).split(parts, F.col("conv_id"))
+        ranked = running_totals(checkpoint(maybe_long), ["conv_id"], ["place"], {"n": F.lit(1)})
+        numbered = ranked.withColumn("part", F.floor(F.col("n_before") / part_entries))
+        parts = short.unionByName(numbered.select(*short.columns))
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return parts.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_entries"),
