@@ -1,6 +1,8 @@
 """Running vectorised Python over the texts of a table, a bounded slice at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from widesift.errors import DataError
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TOKENIZER_SETTING = "TOKENIZER_DIR"
 
 
@@ -37,15 +40,17 @@ def map_texts(
     ``added`` declares those columns. Rows are neither shuffled nor cut: a slice holds about
     ``SLICE_BYTES`` of text, plus at most one longer text.
     """
+    _use_small_batches(table.sparkSession)
     carried = [name for name in table.columns if name != "text"]
     schema = StructType([*(table.schema[name] for name in carried), *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            columns = {**{name: rows[name] for name in carried}, **work(rows)}
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        pa.default_memory_pool().release_unused()
+        for batch in batches:
+            for rows in slices([batch]):
+                columns = {**{name: rows[name] for name in carried}, **work(rows)}
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            _release_memory()
 
     return table.mapInArrow(run, schema)
 
@@ -58,6 +63,7 @@ def text_function(
     It sees slices of texts as in ``map_texts``, while a row's other columns, whatever their types,
     stay out of Python.
     """
+    _use_small_batches(SparkSession.active())
     struct = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(struct)
 
@@ -65,7 +71,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         parts = slices([pa.RecordBatch.from_pydict({"text": texts})])
         results = [pa.RecordBatch.from_pydict(work(rows["text"]), arrow_schema) for rows in parts]
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.Table.from_batches(results, arrow_schema).to_struct_array().combine_chunks()
 
     # Otherwise Spark copies the call into each filter that reads one of the fields.
@@ -107,3 +113,19 @@ def read_tokenizer(path: str | None, default_name: str) -> bytes:
             raise DataError(f"Pass the path of {default_name}, or set {TOKENIZER_SETTING}")
         path = os.path.join(os.environ[TOKENIZER_SETTING], default_name)
     return Path(path).read_bytes()
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has chosen a size itself.
+
+    The default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 3 * SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, so that a reused worker does not keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
