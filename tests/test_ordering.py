@@ -18,10 +18,11 @@ from widesift.operators.describe import (
     histogram,
     merge_moments,
     moments,
+    quantile,
     tally,
     with_std,
 )
-from widesift.operators.ordering import SLICE, running_totals, slice_by_range
+from widesift.operators.ordering import SLICE, running_totals, running_totals_around, slice_by_range
 from widesift.operators.profile import value_distribution
 from widesift.sources.tables import small_table
 
@@ -75,6 +76,22 @@ def test_describe_agrees_with_numpy(table, rows):
     assert_same(describe(tally(table, ["g"]), ["g"]).select("g", *STATISTICS), expected)
 
 
+@pytest.mark.parametrize("share", [0, 0.37, 0.5, 1])
+def test_a_single_quantile_agrees_with_numpy(table, rows, share):
+    expected = []
+    for group, n_rows in Counter(row[0] for row in rows).items():
+        values = [v for g, v, _ in rows if g == group and v is not None]
+        wanted = float(np.quantile(values, share)) if values else None
+        expected.append((group, n_rows, len(values), wanted))
+    assert_same(quantile(tally(table, ["g"]), ["g"], share), expected)
+
+
+def test_only_the_slices_around_a_position_are_ranked(spark):
+    one_per_slice, sums = spark.range(8), {"n": F.lit(1)}
+    ranked = running_totals_around(one_per_slice, [], ["id"], sums, (F.col("n_total") - 1) / 2)
+    assert_same(ranked, [(3, 3, 8), (4, 4, 8)])
+
+
 def test_quartiles_interpolate_and_large_offsets_keep_their_spread(spark):
     steps = [1.0, 2.0, 3.0, 10.0, None, math.nan, math.inf]
     rows = [(step, None if step is None else 1e15 + step, 1.7e9 + 0.1) for step in steps]

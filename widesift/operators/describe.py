@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widesift.operators.cells import number_cells
-from widesift.operators.ordering import running_totals
+from widesift.operators.ordering import running_totals, running_totals_around
 from widesift.sources.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -61,8 +61,27 @@ def describe(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_std(corrected).select(*by, "n_rows", "missing_pct", *STATISTICS)
 
 
+def quantile(tallied: DataFrame, by: Sequence[str], share: float) -> DataFrame:
+    """Give each of the few groups of a ``tally`` its ``n_rows``, ``n`` and exact ``quantile``.
+
+    This is cheaper than ``describe``, because only the ranges that hold the quantile are sorted.
+    """
+    counted = tallied.withColumn("count", F.expr("IF(value IS NULL, 0, weight)"))
+    sums = {"count": F.expr("count"), "rows": F.expr("weight")}
+    ranked = running_totals_around(counted, by, ["value"], sums, F.expr(_position_sql(share)))
+    return ranked.groupBy(*by).agg(
+        F.expr("max(rows_total) AS n_rows"),
+        F.expr("max(count_total) AS n"),
+        F.expr(f"{_quantile_sql(share)} AS quantile"),
+    )
+
+
+def _position_sql(share: float) -> str:
+    return f"greatest(count_total - 1, 0) * {share}D"
+
+
 def _quantile_sql(share: float) -> str:
-    position = f"(count_total - 1) * {share}D"
+    position = _position_sql(share)
     below = f"min(IF(count_before + count > floor({position}), value, NULL))"
     above = f"min(IF(count_before + count > ceil({position}), value, NULL))"
     part = f"max({position} % 1)"

@@ -14,6 +14,7 @@ from widesift.sources.workspace import checkpoint
 
 SLICE = "_slice"
 _PIECE = "_piece"
+_OWN = "_own"
 
 
 def slice_by_range(table: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -39,6 +40,36 @@ def running_totals(
     Each slice is summed on its own and then shifted by the slices in front of it, so a window sees
     either one slice's rows or one row per slice.
     """
+    sliced, offsets = _slices_and_offsets(table, by, order, sums)
+    # The window needs this shuffle anyway. Without the hint, the low size estimate of unpivoted
+    # cells can make Spark broadcast the rows instead of their offsets.
+    return _shift(sliced.join(offsets.hint("merge"), _PIECE), order, sums)
+
+
+def running_totals_around(
+    table: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    position: Column,
+) -> DataFrame:
+    """Like ``running_totals``, but only for the slices on either side of each group's ``position``.
+
+    It counts from 0 along the first of ``sums``, and may refer to the ``<name>_total`` columns. The
+    other slices are not shuffled again. A row for each slice that touches a position is broadcast,
+    so the groups must be few, such as one per column.
+    """
+    sliced, offsets = _slices_and_offsets(table, by, order, sums)
+    counted = next(iter(sums))
+    start = F.col(f"{counted}_before")
+    touches = (start <= F.ceil(position)) & (start + F.col(_OWN)[counted] >= position)
+    return _shift(sliced.join(F.broadcast(offsets.filter(touches)), _PIECE), order, sums)
+
+
+def _slices_and_offsets(
+    table: DataFrame, by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the sliced rows, and per slice of a group the sums before it, in it and overall."""
     # Structs compare null fields as equal, so a null group finds its offsets like any other.
     sliced = checkpoint(slice_by_range(table, by, order)).withColumn(_PIECE, F.struct(*by, SLICE))
     group = Window.partitionBy(*by)
@@ -47,18 +78,22 @@ def running_totals(
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(
             F.struct(*by, SLICE).alias(_PIECE),
+            F.struct(*sums).alias(_OWN),
             *(sum_before(name, group.orderBy(SLICE)).alias(f"{name}_before") for name in sums),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
         )
     )
+    return sliced, offsets
+
+
+def _shift(rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column]) -> DataFrame:
+    """Add the sums of the earlier rows of a slice to the offsets of that slice."""
     piece = Window.partitionBy(_PIECE).orderBy(*order)
     shifted = {
         f"{name}_before": F.col(f"{name}_before") + sum_before(value, piece)
         for name, value in sums.items()
     }
-    # The window needs this shuffle anyway. Without the hint, the low size estimate of unpivoted
-    # cells can make Spark broadcast the rows instead of their offsets.
-    return sliced.join(offsets.hint("merge"), _PIECE).withColumns(shifted).drop(SLICE, _PIECE)
+    return rows.withColumns(shifted).drop(SLICE, _PIECE, _OWN)
 
 
 def top_per_group(

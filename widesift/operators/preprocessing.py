@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from widesift.functions.columns import column, quote, require_columns
 from widesift.functions.numbers import double_array, finite, is_finite, parsed_array
 from widesift.operators.cells import for_every_column, number_cells
-from widesift.operators.describe import describe, tally
+from widesift.operators.describe import quantile, tally
 from widesift.sources.storage import join
 from widesift.sources.tables import small_table, write_table
 
@@ -33,13 +33,13 @@ def measure_features(table: DataFrame, features: Sequence[str]) -> list[FeatureF
     """Find each feature's counts and exact median in one scan; one row per feature is collected."""
     by = ["column_name", "is_present"]
     measured = (
-        describe(tally(number_cells(table, features), by), by)
+        quantile(tally(number_cells(table, features), by), by, 0.5)
         .groupBy("column_name")
         .agg(
             F.sum("n_rows"),
             F.expr("sum(IF(is_present, n_rows, 0))"),
             F.sum("n"),
-            F.max("median"),
+            F.max("quantile"),
         )
     )
     found = {row.column_name: FeatureFacts(*row) for row in measured.collect()}
