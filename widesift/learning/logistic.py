@@ -33,6 +33,7 @@ from widesift.functions.numbers import double_array
 from widesift.sources.tables import in_few_tasks
 
 _DENSE = 1
+_ANCHOR_ROWS = 101
 
 
 class LogisticModel(
@@ -87,14 +88,15 @@ class RidgeLogistic(
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        features = F.col(self.getFeaturesCol())
+        features = _as_array(F.col(self.getFeaturesCol())).alias("features")
         rows = in_few_tasks(dataset).select(
-            _as_array(features).alias("features"),
+            features,
             F.col(self.getLabelCol()).cast("double").alias("label"),
             F.col(self.getWeightCol()).cast("double").alias("weight"),
         )
         # Centring moves only the free intercept, and keeps features such as epoch times precise.
-        centre = dataset.agg(Summarizer.mean(features)).first()[0].toArray()
+        # Any typical values lead to the same fit of all rows, so no pass is spent on finding them.
+        centre = np.median([row.features for row in dataset.select(features).take(_ANCHOR_ROWS)], 0)
 
         point, step, lowest = np.zeros(len(centre) + 1), np.zeros(len(centre) + 1), np.inf
         for _ in range(self.getMaxIter()):
