@@ -60,9 +60,8 @@ def test_features_are_finite_and_belong_to_their_own_text():
 
 def test_odd_rows_and_labels_are_scored_by_their_text_alone(spark):
     rows = [(n, f"{prose(n, 80)}." if n % 3 else f"BUY{n}!! " * 40) for n in range(30)]
-    labels = [(n, int(n % 3 > 0)) for n in range(24)] + [
-        (1, 1), (2, None), (4, 7), (None, 0), (77, 0)
-    ]
+    labels = [(n, int(n % 3 > 0)) for n in range(24)]
+    labels += [(1, 1), (2, None), (4, 7), (None, 0), (77, 0)]
     rows += [*odd_rows(), (50, rows[27][1])]
     scored = quality.classify_quality(documents_of(spark, rows), labels_of(spark, labels)).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)

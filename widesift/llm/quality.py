@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from widesift.llm.quality_features import FEATURES, measure_texts
 from widesift.llm.texts import id_and_text, map_texts
-from widesift.operators.describe import tally
-from widesift.operators.ordering import running_totals
+from widesift.operators.describe import quantile, tally
 from widesift.operators.sampling import lowest_draws
 from widesift.sources.workspace import checkpoint
 
@@ -131,23 +130,13 @@ def cut_at_quantile(ranked: DataFrame, poor_share: float) -> DataFrame:
     """
     if not 0 <= poor_share <= 1:
         raise ValueError("poor_share must lie between 0 and 1")
-    score = _sigmoid(F.col("strength") - _quantile(ranked, poor_share))
+    strengths = tally(ranked.select(F.col("strength").alias("value")), [])
+    threshold = quantile(strengths, [], poor_share).first()["quantile"] or 0.0
+    score = _sigmoid(F.col("strength") - threshold)
     predicted = (score >= 0.5).cast("int")
     return ranked.select("doc_id", "strength", score.alias("score"), predicted.alias("predicted"))
 
 
-def _quantile(ranked: DataFrame, share: float) -> float:
-    counted = tally(ranked.select(F.col("strength").alias("value")), [])
-    running = running_totals(counted, [], ["value"], {"n": F.col("weight")})
-    position, reached = (F.col("n_total") - 1) * share, F.col("n_before") + F.col("weight")
-    low, high, part = running.agg(
-        F.min(F.when(reached > F.floor(position), F.col("value"))),
-        F.min(F.when(reached > F.ceil(position), F.col("value"))),
-        F.max(position % 1),
-    ).first()
-    return 0.0 if low is None else low + (high - low) * part
-
-
 def _minimise_logistic_loss(margins: np.ndarray, penalty: float) -> np.ndarray:
     """Find w with the least sum of log(1 + exp(-row @ w)) plus penalty * w @ w / 2."""
 
