@@ -72,6 +72,19 @@ def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
     assert_same(only_second, documents_of(spark, rows[1:2]))
 
 
+def test_an_unknown_prior_rejects_texts_in_no_learned_language(spark, model):
+    known = [(1, prose(90, 9)), (2, prose(91, 9, OTHER_SYLLABLES)), (3, f"{prose(92, 40)} Москва")]
+    # The last text is gibberish made up for the test.
+    unknown = [(4, "Это текст на другом языке"), (5, "日本語のテキスト"), (6, "xQzjJ fqXy jjqx" * 900)]
+    documents = documents_of(spark, [*known, *unknown])
+    assert language_id.keep_identified(documents, model).count() == 6
+    kept = language_id.keep_identified(documents, model, unknown_prior=0.01)
+    assert_same(kept, documents_of(spark, known))
+    found = language_id.identify_languages(documents, model, unknown_prior=0.01).collect()
+    assert all(row.lang_pred in ("one", "two") for row in found)
+    assert [round(row.score, 3) for row in found] == [1, 1, 1, 0, 0, 0]
+
+
 def test_a_model_of_an_empty_table_knows_no_language(spark):
     empty = documents_of(spark, []).withColumn("lang", F.lit("one"))
     model = language_id.fit_languages(empty)

@@ -10,7 +10,7 @@ word is worked on once. Case is ignored, and so are words without a letter. A ru
 characters is read as several words, which leaves out no text, only pieces that lie across the cuts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import unused_name
@@ -100,14 +100,20 @@ def fit_languages(
     return LanguageModel(pieces, languages, np.log(n_rows / np.sum(n_rows)), log_probabilities)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, unknown_prior: float = 0.0
+) -> DataFrame:
     """Give every row its ``doc_id``, ``lang_pred`` and ``score``, that language's posterior.
 
     Only the text is an input, and nothing is shuffled. A text that is null or has no letter gets
     ``und`` with score 0, as does any text if the model knows no language. Ties go to the first
     language in name order. Null and repeated ids pass through.
+
+    ``unknown_prior`` is the prior chance that a text is in none of the learned languages, in which
+    case all pieces are equally likely. Above 0, a foreign script or gibberish still gets its
+    nearest language, but with a score near 0.
     """
-    verdict = _identifier(documents, model)(F.col("text"))
+    verdict = _identifier(documents, model, unknown_prior)(F.col("text"))
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -116,14 +122,15 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
+    unknown_prior: float = 0.0,
 ) -> DataFrame:
     """Keep, unchanged, the rows that are in one of ``languages`` (default: any that was learned).
 
-    Rows that are ``und`` or score below ``min_score`` go.
+    Rows go if ``identify_languages`` finds them ``und`` or scores them below ``min_score``.
     """
     name = unused_name(documents, "verdict")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    judged = documents.withColumn(name, _identifier(documents, model)(F.col("text")))
+    judged = documents.withColumn(name, _identifier(documents, model, unknown_prior)(F.col("text")))
     verdict = F.col(name)
     return judged.filter(verdict.lang_pred.isin(wanted) & (verdict.score >= min_score)).drop(name)
 
@@ -212,36 +219,49 @@ class Lattice:
 
 
 class _Identifier:
+    """Scores texts. Columns beyond ``languages`` share in the posterior but are never predicted."""
+
     def __init__(self, pieces, languages, log_priors, log_probabilities):
         self._vocabulary = Vocabulary(pieces)
         self._languages = np.array(languages, object)
         self._log_priors, self._log_probabilities = log_priors, log_probabilities
-        self._scores = Memo(self._score_words, _REMEMBERED_SCORES // max(len(languages), 4))
+        self._scores = Memo(self._score_words, _REMEMBERED_SCORES // max(len(log_priors), 4))
 
     def __call__(self, texts: pa.Array) -> dict:
         if not len(self._languages):
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words, has_letter = self._vocabulary.split(texts)
-        scores = np.zeros((len(self._languages), len(has_letter)))
+        scores = np.zeros((len(self._log_priors), len(has_letter)))
         packed = b"".join(as_numpy(self._scores(words.distinct.filter(has_letter))))
-        scores[:, has_letter] = np.frombuffer(packed).reshape(-1, len(self._languages)).T
+        scores[:, has_letter] = np.frombuffer(packed).reshape(-1, len(scores)).T
         joint = np.stack(list(map(words.totals, scores)), axis=1) + self._log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        best = joint[:, : len(self._languages)].argmax(axis=1)
+        posterior = odds[np.arange(len(best)), best] / odds.sum(axis=1)
         readable = words.totals(has_letter) > 0
         return {
-            "lang_pred": np.where(readable, self._languages[joint.argmax(axis=1)], UNDETERMINED),
+            "lang_pred": np.where(readable, self._languages[best], UNDETERMINED),
             "score": posterior * readable,
         }
 
     def _score_words(self, words: list[str]) -> Iterator[bytes]:
         rows = pa.RecordBatch.from_pydict({"text": pa.array(words, pa.string())})
-        for some in slices([rows], _LATTICE_CELLS // len(self._languages)):
+        for some in slices([rows], _LATTICE_CELLS // len(self._log_priors)):
             lattice = Lattice(self._vocabulary, some["text"])
             yield from map(np.ndarray.tobytes, lattice.log_likelihoods(self._log_probabilities))
 
 
-def _identifier(documents: DataFrame, model: LanguageModel):
-    parts = (model.pieces, model.languages, model.log_priors, model.log_probabilities)
+def _identifier(
+    documents: DataFrame, model: LanguageModel, unknown_prior: float
+) -> Callable[[Column], Column]:
+    if not 0 <= unknown_prior < 1:
+        raise ValueError("unknown_prior must be at least 0 and below 1")
+    log_priors, log_probabilities = model.log_priors, model.log_probabilities
+    if unknown_prior:
+        uniform = np.full((len(model.pieces), 1), -np.log(len(model.pieces)))
+        log_priors = np.append(log_priors + np.log1p(-unknown_prior), np.log(unknown_prior))
+        log_probabilities = np.hstack([log_probabilities, uniform])
+    parts = (model.pieces, model.languages, log_priors, log_probabilities)
     shared = PerWorker(documents.sparkSession, _Identifier, *parts)
     return text_function(lambda texts: shared.get()(texts), "lang_pred string, score double")
 
