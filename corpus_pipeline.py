@@ -13,10 +13,14 @@ from widesift.session import get_session
 from widesift.sources.tables import read_table, spread, write_table
 from widesift.sources.workspace import output_folder
 
+# The prior chance that a text is in none of the labelled languages.
+UNKNOWN_PRIOR = 0.01
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``; drop texts without a letter or a likely language."""
-    return language_id.keep_identified(spread(docs), language_id.fit_languages(docs))
+    """Learn the languages from ``lang``; drop texts that are not likely to be in one of them."""
+    model = language_id.fit_languages(docs)
+    return language_id.keep_identified(spread(docs), model, unknown_prior=UNKNOWN_PRIOR)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
