@@ -43,6 +43,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         (5, "1234 ... 5678", "one"),
         (6, private, "one"),
         *[(7, prose(4, 5_000), "one")] * 2,
+        (8, "Это текст на другом языке", None),
         (None, prose(5, 60, "sch ung ich eit zer ö"), "two"),
     ]
     pieces = corpus_pipeline.run(spark, write_documents(tmp_path, rows), output).collect()
@@ -55,9 +56,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     expected[6] |= {"text": redacted, "n_chars": len(redacted)}
     assert all(row == expected[row["doc_id"]] for row in stages[-1])
 
-    tokenizer, packed = Tokenizer.from_buffer(
-        read_tokenizer(None, TOKENIZER_FILE)
-    ), defaultdict(list)
+    tokenizer = Tokenizer.from_buffer(read_tokenizer(None, TOKENIZER_FILE))
+    packed = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         packed[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
     assert packed == {row["doc_id"]: [*tokenizer.encode(row["text"]).ids, 1] for row in stages[-1]}
