@@ -1,14 +1,24 @@
 """Checking JSON values against JSON Schemas, both held in variant columns.
 
-The keywords that tool definitions use are checked, at any depth: ``type``, ``enum``, ``minimum``,
-``maximum``, ``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``,
-``additionalProperties`` and ``items``. Other keywords are ignored.
+These keywords are checked, at any depth, and all others are ignored:
+
+* any value: ``type``, ``enum``, ``const``, ``allOf`` and ``anyOf``;
+* numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum`` and ``multipleOf``;
+* strings: ``minLength`` and ``maxLength``;
+* arrays: ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+* objects: ``properties``, ``additionalProperties``, ``required``, ``minProperties`` and
+  ``maxProperties``.
+
+The branches of ``anyOf`` are told apart by their ``type``, as those of an optional argument are. A
+value must meet the one branch that allows its type; if several do, it passes.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# In doubles, 0.3 would not be a multiple of 0.1.
+_DECIMAL = "decimal(38, 18)"
 # The JSON type of a value by its first character; any other is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -16,7 +26,8 @@ _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "bool
 def violations(value: Column, schema: Column) -> Column:
     """List what is wrong with a value as ``path:keyword``, outer parts first; empty if nothing."""
     # Each level of nesting takes one of these keywords, so their number bounds the depth.
-    depth = F.regexp_count(F.to_json(schema), F.lit('"(properties|additionalProperties|items)":'))
+    nesting = '"(properties|additionalProperties|items|allOf|anyOf)":'
+    depth = F.regexp_count(F.to_json(schema), F.lit(nesting))
     levels = F.aggregate(
         F.array_repeat(F.lit(0), depth),
         F.array(F.array(_part(F.lit("$"), value, schema))),
@@ -40,7 +51,7 @@ def _part(path: Column, value: Column, schema: Column) -> Column:
 
 
 def _inner_parts(part: Column) -> Column:
-    """List the fields or elements of a part that have a schema of their own."""
+    """List a part's fields or elements that have a schema, and the part under each subschema."""
     named, others = part.rules["properties"].try_cast(_OBJECT), part.rules["additionalProperties"]
     fields = F.transform(
         F.map_entries(part.value.try_cast(_OBJECT)),
@@ -57,7 +68,30 @@ def _inner_parts(part: Column) -> Column:
         ),
     )
     inner = F.when(part.kind == "object", fields).when(part.kind == "array", elements)
-    return F.coalesce(F.filter(inner, lambda found: found.rules.isNotNull()), F.array())
+    branches = _open_branches(part)
+    again = F.transform(
+        _joined(part.rules["allOf"].try_cast(_ARRAY), F.when(F.size(branches) == 1, branches)),
+        lambda schema: _part(part.path, part.value, schema),
+    )
+    return F.filter(_joined(inner, again), lambda found: found.rules.isNotNull())
+
+
+def _joined(*arrays: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def _open_branches(part: Column) -> Column:
+    """List the branches of a part's ``anyOf`` that allow its type; null without that keyword."""
+    branches = part.rules["anyOf"].try_cast(_ARRAY)
+    return F.filter(branches, lambda branch: _has_type(part, branch.try_cast(_OBJECT)["type"]))
+
+
+def _has_type(part: Column, wanted: Column) -> Column:
+    """Tell whether a part has the named type or one of several; true if none is named."""
+    names = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.cast("string")))
+    is_integer = (part.kind == "number") & (part.value.try_cast("double") % 1 == 0)
+    own = F.array(part.kind, F.when(is_integer, "integer").otherwise(part.kind))
+    return F.coalesce(F.arrays_overlap(names, own), F.lit(True))
 
 
 def _own_violations(part: Column) -> Column:
@@ -67,18 +101,25 @@ def _own_violations(part: Column) -> Column:
         return F.when(part.kind == kind, part.value.try_cast(data_type))
 
     number, fields = read_as("number", "double"), F.map_keys(read_as("object", _OBJECT))
-    one_type = F.when(rules["type"].isNotNull(), F.array(rules["type"].cast("string")))
-    types = F.coalesce(rules["type"].try_cast("array<string>"), one_type)
-    own_types = F.array(part.kind, F.when(number % 1 == 0, "integer").otherwise(part.kind))
+    items = F.transform(read_as("array", _ARRAY), lambda item: F.to_json(item))
+    step = rules["multipleOf"].try_cast(_DECIMAL)
     options = F.transform(rules["enum"].try_cast(_ARRAY), lambda option: F.to_json(option))
     broken = {
-        "type": ~F.arrays_overlap(types, own_types),
+        "type": ~_has_type(part, rules["type"]),
         "enum": ~F.array_contains(options, F.to_json(part.value)),
+        "const": F.to_json(rules["const"]) != F.to_json(part.value),
+        "anyOf": F.array_size(_open_branches(part)) == 0,
+        "exclusiveMinimum": rules["exclusiveMinimum"].cast("string").try_cast("double") >= number,
+        "exclusiveMaximum": rules["exclusiveMaximum"].cast("string").try_cast("double") <= number,
+        "multipleOf": F.try_mod(read_as("number", _DECIMAL), step) != 0,
+        "uniqueItems": (F.to_json(rules["uniqueItems"]) == "true")
+        & (F.array_distinct(items) != items),
     }
     for least, most, measure in (
         ("minimum", "maximum", number),
         ("minLength", "maxLength", F.length(read_as("string", "string"))),
         ("minItems", "maxItems", F.array_size(read_as("array", _ARRAY))),
+        ("minProperties", "maxProperties", F.array_size(fields)),
     ):
         broken[least] = rules[least].try_cast("double") > measure
         broken[most] = rules[most].try_cast("double") < measure
