@@ -149,6 +149,14 @@ def test_calls_come_in_the_waves_of_a_topological_sort_each_before_its_results(f
         assert formatted[conv_id, 0].faults == []
 
 
+def test_a_cycle_with_thousands_of_calls_behind_it_is_found(spark, tools):
+    behind = [call(f"c{n}", "loop") for n in range(2_000)]
+    message = calling(1, 0, *behind, call("loop", "loop"), call("free"))
+    entries = tool_calls.link_tool_calls(small_table(spark, [message], MESSAGES), tools)
+    in_order = entries.orderBy("place").select(F.array_contains("faults", "cycle")).collect()
+    assert [stuck for (stuck,) in in_order] == [False] + [True] * 2_001
+
+
 def test_each_broken_link_is_named(formatted):
     found = {conv_id: formatted[conv_id, 0].faults for conv_id in FAULTY}
     assert found == {conv_id: faults for conv_id, (_, faults) in FAULTY.items()}

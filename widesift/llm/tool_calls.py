@@ -130,17 +130,22 @@ def _waves(calls: Column) -> Column:
     """Sort one message's calls topologically, by Kahn's algorithm; a cycle leaves nulls.
 
     A call joins the first wave in which it waits for no call of the message that has no wave yet.
+    The first empty wave ends the work.
     """
 
-    def add_wave(waves: Column, wave: Column) -> Column:
-        open_ids = F.zip_with(calls, waves, lambda call, own: F.when(own.isNull(), call.id))
-
+    def release(waves: Column, wave: Column, open_ids: Column) -> Column:
         def wave_of(call: Column, own: Column) -> Column:
             waits = F.arrays_overlap(call.depends_on, open_ids).eqNullSafe(True)
             return F.coalesce(own, F.when(~waits, wave))
 
         return F.zip_with(calls, waves, wave_of)
 
+    def add_wave(waves: Column, wave: Column) -> Column:
+        open_ids = F.zip_with(calls, waves, lambda call, own: F.when(own.isNull(), call.id))
+        # As a lambda's argument, the open ids are listed once for a wave and not for each call.
+        released = F.transform(F.array(open_ids), lambda ids: release(waves, wave, ids))[0]
+        return F.when((wave == 1) | F.array_contains(waves, wave - 1), released).otherwise(waves)
+
     unsorted = F.array_repeat(F.lit(None).cast("int"), F.size(calls))
     return F.aggregate(F.sequence(F.lit(1), F.size(calls)), unsorted, add_wave)
 
