@@ -55,9 +55,8 @@ def test_edited_notices_are_found_exactly_when_a_span_contains_enough(name):
             place = draw.randrange(len(words))
             words[place : place + draw.randint(0, 1)] = ["inserted"] * draw.randint(0, 6)
         texts.append(f"{prose(number, number)} {' '.join(words)} {prose(-number, number % 7)}")
-    found = licenses.LicenseIndex(
-        licenses.Matching(), [(name, PASSAGES[name])]
-    ).scan(pa.array(texts))
+    one_template = licenses.LicenseIndex(licenses.Matching(), [(name, PASSAGES[name])])
+    found = one_template.scan(pa.array(texts))
     shares = [best_containment(text, PASSAGES[name]) for text in texts]
     assert 20 < sum(share >= 0.8 for share in shares) < 145
     assert [[match[3] for match in own] for own in found] == [[s] * (s >= 0.8) for s in shares]

@@ -75,9 +75,8 @@ def test_beliefs_are_exact_on_a_chain_and_close_with_loops(skips, tolerance):
     weights.skip[:] = weights.skip + weights.skip.T
     exact = np.zeros((3, 6))
     for labels in map(np.array, product(range(3), repeat=6)):
-        score = weights.unary[range(6), labels].sum() + weights.chain[
-            [0, *labels], [*labels, 0]
-        ].sum()
+        score = weights.unary[range(6), labels].sum()
+        score += weights.chain[[0, *labels], [*labels, 0]].sum()
         far = weights.skip[labels[skips[0]], labels[skips[1]]].sum()
         exact[labels, range(6)] += np.exp(score + far)
     graph = Graph([np.arange(6)], np.array([0, 6]), np.array(skips, int))

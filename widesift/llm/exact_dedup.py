@@ -84,9 +84,10 @@ def fingerprints(
 
 
 def _verdicts(
-    documents: DataFrame, carry: Mapping[
-        str, Column
-    ] | None, chunk_bytes: int, primes: Sequence[int]
+    documents: DataFrame,
+    carry: Mapping[str, Column] | None,
+    chunk_bytes: int,
+    primes: Sequence[int],
 ) -> DataFrame:
     prints = checkpoint(fingerprints(documents, carry, chunk_bytes, primes))
     groups = checkpoint(_choose(prints, ["fingerprint"]))
