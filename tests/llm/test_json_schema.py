@@ -1,6 +1,7 @@
 """Schema keywords beyond types and bounds, each with values that meet it and that break it."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,18 @@ from widesift.sources.tables import small_table
 
 OPTIONAL_COUNT = {"anyOf": [{"type": "integer", "minimum": 1}, {"type": "null"}]}
 NESTED = {"properties": {"a": {"anyOf": [{"type": "array", "items": OPTIONAL_COUNT}]}}}
+TREE = {
+    "$ref": "#/$defs/a node",
+    "$defs": {"a node": {"type": "array", "maxItems": 2, "items": {"$ref": "#/$defs/a node"}}},
+}
+PET = {
+    "oneOf": [{"$ref": "#/definitions/cat"}, {"$ref": "#/definitions/dog~1wolf"}],
+    "definitions": {
+        "cat": {"properties": {"kind": {"const": "cat"}, "lives": OPTIONAL_COUNT}},
+        "dog/wolf": {"properties": {"kind": {"const": "dog"}}},
+    },
+}
+PAIR = {"prefixItems": [{"type": "string"}], "items": {"type": "integer"}}
 
 CASES = [
     ({"const": {"a": 1, "b": 2}}, {"b": 2.0, "a": 1}, []),
@@ -38,11 +51,69 @@ CASES = [
     ({"anyOf": [{"maximum": 1}, {"minimum": 5}]}, 7, []),
     (NESTED, {"a": [1, None, 0, "x"]}, ["$.a[3]:anyOf", "$.a[2]:minimum"]),
     ({"anyOf": "text", "allOf": 3, "multipleOf": "x"}, 1, []),
+    ({"anyOf": [{"maximum": 1}, {"minimum": 5}]}, 3, ["$:anyOf"]),
+    ({"oneOf": [{"maximum": 5}, {"minimum": 1}]}, 0, []),
+    ({"oneOf": [{"maximum": 5}, {"minimum": 1}]}, 3, ["$:oneOf"]),
+    ({"oneOf": [True, False]}, 3, []),
+    ({"not": {"type": "string"}}, 1, []),
+    ({"not": {"type": "string"}}, "a", ["$:not"]),
+    ({"not": {"not": {"minimum": 2}}}, 1, ["$:not"]),
+    (PET, {"kind": "cat", "lives": 9}, []),
+    (PET, {"kind": "dog", "lives": 0}, []),
+    (PET, {"kind": "cat", "lives": 0}, ["$:oneOf"]),
+    (PET, {}, ["$:oneOf"]),
+    (TREE, [[], [[[[[]]]]]], []),
+    (TREE, [[], [[[[[1]]]]]], ["$[1][0][0][0][0][0]:type"]),
+    ({"allOf": [{"$ref": "#"}, {"$ref": "#"}]}, 1, []),
+    ({"allOf": [{"$ref": "#/$defs/lost"}, {"$ref": '#/$defs/a"b'}, {"$ref": 3}]}, 1, []),
+    (PAIR, ["a", 1], []),
+    (PAIR, [1, "a"], ["$[0]:type", "$[1]:type"]),
 ]
 
+LEAVES = [{"type": "integer"}, {"type": "array"}, {"minimum": 1}, {"maximum": 1}, {"const": 2}, {}]
+
+
+def random_schema(draw, depth):
+    if not depth or draw.random() < 0.2:
+        return draw.choice(LEAVES)
+    word = draw.choice(["allOf", "anyOf", "oneOf", "not", "items"])
+    inner = [random_schema(draw, depth - 1) for _ in range(draw.randint(1, 3))]
+    return {**draw.choice(LEAVES), word: inner if word.endswith("Of") else inner[0]}
+
+
+def random_value(draw, depth):
+    if not depth or draw.random() < 0.5:
+        return draw.randrange(3)
+    return [random_value(draw, depth - 1) for _ in range(draw.randrange(3))]
+
+
+def meets(value, schema):
+    is_list = isinstance(value, list)
+    tests = {
+        "type": lambda name: is_list == (name == "array"),
+        "minimum": lambda least: is_list or value >= least,
+        "maximum": lambda most: is_list or value <= most,
+        "const": lambda only: value == only,
+        "items": lambda inner: not is_list or all(meets(item, inner) for item in value),
+        "not": lambda inner: not meets(value, inner),
+        "allOf": lambda branches: all(meets(value, inner) for inner in branches),
+        "anyOf": lambda branches: any(meets(value, inner) for inner in branches),
+        "oneOf": lambda branches: sum(meets(value, inner) for inner in branches) == 1,
+    }
+    return all(tests[word](rule) for word, rule in schema.items())
+
 
 def test_each_keyword_reports_exactly_the_values_that_break_it(spark):
     rows = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in CASES]
     table = small_table(spark, rows, "schema string, value string")
     found = table.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
     assert [(*case[:2], row[0]) for case, row in zip(CASES, found, strict=True)] == CASES
+
+
+def test_nested_choices_agree_with_a_recursive_check(spark):
+    draw = random.Random(1)
+    cases = [(random_value(draw, 3), random_schema(draw, 4)) for _ in range(1_500)]
+    rows = [tuple(map(json.dumps, case)) for case in cases]
+    table = small_table(spark, rows, "value string, schema string")
+    found = table.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
+    assert [case for case, row in zip(cases, found, strict=True) if meets(*case) == any(row[0])] == []

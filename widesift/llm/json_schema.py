@@ -2,17 +2,24 @@
 
 These keywords are checked, at any depth, and all others are ignored:
 
-* any value: ``type``, ``enum``, ``const``, ``allOf`` and ``anyOf``;
+* any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``;
 * numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum`` and ``multipleOf``;
 * strings: ``minLength`` and ``maxLength``;
-* arrays: ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+* arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
 * objects: ``properties``, ``additionalProperties``, ``required``, ``minProperties`` and
   ``maxProperties``.
 
-The branches of ``anyOf`` are told apart by their ``type``, as those of an optional argument are. A
-value must meet the one branch that allows its type; if several do, it passes.
+A ``$ref`` may name the whole schema (``#``) or one of its ``$defs`` or ``definitions``, and may be
+recursive. Any other reference is ignored, as is a keyword whose setting has the wrong type.
+
+The check walks down level by level, pairing each *part* of the value with a subschema. ``anyOf``,
+``oneOf`` and ``not`` are *choices*: what is wrong under one of their branches counts only against
+that branch, and the choices are settled afterwards, innermost first.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,120 +28,255 @@ _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _DECIMAL = "decimal(38, 18)"
 # The JSON type of a value by its first character; any other is a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# Spark's JSON parser refuses values that are nested more deeply.
+_DEEPEST_VALUE = 1000
+
+_CHOICES = ("anyOf", "oneOf", "not")
+_BRANCH = "struct<choice: long, number: int>"
+# A finding without a ``choice`` is a violation; one with a choice may yet become one.
+_FINDINGS = (
+    f"array<struct<path: string, word: string, branch: {_BRANCH}, choice: long, branches: int>>"
+)
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """List what is wrong with a value as ``path:keyword``, outer parts first; empty if nothing."""
-    # Each level of nesting takes one of these keywords, so their number bounds the depth.
-    nesting = '"(properties|additionalProperties|items|allOf|anyOf)":'
-    depth = F.regexp_count(F.to_json(schema), F.lit(nesting))
-    levels = F.aggregate(
-        F.array_repeat(F.lit(0), depth),
-        F.array(F.array(_part(F.lit("$"), value, schema))),
-        lambda found, _: F.array_append(
-            found, F.flatten(F.transform(F.element_at(found, -1), _inner_parts))
-        ),
-    )
-    return F.flatten(F.transform(F.flatten(levels), _own_violations))
+    """List what is wrong with a value as ``path:keyword``; empty if nothing.
+
+    Outer parts come first, and choices between several branches last. If only one branch of
+    ``anyOf`` or ``oneOf`` allows the value's type, that branch's own violations are listed.
+    """
+
+    def descend(walk: Column, _: Column) -> Column:
+        found = F.concat(walk.found, F.flatten(F.transform(walk.parts, _findings)))
+        inner = F.flatten(F.transform(walk.parts, lambda part: _pairs_within(part, schema)))
+        deeper = F.struct(found.alias("found"), _parts(inner).alias("parts"))
+        return F.when(F.size(walk.parts) > 0, deeper).otherwise(walk)
 
+    whole = _parts(F.array(_pair(F.lit("$"), value, schema, F.lit(None).cast(_BRANCH))))
+    start = F.struct(F.array().cast(_FINDINGS).alias("found"), whole.alias("parts"))
+    levels = F.array_repeat(F.lit(0), _most_levels(value, schema))
+    return F.aggregate(levels, start, descend, lambda walk: _settle(walk.found))
 
-def _part(path: Column, value: Column, schema: Column) -> Column:
-    """Describe one part of a value: where it lies, its JSON type, and the rules for it."""
-    initial, kind = F.left(F.to_json(value), F.lit(1)), F.lit("number")
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """Bound the walk: between two steps into the value, it takes no subschema more than twice."""
+    steps = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_DEEPEST_VALUE))
+    in_place = F.regexp_count(F.to_json(schema), F.lit(r'"(allOf|anyOf|oneOf|not|\$ref)":'))
+    return F.coalesce((steps + 1) * (2 * in_place + 1), F.lit(0))
+
+
+def _pair(
+    path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None
+) -> Column:
+    """Pair a value with a subschema; ``followed`` lists the references taken at this value."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    fields = dict(path=path, value=value, schema=schema, branch=branch, followed=followed)
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _parts(pairs: Column) -> Column:
+    """Give pairs their value's JSON ``kind`` and their ``rules``; drop those without any rules."""
     names = F.create_map(*(F.lit(item) for pair in _TYPES.items() for item in pair))
-    return F.struct(
-        path.alias("path"),
-        value.alias("value"),
-        F.coalesce(F.try_element_at(names, initial), kind).alias("kind"),
-        schema.try_cast(_OBJECT).alias("rules"),
-    )
 
+    def describe(pair: Column) -> Column:
+        kind = F.try_element_at(names, F.left(F.to_json(pair.value), F.lit(1)))
+        return F.struct(
+            *(pair[name].alias(name) for name in ("path", "value", "branch", "followed")),
+            F.coalesce(kind, F.lit("number")).alias("kind"),
+            pair.schema.try_cast(_OBJECT).alias("rules"),
+        )
 
-def _inner_parts(part: Column) -> Column:
-    """List a part's fields or elements that have a schema, and the part under each subschema."""
-    named, others = part.rules["properties"].try_cast(_OBJECT), part.rules["additionalProperties"]
-    fields = F.transform(
-        F.map_entries(part.value.try_cast(_OBJECT)),
-        lambda field: _part(
-            F.concat(part.path, F.lit("."), field.key),
-            field.value,
-            F.coalesce(F.try_element_at(named, field.key), others),
-        ),
-    )
-    elements = F.transform(
-        part.value.try_cast(_ARRAY),
-        lambda element, index: _part(
-            F.format_string("%s[%d]", part.path, index), element, part.rules["items"]
-        ),
+    return F.filter(F.transform(pairs, describe), lambda part: part.rules.isNotNull())
+
+
+def _pairs_within(part: Column, root: Column) -> Column:
+    """Pair a part's fields or elements with their schemas, and the part with each subschema."""
+    rules, again = part.rules, partial(_pair, part.path, part.value)
+
+    def field(named: Column, entry: Column) -> Column:
+        schema = F.coalesce(F.try_element_at(named, entry.key), rules["additionalProperties"])
+        return _pair(F.concat(part.path, F.lit("."), entry.key), entry.value, schema, part.branch)
+
+    def element(leading: Column, value: Column, index: Column) -> Column:
+        path = F.concat(part.path, F.lit("["), index.cast("string"), F.lit("]"))
+        return _pair(path, value, F.coalesce(F.get(leading, index), rules["items"]), part.branch)
+
+    def alternatives(word: Column, branches: Column) -> Column:
+        def pair(schema: Column, number: Column) -> Column:
+            own = F.struct(_choice(part, word).alias("choice"), number.alias("number"))
+            branch = F.when(_is_forced(word, branches), part.branch).otherwise(own)
+            return again(schema, branch, part.followed)
+
+        return F.transform(branches, pair)
+
+    entries, values = F.map_entries(part.value.try_cast(_OBJECT)), part.value.try_cast(_ARRAY)
+    fields = _let(
+        rules["properties"].try_cast(_OBJECT),
+        lambda named: F.transform(entries, lambda entry: field(named, entry)),
     )
-    inner = F.when(part.kind == "object", fields).when(part.kind == "array", elements)
-    branches = _open_branches(part)
-    again = F.transform(
-        _joined(part.rules["allOf"].try_cast(_ARRAY), F.when(F.size(branches) == 1, branches)),
-        lambda schema: _part(part.path, part.value, schema),
+    elements = _let(
+        rules["prefixItems"].try_cast(_ARRAY),
+        lambda leading: F.transform(values, lambda value, index: element(leading, value, index)),
     )
-    return F.filter(_joined(inner, again), lambda found: found.rules.isNotNull())
+    name = rules["$ref"].cast("string")
+    referred = again(_target(name, root), part.branch, F.concat(part.followed, F.array(name)))
+    groups = [
+        F.when(part.kind == "object", fields).when(part.kind == "array", elements),
+        F.transform(
+            rules["allOf"].try_cast(_ARRAY), lambda each: again(each, part.branch, part.followed)
+        ),
+        F.when(~F.array_contains(part.followed, name), F.array(referred)),
+        _for_each_choice(part, alternatives),
+    ]
+    return F.concat(*(F.coalesce(group, F.array()) for group in groups))
+
+
+def _target(reference: Column, root: Column) -> Column:
+    """Look up the schema that a reference names; null if the root schema does not hold it."""
+    pointer = r'^#/(\$defs|definitions)/([^/"?]+)\z'
+    path = F.regexp_replace(reference, pointer, r'\$["$1"]["$2"]')
+    unescaped = F.replace(F.replace(path, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+    defined = F.try_variant_get(root, unescaped, "variant")
+    return F.when(reference == "#", root).when(reference.rlike(pointer), defined)
 
 
-def _joined(*arrays: Column) -> Column:
-    return F.flatten(F.array_compact(F.array(*arrays)))
+def _for_each_choice(part: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """Join the arrays that ``work`` makes of each choice's keyword and its open branches."""
 
+    def with_branches(word: Column) -> Column:
+        rule = part.rules[word]
+        listed = F.when(word == "not", F.array(rule)).otherwise(rule.try_cast(_ARRAY))
+        branches = F.filter(listed, lambda branch: _is_open(part, branch))
+        made = _let(branches, lambda found: F.when(found.isNotNull(), work(word, found)))
+        return F.coalesce(made, F.array())
 
-def _open_branches(part: Column) -> Column:
-    """List the branches of a part's ``anyOf`` that allow its type; null without that keyword."""
-    branches = part.rules["anyOf"].try_cast(_ARRAY)
-    return F.filter(branches, lambda branch: _has_type(part, branch.try_cast(_OBJECT)["type"]))
+    return F.flatten(F.transform(_keywords(part, _CHOICES), with_branches))
+
+
+def _is_open(part: Column, branch: Column) -> Column:
+    """Tell whether a part might meet a branch, going by its type alone."""
+    return (F.to_json(branch) != "false") & _has_type(part, branch.try_cast(_OBJECT)["type"])
+
+
+def _is_forced(word: Column, branches: Column) -> Column:
+    """Tell whether a choice comes down to meeting a single branch."""
+    return (word != "not") & (F.size(branches) == 1)
+
+
+def _choice(part: Column, word: Column) -> Column:
+    """Identify a choice by all that its outcome depends on."""
+    return F.xxhash64(word, F.to_json(part.rules[word]), F.to_json(part.value))
 
 
 def _has_type(part: Column, wanted: Column) -> Column:
     """Tell whether a part has the named type or one of several; true if none is named."""
-    names = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.cast("string")))
-    is_integer = (part.kind == "number") & (part.value.try_cast("double") % 1 == 0)
-    own = F.array(part.kind, F.when(is_integer, "integer").otherwise(part.kind))
-    return F.coalesce(F.arrays_overlap(names, own), F.lit(True))
+    names = F.to_json(wanted)
+    is_integer = (part.kind == "number") & (_number(part.value) % 1 == 0)
+    return wanted.isNull() | names.contains(part.kind) | (names.contains("integer") & is_integer)
+
 
+def _findings(part: Column) -> Column:
+    """List the keywords that a part breaks itself, and the choices that it has to meet."""
 
-def _own_violations(part: Column) -> Column:
-    rules = part.rules
+    def finding(path: Column, word: Column, choice=None, branches=None) -> Column:
+        fields = dict(path=path, word=word, branch=part.branch)
+        fields |= dict(choice=F.lit(choice).cast("long"), branches=F.lit(branches).cast("int"))
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    def read_as(kind: str, data_type: str) -> Column:
-        return F.when(part.kind == kind, part.value.try_cast(data_type))
+    def undecided(word: Column, branches: Column) -> Column:
+        noted = finding(part.path, word, _choice(part, word), F.size(branches))
+        return F.when(~_is_forced(word, branches), F.array(noted))
 
-    number, fields = read_as("number", "double"), F.map_keys(read_as("object", _OBJECT))
-    items = F.transform(read_as("array", _ARRAY), lambda item: F.to_json(item))
+    def paths_of(names: Column) -> Column:
+        return F.transform(names, lambda name: F.concat(part.path, F.lit("."), name))
+
+    faulty = {word: F.when(test, F.array(part.path)) for word, test in _tests(part).items()}
+    faulty |= {word: paths_of(names) for word, names in _faulty_fields(part).items()}
+
+    def broken(word: Column) -> Column:
+        paths = F.coalesce(*(F.when(word == own, found) for own, found in faulty.items()), F.array())
+        return F.transform(paths, lambda path: finding(path, word))
+
+    own = F.flatten(F.transform(_keywords(part, tuple(faulty)), broken))
+    return F.concat(own, _for_each_choice(part, undecided))
+
+
+def _tests(part: Column) -> Mapping[str, Column]:
+    """Map each keyword that judges a part as a whole to the test of whether it is broken."""
+    rules, text = part.rules, F.to_json(part.value)
+    number = F.when(part.kind == "number", _number(part.value))
+    items = F.transform(_read_as(part, "array", _ARRAY), lambda item: F.to_json(item))
     step = rules["multipleOf"].try_cast(_DECIMAL)
     options = F.transform(rules["enum"].try_cast(_ARRAY), lambda option: F.to_json(option))
-    broken = {
+    tests = {
         "type": ~_has_type(part, rules["type"]),
-        "enum": ~F.array_contains(options, F.to_json(part.value)),
-        "const": F.to_json(rules["const"]) != F.to_json(part.value),
-        "anyOf": F.array_size(_open_branches(part)) == 0,
-        "exclusiveMinimum": rules["exclusiveMinimum"].cast("string").try_cast("double") >= number,
-        "exclusiveMaximum": rules["exclusiveMaximum"].cast("string").try_cast("double") <= number,
-        "multipleOf": F.try_mod(read_as("number", _DECIMAL), step) != 0,
+        "enum": ~F.array_contains(options, text),
+        "const": F.to_json(rules["const"]) != text,
+        "exclusiveMinimum": _number(rules["exclusiveMinimum"]) >= number,
+        "exclusiveMaximum": _number(rules["exclusiveMaximum"]) <= number,
+        "multipleOf": F.try_mod(_read_as(part, "number", _DECIMAL), step) != 0,
         "uniqueItems": (F.to_json(rules["uniqueItems"]) == "true")
         & (F.array_distinct(items) != items),
     }
     for least, most, measure in (
         ("minimum", "maximum", number),
-        ("minLength", "maxLength", F.length(read_as("string", "string"))),
-        ("minItems", "maxItems", F.array_size(read_as("array", _ARRAY))),
-        ("minProperties", "maxProperties", F.array_size(fields)),
+        ("minLength", "maxLength", F.length(_read_as(part, "string", "string"))),
+        ("minItems", "maxItems", F.json_array_length(text)),
+        ("minProperties", "maxProperties", F.array_size(F.json_object_keys(text))),
     ):
-        broken[least] = rules[least].try_cast("double") > measure
-        broken[most] = rules[most].try_cast("double") < measure
+        tests[least] = _number(rules[least]) > measure
+        tests[most] = _number(rules[most]) < measure
+    return tests
+
 
-    declared = F.coalesce(F.map_keys(rules["properties"].try_cast(_OBJECT)), F.array())
+def _faulty_fields(part: Column) -> Mapping[str, Column]:
+    """Map each keyword that judges an object's field names to the names that break it."""
+    rules, fields = part.rules, F.json_object_keys(F.to_json(part.value))
+    declared = F.coalesce(F.json_object_keys(F.to_json(rules["properties"])), F.array())
     is_closed = F.to_json(rules["additionalProperties"]) == "false"
-    faulty_fields = {
+    return {
         "required": F.array_except(rules["required"].try_cast("array<string>"), fields),
         "additionalProperties": F.when(is_closed, F.array_except(fields, declared)),
     }
-    own = [F.when(test, F.concat(part.path, F.lit(f":{word}"))) for word, test in broken.items()]
-    by_field = [_name_fields(part.path, names, word) for word, names in faulty_fields.items()]
-    return F.array_compact(F.concat(F.array(*own), *by_field))
 
 
-def _name_fields(path: Column, names: Column, keyword: str) -> Column:
-    named = F.transform(names, lambda name: F.concat(path, F.lit("."), name, F.lit(f":{keyword}")))
-    return F.coalesce(named, F.array())
+def _settle(findings: Column) -> Column:
+    """Decide the choices from the inside out, and spell out what counts against the whole value."""
+
+    def is_unmet(choice: Column, met: Column) -> Column:
+        return (
+            F.when(choice.word == "anyOf", met == 0)
+            .when(choice.word == "oneOf", met != 1)
+            .otherwise(met > 0)
+        )
+
+    def decide(faults: Column, choice: Column) -> Column:
+        failed = F.filter(faults.branch, lambda branch: branch.choice == choice.choice)
+        met = choice.branches - F.size(F.array_distinct(failed.number))
+        return F.when(is_unmet(choice, met), F.concat(faults, F.array(choice))).otherwise(faults)
+
+    def is_certain(found: Column) -> Column:
+        return found.choice.isNull() | ((found.branches == 0) & is_unmet(found, F.lit(0)))
+
+    choices = F.reverse(F.filter(findings, lambda found: found.branches > 0))
+    faults = F.aggregate(choices, F.filter(findings, is_certain), decide)
+    outermost = F.filter(faults, lambda fault: fault.branch.isNull())
+    return F.transform(outermost, lambda fault: F.concat_ws(":", fault.path, fault.word))
+
+
+def _keywords(part: Column, words: tuple[str, ...]) -> Column:
+    """List those of ``words`` that a part's schema uses, so that no others are evaluated."""
+    return F.array_intersect(F.lit(list(words)), F.map_keys(part.rules))
+
+
+def _read_as(part: Column, kind: str, data_type: str) -> Column:
+    return F.when(part.kind == kind, part.value.try_cast(data_type))
+
+
+def _number(value: Column) -> Column:
+    return F.to_json(value).try_cast("double")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
