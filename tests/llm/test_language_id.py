@@ -85,6 +85,13 @@ def test_an_unknown_prior_rejects_texts_in_no_learned_language(spark, model):
     assert [round(row.score, 3) for row in found] == [1, 1, 1, 0, 0, 0]
 
 
+def test_a_long_stray_word_does_not_outweigh_a_short_text(spark, model):
+    # The key and the hash are made up for the test.
+    strays = ["QXJZRJTPEYD2FQBC2ZHJ", "fcfchgfcfchgfcfchgfcfchgfcfchgfcfchg"]
+    documents = documents_of(spark, enumerate(f"{prose(93, 6)} {stray}" for stray in strays))
+    assert_same(language_id.keep_identified(documents, model, unknown_prior=0.01), documents)
+
+
 def test_a_model_of_an_empty_table_knows_no_language(spark):
     empty = documents_of(spark, []).withColumn("lang", F.lit("one"))
     model = language_id.fit_languages(empty)

@@ -40,6 +40,8 @@ UNDETERMINED = "und"
 
 # Share of each language's probability that follows all languages together, and that is uniform.
 _POOLED, _UNIFORM = 1e-2, 1e-4
+# Share of a language's words that may belong to none, as keys, hashes and quoted scripts do.
+_STRAY_WORDS = 0.05
 _LONGEST_WORD = 4096
 _LATTICE_CELLS = 1 << 19
 _REMEMBERED_SCORES = 2_400_000
@@ -111,7 +113,7 @@ def identify_languages(
 
     ``unknown_prior`` is the prior chance that a text is in none of the learned languages, in which
     case all pieces are equally likely. Above 0, a foreign script or gibberish still gets its
-    nearest language, but with a score near 0.
+    nearest language, but with a score near 0. A few stray words, however long, do not cause that.
     """
     verdict = _identifier(documents, model, unknown_prior)(F.col("text"))
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -219,7 +221,7 @@ class Lattice:
 
 
 class _Identifier:
-    """Scores texts. Columns beyond ``languages`` share in the posterior but are never predicted."""
+    """Scores texts. A column after ``languages`` stands for all others, and is never predicted."""
 
     def __init__(self, pieces, languages, log_priors, log_probabilities):
         self._vocabulary = Vocabulary(pieces)
@@ -248,7 +250,12 @@ class _Identifier:
         rows = pa.RecordBatch.from_pydict({"text": pa.array(words, pa.string())})
         for some in slices([rows], _LATTICE_CELLS // len(self._log_priors)):
             lattice = Lattice(self._vocabulary, some["text"])
-            yield from map(np.ndarray.tobytes, lattice.log_likelihoods(self._log_probabilities))
+            scores = lattice.log_likelihoods(self._log_probabilities)
+            known, unknown = np.hsplit(scores, [len(self._languages)])
+            if unknown.size:
+                as_stray = unknown + np.log(_STRAY_WORDS)
+                np.logaddexp(known + np.log1p(-_STRAY_WORDS), as_stray, out=known)
+            yield from map(np.ndarray.tobytes, scores)
 
 
 def _identifier(
