@@ -67,13 +67,23 @@ def test_running_totals_equal_a_sequential_count(table, rows):
     assert_same(totals.select("g", "value", "n_before", "n_total"), expected)
 
 
-def test_describe_agrees_with_numpy(table, rows):
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_describe_agrees_with_numpy(table, rows, few_groups):
     expected = [("none", 0, *[None] * 7), ("single", 1, 3.0, None, *[3.0] * 5)]
     for group in ("hot", None, "a", "b"):
         values = [v for g, v, _ in rows if g == group and v is not None]
         figures = [np.mean(values), np.std(values, ddof=1), *np.quantile(values, np.arange(5) / 4)]
         expected.append((group, len(values), *map(float, figures)))
-    assert_same(describe(tally(table, ["g"]), ["g"]).select("g", *STATISTICS), expected)
+    described = describe(tally(table, ["g"]), ["g"], few_groups)
+    assert_same(described.select("g", *STATISTICS), expected)
+
+
+def test_slices_without_a_quartile_still_count_towards_the_moments(spark, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    values = np.arange(200.0) ** 2
+    figures = [values.mean(), values.std(ddof=1), *np.quantile(values, np.arange(5) / 4)]
+    described = describe_columns(spark.range(200).selectExpr("id * id AS square"), ["square"])
+    assert_same(described.select(*STATISTICS), [(200, *map(float, figures))])
 
 
 @pytest.mark.parametrize("share", [0, 0.37, 0.5, 1])

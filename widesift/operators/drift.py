@@ -36,7 +36,7 @@ def compare_features(train: DataFrame, test: DataFrame, features: Sequence[str])
     return (
         for_every_column(outside, features, zero=["n_outside"])
         .join(known.alias("train"), by, "left")
-        .join(describe(test_values, by).alias("test"), by, "left")
+        .join(describe(test_values, by, few_groups=True).alias("test"), by, "left")
         .selectExpr(
             "column_name AS feature",
             "train.missing_pct AS train_missing_pct",

@@ -51,19 +51,26 @@ def running_totals_around(
     by: Sequence[str],
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
-    position: Column,
+    *positions: Column,
+    keep_others: bool = False,
 ) -> DataFrame:
-    """Like ``running_totals``, but only for the slices on either side of each group's ``position``.
+    """Like ``running_totals``, but only for the slices on either side of a group's ``positions``.
 
-    It counts from 0 along the first of ``sums``, and may refer to the ``<name>_total`` columns. The
-    other slices are not shuffled again. A row for each slice that touches a position is broadcast,
-    so the groups must be few, such as one per column.
+    They count from 0 along the first of ``sums``, and may refer to the ``<name>_total`` columns.
+    The other slices are not shuffled again. With ``keep_others`` their rows stay, and get the sums
+    before their slice. A row for each slice of a group is broadcast, so the groups must be few,
+    such as one per column.
     """
     sliced, offsets = _slices_and_offsets(table, by, order, sums)
     counted = next(iter(sums))
     start = F.col(f"{counted}_before")
-    touches = (start <= F.ceil(position)) & (start + F.col(_OWN)[counted] >= position)
-    return _shift(sliced.join(F.broadcast(offsets.filter(touches)), _PIECE), order, sums)
+    end = start + F.col(_OWN)[counted]
+    touches = F.exists(F.array(*positions), lambda at: (start <= F.ceil(at)) & (end >= at))
+    near = _shift(sliced.join(F.broadcast(offsets.filter(touches)), _PIECE), order, sums)
+    if not keep_others:
+        return near
+    others = sliced.join(F.broadcast(offsets.filter(~touches)), _PIECE)
+    return near.unionByName(others.drop(SLICE, _PIECE, _OWN))
 
 
 def _slices_and_offsets(
