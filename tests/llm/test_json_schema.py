@@ -116,4 +116,4 @@ def test_nested_choices_agree_with_a_recursive_check(spark):
     rows = [tuple(map(json.dumps, case)) for case in cases]
     table = small_table(spark, rows, "value string, schema string")
     found = table.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
-    assert [case for case, row in zip(cases, found, strict=True) if meets(*case) == any(row[0])] == []
+    assert [not faults for (faults,) in found] == [meets(*case) for case in cases]

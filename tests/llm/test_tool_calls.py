@@ -172,6 +172,17 @@ def test_null_rows_long_texts_and_long_conversations_stay_whole(formatted):
     assert parts == [list(range(40)), list(range(40, 80)), list(range(80, 95))]
 
 
+def test_linking_and_serialising_in_two_steps_gives_the_same_parts(spark, tools):
+    rows = [calling(1, 2 * n, call(f"c{n}", f"c{n - 1}")) for n in range(6)]
+    rows += [answer(1, 2 * n + 1, f"c{n}") for n in range(6)] + FAULTY[15][0]
+    messages = small_table(spark, rows, MESSAGES)
+    parts = sorted(tool_calls.format_chats(messages, tools, part_entries=5).collect())
+    entries = tool_calls.link_tool_calls(messages, tools)
+    assert parts == sorted(tool_calls.serialise_conversations(entries, 5).collect())
+    long_one = [(part.n_entries, part.faults) for part in parts if part.conv_id == 1]
+    assert long_one == [(5, ["unknown_dependency"]), (5, []), (2, [])]
+
+
 def test_schemas_are_checked_at_every_depth(spark):
     table = small_table(spark, [(text,) for text in ARGUMENTS], "text string")
     found = violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(ROUTE))))

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 # In doubles, 0.3 would not be a multiple of 0.1.
 _DECIMAL = "decimal(38, 18)"
-# The JSON type of a value by its first character; any other is a number.
-_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON type of a scalar by its Spark type; any other is a number.
+_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 # Spark's JSON parser refuses values that are nested more deeply.
 _DEEPEST_VALUE = 1000
 
@@ -39,11 +39,12 @@ _FINDINGS = (
 )
 
 
-def violations(value: Column, schema: Column) -> Column:
+def violations(value: Column, schema: Column, levels: Column | None = None) -> Column:
     """List what is wrong with a value as ``path:keyword``; empty if nothing.
 
     Outer parts come first, and choices between several branches last. If only one branch of
     ``anyOf`` or ``oneOf`` allows the value's type, that branch's own violations are listed.
+    A caller that has both as text can save writing them out again, by passing ``most_levels``.
     """
 
     def descend(walk: Column, _: Column) -> Column:
@@ -54,14 +55,18 @@ def violations(value: Column, schema: Column) -> Column:
 
     whole = _parts(F.array(_pair(F.lit("$"), value, schema, F.lit(None).cast(_BRANCH))))
     start = F.struct(F.array().cast(_FINDINGS).alias("found"), whole.alias("parts"))
-    levels = F.array_repeat(F.lit(0), _most_levels(value, schema))
-    return F.aggregate(levels, start, descend, lambda walk: _settle(walk.found))
+    levels = most_levels(F.to_json(value), F.to_json(schema)) if levels is None else levels
+    turns = F.array_repeat(F.lit(0), levels)
+    return F.aggregate(turns, start, descend, lambda walk: _settle(walk.found))
 
 
-def _most_levels(value: Column, schema: Column) -> Column:
-    """Bound the walk: between two steps into the value, it takes no subschema more than twice."""
-    steps = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_DEEPEST_VALUE))
-    in_place = F.regexp_count(F.to_json(schema), F.lit(r'"(allOf|anyOf|oneOf|not|\$ref)":'))
+def most_levels(value_text: Column, schema_text: Column) -> Column:
+    """Bound the levels of a check, from the value's JSON and the schema's canonical JSON.
+
+    Between two steps into the value, the walk takes no subschema more than twice.
+    """
+    steps = F.least(F.regexp_count(value_text, F.lit(r"[\[{]")), F.lit(_DEEPEST_VALUE))
+    in_place = F.regexp_count(schema_text, F.lit(r'"(allOf|anyOf|oneOf|not|\$ref)":'))
     return F.coalesce((steps + 1) * (2 * in_place + 1), F.lit(0))
 
 
@@ -75,18 +80,24 @@ def _pair(
 
 
 def _parts(pairs: Column) -> Column:
-    """Give pairs their value's JSON ``kind`` and their ``rules``; drop those without any rules."""
+    """Open up pairs into ``rules``, any ``fields`` or ``items``, and the value's JSON ``kind``."""
     names = F.create_map(*(F.lit(item) for pair in _TYPES.items() for item in pair))
 
-    def describe(pair: Column) -> Column:
-        kind = F.try_element_at(names, F.left(F.to_json(pair.value), F.lit(1)))
+    def open_up(pair: Column) -> Column:
         return F.struct(
             *(pair[name].alias(name) for name in ("path", "value", "branch", "followed")),
-            F.coalesce(kind, F.lit("number")).alias("kind"),
             pair.schema.try_cast(_OBJECT).alias("rules"),
+            pair.value.try_cast(_OBJECT).alias("fields"),
+            pair.value.try_cast(_ARRAY).alias("items"),
         )
 
-    return F.filter(F.transform(pairs, describe), lambda part: part.rules.isNotNull())
+    def with_kind(part: Column) -> Column:
+        nested = F.when(part.fields.isNotNull(), "object").when(part.items.isNotNull(), "array")
+        scalar = F.try_element_at(names, F.schema_of_variant(part.value))
+        return part.withField("kind", F.coalesce(nested, scalar, F.lit("number")))
+
+    opened = F.transform(F.filter(pairs, lambda pair: pair.schema.isNotNull()), open_up)
+    return F.transform(F.filter(opened, lambda part: part.rules.isNotNull()), with_kind)
 
 
 def _pairs_within(part: Column, root: Column) -> Column:
@@ -109,14 +120,13 @@ def _pairs_within(part: Column, root: Column) -> Column:
 
         return F.transform(branches, pair)
 
-    entries, values = F.map_entries(part.value.try_cast(_OBJECT)), part.value.try_cast(_ARRAY)
     fields = _let(
         rules["properties"].try_cast(_OBJECT),
-        lambda named: F.transform(entries, lambda entry: field(named, entry)),
+        lambda named: F.transform(F.map_entries(part.fields), lambda entry: field(named, entry)),
     )
     elements = _let(
         rules["prefixItems"].try_cast(_ARRAY),
-        lambda leading: F.transform(values, lambda value, index: element(leading, value, index)),
+        lambda leading: F.transform(part.items, lambda item, index: element(leading, item, index)),
     )
     name = rules["$ref"].cast("string")
     referred = again(_target(name, root), part.branch, F.concat(part.followed, F.array(name)))
@@ -155,7 +165,7 @@ def _for_each_choice(part: Column, work: Callable[[Column, Column], Column]) ->
 
 def _is_open(part: Column, branch: Column) -> Column:
     """Tell whether a part might meet a branch, going by its type alone."""
-    return (F.to_json(branch) != "false") & _has_type(part, branch.try_cast(_OBJECT)["type"])
+    return ~_is_false(branch) & _has_type(part, F.try_variant_get(branch, "$.type", "variant"))
 
 
 def _is_forced(word: Column, branches: Column) -> Column:
@@ -170,7 +180,7 @@ def _choice(part: Column, word: Column) -> Column:
 
 def _has_type(part: Column, wanted: Column) -> Column:
     """Tell whether a part has the named type or one of several; true if none is named."""
-    names = F.to_json(wanted)
+    names = wanted.cast("string")
     is_integer = (part.kind == "number") & (_number(part.value) % 1 == 0)
     return wanted.isNull() | names.contains(part.kind) | (names.contains("integer") & is_integer)
 
@@ -194,8 +204,8 @@ def _findings(part: Column) -> Column:
     faulty |= {word: paths_of(names) for word, names in _faulty_fields(part).items()}
 
     def broken(word: Column) -> Column:
-        paths = F.coalesce(*(F.when(word == own, found) for own, found in faulty.items()), F.array())
-        return F.transform(paths, lambda path: finding(path, word))
+        cases = (F.when(word == own, paths) for own, paths in faulty.items())
+        return F.transform(F.coalesce(*cases, F.array()), lambda path: finding(path, word))
 
     own = F.flatten(F.transform(_keywords(part, tuple(faulty)), broken))
     return F.concat(own, _for_each_choice(part, undecided))
@@ -205,7 +215,7 @@ def _tests(part: Column) -> Mapping[str, Column]:
     """Map each keyword that judges a part as a whole to the test of whether it is broken."""
     rules, text = part.rules, F.to_json(part.value)
     number = F.when(part.kind == "number", _number(part.value))
-    items = F.transform(_read_as(part, "array", _ARRAY), lambda item: F.to_json(item))
+    items = F.transform(part.items, lambda item: F.to_json(item))
     step = rules["multipleOf"].try_cast(_DECIMAL)
     options = F.transform(rules["enum"].try_cast(_ARRAY), lambda option: F.to_json(option))
     tests = {
@@ -221,8 +231,8 @@ def _tests(part: Column) -> Mapping[str, Column]:
     for least, most, measure in (
         ("minimum", "maximum", number),
         ("minLength", "maxLength", F.length(_read_as(part, "string", "string"))),
-        ("minItems", "maxItems", F.json_array_length(text)),
-        ("minProperties", "maxProperties", F.array_size(F.json_object_keys(text))),
+        ("minItems", "maxItems", F.array_size(part.items)),
+        ("minProperties", "maxProperties", F.array_size(F.map_keys(part.fields))),
     ):
         tests[least] = _number(rules[least]) > measure
         tests[most] = _number(rules[most]) < measure
@@ -231,9 +241,9 @@ def _tests(part: Column) -> Mapping[str, Column]:
 
 def _faulty_fields(part: Column) -> Mapping[str, Column]:
     """Map each keyword that judges an object's field names to the names that break it."""
-    rules, fields = part.rules, F.json_object_keys(F.to_json(part.value))
-    declared = F.coalesce(F.json_object_keys(F.to_json(rules["properties"])), F.array())
-    is_closed = F.to_json(rules["additionalProperties"]) == "false"
+    rules, fields = part.rules, F.map_keys(part.fields)
+    declared = F.coalesce(F.map_keys(rules["properties"].try_cast(_OBJECT)), F.array())
+    is_closed = _is_false(rules["additionalProperties"])
     return {
         "required": F.array_except(rules["required"].try_cast("array<string>"), fields),
         "additionalProperties": F.when(is_closed, F.array_except(fields, declared)),
@@ -273,6 +283,10 @@ def _read_as(part: Column, kind: str, data_type: str) -> Column:
     return F.when(part.kind == kind, part.value.try_cast(data_type))
 
 
+def _is_false(schema: Column) -> Column:
+    return schema.try_cast("boolean").eqNullSafe(False)
+
+
 def _number(value: Column) -> Column:
     return F.to_json(value).try_cast("double")
 

@@ -11,10 +11,12 @@ Canonical JSON has its keys in order at every depth, no white space, and decimal
 zeros, so that equal conversations are equal strings.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widesift.llm.json_schema import violations
+from widesift.llm.json_schema import most_levels, violations
 from widesift.llm.texts import whole_text
 from widesift.operators.key_filter import KeyFilter
 from widesift.operators.ordering import running_totals
@@ -23,13 +25,14 @@ from widesift.sources.workspace import checkpoint
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MAX_BROADCAST_BYTES = 8 << 20
+_RESULT_ROLE = "tool"
 
 
 def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000) -> DataFrame:
-    """Run ``link_tool_calls`` and then ``serialise_conversations``."""
+    """Do ``link_tool_calls`` and then ``serialise_conversations``, linking each message once."""
     at_most = F.sum(1 + F.coalesce(F.array_size("tool_calls"), F.lit(0))).alias("count")
     sizes = messages.groupBy("conv_id").agg(at_most)
-    return serialise_conversations(link_tool_calls(messages, tools), part_entries, sizes)
+    return _serialise(_linking_tables(messages, tools), _linked_entries, sizes, part_entries)
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -50,6 +53,21 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``unknown``, and rows with a null ``conv_id`` form one conversation. Repeated rows stay. Of
     tools with one name the greatest schema counts; one without a readable schema accepts anything.
     """
+    return _linked_entries(*_linking_tables(messages, tools))
+
+
+def serialise_conversations(entries: DataFrame, part_entries: int = 1000) -> DataFrame:
+    """Join entries into JSON arrays: ``conv_id``, ``part``, counts, ``faults`` and ``json``.
+
+    A conversation of more than ``part_entries`` entries goes on in further parts, numbered from 0,
+    so that no row or task holds all of a huge one. Only those conversations need to be ranked.
+    """
+    sizes = entries.groupBy("conv_id").count()
+    return _serialise([entries], lambda same: same, sizes, part_entries)
+
+
+def _linking_tables(messages: DataFrame, tools: DataFrame) -> list[DataFrame]:
+    """Work out the arguments of ``_linked_entries``, each of which has a ``conv_id``."""
     content = F.xxhash64("role", "text", "tool_calls", "tool_call_id").alias("content")
     placed = messages.select(
         "conv_id",
@@ -59,10 +77,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.coalesce(F.array_compact("tool_calls"), F.array()).alias("calls"),
         _link_of(F.col("tool_call_id")),
     )
-    is_result = F.col("role") == "tool"
+    calls = checkpoint(_checked_calls(placed, tools))
+    ledger = checkpoint(_ledger(calls, placed.filter(F.col("role") == _RESULT_ROLE)))
+    unmet = checkpoint(_with_unmet_needs(calls, ledger))
+    return [placed, calls, ledger.withColumn("conv_id", F.col("link.conv_id")), unmet]
+
+
+def _linked_entries(
+    placed: DataFrame, calls: DataFrame, ledger: DataFrame, unmet: DataFrame
+) -> DataFrame:
+    is_result = F.col("role") == _RESULT_ROLE
     only_calls = (F.size("calls") > 0) & (F.col("text") == "")
-    calls, results = checkpoint(_checked_calls(placed, tools)), placed.filter(is_result)
-    ledger = checkpoint(_ledger(calls, results)).hint("shuffle_hash")
     texts = _entries(
         placed.filter(~is_result & ~only_calls),
         "text",
@@ -71,26 +96,31 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         content=F.col("text"),
         role=F.col("role"),
     )
-    return union_all([texts, _call_entries(calls, ledger), _result_entries(results, ledger)])
+    ledger = ledger.drop("conv_id").hint("shuffle_hash")
+    results = _result_entries(placed.filter(is_result), ledger)
+    return union_all([texts, _call_entries(calls, ledger, unmet), results])
 
 
-def serialise_conversations(
-    entries: DataFrame, part_entries: int = 1000, sizes: DataFrame | None = None
+def _serialise(
+    tables: Sequence[DataFrame],
+    to_entries: Callable[..., DataFrame],
+    sizes: DataFrame,
+    part_entries: int,
 ) -> DataFrame:
-    """Join entries into JSON arrays: ``conv_id``, ``part``, counts, ``faults`` and ``json``.
+    """Serialise ``to_entries(*tables)``, given an upper bound on each conversation's ``count``.
 
-    A conversation of more than ``part_entries`` entries goes on in further parts, numbered from 0,
-    so that no row or task holds all of a huge one. Only those conversations need to be ranked.
-    ``sizes`` may bound each ``conv_id``'s ``count`` of entries from above, to save counting them.
+    Long conversations are set apart in the tables themselves, so no entry is worked out twice.
     """
-    sizes = entries.groupBy("conv_id").count() if sizes is None else sizes
+    conversation, numbered = F.col("conv_id"), []
     long_ones = checkpoint(sizes.filter(F.col("count") > part_entries))
-    parts = entries.withColumn("part", F.lit(0).cast("long"))
     if long_ones.count():
-        maybe_long, short = KeyFilter(long_ones, F.col("conv_id")).split(parts, F.col("conv_id"))
-        ranked = running_totals(checkpoint(maybe_long), ["conv_id"], ["place"], {"n": F.lit(1)})
-        numbered = ranked.withColumn("part", F.floor(F.col("n_before") / part_entries))
-        parts = short.unionByName(numbered.select(*short.columns))
+        long_ids = KeyFilter(long_ones, conversation)
+        maybe_long, tables = zip(*(long_ids.split(table, conversation) for table in tables))
+        entries = checkpoint(to_entries(*maybe_long))
+        ranked = running_totals(entries, ["conv_id"], ["place"], {"n": F.lit(1)})
+        part = F.floor(F.col("n_before") / part_entries).alias("part")
+        numbered.append(ranked.select(*entries.columns, part))
+    parts = union_all([to_entries(*tables).withColumn("part", F.lit(0).cast("long")), *numbered])
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     return parts.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_entries"),
@@ -101,19 +131,26 @@ def serialise_conversations(
 
 
 def _checked_calls(placed: DataFrame, tools: DataFrame) -> DataFrame:
-    """Give each call a row with its place, canonical arguments and the faults that need no join."""
-    calling = placed.filter(F.size("calls") > 0).withColumn("waves", _waves(F.col("calls")))
-    each = F.posexplode(F.arrays_zip("calls", "waves")).alias("index", "each")
+    """Give each call a row with its place, canonical arguments and the faults that need no join.
+
+    ``needs`` are its dependencies on calls of other messages.
+    """
+    own_ids = F.col("calls.id")
+    needs = F.transform("calls", lambda call: F.array_except(call.depends_on, own_ids))
+    calling = placed.filter(F.size("calls") > 0).withColumns(
+        {"waves": _waves(F.col("calls")), "needs": needs}
+    )
+    each = F.posexplode(F.arrays_zip("calls", "waves", "needs")).alias("index", "each")
     exploded = calling.select("conv_id", "message", "role", each)
     calls = exploded.select("*", "each.calls.*", F.col("each.waves").alias("wave"))
-    read = calls.join(_catalogue(tools), "name", "left").withColumn(
-        "parsed", _parse(F.coalesce("arguments", F.lit("{}")))
-    )
+    arguments = F.coalesce("arguments", F.lit("{}"))
+    read = calls.join(_catalogue(tools), "name", "left").withColumn("parsed", _parse(arguments))
     parsed, wave = F.col("parsed"), F.col("wave")
     own = _faults(
         unknown_tool=F.col("known").isNull(), invalid_json=parsed.isNull(), cycle=wave.isNull()
     )
-    against_schema = F.when(parsed.isNotNull(), violations(parsed, F.col("schema")))
+    levels = most_levels(arguments, F.col("schema_text"))
+    against_schema = F.when(parsed.isNotNull(), violations(parsed, F.col("schema"), levels))
     return read.select(
         "conv_id",
         _link_of(F.col("id")),
@@ -122,6 +159,7 @@ def _checked_calls(placed: DataFrame, tools: DataFrame) -> DataFrame:
         "name",
         F.coalesce(parsed, F.col("arguments").cast("variant")).alias("arguments"),
         F.sort_array(F.array_distinct(F.array_compact("depends_on"))).alias("depends_on"),
+        F.coalesce(F.array_compact("each.needs"), F.array()).alias("needs"),
         F.concat(own, F.coalesce(against_schema, F.array())).alias("faults"),
     )
 
@@ -158,11 +196,12 @@ def _parse(text: Column) -> Column:
 
 
 def _catalogue(tools: DataFrame) -> DataFrame:
-    """Return one parsed ``schema`` per tool, marked for broadcast only if they are small."""
+    """Return each tool's ``schema`` and its text, marked for broadcast only if they are small."""
     distinct = checkpoint(tools.groupBy("name").agg(F.max("parameters").alias("parameters")))
     size = distinct.agg(F.sum(F.octet_length(F.concat_ws(" ", "name", "parameters")))).first()[0]
-    schema = _parse(F.col("parameters")).alias("schema")
-    parsed = distinct.select("name", F.lit(True).alias("known"), schema)
+    schema = _parse(F.col("parameters"))
+    added = {"known": F.lit(True), "schema": schema, "schema_text": F.to_json(schema)}
+    parsed = distinct.withColumns(added).drop("parameters")
     return parsed.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "shuffle_hash")
 
 
@@ -179,17 +218,24 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     return made.join(answered.hint("shuffle_hash"), "link", "full")
 
 
-def _call_entries(calls: DataFrame, ledger: DataFrame) -> DataFrame:
-    call = F.struct("conv_id", "place").alias("call")
-    needs = calls.select("conv_id", call, F.explode("depends_on").alias("needed"))
-    is_met = F.col("first.place.message") <= F.col("call.place.message")
-    unmet = (
-        needs.select("call", _link_of(F.col("needed")))
-        .join(ledger, "link", "left")
+def _with_unmet_needs(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """List the calls that need one which neither their own message nor an earlier one makes."""
+    needs = calls.select("conv_id", "place", F.explode("needs").alias("needed"))
+    is_met = F.col("first.place.message") <= F.col("place.message")
+    return (
+        needs.select("conv_id", "place", _link_of(F.col("needed")))
+        .join(ledger.hint("shuffle_hash"), "link", "left")
         .filter(~is_met.eqNullSafe(True))
-        .select("call", F.lit(True).alias("is_unmet"))
+        .select("conv_id", "place")
+        .distinct()
     )
-    flagged = calls.withColumn("call", call).join(checkpoint(unmet.distinct()), "call", "left")
+
+
+def _call_entries(calls: DataFrame, ledger: DataFrame, unmet: DataFrame) -> DataFrame:
+    call, has_needs = F.struct("conv_id", "place").alias("call"), F.size("needs") > 0
+    marks = unmet.select(call, F.lit(True).alias("is_unmet"))
+    marked = calls.filter(has_needs).select("*", call).join(marks, "call", "left").drop("call")
+    flagged = calls.filter(~has_needs).unionByName(marked, allowMissingColumns=True)
     linked = _faults(
         no_result=F.col("n_results").isNull(),
         repeated_call=F.col("n_calls") > 1,
