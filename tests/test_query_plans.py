@@ -75,6 +75,12 @@ def test_the_values_behind_exact_medians_are_never_broadcast(spark, small_dir, p
     assert "Broadcast" not in plan_of(preparation.column_medians(spark, small_dir))
 
 
+def test_quartiles_broadcast_the_offsets_of_slices_but_no_values(spark, small_dir, plan_of):
+    plan = plan_of(preparation.imputation_effect(spark, small_dir))
+    inputs = re.findall(r"\) BroadcastExchange\nInput.*", plan)
+    assert inputs and not any(re.search(r"\bvalue#", columns) for columns in inputs)
+
+
 def test_file_contents_are_not_shuffled(spark, small_dir, plan_of):
     plan = plan_of(uploads.schema_drift(spark, small_dir))
     exchanges = re.findall(r"\) Exchange\n(Input.*)", plan)

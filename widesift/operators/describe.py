@@ -24,26 +24,24 @@ def tally(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def describe_columns(table: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``describe`` the numbers in each of ``names``, overall or within groups of rows."""
     keys = ["column_name", *by]
-    return describe(tally(number_cells(table, names, keep=by), keys), keys, few_groups=not by)
+    return describe(tally(number_cells(table, names, keep=by), keys), keys)
 
 
-def describe(tallied: DataFrame, by: Sequence[str], few_groups: bool = False) -> DataFrame:
+def describe(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each group of a ``tally`` its ``n_rows``, ``missing_pct`` and ``STATISTICS``.
 
     Quartiles are exact and linearly interpolated. They are read off running counts, because
-    ``percentile`` would hold all of a group's distinct values in the memory of one task. Pass
-    ``few_groups`` where the schema bounds their number: only the ranges that hold a quartile are
-    then sorted.
+    ``percentile`` would hold all of a group's distinct values in the memory of one task. Only the
+    ranges that hold a quartile are sorted; the others give their moments where they lie.
     """
     counted = tallied.withColumn("count", F.expr("IF(value IS NULL, 0, weight)"))
     sums = {"count": F.expr("count"), "sum": F.expr("count * value")}
-    if few_groups:
-        positions = [F.expr(_position_sql(share)) for share in QUARTILES.values()]
-        totals = running_totals_around(counted, by, ["value"], sums, *positions, keep_others=True)
-    else:
-        totals = running_totals(counted, by, ["value"], sums)
-    centred = totals.selectExpr("*", "try_divide(sum_total, count_total) AS centre")
-    ranked = centred.selectExpr("*", "value - centre AS gap")
+    positions = [F.expr(_position_sql(share)) for share in QUARTILES.values()]
+    ranked = (
+        running_totals_around(counted, by, ["value"], sums, *positions, keep_others=True)
+        .selectExpr("*", "try_divide(sum_total, count_total) AS centre")
+        .selectExpr("*", "value - centre AS gap")
+    )
     groups = ranked.groupBy(*by).agg(
         F.expr("sum(weight) AS n_rows"),
         F.expr("sum(count) AS n"),
@@ -66,9 +64,9 @@ def describe(tallied: DataFrame, by: Sequence[str], few_groups: bool = False) ->
 
 
 def quantile(tallied: DataFrame, by: Sequence[str], share: float) -> DataFrame:
-    """Give each of the few groups of a ``tally`` its ``n_rows``, ``n`` and exact ``quantile``.
+    """Give each group of a ``tally`` its ``n_rows``, ``n`` and exact ``quantile``.
 
-    This is cheaper than ``describe``, because only the ranges that hold the quantile are sorted.
+    This is cheaper than ``describe``, because only the ranges that hold the quantile are used.
     """
     counted = tallied.withColumn("count", F.expr("IF(value IS NULL, 0, weight)"))
     sums = {"count": F.expr("count"), "rows": F.expr("weight")}

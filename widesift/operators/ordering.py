@@ -56,20 +56,22 @@ def running_totals_around(
 ) -> DataFrame:
     """Like ``running_totals``, but only for the slices on either side of a group's ``positions``.
 
-    They count from 0 along the first of ``sums``, and may refer to the ``<name>_total`` columns.
-    The other slices are not shuffled again. With ``keep_others`` their rows stay, and get the sums
-    before their slice. A row for each slice of a group is broadcast, so the groups must be few,
-    such as one per column.
+    They count from 0 along the first of ``sums``, may refer to the ``<name>_total`` columns, and
+    must lie within their group. The other slices are not shuffled again. With ``keep_others`` their
+    rows stay, and get the sums before their slice.
     """
     sliced, offsets = _slices_and_offsets(table, by, order, sums)
-    counted = next(iter(sums))
+    offsets, counted = checkpoint(offsets), next(iter(sums))
     start = F.col(f"{counted}_before")
     end = start + F.col(_OWN)[counted]
     touches = F.exists(F.array(*positions), lambda at: (start <= F.ceil(at)) & (end >= at))
-    near = _shift(sliced.join(F.broadcast(offsets.filter(touches)), _PIECE), order, sums)
+    [numbers] = offsets.filter(touches).agg(F.collect_set(F.col(_PIECE)[SLICE])).first()
+    is_near = F.col(_PIECE)[SLICE].isin(numbers)
+    near = _shift(sliced.filter(is_near).join(offsets.hint("merge"), _PIECE), order, sums)
     if not keep_others:
         return near
-    others = sliced.join(F.broadcast(offsets.filter(~touches)), _PIECE)
+    # A slice that holds a whole group holds its positions, so the others have two offsets at most.
+    others = sliced.join(F.broadcast(offsets.filter(~is_near)), _PIECE)
     return near.unionByName(others.drop(SLICE, _PIECE, _OWN))
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from widesift.functions.columns import DEFAULT_ROLES, Roles, column, require_unused
 from widesift.functions.numbers import parsed, parsed_array
+from widesift.operators.cells import number_cells
 from widesift.operators.components import Reduction
-from widesift.operators.describe import describe_columns
+from widesift.operators.describe import describe_columns, quantile, tally
 from widesift.operators.labels import FAULT_COLUMNS, with_faults, with_label
 from widesift.operators.missing import missing_by_stage
 from widesift.operators.preprocessing import (
@@ -50,7 +51,9 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median of every feature that has a number."""
     table, features = read_training(spark, data_dir)
-    return by_feature(describe_columns(table, features).filter("n > 0"), "feature", "n", "median")
+    by = ["column_name"]
+    medians = quantile(tally(number_cells(table, features), by), by, 0.5).filter("n > 0")
+    return by_feature(medians.withColumnRenamed("quantile", "median"), "feature", "n", "median")
 
 
 def imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
