@@ -42,6 +42,7 @@ def test_longer_tables_allow_fewer_fits_at_once(spark, rows_per_core, expected):
     [
         modelling.cross_validate,
         modelling.median_leakage,
+        deployment.resume_training,
     ],
 )
 def test_fits_take_turns_where_there_is_room_for_only_one(spark, odd_dir, overlaps, job):
