@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, pairwise_auc, rows_of, run_sql, stored
 from widesift.errors import DataError
@@ -15,6 +16,7 @@ from widesift.learning import classifiers, importance
 from widesift.learning.artifacts import Scorer
 from widesift.learning.evaluation import Trial, auc_by_sample_size, best_trial
 from widesift.learning.examples import prepare_examples
+from widesift.learning.logistic import RidgeLogistic
 from widesift.learning.settings import BOOSTING, FOREST, LOGISTIC, Settings
 from widesift.plans import modelling, preparation_sql, splitting
 from widesift.session import run_together
@@ -288,3 +290,12 @@ def test_the_smaller_model_needs_only_its_own_features(spark, odd_dir, results,
     assert small.auc > full.auc - 0.05
     narrow = read_table(spark, odd_dir, TEST).select(*small.feature_names)
     assert Scorer.load(spark, output, BOOSTING).score(narrow, []).dropna().count() == narrow.count()
+
+
+def test_more_newton_steps_read_no_more_rows(spark, odd_dir):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda label: reads.add(1) or label, "int")
+    examples = prepare_examples(read_table(spark, odd_dir, TRAIN))
+    rows = examples.rows.withColumn("label", counted("label")).withColumn("weight", F.lit(1.0))
+    RidgeLogistic().fit(rows)
+    assert reads.value == examples.n_rows
