@@ -120,6 +120,13 @@ def test_examples_are_read_once_and_shuffled_once(spark, odd_dir, plan_of):
     assert len(scanned_columns(plan)) == plan.count(") Exchange") == 1
 
 
+def test_examples_are_shuffled_as_numbers_and_not_as_raw_cells(spark, odd_dir, plan_of):
+    keyless = read_table(spark, odd_dir, TRAIN).drop("id1")
+    plan = plan_of(prepare_examples(keyless, keep=lambda rows: rows).rows)
+    [shuffled] = re.findall(r"\) Exchange\n(Input.*)", plan)
+    assert "features#" in shuffled and not re.search(r"\bf\d+#", shuffled)
+
+
 def test_a_batch_filter_reaches_the_scan(spark, small_dir, plan_of):
     table = read_table(spark, small_dir, TRAIN)
     for batch in map(table.filter, consecutive_ranges(table, "id5", 3).values()):
