@@ -84,7 +84,7 @@ def compare_models(
         partial(evaluation.run_trial, name, *examples.split(), settings, join(output, name))
         for name in settings.candidates
     ]
-    trials = [trial for _, trial in run_together(spark, steps)]
+    trials = [trial for _, trial in run_together(spark, steps, examples.fits_at_once)]
     board = evaluation.leaderboard(spark, trials, examples.n_rows)
     return write_table(board, output, "leaderboard").drop("seconds")
 
