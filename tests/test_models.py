@@ -153,6 +153,15 @@ def test_any_spark_classifier_can_be_a_candidate(spark, odd_dir, monkeypatch):
     assert row.is_best and row.auc > 0.6
 
 
+def test_a_forest_remembers_where_rows_lie_and_grows_the_same_trees(spark, odd_dir):
+    examples = prepare_examples(read_table(spark, odd_dir, TRAIN))
+    rows = examples.rows.withColumn("weight", F.lit(1.0))
+    forest = classifiers.CLASSIFIERS[FOREST](BRIEF, examples.n_rows)
+    assert forest.getCacheNodeIds()
+    from_the_roots = forest.fit(rows, {forest.cacheNodeIds: False})
+    assert forest.fit(rows).toDebugString == from_the_roots.toDebugString
+
+
 def test_a_forest_does_not_depend_on_how_rows_are_stored(spark, odd_dir):
     def scores(table):
         rows = prepare_examples(table).rows

@@ -80,6 +80,8 @@ def _forest(settings: Settings, n_rows: int) -> Estimator:
         maxDepth=settings.forest_depth,
         impurity="gini",
         featureSubsetStrategy="sqrt",
+        # Otherwise every pass walks each row down each tree from its root.
+        cacheNodeIds=True,
         seed=settings.seed,
     )
 
