@@ -44,6 +44,7 @@ def test_longer_tables_allow_fewer_fits_at_once(spark, rows_per_core, expected):
         modelling.median_leakage,
         deployment.resume_training,
         modelling.best_model,
+        deployment.model_round_trip,
     ],
 )
 def test_fits_take_turns_where_there_is_room_for_only_one(spark, odd_dir, overlaps, job):
