@@ -217,7 +217,7 @@ def feature_importance(
     """Rank all features by their importance in the forest and in the boosted model."""
     examples = training_examples(spark, data_dir, settings, split=True)
     training, _ = examples.split()
-    models = fit_classifiers((FOREST, BOOSTING), training, settings)
+    models = fit_classifiers((FOREST, BOOSTING), training, settings, examples.fits_at_once)
     return importance.importances(spark, models, examples.preprocessor.features)
 
 
