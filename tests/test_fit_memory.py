@@ -46,6 +46,7 @@ def test_longer_tables_allow_fewer_fits_at_once(spark, rows_per_core, expected):
         modelling.best_model,
         deployment.model_round_trip,
         modelling.importance_coverage,
+        modelling.out_of_fold_scores,
     ],
 )
 def test_fits_take_turns_where_there_is_room_for_only_one(spark, odd_dir, overlaps, job):
