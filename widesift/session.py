@@ -1,7 +1,9 @@
 """Session set-up for the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Per session and setting: the session's own value, and those that running jobs have asked for.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_overrides_lock = Lock()
+
 
 def get_session(name: str = "widesift") -> SparkSession:
     """Return a session; master, memory and checkpoint folder are left to the cluster."""
@@ -21,6 +27,30 @@ def get_session(name: str = "widesift") -> SparkSession:
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a tuning setting for a while; other threads of the session see the change too.
+
+    The session has its own value back once the last job that overrides it has ended.
+    """
+    with _overrides_lock:
+        own, asked = _overrides.get((spark, name)) or (spark.conf.get(name, None), [])
+        spark.conf.set(name, value)
+        asked.append(value)
+        _overrides[spark, name] = own, asked
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            asked.remove(value)
+            if not asked:
+                del _overrides[spark, name]
+            if (restored := asked[-1] if asked else own) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, restored)
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 5
 ) -> list[Result]:

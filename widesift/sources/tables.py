@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from widesift.functions.columns import quote
-from widesift.session import run_together
+from widesift.session import run_together, setting
 from widesift.sources.storage import join
 
 TRAIN = "train_data"
@@ -30,6 +30,9 @@ JOB_ERRORS = (PySparkException, Py4JJavaError)
 
 SUMMARY_TASKS_SETTING = "spark.widesift.maxSummaryTasks"
 
+# Each open file buffers a row group. A task that meets more parts sorts the rest of its rows.
+_OPEN_PARTS = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where the table ``name`` lies in a data folder."""
@@ -100,11 +103,13 @@ def write_tables(output: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
 def write_parts(table: DataFrame, output: str, name: str, part: str) -> DataFrame:
     """Sort rows into one folder per value of ``part`` in one pass, replacing all earlier parts.
 
-    Each ``output/name/<part>=<value>`` is a table of the other columns in its own right.
+    Each ``output/name/<part>=<value>`` is a table of the other columns in its own right. A task
+    keeps a file open per part, because sorting wide rows would spill many times their stored size.
     """
     path = join(output, name)
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(part).parquet(path)
+    with setting(table.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_PARTS)):
+        writer.partitionBy(part).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
