@@ -1,8 +1,11 @@
 """Wide rows are sorted in pieces of bounded size, or not at all."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrameWriter
 
 from tests.helpers import assert_same
+from widesift.plans import history
 from widesift.session import setting
 from widesift.sources.tables import write_parts
 
@@ -31,3 +34,11 @@ def test_overlapping_settings_leave_the_session_as_it_was(spark):
     assert spark.conf.get(name) == "9"
     second.__exit__(None, None, None)
     assert spark.conf.get(name) == own
+
+
+def test_history_is_joined_in_as_many_tasks_as_its_cells_need(spark, odd_dir, output, monkeypatch):
+    expected = history.add_history_features(spark, odd_dir)
+    monkeypatch.setattr(history, "_TASK_CELLS", 250)
+    monkeypatch.setattr(history, "_TASK_ROWS", 100)
+    assert_same(history.add_history_features(spark, odd_dir, output), expected)
+    assert len(list(Path(output, "train").glob("*.parquet"))) > 40

@@ -1,5 +1,8 @@
 """Features from the event log and the card payments, as they were known when an offer was shown."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +12,7 @@ from widesift.functions.columns import DEFAULT_ROLES, require_unused
 from widesift.functions.times import day_of
 from widesift.operators.as_of import totals_before
 from widesift.plans.impressions import CUSTOMER, KEY, OFFER, SHOWN_AT
-from widesift.session import run_together
+from widesift.session import run_together, setting
 from widesift.sources.tables import DATA_TABLES, read_tables, union_all, write_tables
 from widesift.sources.workspace import checkpoint, output_folder
 
@@ -26,6 +29,9 @@ HISTORY = {
 PREFIX = f"{DEFAULT_ROLES.feature_prefix}_"
 
 _MOMENT = "_moment"
+# What one task sorts: narrow rows of the timelines, or cells of the wide tables.
+_TASK_ROWS = 200_000
+_TASK_CELLS = 12_000_000
 
 
 def write_with_history(
@@ -44,14 +50,20 @@ def write_with_history(
     """
     moment = F.struct(CUSTOMER, OFFER, SHOWN_AT).alias(_MOMENT)
     moments = union_all(table.select(moment) for table in (train, test)).distinct()
-    history = checkpoint(_history(moments, events, transactions, offers))
+    spark = train.sparkSession
+    counts = run_together(spark, [table.count for table in (train, test, events, transactions)])
+    n_train, n_test, n_events, n_payments = counts
+    with _shuffled_into(spark, (n_train + n_test + max(2 * n_events, n_payments)) / _TASK_ROWS):
+        history = checkpoint(_history(moments, events, transactions, offers))
 
     def extend(table: DataFrame) -> DataFrame:
         require_unused(table, history.columns)
         joined = table.join(history.hint("merge"), moment == history[_MOMENT], "left")
         return joined.drop(_MOMENT).fillna(0, [PREFIX + name for name in HISTORY])
 
-    return write_tables(output, train=extend(train), test=extend(test))
+    n_cells = max(n_train * len(train.columns), n_test * len(test.columns))
+    with _shuffled_into(spark, max(n_cells / _TASK_CELLS, (n_train + n_test) / _TASK_ROWS)):
+        return write_tables(output, train=extend(train), test=extend(test))
 
 
 def add_history_features(
@@ -67,6 +79,20 @@ def add_history_features(
     )
 
 
+@contextmanager
+def _shuffled_into(spark: SparkSession, tasks: float) -> Iterator[None]:
+    """Give the shuffles inside that many partitions, or at least one per core.
+
+    Spark would size them by compressed bytes, of which these rows take many times more in a sort.
+    """
+    partitions = max(math.ceil(tasks), spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def _history(
     moments: DataFrame, events: DataFrame, transactions: DataFrame, offers: DataFrame
 ) -> DataFrame:
