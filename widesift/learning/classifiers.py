@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widesift.functions.columns import column
+from widesift.learning.boosting import MAX_DEPTH, HistogramBoosting
 from widesift.learning.logistic import RidgeLogistic
 from widesift.learning.settings import (
     BOOSTING,
@@ -28,6 +29,8 @@ from widesift.operators.labels import balanced_weight, class_sizes, require_both
 from widesift.session import run_together
 
 _PROBABILITIES = "class_probabilities"
+# With fewer rows, starting Python tasks for each pass of boosting costs more than they save.
+_LONG_TABLE_ROWS = 250_000
 
 
 def fit_classifier(
@@ -87,7 +90,8 @@ def _forest(settings: Settings, n_rows: int) -> Estimator:
 
 
 def _boosting(settings: Settings, n_rows: int) -> Estimator:
-    return GBTClassifier(
+    compact = n_rows >= _LONG_TABLE_ROWS and 1 <= settings.boosting_depth <= MAX_DEPTH
+    return (HistogramBoosting if compact else GBTClassifier)(
         maxIter=settings.n_rounds,
         maxDepth=settings.boosting_depth,
         stepSize=settings.learning_rate,

@@ -67,7 +67,7 @@ class LogisticModel(
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coefficients = double_array(self.coefficients.toArray())
-        features = _as_array(F.col(self.getFeaturesCol()))
+        features = as_array(F.col(self.getFeaturesCol()))
         products = F.zip_with(features, coefficients, lambda x, c: x * c)
         margin = F.aggregate(products, F.lit(self.intercept), lambda a, b: a + b)
         output = self.getProbabilityCol()
@@ -90,7 +90,7 @@ class RidgeLogistic(
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        features = _as_array(F.col(self.getFeaturesCol())).alias("features")
+        features = as_array(F.col(self.getFeaturesCol())).alias("features")
         rows = dataset.select(
             features,
             F.col(self.getLabelCol()).cast("double").alias("label"),
@@ -128,7 +128,7 @@ class RidgeLogistic(
         return point
 
 
-def _as_array(vector: Column) -> Column:
+def as_array(vector: Column) -> Column:
     """Take a dense vector's values as they are stored; converting boxes each one of them."""
     stored = F.unwrap_udt(vector)
     return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
