@@ -24,6 +24,7 @@ JOBS = [
     modelling.top_features,
     modelling.retrain_top_features,
     modelling.decision_thresholds,
+    modelling.boosting_round_curve,
 ]
 
 
