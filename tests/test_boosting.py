@@ -25,6 +25,7 @@ JOBS = [
     modelling.retrain_top_features,
     modelling.decision_thresholds,
     modelling.boosting_round_curve,
+    modelling.gradient_boosting,
 ]
 
 
