@@ -4,7 +4,7 @@ What a fit costs on a large table is its number of passes. On unscaled, long-tai
 L-BFGS needs hundreds; Newton steps reach the same minimum in about ten. Each pass is one
 aggregation: tasks sum the loss, gradient and curvature of their rows, Spark adds those up by
 coefficient, and only the totals are collected. Handing rows to Python one by one costs more than
-those sums, so it is done once, and the passes read compressed batches from the cache.
+those sums, so it is done once, and the passes read short, compressed slices from the cache.
 """
 
 from collections.abc import Iterator
@@ -36,6 +36,9 @@ from widesift.sources.tables import in_few_tasks
 _DENSE = 1
 _ANCHOR_ROWS = 101
 _HELD_BYTES = 64 << 20
+# A slice of 4 MB stays in the processor's cache while a pass goes over it several times.
+_SLICE_CELLS = 500_000
+_SLICE_SCHEMA = "n_rows int, nonzero binary, numbers binary"
 
 
 class LogisticModel(
@@ -99,7 +102,7 @@ class RidgeLogistic(
         # Centring moves only the free intercept, and keeps features such as epoch times precise.
         # Any typical values lead to the same fit of all rows, so no pass is spent on finding them.
         centre = np.median([row.features for row in dataset.select(features).take(_ANCHOR_ROWS)], 0)
-        packed = rows.mapInArrow(_pack, "batch binary").persist()
+        packed = rows.mapInArrow(partial(_pack, centre), _SLICE_SCHEMA).persist()
         try:
             point = self._minimise(in_few_tasks(packed), centre)
         finally:
@@ -134,29 +137,47 @@ def as_array(vector: Column) -> Column:
     return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress each batch into a single cell.
+def _pack(centre: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Centre the rows, and compress each slice of them into a single row.
 
-    Cells are held back while input arrives, since a socket that is full both ways can stall.
+    Slices are held back while input arrives, since a socket that is full both ways can stall.
     """
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    held = []
+    held, length = [], max(_SLICE_CELLS // len(centre), len(centre))
     for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        held.append(pa.RecordBatch.from_pydict({"batch": [sink.getvalue().to_pybytes()]}))
-        if sum(cell.nbytes for cell in held) > _HELD_BYTES:
+        held += [_compress(centre, batch.slice(at, length)) for at in range(0, len(batch), length)]
+        if sum(row.nbytes for row in held) > _HELD_BYTES:
             yield from held
             held = []
     yield from held
 
 
-def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for cells in packed:
-        for cell in cells["batch"]:
-            yield from pa.ipc.open_stream(cell.as_py(), options=options)
+def _compress(centre: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep the labels, the weights and the cells that lie off the centre; any other takes a bit."""
+    design = np.ones((len(rows), len(centre) + 1))
+    features = rows["features"].flatten().to_numpy().reshape(-1, len(centre))
+    np.subtract(features, centre, out=design[:, :-1])
+    nonzero = design != 0
+    cells = design.take(np.flatnonzero(nonzero))
+    numbers = np.concatenate([rows["label"].to_numpy(), rows["weight"].to_numpy(), cells])
+    return pa.RecordBatch.from_pydict(
+        {
+            "n_rows": pa.array([len(rows)], pa.int32()),
+            "nonzero": [np.packbits(nonzero).tobytes()],
+            "numbers": [pa.compress(numbers, "zstd", asbytes=True)],
+        }
+    )
+
+
+def _unpack(packed: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield each slice's design matrix, labels and weights."""
+    for batch in packed:
+        for n_rows, nonzero, numbers in zip(batch["n_rows"].to_pylist(), *batch.columns[1:]):
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(nonzero.as_py(), "u1")).view(bool))
+            stored = pa.decompress(numbers.as_buffer(), 8 * (2 * n_rows + len(places)), "zstd")
+            label, weight, cells = np.split(np.frombuffer(stored), [n_rows, 2 * n_rows])
+            design = np.zeros(n_rows * width)
+            design[places] = cells
+            yield design.reshape(n_rows, width), label, weight
 
 
 def _evaluate(
@@ -165,7 +186,7 @@ def _evaluate(
     """Return the objective with its first and second derivatives; the intercept comes last."""
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     lines = (
-        packed.mapInArrow(partial(_sum_partition, centre, point), "line int, sums array<double>")
+        packed.mapInArrow(partial(_sum_partition, point), "line int, sums array<double>")
         .groupBy("line")
         .agg(total.alias("sums"))
         .toArrow()
@@ -180,21 +201,16 @@ def _evaluate(
     )
 
 
-def _sum_partition(
-    centre: np.ndarray, point: np.ndarray, packed: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sum_partition(point: np.ndarray, packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Emit the lines of the curvature matrix, then the gradient, then a line led by the loss."""
     sums = np.zeros((len(point) + 2, len(point)))
-    for batch in _unpack(packed):
-        design = np.ones((batch.num_rows, len(point)))
-        design[:, :-1] = batch["features"].flatten().to_numpy().reshape(-1, len(centre)) - centre
-        label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
+    for design, label, weight in _unpack(packed, len(point)):
         margin = design @ point
         loss_if_0, loss_if_1 = np.logaddexp(0, margin), np.logaddexp(0, -margin)
-        reweighted = design * np.sqrt(weight * np.exp(-loss_if_0 - loss_if_1))[:, None]
-        sums[:-2] += reweighted.T @ reweighted
         sums[-2] += (weight * (np.exp(-loss_if_1) - label)) @ design
         sums[-1, 0] += weight @ np.where(label == 1, loss_if_1, loss_if_0)
+        design *= np.sqrt(weight * np.exp(-loss_if_0 - loss_if_1))[:, None]
+        sums[:-2] += design.T @ design
     lines = pa.FixedSizeListArray.from_arrays(sums.ravel(), len(point)).cast(pa.list_(pa.float64()))
     yield pa.RecordBatch.from_pydict({"line": np.arange(len(sums), dtype=np.int32), "sums": lines})
 
