@@ -1,13 +1,20 @@
 """The rule of ``numbers`` for a whole Arrow batch at a time, for steps that read every cell."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PACKED_TYPE = "nonzero binary, numbers binary"
 
 # The finite spellings of ``NUMBER_PATTERN``, in the syntax of Arrow's regular expressions.
 _DECIMAL = r"\A[ \t\n\r\f]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t\n\r\f]*\z"
+_SEPARATOR = "\x1f"
+_ABSENT = "\x1e"
+_HELD_BYTES = 64 << 20
 
 
 def to_numbers(cells: pa.Array) -> np.ndarray:
@@ -22,6 +29,82 @@ def to_numbers(cells: pa.Array) -> np.ndarray:
     return numbers.take(encoded.indices.to_numpy())
 
 
-def number_matrix(parts: Sequence[pa.ListArray]) -> np.ndarray:
-    """Read columns of equally long arrays ``to_numbers`` and set them side by side."""
-    return np.hstack([to_numbers(part.flatten()).reshape(len(part), -1) for part in parts])
+def join_texts(texts: Column) -> Column:
+    """Join an array of texts, since one text reaches Python far sooner than hundreds.
+
+    A text that holds one of the two marks is no number, so a question mark can stand for it.
+    """
+
+    def is_marked(text: Column) -> Column:
+        return text.contains(_SEPARATOR) | text.contains(_ABSENT)
+
+    def join(cells: Column) -> Column:
+        masked = F.transform(cells, lambda text: F.when(is_marked(text), "?").otherwise(text))
+        safe = F.when(is_marked(F.array_join(cells, "")), masked).otherwise(cells)
+        return F.array_join(safe, _SEPARATOR, _ABSENT)
+
+    # As the argument of a function, the array is built once however often it is used.
+    return F.transform(F.array(texts), join)[0]
+
+
+def number_matrix(parts: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """Read joined texts and arrays of doubles ``to_numbers``, and set them side by side.
+
+    Also returns how many cells of each column are absent.
+    """
+    numbers, absent = [], []
+    for part in parts:
+        if isinstance(part, (pa.ListArray, pa.LargeListArray)):
+            cells = part.flatten()
+            flags = cells.is_null()
+        else:
+            cells = pc.split_pattern(part, _SEPARATOR).flatten()
+            flags = pc.equal(cells, _ABSENT)
+        numbers.append(to_numbers(cells).reshape(len(part), -1))
+        absent.append(flags.to_numpy(zero_copy_only=False).reshape(len(part), -1).sum(axis=0))
+    return np.hstack(numbers), np.hstack(absent)
+
+
+def pack_rows(matrix: np.ndarray) -> pa.StructArray:
+    """Turn each row into a ``PACKED_TYPE``: a bit per cell, and the cells that are not zero."""
+    nonzero = matrix.view(np.int64) != 0
+    bits, numbers = np.packbits(nonzero, axis=1), matrix.take(np.flatnonzero(nonzero))
+    parts = [
+        _cut_bytes(bits, np.full(len(bits), bits.shape[1])),
+        _cut_bytes(numbers, numbers.itemsize * np.count_nonzero(nonzero, axis=1)),
+    ]
+    return pa.StructArray.from_arrays(parts, ["nonzero", "numbers"])
+
+
+def unpack_rows(packed: pa.StructArray, width: int) -> np.ndarray:
+    """Undo ``pack_rows``, bit for bit."""
+    bits, numbers = (b"".join(part.to_numpy(zero_copy_only=False)) for part in packed.flatten())
+    by_row = np.frombuffer(bits, np.uint8).reshape(len(packed), -1)
+    nonzero = np.unpackbits(by_row, axis=1, count=width).view(bool)
+    matrix = np.zeros(nonzero.shape)
+    matrix.put(np.flatnonzero(nonzero), np.frombuffer(numbers))
+    return matrix
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Turn each row into an array."""
+    starts = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
+def held_back(batches: Iterable) -> Iterator:
+    """Pass batches on in bursts of bounded size, as a socket that is full both ways can stall."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > _HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
+def _cut_bytes(content: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    starts = np.append(0, lengths.cumsum()).astype(np.int32)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(content.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -69,17 +69,20 @@ def pack_blocks(
     thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn rows with a ``features`` array and a ``label`` into one row per ``Block``."""
-    bins, labels = np.empty((len(thresholds), 0), np.uint8), np.empty(0, np.int8)
+    bins = np.empty((len(thresholds), _BLOCK_ROWS), np.uint8)
+    labels, n_rows, width = np.empty(_BLOCK_ROWS, np.int8), 0, bins_per_feature(thresholds)
     for batch in batches:
-        values = batch["features"].flatten().to_numpy().reshape(-1, len(thresholds))
-        found = [cuts.searchsorted(cells) for cuts, cells in zip(thresholds, values.T)]
-        bins = np.hstack([bins, np.array(found, np.uint8)])
-        labels = np.append(labels, batch["label"].to_numpy())
-        while len(labels) >= _BLOCK_ROWS:
-            yield _pack(bins[:, :_BLOCK_ROWS], labels[:_BLOCK_ROWS], bins_per_feature(thresholds))
-            bins, labels = bins[:, _BLOCK_ROWS:], labels[_BLOCK_ROWS:]
-    if len(labels):
-        yield _pack(bins, labels, bins_per_feature(thresholds))
+        while len(batch):
+            taken, batch = batch[: _BLOCK_ROWS - n_rows], batch[_BLOCK_ROWS - n_rows :]
+            places = slice(n_rows, n_rows + len(taken))
+            values = taken["features"].flatten().to_numpy().reshape(-1, len(thresholds))
+            for cuts, cells, found in zip(thresholds, np.ascontiguousarray(values.T), bins):
+                found[places] = cuts.searchsorted(cells)
+            labels[places] = taken["label"].to_numpy()
+            if not (n_rows := places.stop % _BLOCK_ROWS):
+                yield _pack(bins, labels, width)
+    if n_rows:
+        yield _pack(bins[:, :n_rows], labels[:n_rows], width)
 
 
 def _pack(bins: np.ndarray, labels: np.ndarray, width: int) -> pa.RecordBatch:

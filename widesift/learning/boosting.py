@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from widesift.learning.bins import BLOCK_SCHEMA, Block, find_thresholds, pack_blocks
 from widesift.learning.logistic import as_array
+from widesift.session import wide_rows
 
 # Nodes are numbered in one byte.
 MAX_DEPTH = 7
@@ -95,13 +96,14 @@ class HistogramBoosting(
         cores = spark.sparkContext.defaultParallelism
         waves = math.ceil(n_rows * len(thresholds) / (cores * _TASK_CELLS))
         # As an RDD, blocks go from the cache to Python as they are, and no pass needs planning.
-        blocks = (
-            dataset.select(as_array(features).alias("features"), label)
-            .coalesce(cores * waves)
-            .mapInArrow(partial(pack_blocks, thresholds), BLOCK_SCHEMA)
-            .rdd.map(tuple)
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        )
+        with wide_rows(spark):
+            blocks = (
+                dataset.select(as_array(features).alias("features"), label)
+                .coalesce(cores * waves)
+                .mapInArrow(partial(pack_blocks, thresholds), BLOCK_SCHEMA)
+                .rdd.map(tuple)
+                .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            )
         # Residuals lie within 4 of zero, so in this unit the sum of all of them fits 63 bits.
         unit, trees = 2.0 ** (n_rows.bit_length() - 60), []
         try:

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
-from widesift.functions.columns import DEFAULT_ROLES, Roles, column
+from widesift.functions.columns import DEFAULT_ROLES, Roles, column, require_columns
 from widesift.learning.settings import DEFAULT_SETTINGS, Settings
+from widesift.operators.cells import ParsedTable, parse_table
 from widesift.operators.labels import class_sizes, label_of, require_both_classes
-from widesift.operators.preprocessing import FeatureFacts, Preprocessor, measure_features
+from widesift.operators.preprocessing import FeatureFacts, Preprocessor, measure_tally
 from widesift.operators.sampling import (
+    IDENTITY,
     SEAT,
     TICKET,
     Draw,
@@ -22,7 +24,7 @@ from widesift.operators.sampling import (
     stratified_fold,
     stratified_subset,
 )
-from widesift.session import run_together
+from widesift.session import run_together, wide_rows
 from widesift.sources.workspace import checkpoint
 
 # A fit runs hundreds of stages over the same partitions. Below about 8 MB a task is mostly
@@ -104,16 +106,24 @@ def prepare_examples(
     """Prepare the labelled rows of a raw table, with one shuffle, and ``keep`` them for many fits.
 
     Unless a preprocessor is given, medians come from the whole table, labelled or not. They use no
-    label, but held-out rows do take part in them.
+    label, but held-out rows do take part in them. The features are read and parsed only once: their
+    numbers are kept too, until the medians are known.
     """
     roles.require_trainable(table)
-    keys, label = roles.keys(table), label_of(table, roles)
-
-    def measure() -> list[FeatureFacts]:
-        return [] if preprocessor else measure_features(table, roles.features(table))
-
-    def draw_lots() -> tuple[Lottery, int, dict[str, Column]]:
-        lottery = Lottery.for_labels(table, roles, settings.seed)
+    spark, keys, label = table.sparkSession, roles.keys(table), label_of(table, roles)
+    features = preprocessor.features if preprocessor else roles.features(table)
+    require_columns(table, features, "saved features")
+    lottery = Lottery.for_labels(table, roles, settings.seed)
+
+    def measure() -> tuple[ParsedTable, list[FeatureFacts]]:
+        identified, shown = lottery.identify(table), [*keys, roles.target, *IDENTITY]
+        if preprocessor:
+            return parse_table(identified, features, shown, store=lambda rows: rows), []
+        with wide_rows(spark):
+            parsed = parse_table(identified, features, shown, store=keep)
+        return parsed, measure_tally(parsed.tally, features)
+
+    def draw_lots() -> tuple[int, dict[str, Column]]:
         entries = lottery.entries
         sizes = class_sizes(entries.select(label.alias("label")))
         require_both_classes(sizes, at_least=settings.n_folds if folds else 1)
@@ -122,21 +132,20 @@ def prepare_examples(
             assigned["subset"] = stratified_subset(entries, label, settings.validation_share)
         if folds:
             assigned["fold"] = stratified_fold(entries, label, settings.n_folds)
-        return lottery, sum(sizes.values()), assigned
+        return sum(sizes.values()), assigned
 
-    (lottery, n_rows, assigned), facts = run_together(table.sparkSession, [draw_lots, measure])
+    (n_rows, assigned), (parsed, facts) = run_together(spark, [draw_lots, measure])
     fitted = preprocessor or Preprocessor.from_facts(facts)
     if not fitted.features:
         raise DataError("No feature holds a number, so there is nothing to learn from")
 
-    def prepare(raw: DataFrame, helpers: list[str]) -> DataFrame:
-        return fitted.transform(raw, keep=[*keys, roles.target, *helpers]).drop("n_filled")
-
     partitions = _partitions(n_rows, len(fitted.features))
-    dealt = lottery.deal(table.filter(label.isNotNull()), partitions, prepare)
-    kept = [*map(column, keys), *assigned, "features", TICKET, SEAT]
-    rows = dealt.sortWithinPartitions(TICKET).withColumns(assigned).select(*kept)
-    return Examples(keep(as_vectors(rows)), fitted, n_rows, facts)
+    dealt = lottery.deal(parsed.rows.filter(label.isNotNull()), partitions)
+    added = {**assigned, "features": fitted.unpacked(parsed.names)}
+    kept = [*map(column, keys), *added, TICKET, SEAT]
+    rows = dealt.sortWithinPartitions(TICKET).withColumns(added).select(*kept)
+    with wide_rows(spark):
+        return Examples(keep(as_vectors(rows)), fitted, n_rows, facts)
 
 
 def lay_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:

@@ -5,28 +5,43 @@ read once in all, while every scan stays narrow enough for columnar batches and
 generation. Checkpoint an input that is costly to compute, since each block evaluates it.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from widesift.functions.arrow_numbers import number_matrix
+from widesift.functions.arrow_numbers import PACKED_TYPE, join_texts, number_matrix, pack_rows
 from widesift.functions.columns import FLOATING, NESTED, TEXT, column_types, literal, quote
 from widesift.functions.numbers import array_of, double_sql, finite, parse_text
 from widesift.sources.tables import small_table, union_all
 
 BLOCK_WIDTH = 48
+PACKED = "_packed_features"
 
 _NUMBER_TYPES = (T.NumericType, T.BooleanType)
+_TALLY_KEYS = ["column_name", "is_present", "value"]
 _TALLY_SCHEMA = "column_name string, is_present boolean, value double, weight bigint"
 # Counts that a task holds before it merges them, at about 25 bytes each.
 _HELD_VALUES = 3_000_000
 
 
+@dataclass(frozen=True)
+class ParsedTable:
+    """Rows with their ``PACKED`` numbers, in which gaps are NaN, and their ``number_tally``.
+
+    ``names`` are the columns in the order in which they are packed.
+    """
+
+    rows: DataFrame
+    tally: DataFrame
+    names: Sequence[str]
+
+
 def unpivot(
     table: DataFrame, expressions: Mapping[str, str], cell_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -72,19 +87,31 @@ def number_tally(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     if not names:
         return small_table(table.sparkSession, [], _TALLY_SCHEMA)
-    types = column_types(table)
-    doubles = {n: double_sql(n, types[n]) for n in names if isinstance(types[n], _NUMBER_TYPES)}
-    texts = {n: f"CAST({_text_sql(n, types[n])} AS STRING)" for n in names if n not in doubles}
-    return (
-        table.select(
-            array_of(texts.values()).cast("array<string>").alias("texts"),
-            array_of(doubles.values()).cast("array<double>").alias("doubles"),
-        )
-        .mapInArrow(partial(_tally_partition, [*texts, *doubles]), _TALLY_SCHEMA)
-        .groupBy("column_name", "is_present", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .filter("weight > 0")
-    )
+    ordered, parts = _gather(table, names)
+    counted = table.select(*parts).mapInArrow(partial(_tally_partition, ordered), _TALLY_SCHEMA)
+    return _add_tallies(counted)
+
+
+def parse_table(
+    table: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str],
+    store: Callable[[DataFrame], DataFrame],
+) -> ParsedTable:
+    """Parse and count some columns in one scan, for jobs that need both the rows and their tally.
+
+    The two leave the tasks as one table, which goes through ``store`` before it is taken apart.
+    """
+    ordered, parts = _gather(table, names)
+    counts, types = T.StructType.fromDDL(_TALLY_SCHEMA), column_types(table)
+    kept = {f"_{at}": name for at, name in enumerate(keep)}
+    fields = [T.StructField(alias, types[name]) for alias, name in kept.items()]
+    packed = T.StructField(PACKED, T.StructType.fromDDL(PACKED_TYPE))
+    schema = T.StructType([*fields, packed, *counts])
+    gathered = table.select(*(F.col(quote(name)).alias(a) for a, name in kept.items()), *parts)
+    both = store(gathered.mapInArrow(partial(_parse_partition, ordered, len(kept)), schema))
+    rows = both.filter("weight IS NULL").select(*kept, PACKED).toDF(*keep, PACKED)
+    return ParsedTable(rows, _add_tallies(both.filter("weight IS NOT NULL")), ordered)
 
 
 def with_parsed(cells: DataFrame) -> DataFrame:
@@ -110,33 +137,98 @@ def for_every_column(
     return listed.join(result, "column_name", "left").fillna(0, subset=list(zero))
 
 
+def _gather(table: DataFrame, names: Sequence[str]) -> tuple[list[str], list[Column]]:
+    """Return the names with the texts first, and their cells as ``number_matrix`` takes them."""
+    types = column_types(table)
+    doubles = {n: double_sql(n, types[n]) for n in names if isinstance(types[n], _NUMBER_TYPES)}
+    texts = {n: f"CAST({_text_sql(n, types[n])} AS STRING)" for n in names if n not in doubles}
+    parts = [join_texts(array_of(texts.values())).alias("texts")] if texts else []
+    parts += [array_of(doubles.values()).alias("doubles")] if doubles else []
+    return [*texts, *doubles], parts
+
+
+def _add_tallies(counted: DataFrame) -> DataFrame:
+    groups = counted.groupBy(*_TALLY_KEYS)
+    return groups.agg(F.sum("weight").alias("weight")).filter("weight > 0")
+
+
+class _Tally:
+    """Adds up the counts of a task's batches, emitting early only if they outgrow the task."""
+
+    def __init__(self, names: Sequence[str]):
+        self._names = names
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self._held: list[pa.Table] = []
+
+    def add(self, numbers: np.ndarray, absent: np.ndarray) -> list[pa.RecordBatch]:
+        """Take in a ``number_matrix``, and return the counts that can no longer be held."""
+        self._waiting.append((numbers, absent))
+        if sum(cells.size for cells, _ in self._waiting) >= _HELD_VALUES:
+            self._count()
+        if sum(map(len, self._held)) > _HELD_VALUES:
+            self._merge()
+            if len(self._held[0]) > _HELD_VALUES // 2:
+                return self._held.pop().to_batches()
+        return []
+
+    def finish(self) -> list[pa.RecordBatch]:
+        """Return the counts that are still held."""
+        if self._waiting:
+            self._count()
+        if len(self._held) > 1:
+            self._merge()
+        return self._held.pop().to_batches() if self._held else []
+
+    def _count(self) -> None:
+        numbers, absent = zip(*self._waiting)
+        self._waiting = []
+        columns = np.empty((len(self._names), sum(map(len, numbers))))
+        np.concatenate([cells.T for cells in numbers], axis=1, out=columns)
+        self._held.append(_tally_columns(self._names, columns, sum(absent)))
+
+    def _merge(self) -> None:
+        groups = pa.concat_tables(self._held).group_by(_TALLY_KEYS, use_threads=False)
+        summed = groups.aggregate([("weight", "sum")])
+        self._held = [summed.rename_columns([*_TALLY_KEYS, "weight"])]
+
+
 def _tally_partition(
     names: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the tallies of a task's batches, emitting early only if they outgrow the task."""
+    tally = _Tally(names)
+    for batch in batches:
+        yield from tally.add(*number_matrix(batch.columns))
+    yield from tally.finish()
 
-    def merge(tallies: list[pa.Table]) -> pa.Table:
-        by = ["column_name", "is_present", "value"]
-        groups = pa.concat_tables(tallies).group_by(by, use_threads=False)
-        return groups.aggregate([("weight", "sum")]).rename_columns([*by, "weight"])
 
-    held = []
+def _parse_partition(
+    names: Sequence[str], n_kept: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Emit parsed rows and rows of counts, each with nulls in the columns of the other."""
+    tally, row_types = _Tally(names), []
+    count_types = [pa.string(), pa.bool_(), pa.float64(), pa.int64()]
+
+    def widen(length: int, row: Sequence = (), counts: Sequence = ()) -> pa.RecordBatch:
+        columns = [
+            *(row or (pa.nulls(length, kind) for kind in row_types)),
+            *(counts or (pa.nulls(length, kind) for kind in count_types)),
+        ]
+        labels = [*(f"_{at}" for at in range(n_kept)), PACKED, *_TALLY_KEYS, "weight"]
+        return pa.record_batch(columns, labels)
+
     for batch in batches:
-        held.append(_tally_batch(names, batch))
-        if sum(map(len, held)) > _HELD_VALUES:
-            held = [merge(held)]
-            if len(held[0]) > _HELD_VALUES // 2:
-                yield from held.pop().to_batches()
-    if held:
-        yield from merge(held).to_batches()
+        numbers, absent = number_matrix(batch.columns[n_kept:])
+        row = [*batch.columns[:n_kept], pack_rows(numbers)]
+        row_types = [part.type for part in row]
+        yield widen(len(batch), row)
+        yield from (widen(len(part), counts=part.columns) for part in tally.add(numbers, absent))
+    yield from (widen(len(part), counts=part.columns) for part in tally.finish())
 
 
-def _tally_batch(names: Sequence[str], batch: pa.RecordBatch) -> pa.Table:
+def _tally_columns(names: Sequence[str], columns: np.ndarray, absent: np.ndarray) -> pa.Table:
     """Count each column's absent cells, its other gaps, and each of its numbers."""
-    nulls = (part.flatten().is_null().to_numpy(zero_copy_only=False) for part in batch.columns)
-    absent = np.hstack([flags.reshape(batch.num_rows, -1).sum(axis=0) for flags in nulls])
     tallies = []
-    for at, cells in enumerate(np.ascontiguousarray(number_matrix(batch.columns).T)):
+    for at, cells in enumerate(columns):
         numbers, counts = np.unique(cells[~np.isnan(cells)], return_counts=True)
         values = np.append([np.nan, np.nan], numbers)
         weights = np.append([absent[at], len(cells) - counts.sum() - absent[at]], counts)

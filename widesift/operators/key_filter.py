@@ -12,6 +12,8 @@ from widesift.sources.workspace import checkpoint
 # about 3% of other keys when it holds 16 million; beyond that it only passes more of them.
 WORDS = 1 << 21
 _BIT_FIELDS = (40, 46, 52, 58)
+# A filter that travels with each stage as one value is smaller: 1 MiB, or 3% at a million keys.
+_INLINE_WORDS = 1 << 17
 
 
 class KeyFilter:
@@ -19,7 +21,7 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame, key: Column, words: int = WORDS):
         self._words = words
-        word, bits = self._place(key)
+        word, bits = _place(key, self._words)
         self._table = checkpoint(keys.groupBy(word).agg(F.bit_or(bits)))
 
     def split(self, table: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
@@ -30,17 +32,25 @@ class KeyFilter:
 
     def mark(self, table: DataFrame, key: Column, name: str) -> DataFrame:
         """Add a column that is true where the key, of the type it was stored with, may be held."""
-        word, bits = self._place(key)
+        word, bits = _place(key, self._words)
         number, stored = unused_name(table, "word"), unused_name(table, "bits")
         words = F.broadcast(self._table.toDF(number, stored))
         held = F.col(stored).bitwiseAND(bits).eqNullSafe(bits)
         joined = table.join(words, word == F.col(number), "left")
         return joined.withColumn(name, held).drop(number, stored)
 
-    def _place(self, key: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(key)
-        bits = (single_bit(F.shiftright(hashed, field).bitwiseAND(63)) for field in _BIT_FIELDS)
-        return F.pmod(hashed, F.lit(self._words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+def may_be_among(keys: DataFrame, held: Column, key: Column, words: int = _INLINE_WORDS) -> Column:
+    """Tell whether ``key`` may be one of the values that ``keys`` has as ``held``.
+
+    Unlike ``KeyFilter.mark`` this is a plain condition, so no join has to copy wide rows.
+    """
+    blank = keys.sparkSession.range(words).select("id", F.lit(0).cast("long").alias("bits"))
+    filled = blank.union(keys.select(*_place(held, words))).groupBy("id").agg(F.bit_or("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    stored = checkpoint(filled.toDF("id", "bits").agg(in_order.alias("words"))).scalar()
+    word, bits = _place(key, words)
+    return F.get(stored, word.cast("int")).bitwiseAND(bits) == bits
 
 
 def without_keys(table: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -52,3 +62,9 @@ def without_keys(table: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def single_bit(position: Column) -> Column:
     """Return the 64-bit word in which only the bit at ``position`` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def _place(key: Column, words: int) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bits = (single_bit(F.shiftright(hashed, field).bitwiseAND(63)) for field in _BIT_FIELDS)
+    return F.pmod(hashed, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)

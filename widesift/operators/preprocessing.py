@@ -1,14 +1,17 @@
 """From raw feature columns to complete numbers: parse, drop empty features, fill with medians."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widesift.functions.arrow_numbers import as_lists, held_back, unpack_rows
 from widesift.functions.columns import column, quote, require_columns
 from widesift.functions.numbers import double_array, finite, is_finite, parsed_array
-from widesift.operators.cells import for_every_column, number_cells, number_tally
+from widesift.operators.cells import PACKED, for_every_column, number_cells, number_tally
 from widesift.operators.describe import quantile
 from widesift.sources.storage import join
 from widesift.sources.tables import small_table, write_table
@@ -31,9 +34,14 @@ class FeatureFacts:
 
 def measure_features(table: DataFrame, features: Sequence[str]) -> list[FeatureFacts]:
     """Find each feature's counts and exact median in one scan; one row per feature is collected."""
+    return measure_tally(number_tally(table, features), features)
+
+
+def measure_tally(tallied: DataFrame, features: Sequence[str]) -> list[FeatureFacts]:
+    """As ``measure_features``, from the features' ``number_tally``."""
     by = ["column_name", "is_present"]
     measured = (
-        quantile(number_tally(table, features), by, 0.5)
+        quantile(tallied, by, 0.5)
         .groupBy("column_name")
         .agg(
             F.sum("n_rows"),
@@ -167,6 +175,19 @@ class Preprocessor:
             (len(self.medians) - n_numbers).alias("n_filled"),
         )
 
+    def unpacked(self, names: Sequence[str]) -> Column:
+        """As ``filled``, for the rows of a ``ParsedTable`` with these ``names``."""
+        places = [names.index(feature) for feature in self.features]
+        medians = np.array(list(self.medians.values()), float)
+
+        @F.arrow_udf("array<double>")
+        def fill(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for packed in held_back(batches):
+                numbers = unpack_rows(packed, len(names)).take(places, axis=1)
+                yield as_lists(np.where(np.isnan(numbers), medians, numbers))
+
+        return fill(F.col(PACKED))
+
     def _parse(self, table: DataFrame) -> Column:
         require_columns(table, self.features, "saved features")
         return parsed_array(table, self.features)

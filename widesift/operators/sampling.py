@@ -10,7 +10,7 @@ Nothing is sorted globally or gathered by class, and a row whose key is its own
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.columns import DEFAULT_ROLES, Roles, column, column_types, quote
-from widesift.operators.key_filter import KeyFilter
+from widesift.operators.key_filter import KeyFilter, may_be_among
 from widesift.operators.ordering import running_totals
 from widesift.sources.tables import small_table
 from widesift.sources.workspace import checkpoint
@@ -38,6 +38,8 @@ _REPEAT = "_repeat"
 # Draws are uniform, so their leading bits cut them into 16,384 even buckets.
 _BUCKET_BITS = 14
 
+IDENTITY = (_KEY, _CONTENT)
+
 
 class Lottery:
     """Tickets for the rows of one table, whose ``keys`` need not be unique.
@@ -69,37 +71,46 @@ class Lottery:
 
     def issue(self, rows: DataFrame) -> DataFrame:
         """Add ``TICKET`` to the table's unchanged rows, or to all the rows of some of its keys."""
-        keyed = rows.withColumn(_KEY, self._key_hash)
-        numbered = keyed.withColumn(_REPEAT, F.lit(0))
-        if self._most > 1:
-            repeated = self._counts.filter(F.col(_COUNT) > 1)
-            likely, single = KeyFilter(repeated, F.col(_KEY)).split(keyed, F.col(_KEY))
-            numbered = single.withColumn(_REPEAT, F.lit(0)).unionByName(
-                _number(likely, self._shown, repeated, self._most)
-            )
-        return numbered.withColumn(TICKET, _ticket(self._seed)).drop(_KEY, _REPEAT)
+        return self._issue(rows.withColumn(_KEY, self._key_hash))
 
-    def deal(
-        self,
-        rows: DataFrame,
-        partitions: int,
-        convert: Callable[[DataFrame, list[str]], DataFrame] = lambda rows, keep: rows,
-    ) -> DataFrame:
+    def identify(self, rows: DataFrame) -> DataFrame:
+        """Add the ``IDENTITY`` of the table's unchanged rows, from which their tickets follow.
+
+        Content only orders the rows of one key, so it is not hashed where a key surely has one row.
+        """
+        if set(IDENTITY) <= set(rows.columns):
+            return rows
+        if self._most <= 1:
+            return rows.withColumns({_KEY: self._key_hash, _CONTENT: F.lit(0)})
+        repeats = may_be_among(self._counts.filter(F.col(_COUNT) > 1), F.col(_KEY), self._key_hash)
+        content = F.when(repeats, hash_columns(rows, rows.columns, self._key_hash))
+        return rows.withColumns({_KEY: self._key_hash, _CONTENT: content})
+
+    def deal(self, rows: DataFrame, partitions: int) -> DataFrame:
         """As ``issue``, and shuffle the rows into even partitions by a hash, added as ``SEAT``.
 
         Unless a key is hot, that is the key's hash, and the same shuffle serves to number its rows.
-        ``convert`` may make the rows smaller before they are shuffled, which changes no ticket. It
-        must keep the shown columns and those that it is given.
+        Rows that have their ``IDENTITY`` need only the shown columns besides, so they can be made
+        smaller before they are shuffled, which changes no ticket.
         """
+        identified = self.identify(rows)
         if self._most > HOT_KEY_ROWS:
-            issued = convert(self.issue(rows), [TICKET])
+            issued = self._issue(identified)
             return issued.withColumn(SEAT, F.col(TICKET)).repartition(partitions, SEAT)
-        hashed = _with_content(rows.withColumn(_KEY, self._key_hash))
-        dealt = convert(hashed, [_KEY, _CONTENT]).repartition(partitions, _KEY)
+        dealt = identified.repartition(partitions, _KEY)
         numbered = dealt.withColumn(_REPEAT, _repeat(self._shown))
         ticketed = numbered.withColumn(TICKET, _ticket(self._seed))
         return ticketed.withColumnRenamed(_KEY, SEAT).drop(_CONTENT, _REPEAT)
 
+    def _issue(self, keyed: DataFrame) -> DataFrame:
+        numbered = keyed.withColumn(_REPEAT, F.lit(0))
+        if self._most > 1:
+            repeated = self._counts.filter(F.col(_COUNT) > 1)
+            likely, single = KeyFilter(repeated, F.col(_KEY)).split(keyed, F.col(_KEY))
+            firsts = single.drop(_CONTENT).withColumn(_REPEAT, F.lit(0))
+            numbered = firsts.unionByName(_number(likely, self._shown, repeated, self._most))
+        return numbered.withColumn(TICKET, _ticket(self._seed)).drop(_KEY, _REPEAT)
+
 
 class Draw:
     """One random order of ticketed rows, or one within each class if a ``label`` is given.
@@ -270,15 +281,17 @@ def stratified_fold(entries: DataFrame, label: Column, n_folds: int = 5) -> Colu
     return F.lit(n_folds) - sum(condition.cast("int") for condition in within)
 
 
-def hash_columns(table: DataFrame, names: Sequence[str]) -> Column:
-    """Hash cells together with their null flags, since ``xxhash64`` passes over nulls."""
+def hash_columns(table: DataFrame, names: Sequence[str], *others: Column) -> Column:
+    """Hash cells, then any ``others``, with null flags, since ``xxhash64`` passes over nulls."""
     types = column_types(table)
     parts = []
     for name in names:
         unhashable = any(kind in types[name].simpleString() for kind in ("map<", "variant"))
         parts.append(f"CAST({quote(name)} AS STRING)" if unhashable else quote(name))
         parts.append(f"{quote(name)} IS NULL")
-    return F.expr(f"xxhash64({', '.join(parts)})")
+    if not others:
+        return F.expr(f"xxhash64({', '.join(parts)})")
+    return F.xxhash64(*map(F.expr, parts), *(part for c in others for part in (c, c.isNull())))
 
 
 def _count_keys(table: DataFrame, key_hash: Column, shown: Sequence[Column]) -> DataFrame:
@@ -316,6 +329,8 @@ def _number(rows: DataFrame, shown: Sequence[Column], counts: DataFrame, most: i
 
 
 def _with_content(rows: DataFrame) -> DataFrame:
+    if _CONTENT in rows.columns:
+        return rows
     return rows.withColumn(_CONTENT, hash_columns(rows, rows.columns))
 
 

@@ -51,6 +51,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                 spark.conf.set(name, restored)
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Use short batches for a while, so that rows of many cells stay in the processor's cache."""
+    with (
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "128"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"),
+    ):
+        yield
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 5
 ) -> list[Result]:
