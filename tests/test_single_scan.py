@@ -19,6 +19,7 @@ from widesift.sources.tables import small_table
 TINY = Settings(n_folds=2, n_trees=2, forest_depth=2, n_rounds=1, max_iterations=1)
 JOBS = [
     modelling.gradient_boosting,
+    modelling.cumulative_importance,
 ]
 
 
