@@ -26,6 +26,7 @@ JOBS = [
     modelling.retrain_top_features,
     modelling.decision_thresholds,
     modelling.boosting_round_curve,
+    modelling.fold_score_summary,
 ]
 
 
