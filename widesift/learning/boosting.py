@@ -15,7 +15,7 @@ from functools import partial
 from operator import add
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -38,6 +38,10 @@ MAX_DEPTH = 7
 _ROOT = 1
 # The most histograms that are added up in one place.
 _FAN_IN = 100
+# Margins are cached anew after this many trees, so that no pass applies all the earlier ones.
+_RECENT_TREES = 4
+# Each new cache lengthens the lineage, so a fit of many rounds renews it less often.
+_MOST_CACHES = 16
 
 
 @dataclass
@@ -92,30 +96,60 @@ class HistogramBoosting(
         pack, n_cells = partial(pack_blocks, thresholds), n_rows * len(thresholds)
         blocks = cache_blocks(dataset, features, [label], pack, BLOCK_SCHEMA, n_cells)
         # Residuals lie within 4 of zero, so in this unit the sum of all of them fits 63 bits.
-        unit, trees = 2.0 ** (n_rows.bit_length() - 60), []
-        try:
-            for _ in range(self.getMaxIter()):
-                weight = self.getStepSize() if trees else 1.0
-                trees.append(_grow(blocks, trees, weight, depth, unit))
-            squares = _add_up(blocks, partial(_squares, trees))
-        finally:
-            blocks.unpersist()
+        unit = 2.0 ** (n_rows.bit_length() - 60)
+        weights = [self.getStepSize() if at else 1.0 for at in range(self.getMaxIter())]
+        trees, squares = _boost(blocks, weights, depth, unit)
         model = _as_model(spark, self.uid, trees, squares, thresholds)
         for param, value in self.extractParamMap().items():
             model.set(model.getParam(param.name), value)
         return model
 
 
+def _boost(
+    blocks: RDD, weights: Sequence[float], depth: int, unit: float
+) -> tuple[list[_Tree], np.ndarray]:
+    """Return a tree for each weight, and their ``_squares``; the cached blocks are released."""
+    trees, recent, cached = [], [], [blocks]
+    period = max(_RECENT_TREES, math.ceil(len(weights) / _MOST_CACHES))
+    try:
+        for weight in weights:
+            if len(recent) == period:
+                settled = cached[-1].map(partial(_settle, recent))
+                cached.append(settled.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                recent = []
+            trees.append(_grow(cached[-1], recent, weight, depth, unit))
+            recent.append(trees[-1])
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+        return trees, _add_up(cached[-1], partial(_squares, trees))
+    finally:
+        for held in cached:
+            held.unpersist()
+
+
+def _margins(recent: Sequence[_Tree], block: Block) -> np.ndarray | None:
+    """Add the steps of the recent trees to the block's margins; ``None`` before the first tree."""
+    margins = block.margins
+    for tree in recent:
+        margins = tree.steps(block) + (0 if margins is None else margins)
+    return margins
+
+
+def _settle(recent: Sequence[_Tree], parts: tuple) -> tuple:
+    signs, common, starts, members, *_ = parts
+    return signs, common, starts, members, _margins(recent, Block(*parts)).tobytes()
+
+
 def _add_up(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
     levels = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
     return blocks.map(lambda parts: measure(Block(*parts))).treeReduce(add, levels)
 
 
-def _grow(blocks: RDD, earlier: Sequence[_Tree], weight: float, depth: int, unit: float) -> _Tree:
+def _grow(blocks: RDD, recent: Sequence[_Tree], weight: float, depth: int, unit: float) -> _Tree:
     """Fit one tree to the residuals that the earlier ones leave, with one pass per level."""
     tree, summed, histograms = _Tree(weight), [_ROOT], {}
     for _ in range(depth):
-        found = _add_up(blocks, partial(_histograms, earlier, tree, summed, unit))
+        found = _add_up(blocks, partial(_histograms, recent, tree, summed, unit))
         parents, histograms, summed = histograms, dict(zip(summed, found)), []
         if parents:
             histograms |= {node ^ 1: parents[node // 2] - own for node, own in histograms.items()}
@@ -153,10 +187,10 @@ def _residuals(block: Block, margins: np.ndarray | None) -> np.ndarray:
 
 
 def _histograms(
-    earlier: Sequence[_Tree], tree: _Tree, nodes: Sequence[int], unit: float, block: Block
+    recent: Sequence[_Tree], tree: _Tree, nodes: Sequence[int], unit: float, block: Block
 ) -> np.ndarray:
-    """Sum residuals in some nodes. Finding margins afresh costs less than caching new blocks."""
-    residuals = _residuals(block, sum(done.steps(block) for done in earlier) if earlier else None)
+    """Sum residuals in some nodes."""
+    residuals = _residuals(block, _margins(recent, block))
     units, at = np.rint(residuals / unit).astype(np.int64), tree.nodes(block)
     return np.stack([block.histogram(at == node, units) for node in nodes])
 
