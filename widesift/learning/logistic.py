@@ -26,14 +26,14 @@ from pyspark.ml.param.shared import (
 )
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widesift.errors import DataError
 from widesift.functions.numbers import double_array
+from widesift.learning.vectors import as_array, first_vectors, map_features
 from widesift.sources.tables import in_few_tasks
 
-_DENSE = 1
 _ANCHOR_ROWS = 101
 _HELD_BYTES = 64 << 20
 # A slice of 4 MB stays in the processor's cache while a pass goes over it several times.
@@ -93,16 +93,16 @@ class RidgeLogistic(
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        features = as_array(F.col(self.getFeaturesCol())).alias("features")
-        rows = dataset.select(
-            features,
+        name = self.getFeaturesCol()
+        others = [
             F.col(self.getLabelCol()).cast("double").alias("label"),
             F.col(self.getWeightCol()).cast("double").alias("weight"),
-        )
+        ]
         # Centring moves only the free intercept, and keeps features such as epoch times precise.
         # Any typical values lead to the same fit of all rows, so no pass is spent on finding them.
-        centre = np.median([row.features for row in dataset.select(features).take(_ANCHOR_ROWS)], 0)
-        packed = rows.mapInArrow(partial(_pack, centre), _SLICE_SCHEMA).persist()
+        centre = np.median(first_vectors(dataset, name, _ANCHOR_ROWS), 0)
+        packed = map_features(dataset, name, others, partial(_pack, centre), _SLICE_SCHEMA)
+        packed.persist()
         try:
             point = self._minimise(in_few_tasks(packed), centre)
         finally:
@@ -131,12 +131,6 @@ class RidgeLogistic(
         return point
 
 
-def as_array(vector: Column) -> Column:
-    """Take a dense vector's values as they are stored; converting boxes each one of them."""
-    stored = F.unwrap_udt(vector)
-    return F.when(stored["type"] == _DENSE, stored["values"]).otherwise(vector_to_array(vector))
-
-
 def _pack(centre: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Centre the rows, and compress each slice of them into a single row.
 
